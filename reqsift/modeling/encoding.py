@@ -1,0 +1,249 @@
+"""Applying the feature tables of one or several models to requests.
+
+A term's value is its count times its idf, scaled so that the request's terms have unit
+length. A lexical feature is divided by its scale. The method and the intercept are 1.
+Whatever a model does not know adds nothing.
+
+``encoder_for`` measures the table. One that fits is copied to the executors and applied
+without any shuffle; a larger one, such as an unlimited vocabulary of a very large data set,
+is joined. Both give the same results. In every method, ``keep`` lists the columns of the
+requests to carry along, and its first entry must identify a request.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Sequence
+from typing import Any, NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from reqsift.functions.metrics import ratio
+from reqsift.functions.terms import TermCounts, stems_of
+from reqsift.modeling.entries import (
+    METHOD_PREFIX,
+    TERM_PREFIX,
+    batch_entries,
+    block_number,
+    entry_input,
+    has_prefix,
+    schema_after,
+)
+from reqsift.modeling.solvers.problem import pack_vectors
+from reqsift.operators.lookups import broadcast_limit, salted_join, size_in_bytes
+from reqsift.settings import FeatureSettings
+
+
+def encoder_for(table: DataFrame, settings: FeatureSettings) -> BroadcastEncoder | JoinEncoder:
+    """Choose how to apply a materialised feature table, by its measured size."""
+    limit = broadcast_limit(table.sparkSession)
+    weights = table.select(
+        F.col("model_id").cast("long"),
+        "feature",
+        "feature_index",
+        _factor().alias("factor"),
+        F.zeroifnull("coefficient").alias("coefficient"),
+    )
+    if size_in_bytes(weights) <= limit:
+        return BroadcastEncoder(weights, settings)
+    return JoinEncoder(weights, settings)
+
+
+def _factor() -> Column:
+    others = 1 / F.coalesce("scale", F.lit(1.0))
+    return F.when(has_prefix(TERM_PREFIX), F.zeroifnull("idf")).otherwise(others)
+
+
+class _Encoded(NamedTuple):
+    """One model's sparse matrix for a slice of ``size`` requests, ordered by row and column."""
+
+    size: int
+    rows: np.ndarray
+    amounts: np.ndarray
+    values: np.ndarray
+    features: pa.RecordBatch
+    positions: np.ndarray
+
+    def lookup(self, column: str) -> np.ndarray:
+        """A column of the feature table, for each entry."""
+        return self.features[column].to_numpy(zero_copy_only=False)[self.positions]
+
+    def row_sums(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, weights, self.size)
+
+    def row_offsets(self) -> np.ndarray:
+        return np.searchsorted(self.rows, np.arange(self.size + 1)).astype(np.int32)
+
+
+def _encode(
+    entries: TermCounts, size: int, names: pa.Array, models: dict[int, pa.RecordBatch]
+) -> Iterator[tuple[int, _Encoded]]:
+    """Look a slice's features up once among all ``names``, then weight them model by model."""
+    columns = pc.index_in(entries.terms, names).fill_null(-1).to_numpy()[entries.columns]
+    named = np.flatnonzero(columns >= 0)
+    # A fixed order of summing gives equal requests equal scores, down to the last bit.
+    named = named[np.argsort(entries.rows[named] << 32 | columns[named])]
+    rows, columns, amounts = entries.rows[named], columns[named], entries.counts[named]
+    for model_id, features in models.items():
+        position_of = np.full(len(names), -1)
+        position_of[features["column"].to_numpy()] = np.arange(features.num_rows)
+        positions = position_of[columns]
+        known = np.flatnonzero(positions >= 0)
+        found = _Encoded(size, rows[known], amounts[known], None, features, positions[known])
+        is_term = found.lookup("is_term")
+        products = found.amounts * found.lookup("factor")
+        norms = np.sqrt(found.row_sums(products**2 * is_term))[found.rows]
+        yield model_id, found._replace(values=products / np.where(is_term & (norms > 0), norms, 1))
+
+
+class BroadcastEncoder:
+    """Applies a feature table that every executor holds. Needs no shuffle; works on streams."""
+
+    def __init__(self, weights: DataFrame, settings: FeatureSettings) -> None:
+        kinds = {
+            "block": block_number(),
+            "is_term": has_prefix(TERM_PREFIX),
+            "is_method": has_prefix(METHOD_PREFIX),
+        }
+        order = [("block", "ascending"), ("feature", "ascending")]
+        table = weights.withColumns(kinds).toArrow().sort_by(order)
+        names = table["feature"].cast(pa.string()).unique()
+        table = table.append_column("column", pc.index_in(table["feature"], names))
+        models = {
+            model_id: table.filter(pc.field("model_id") == model_id).combine_chunks().to_batches()[0]
+            for model_id in table["model_id"].unique().to_pylist()
+        }
+        terms = names.filter(pc.starts_with(names, TERM_PREFIX))
+        stems = stems_of(pc.utf8_slice_codeunits(terms, len(TERM_PREFIX)), settings.text)
+        self._settings = settings
+        self._shared = weights.sparkSession.sparkContext.broadcast((names, stems, models))
+
+    def values(self, requests: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """A row per request, model and known feature: ``amount``, ``value`` and ``coefficient``."""
+
+        def columns(found: _Encoded) -> list[Any]:
+            names = found.features["feature"].take(found.positions)
+            return [names, found.amounts, found.values, found.lookup("coefficient")]
+
+        added = "feature string, amount double, value double, coefficient double"
+        return self._apply(requests, keep, added, columns, row_per_entry=True)
+
+    def vectors(self, requests: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """A row per request and model: ascending feature ``indexes`` and their ``weights``."""
+
+        def columns(found: _Encoded) -> list[Any]:
+            offsets = found.row_offsets()
+            contents = (found.lookup("feature_index"), found.values)
+            return [pa.ListArray.from_arrays(offsets, content) for content in contents]
+
+        return self._apply(requests, keep, "indexes array<int>, weights array<double>", columns)
+
+    def packed_vectors(self, requests: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """Like ``vectors``, as one binary ``vector`` that is cheap to group and to read again."""
+
+        def columns(found: _Encoded) -> list[Any]:
+            return [pack_vectors(found.row_offsets(), found.lookup("feature_index"), found.values)]
+
+        return self._apply(requests, keep, "vector binary", columns)
+
+    def margins(self, requests: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """A row per request and model: the log-odds, and how much of the request is known."""
+
+        def columns(found: _Encoded) -> list[Any]:
+            return [
+                found.row_sums(found.values * found.lookup("coefficient")),
+                found.row_sums(found.amounts * found.lookup("is_term")).astype(np.int64),
+                found.row_sums(found.lookup("is_method")) > 0,
+            ]
+
+        added = "margin double, known_terms long, known_method boolean"
+        return self._apply(requests, keep, added, columns)
+
+    def _apply(
+        self,
+        requests: DataFrame,
+        keep: Sequence[str],
+        added: str,
+        columns: Callable[[_Encoded], list[Any]],
+        row_per_entry: bool = False,
+    ) -> DataFrame:
+        settings, shared = self._settings, self._shared
+        schema = schema_after(requests, keep, f"model_id long, {added}")
+        output_names = schema.names
+
+        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            names, stems, models = shared.value
+            for kept, entries in batch_entries(batches, keep, settings, stems):
+                for model_id, found in _encode(entries, kept.num_rows, names, models):
+                    carried = kept.take(found.rows) if row_per_entry else kept
+                    model_ids = np.full(carried.num_rows, model_id)
+                    arrays = [*carried.columns, model_ids, *columns(found)]
+                    yield pa.record_batch(arrays, names=output_names)
+
+        return entry_input(requests, keep, settings).mapInArrow(apply, schema)
+
+
+class JoinEncoder:
+    """Applies a feature table of any size by a join in which frequent features are salted.
+
+    The methods are those of ``BroadcastEncoder``.
+    """
+
+    def __init__(self, weights: DataFrame, settings: FeatureSettings) -> None:
+        self._weights = weights
+        self._settings = settings
+
+    def values(self, requests: DataFrame, keep: Sequence[str]) -> DataFrame:
+        found = self.indexed_values(requests, keep[0])
+        added = ("model_id", "feature", "amount", "value", "coefficient")
+        return self._carry(requests, keep, found.select(keep[0], *added))
+
+    def vectors(self, requests: DataFrame, keep: Sequence[str]) -> DataFrame:
+        cells = F.sort_array(F.collect_list(F.struct("feature_index", "value")))
+        found = self.indexed_values(requests, keep[0]).groupBy(keep[0], "model_id")
+        arrays = (cells["feature_index"].alias("indexes"), cells["value"].alias("weights"))
+        return self._carry(requests, keep, found.agg(*arrays))
+
+    def margins(self, requests: DataFrame, keep: Sequence[str]) -> DataFrame:
+        is_term = has_prefix(TERM_PREFIX)
+
+        def sum_if(condition: Column, value: Column) -> Column:
+            return F.sum(F.when(condition, value).otherwise(0))
+
+        pull = F.col("product") * F.col("coefficient")
+        of_terms = ratio(sum_if(is_term, pull), F.sqrt(sum_if(is_term, F.col("product") ** 2)))
+        margins = self._products(requests, keep[0]).groupBy(keep[0], "model_id").agg(
+            (of_terms + sum_if(~is_term, pull)).alias("margin"),
+            sum_if(is_term, F.col("amount")).cast("long").alias("known_terms"),
+            F.bool_or(has_prefix(METHOD_PREFIX)).alias("known_method"),
+        )
+        return self._carry(requests, keep, margins)
+
+    def indexed_values(self, requests: DataFrame, key: str) -> DataFrame:
+        """Each request's ``value`` for each row of the feature table that it holds."""
+        is_term, product = has_prefix(TERM_PREFIX), F.col("product")
+        squares = F.sum(F.when(is_term, product**2)).over(Window.partitionBy(key, "model_id"))
+        value = F.when(is_term, ratio(product, F.sqrt(squares))).otherwise(product)
+        return self._products(requests, key).withColumn("value", value)
+
+    def _products(self, requests: DataFrame, key: str) -> DataFrame:
+        settings = self._settings
+
+        def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for kept, found in batch_entries(batches, [key], settings):
+                arrays = [kept[key].take(found.rows), found.terms.take(found.columns), found.counts]
+                yield pa.record_batch(arrays, names=[key, "feature", "amount"])
+
+        schema = schema_after(requests, [key], "feature string, amount double")
+        entries = entry_input(requests, [key], settings).mapInArrow(explode, schema)
+        known = salted_join(entries, self._weights, ["feature"], spread_by=key)
+        return known.withColumn("product", F.col("amount") * F.col("factor"))
+
+    @staticmethod
+    def _carry(requests: DataFrame, keep: Sequence[str], results: DataFrame) -> DataFrame:
+        if len(keep) == 1:
+            return results
+        return requests.select(*keep).join(results.hint("merge"), keep[0])

@@ -1,0 +1,69 @@
+"""Spark's own logistic regression, for models too wide for a Hessian."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
+
+from reqsift.modeling.solvers.problem import Fit, Problem, unpack_vectors
+
+_TOLERANCE = 1e-6
+
+
+def solve(examples: DataFrame, problem: Problem) -> tuple[Fit, np.ndarray]:
+    """Fit on rows of ``held_out``, ``true_label``, ``vector`` and ``copies``."""
+    settings = problem.settings
+    # Spark minimises the mean loss, which is the objective divided by this.
+    total_weight = float(np.dot(problem.loss_weights, problem.class_sizes))
+    model = LogisticRegression(
+        weightCol="weight",
+        regParam=0.0 if settings.penalty == "none" else 1 / total_weight,
+        elasticNetParam=float(settings.penalty == "l1"),
+        fitIntercept=not settings.penalize_intercept,
+        standardization=False,
+        maxIter=settings.max_iterations,
+        tol=_TOLERANCE,
+    ).fit(_instances(examples.where(F.col("held_out") == problem.held_out), problem))
+    coefficients = model.coefficients.toArray().copy()
+    coefficients[-1] += model.intercept
+    iterations = model.summary.totalIterations
+    objective = model.summary.objectiveHistory[-1] * total_weight
+    return Fit(problem, objective, iterations, iterations < settings.max_iterations), coefficients
+
+
+def _instances(examples: DataFrame, problem: Problem) -> DataFrame:
+    """The examples as Spark ML rows.
+
+    Spark never penalises its own intercept and ignores constant features. But an example
+    has the same loss as its mirror image, with vector and label both flipped. Mirroring the
+    benign ones makes the constant feature vary, so that it is fitted like any other.
+    """
+    vector_fields = list(to_arrow_type(VectorUDT.sqlType()))
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            offsets, indexes, values = unpack_vectors(batch["vector"])
+            labels = batch["true_label"].to_numpy()
+            weights = np.take(problem.loss_weights, labels) * batch["copies"].to_numpy()
+            if problem.settings.penalize_intercept:
+                values = values * np.repeat(2 * labels - 1, np.diff(offsets))
+                labels = np.ones_like(labels)
+            parts = [
+                np.zeros(batch.num_rows, dtype=np.int8),
+                np.full(batch.num_rows, problem.width, dtype=np.int32),
+                pa.ListArray.from_arrays(offsets, indexes.copy(), vector_fields[2].type),
+                pa.ListArray.from_arrays(offsets, values.copy(), vector_fields[3].type),
+            ]
+            features = pa.StructArray.from_arrays(parts, fields=vector_fields)
+            yield pa.record_batch({"label": labels, "weight": weights, "features": features})
+
+    schema = StructType.fromDDL("label int, weight double").add("features", VectorUDT())
+    return examples.mapInArrow(convert, schema)

@@ -1,0 +1,73 @@
+"""A Parquet table that batches are merged into without rewriting what is already there."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reqsift.sources.outputs import finished_outputs, write_table
+
+
+@dataclass(frozen=True)
+class MergedTable:
+    """A table that is defined by a rule for combining rows, such as keep-first or summing.
+
+    ``combine`` must give the same result however the rows are grouped beforehand. Revisions
+    count from 1, and each is written to a folder of its own. Most hold only their own
+    batch, but every eighth absorbs the seven before it, every 64th the 63 before it, and so
+    on. A row is thus rewritten, and a reader combines folders, only a logarithmic number of
+    times. A revision depends on earlier ones alone, so writing it again after a stop is
+    harmless.
+    """
+
+    spark: SparkSession
+    path: str
+    combine: Callable[[DataFrame], DataFrame] | None = None
+    fan_in: int = 8
+
+    def latest_revision(self) -> int:
+        """The last revision that was written completely, or 0."""
+        written = finished_outputs(self.spark, self.path)
+        return max((int(name.removeprefix("revision-")) for name in written), default=0)
+
+    def merge(self, rows: DataFrame, revision: int) -> None:
+        """Merge a batch into the table as it stood after the previous revision."""
+        absorbed_after = revision - self._span(revision)
+        absorbed = [self._folder(r) for r in self._parts(revision - 1) if r > absorbed_after]
+        if absorbed:
+            rows = rows.unionByName(self.spark.read.schema(rows.schema).parquet(*absorbed))
+        write_table(self._combined(rows), self._folder(revision))
+
+    def read(self, revision: int | None = None) -> DataFrame:
+        """The table as it stood after a revision, by default the latest."""
+        parts = list(self._parts(self.latest_revision() if revision is None else revision))
+        if not parts:
+            raise FileNotFoundError(f"Nothing has been merged into {self.path} yet")
+        rows = self.spark.read.parquet(*map(self._folder, parts))
+        return self._combined(rows) if len(parts) > 1 else rows
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that only older revisions need, for a retention job to remove."""
+        latest = self.latest_revision()
+        return [self._folder(r) for r in sorted(set(range(1, latest)) - set(self._parts(latest)))]
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return self.combine(rows).select(*rows.columns) if self.combine else rows
+
+    def _folder(self, revision: int) -> str:
+        return f"{self.path}/revision-{revision:010d}"
+
+    def _span(self, revision: int) -> int:
+        """How many revisions, ending with this one, its folder holds."""
+        span = 1
+        while revision % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        return span
+
+    def _parts(self, revision: int) -> Iterator[int]:
+        """The revisions whose folders together hold everything up to this one."""
+        while revision > 0:
+            yield revision
+            revision -= self._span(revision)
