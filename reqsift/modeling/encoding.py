@@ -33,23 +33,23 @@ from reqsift.modeling.entries import (
     schema_after,
 )
 from reqsift.modeling.solvers.problem import pack_vectors
-from reqsift.operators.lookups import broadcast_limit, salted_join, size_in_bytes
+from reqsift.operators.lookups import SaltedRows, measure
 from reqsift.settings import FeatureSettings
 
 
 def encoder_for(table: DataFrame, settings: FeatureSettings) -> BroadcastEncoder | JoinEncoder:
-    """Choose how to apply a materialised feature table, by its measured size."""
-    limit = broadcast_limit(table.sparkSession)
-    weights = table.select(
-        F.col("model_id").cast("long"),
-        "feature",
-        "feature_index",
-        _factor().alias("factor"),
-        F.zeroifnull("coefficient").alias("coefficient"),
+    """Choose how to apply a feature table, by its measured size."""
+    weights = measure(
+        table.select(
+            F.col("model_id").cast("long"),
+            "feature",
+            "feature_index",
+            _factor().alias("factor"),
+            F.zeroifnull("coefficient").alias("coefficient"),
+        )
     )
-    if size_in_bytes(weights) <= limit:
-        return BroadcastEncoder(weights, settings)
-    return JoinEncoder(weights, settings)
+    encoder = BroadcastEncoder if weights.fits_everywhere else JoinEncoder
+    return encoder(weights.table, settings)
 
 
 def _factor() -> Column:
@@ -239,7 +239,7 @@ class JoinEncoder:
 
         schema = schema_after(requests, [key], "feature string, amount double")
         entries = entry_input(requests, [key], settings).mapInArrow(explode, schema)
-        known = salted_join(entries, self._weights, ["feature"], spread_by=key)
+        known = SaltedRows(entries, ["feature"], spread_by=key).join(self._weights)
         return known.withColumn("product", F.col("amount") * F.col("factor"))
 
     @staticmethod

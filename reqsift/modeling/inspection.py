@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reqsift.functions.clock import request_day
 from reqsift.functions.labels import ATTACK, BENIGN
+from reqsift.functions.metrics import comparable
 from reqsift.functions.terms import term_occurrences
 from reqsift.functions.text import url_path
 from reqsift.modeling.detectors import Detectors
@@ -40,7 +41,7 @@ def strongest_contributions(detector: Detectors, traffic: DataFrame, count: int)
         detector.encoder.values(flagged, ["request_id", "predicted_score"])
         .withColumn("contribution", F.col("value") * F.col("coefficient"))
         .where((F.col("contribution") > 0) & (F.col("feature") != INTERCEPT))
-        .withColumn("compared", F.round("contribution", 9))
+        .withColumn("compared", comparable(F.col("contribution")))
     )
     strongest = top_rows(contributions, ["request_id"], [F.desc("compared"), "feature"], count)
     return strongest.select("request_id", "place", "feature", "contribution", "predicted_score")

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
@@ -13,63 +14,81 @@ from reqsift.session import materialize
 BROADCAST_LIMIT_SETTING = "spark.reqsift.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 << 20
 
-_SALT = "_salt"
-
 # A join key gets one more task for each this many rows that carry it.
 ROWS_PER_SALT_SETTING = "spark.reqsift.rowsPerSalt"
 DEFAULT_ROWS_PER_SALT = 2_000_000
 
+_SALT = "_salt"
+
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes that any job copies to every executor."""
+    """The most bytes of a lookup table or model that any job copies to every executor."""
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
-def size_in_bytes(table: DataFrame) -> int:
-    """Measure a table: eight bytes per cell, plus the text of strings and nested values."""
+class Measured(NamedTuple):
+    """A materialised table with its size: eight bytes per cell, plus all text in it."""
+
+    table: DataFrame
+    rows: int
+    size_in_bytes: int
+
+    @property
+    def fits_everywhere(self) -> bool:
+        return self.size_in_bytes <= broadcast_limit(self.table.sparkSession)
+
+
+def measure(table: DataFrame) -> Measured:
+    """Materialise a table and take its size in the same pass."""
     row_size = F.lit(8 * len(table.columns)).cast("long")
     for field in table.schema:
         if isinstance(field.dataType, StringType | BinaryType):
             row_size += F.zeroifnull(F.octet_length(field.name))
         elif isinstance(field.dataType, ArrayType | MapType | StructType):
             row_size += F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
-    return table.agg(F.sum(row_size)).first()[0] or 0
+    sizes = Observation()
+    observed = table.observe(sizes, F.count("*").alias("rows"), F.sum(row_size).alias("bytes"))
+    return Measured(materialize(observed), sizes.get["rows"], sizes.get["bytes"] or 0)
 
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
     """Join rows to a lookup table: by broadcast if it measures small enough, else salted."""
-    lookup = materialize(lookup)
-    if size_in_bytes(lookup) <= broadcast_limit(rows.sparkSession):
-        return rows.join(F.broadcast(lookup), list(on), how)
-    return salted_join(rows, lookup, on, spread_by, how)
+    measured = measure(lookup)
+    if measured.fits_everywhere:
+        return rows.join(F.broadcast(measured.table), list(on), how)
+    return SaltedRows(rows, on, spread_by).join(measured.table, how)
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
-) -> DataFrame:
-    """An inner or left shuffle join that spreads each hot key over tasks by ``spread_by``.
+class SaltedRows:
+    """Rows prepared for shuffle joins in which each hot key is spread over tasks by ``spread_by``.
 
     Only the lookup rows of hot keys are repeated. There is at most one such key per
     ``ROWS_PER_SALT_SETTING`` rows, and they are known by their hash, so that their list
     takes 8 MB for 10^12 rows.
     """
-    per_salt = int(rows.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
-    key_hash = F.xxhash64(*on).alias("_key")
-    hot_keys = materialize(
-        rows.groupBy(key_hash)
-        .agg(F.ceil(F.count("*") / per_salt).alias("_salts"))
-        .where(F.col("_salts") > 1)
-    )
-    if size_in_bytes(hot_keys) <= DEFAULT_BROADCAST_LIMIT:
-        hot_keys = F.broadcast(hot_keys)
-
-    def with_salt_count(side: DataFrame) -> DataFrame:
-        return side.select("*", key_hash).join(hot_keys, "_key", "left").drop("_key")
-
-    salts = F.coalesce("_salts", F.lit(1))
-    left = with_salt_count(rows).withColumn(_SALT, F.pmod(F.xxhash64(spread_by), salts))
-    right = with_salt_count(lookup).withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    joined = left.drop("_salts").join(right.drop("_salts").hint("merge"), [*on, _SALT], how)
-    return joined.drop(_SALT)
+
+    def __init__(self, rows: DataFrame, on: Sequence[str], spread_by: str) -> None:
+        per_salt = rows.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT))
+        self._on = list(on)
+        self._key_hash = F.xxhash64(*on).alias("_key")
+        hot = measure(
+            rows.groupBy(self._key_hash)
+            .agg(F.ceil(F.count("*") / int(per_salt)).alias("_salts"))
+            .where(F.col("_salts") > 1)
+        )
+        is_small = hot.size_in_bytes <= DEFAULT_BROADCAST_LIMIT
+        self._hot_keys = F.broadcast(hot.table) if is_small else hot.table
+        salt = F.pmod(F.xxhash64(spread_by), "_salts")
+        self._rows = self._with_salt_count(rows).withColumn(_SALT, salt).drop("_salts")
+
+    def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """An inner or left join with a lookup table of any size."""
+        every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+        repeated = self._with_salt_count(lookup).withColumn(_SALT, every_salt).drop("_salts")
+        return self._rows.join(repeated.hint("merge"), [*self._on, _SALT], how).drop(_SALT)
+
+    def _with_salt_count(self, side: DataFrame) -> DataFrame:
+        counted = side.select("*", self._key_hash).join(self._hot_keys, "_key", "left")
+        return counted.drop("_key").fillna(1, "_salts")
