@@ -21,6 +21,11 @@ def _sources() -> dict[str, str]:
     }
 
 
+def statement_names() -> set[str]:
+    """The names of all queries. One that states a job's result has the name of that job."""
+    return set(_sources())
+
+
 def _used_by(name: str) -> list[str]:
     lines = (line for line in _sources()[name].splitlines() if line.startswith(_USES))
     direct = [used.strip() for line in lines for used in line.removeprefix(_USES).split(",")]
