@@ -39,6 +39,7 @@ _PLAIN = r"[^,\r\n]*+"
 _CLOSED_CELL = rf'(?:"{_IN_QUOTES}"|(?!")){_PLAIN}'
 _OPEN_CELL = rf'"{_IN_QUOTES}\z'
 _CELL = rf"(?:{_CLOSED_CELL}|{_OPEN_CELL})"
+_RECORD = rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
 
 
 def without_byte_order_mark(text: Column) -> Column:
@@ -48,7 +49,18 @@ def without_byte_order_mark(text: Column) -> Column:
 
 def split_records(text: Column) -> Column:
     """The records of a text, without their line ends and without empty lines."""
-    return F.regexp_extract_all(text, F.lit(rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"), 0)
+    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+
+
+def first_record(text: Column) -> Column:
+    """The first of ``split_records``, or null if there is none."""
+    return F.regexp_substr(text, F.lit(_RECORD))
+
+
+def is_well_formed(text: Column, width: Column) -> Column:
+    """Whether every quoted cell is closed and no record has more than ``width`` cells."""
+    pattern = rf"\A(?:{_CLOSED_CELL}(?:,{_CLOSED_CELL}){{0,%d}}+(?:[\r\n]|\z))*+\z"
+    return F.regexp_like(text, F.format_string(pattern, width - 1))
 
 
 def split_cells(record: Column) -> Column:

@@ -21,6 +21,14 @@ def ratio(part: Column, whole: Column) -> Column:
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
 
+def comparable(value: Column) -> Column:
+    """A value at nine decimals, so that noise in its last bits cannot break a tie.
+
+    Spark's ``round`` makes a decimal of every double, which is too slow for every request.
+    """
+    return F.rint(value * 1e9) / 1e9
+
+
 def has_outcome(name: str) -> Column:
     """Whether ``y_true`` and ``y_pred`` fall into the named cell."""
     true_label, predicted_label = OUTCOMES[name]

@@ -123,6 +123,21 @@ def label_spellings(raw: DataFrame, settings: CleaningSettings = CleaningSetting
     )
 
 
+def label_conflicts(raw: DataFrame, settings: CleaningSettings = CleaningSettings()) -> DataFrame:
+    """Each url and body that was labelled both benign and attack, with the rows on either side."""
+    label = F.col("true_label")
+    return (
+        binary_only(accepted(raw, settings))
+        .groupBy("url", "body")
+        .agg(
+            F.min("row_id").alias("first_row_id"),
+            F.count_if(label == BENIGN).alias("benign_rows"),
+            F.count_if(label == ATTACK).alias("attack_rows"),
+        )
+        .where(F.least("benign_rows", "attack_rows") > 0)
+    )
+
+
 def cleaning_balance(
     raw: DataFrame, by: str, settings: CleaningSettings = CleaningSettings()
 ) -> DataFrame:

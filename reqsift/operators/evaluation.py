@@ -73,6 +73,16 @@ def _balanced_accuracy() -> Column:
     return F.coalesce((of_benign + of_attacks) / 2, of_benign, of_attacks)
 
 
+def calibration(predictions: DataFrame, bands: int) -> DataFrame:
+    """Per run and occupied band of scores from 0 to 1, the mean score and the share of attacks."""
+    band = F.least(F.floor(F.col("y_score") * bands), F.lit(bands - 1)).cast("int")
+    return predictions.groupBy("run_id", band.alias("band_no")).agg(
+        F.count("*").alias("requests"),
+        F.avg("y_score").alias("mean_score"),
+        F.avg("y_true").alias("attack_share"),
+    )
+
+
 def confusion_cells(counts: DataFrame) -> DataFrame:
     """Four rows per run: each cell's count, and its share of the true class."""
 

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reqsift.functions.labels import ATTACK, BENIGN, class_name
 from reqsift.functions.lexical import LEXICAL_FEATURES, count_keyword, count_literal
-from reqsift.functions.metrics import ratio
+from reqsift.functions.metrics import comparable, ratio
 from reqsift.functions.text import request_size
 from reqsift.operators.lexical import one_row_per_feature
 from reqsift.operators.ordering import OrderedGroups
@@ -115,18 +115,16 @@ def feature_summary(features: DataFrame, by: Sequence[str]) -> DataFrame:
 def feature_separation(features: DataFrame) -> DataFrame:
     """Rank the lexical features by how far the ROC AUC of each alone lies from chance."""
     values = one_row_per_feature(features, ["true_label"]).select(
-        "feature",
-        F.col("true_label").alias("y_true"),
-        F.when(F.col("value") == F.floor("value"), F.col("value"))
-        .otherwise(F.round("value", 9))
-        .alias("y_score"),
+        "feature", F.col("true_label").alias("y_true"), comparable(F.col("value")).alias("y_score")
     )
     areas = thresholds(values, ["feature"]).groupBy("feature").agg(roc_auc().alias("roc_auc"))
-    names = features.sparkSession.range(1).select(
-        F.explode(F.lit(list(LEXICAL_FEATURES))).alias("feature")
-    )
-    distance = F.round(F.abs(F.col("roc_auc") - 0.5), 14)
-    among_twelve = Window.partitionBy(F.lit(0)).orderBy(distance.desc(), "feature")
-    return names.join(areas, "feature", "left").withColumn(
-        "place", F.row_number().over(among_twelve)
+
+    def sortable(name: str) -> Column:
+        area = F.max(F.when(F.col("feature") == name, F.col("roc_auc")))
+        distance = F.round(F.abs(area - 0.5), 14)
+        return F.struct(-distance, F.lit(name).alias("feature"), area.alias("roc_auc"))
+
+    ranking = areas.agg(F.sort_array(F.array(*map(sortable, LEXICAL_FEATURES))).alias("ranking"))
+    return ranking.select(F.posexplode("ranking").alias("position", "entry")).select(
+        "entry.feature", "entry.roc_auc", (F.col("position") + 1).alias("place")
     )

@@ -81,6 +81,20 @@ def roc_curves(predictions: DataFrame) -> DataFrame:
     )
 
 
+def precision_recall_curves(predictions: DataFrame) -> DataFrame:
+    """Each run's precision and recall at every cut-off at which it catches further attacks."""
+    fp, tp = F.col("running_benign"), F.col("running_attacks")
+    gains = thresholds(predictions, ["run_id"]).where(F.col("attacks") > 0)
+    return gains.select(
+        "run_id",
+        F.col("y_score").alias("threshold"),
+        fp.alias("fp"),
+        tp.alias("tp"),
+        (tp / (tp + fp)).alias("precision"),
+        (tp / F.col("total_attacks")).alias("recall"),
+    )
+
+
 def best_cutoffs(predictions: DataFrame, budgets_per_mille: Sequence[int]) -> DataFrame:
     """Per run and budget, the lowest cut-off that flags no more of the benign rows than allowed."""
 

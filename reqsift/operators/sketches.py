@@ -11,20 +11,41 @@ from reqsift.functions.labels import ATTACK, BENIGN
 from reqsift.operators.lexical import one_row_per_feature
 from reqsift.operators.roc import roc_auc
 
-# A quantile sketch misplaces a value by at most one part in this many of its group.
-_QUANTILE_ACCURACY = 5000
+# A KLL sketch of this size misplaces a value by less than 0.05% of its group.
+_QUANTILE_SKETCH_SIZE = 8000
 
-# A class's scores are summed up by this many evenly spaced quantiles. Together with the
-# sketch's own error, that misplaces at most 0.07% of the class.
-_SCORE_QUANTILES = 1000
+# A class's scores are summed up by this many evenly spaced quantiles.
+_SCORE_QUANTILES = 2000
 
 # 2^14 registers give distinct counts a standard error below 1%.
 _DISTINCT_PRECISION = 14
 
+_MERGING_TASKS = 1024
 
-def _few_partitions(rows: DataFrame) -> DataFrame:
-    """Tie the number of sketches that a group must merge to the cluster, not to the data."""
-    return rows.coalesce(4 * rows.sparkSession.sparkContext.defaultParallelism)
+
+def _sketch(rows: DataFrame, by: Sequence[str], build: Column, merge: Column) -> DataFrame:
+    """Per group the exact ``size`` and one ``sketch``.
+
+    Every input partition yields a sketch per group. These are merged in two steps, so that
+    no task has to take in a million of them.
+    """
+    merger = (F.spark_partition_id() % _MERGING_TASKS).alias("_merger")
+    return (
+        rows.select("*", merger)
+        .groupBy(*by, "_merger")
+        .agg(F.count("*").alias("size"), build.alias("sketch"))
+        .groupBy(*by)
+        .agg(F.sum("size").alias("size"), merge.alias("sketch"))
+    )
+
+
+def _quantiles(rows: DataFrame, by: Sequence[str], of: str, levels: Sequence[float]) -> DataFrame:
+    """Per group the exact ``size`` and the estimated ``quantiles``, each a value that occurs."""
+    build = F.kll_sketch_agg_double(of, _QUANTILE_SKETCH_SIZE)
+    merge = F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE)
+    ranks = F.split(F.lit(",".join(map(repr, levels))), ",").cast("array<double>")
+    quantiles = F.kll_sketch_get_quantile_double("sketch", ranks).alias("quantiles")
+    return _sketch(rows, by, build, merge).select(*by, "size", quantiles)
 
 
 def _quantile_thresholds(predictions: DataFrame) -> DataFrame:
@@ -34,11 +55,8 @@ def _quantile_thresholds(predictions: DataFrame) -> DataFrame:
     scores wherever these crowd.
     """
     levels = [(number + 0.5) / _SCORE_QUANTILES for number in range(_SCORE_QUANTILES)]
-    quantiles = F.percentile_approx("y_score", _double_array(levels), _QUANTILE_ACCURACY)
-    classes = _few_partitions(predictions).groupBy("run_id", "y_true")
-    points = classes.agg(F.count("*").alias("size"), quantiles.alias("quantiles")).select(
-        "run_id", "y_true", "size", F.explode("quantiles").alias("y_score")
-    )
+    classes = _quantiles(predictions, ["run_id", "y_true"], "y_score", levels)
+    points = classes.repartition("run_id").withColumn("y_score", F.explode("quantiles"))
     members = {"benign": F.col("y_true") == BENIGN, "attacks": F.col("y_true") == ATTACK}
     scores = points.groupBy("run_id", "y_score").agg(
         *(F.count_if(member).alias(name) for name, member in members.items()),
@@ -48,10 +66,6 @@ def _quantile_thresholds(predictions: DataFrame) -> DataFrame:
     return scores.withColumns({f"running_{name}": F.sum(name).over(from_top) for name in members})
 
 
-def _double_array(values: Sequence[float]) -> Column:
-    return F.expr(f"array({', '.join(f'{value!r}D' for value in values)})")
-
-
 def estimate_roc_auc(predictions: DataFrame) -> DataFrame:
     """Each run's exact class sizes, and its ROC AUC to within 0.002."""
     runs = _quantile_thresholds(predictions).groupBy("run_id")
@@ -61,49 +75,45 @@ def estimate_roc_auc(predictions: DataFrame) -> DataFrame:
 
 def estimate_roc_curve(predictions: DataFrame) -> DataFrame:
     """For each run with both classes, the share of attacks caught at 0% to 100% false alarms."""
-    point = F.struct("running_benign", "running_attacks")
+    cost = F.ceil(100 * F.col("running_benign") / _SCORE_QUANTILES).alias("cost")
     curves = (
         _quantile_thresholds(predictions)
+        .groupBy("run_id", cost)
+        .agg(F.max("running_attacks").alias("caught"))
         .groupBy("run_id")
-        .agg(F.collect_list(point).alias("points"), roc_auc().alias("roc_auc"))
-        .where(F.isnotnull("roc_auc"))
+        .agg(
+            F.collect_list(F.struct("cost", "caught")).alias("points"),
+            ((F.max("cost") > 0) & (F.max("caught") > 0)).alias("has_both_classes"),
+        )
+        .where("has_both_classes")
         .withColumn("fpr_pct", F.explode(F.sequence(F.lit(0), F.lit(100))))
     )
-    affordable = F.filter(
-        "points", lambda p: 100 * p["running_benign"] <= F.col("fpr_pct") * _SCORE_QUANTILES
-    )
-    caught = F.zeroifnull(F.array_max(affordable["running_attacks"]))
+    affordable = F.filter("points", lambda point: point["cost"] <= F.col("fpr_pct"))
+    caught = F.zeroifnull(F.array_max(affordable["caught"]))
     return curves.select("run_id", "fpr_pct", (caught / _SCORE_QUANTILES).alias("tpr"))
 
 
 def estimate_quantiles(features: DataFrame, percents: Sequence[int]) -> DataFrame:
     """Percentiles of each lexical feature per class; every estimate is a value that occurs."""
-    levels = _double_array([percent / 100 for percent in percents])
-    sketched = (
-        one_row_per_feature(_few_partitions(features), ["true_label"])
-        .groupBy("feature", "true_label")
-        .agg(
-            F.count("*").alias("requests"),
-            F.percentile_approx("value", levels, _QUANTILE_ACCURACY).alias("estimate"),
-        )
-        .withColumn("pct", F.lit(list(percents)))
+    groups = ["feature", "true_label"]
+    values = one_row_per_feature(features, ["true_label"])
+    estimates = _quantiles(values, groups, "value", [percent / 100 for percent in percents])
+    pairs = F.inline(F.arrays_zip(F.lit(list(percents)), "quantiles")).alias("pct", "estimate")
+    return estimates.select("*", pairs).select(
+        *groups, "pct", F.col("size").alias("requests"), "estimate"
     )
-    return sketched.select(
-        "feature", "true_label", "requests", F.inline(F.arrays_zip("pct", "estimate"))
-    ).select("feature", "true_label", "pct", "requests", "estimate")
 
 
 def estimate_distinct(raw: DataFrame, by: str, key: Sequence[str]) -> DataFrame:
     """Rows and estimated distinct keys per value of ``by`` (that scope) and overall (``all``)."""
     # Hashing skips nulls, so the flags keep (null, x) apart from (x, null).
-    fingerprint = F.xxhash64(*key, *map(F.isnull, key))
-    sketch = F.hll_sketch_agg(fingerprint, _DISTINCT_PRECISION).alias("sketch")
-    groups = _few_partitions(raw).groupBy(by).agg(F.count("*").alias("raw_rows"), sketch)
-    overall = groups.agg(
-        F.zeroifnull(F.sum("raw_rows")).alias("raw_rows"), F.hll_union_agg("sketch").alias("sketch")
-    )
-    scopes = groups.withColumn("scope", F.lit(by)).unionByName(
-        overall.withColumn("scope", F.lit("all")), allowMissingColumns=True
+    fingerprint = F.xxhash64(*key, *map(F.isnull, key)).alias("fingerprint")
+    scoped = raw.select(by, fingerprint, F.explode(F.lit([by, "all"])).alias("scope"))
+    scoped = scoped.withColumn(by, F.when(F.col("scope") == by, F.col(by)))
+    build = F.hll_sketch_agg("fingerprint", _DISTINCT_PRECISION)
+    return _sketch(scoped, ["scope", by], build, F.hll_union_agg("sketch")).select(
+        "scope",
+        by,
+        F.col("size").alias("raw_rows"),
+        F.least(F.hll_sketch_estimate("sketch"), "size").alias("distinct_requests"),
     )
-    estimate = F.least(F.hll_sketch_estimate("sketch"), "raw_rows")
-    return scopes.select("scope", by, "raw_rows", estimate.alias("distinct_requests"))

@@ -8,6 +8,7 @@ from reqsift.operators.cleaning import (
     REQUEST_FIELDS,
     cleaning_balance,
     keep_first,
+    label_conflicts,
     label_spellings,
     remove_duplicates,
 )
@@ -53,6 +54,11 @@ def rejected_labels(
     return write_rejected_labels(shown, output_folder(spark, output_dir), settings)
 
 
+def conflicting_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests on which annotators disagree. Duplicate removal keeps both of their labels."""
+    return label_conflicts(read_table(spark, data_dir, "http_requests"))
+
+
 def cleaning_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per host, how many raw rows were duplicates, were rejected, or were kept in each class."""
     return cleaning_balance(read_table(spark, data_dir, "http_requests"), by="host")

@@ -17,6 +17,7 @@ from reqsift.operators.errors import (
     run_agreement,
 )
 from reqsift.operators.evaluation import (
+    calibration,
     class_report,
     confusion_cells,
     confusion_counts,
@@ -24,7 +25,12 @@ from reqsift.operators.evaluation import (
     ranked_metrics,
 )
 from reqsift.operators.histograms import score_histograms
-from reqsift.operators.roc import best_cutoffs, roc_curves, sweep_thresholds
+from reqsift.operators.roc import (
+    best_cutoffs,
+    precision_recall_curves,
+    roc_curves,
+    sweep_thresholds,
+)
 from reqsift.operators.sketches import estimate_roc_auc, estimate_roc_curve
 from reqsift.plans.inputs import run_predictions
 from reqsift.plans.reports import write_evaluation, write_misclassified
@@ -63,6 +69,16 @@ def roc_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return roc_curves(run_predictions(spark, data_dir))
 
 
+def precision_recall_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's exact precision-recall curve, which says more than ROC when attacks are rare."""
+    return precision_recall_curves(run_predictions(spark, data_dir))
+
+
+def score_calibration(spark: SparkSession, data_dir: str, bands: int = 10) -> DataFrame:
+    """Whether each run's scores can be read as probabilities, which class weights distort."""
+    return calibration(run_predictions(spark, data_dir), bands)
+
+
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's ROC AUC to within 0.002, in one pass and without ordering the scores."""
     return estimate_roc_auc(run_predictions(spark, data_dir))

@@ -7,6 +7,7 @@ is simply started again.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,8 +71,11 @@ def train_detector(
     label = settings.cleaning.label_column
     required = ("Method", "URL") if label == "label" else ("Method", "URL", label)
     records = ingest_folder(spark, input_dir, output_dir, required, id_pattern)
-    named = {label, *settings.cleaning.duplicate_key} - {*records.columns, *HEADER_NAMES.values()}
-    raw = with_row_ids(records).withColumns({name: other_column(name) for name in sorted(named)})
+    column_of = {header: name for name, header in HEADER_NAMES.items()}
+    key = tuple(column_of.get(name, name) for name in settings.cleaning.duplicate_key)
+    settings = replace(settings, cleaning=replace(settings.cleaning, duplicate_key=key))
+    others = sorted({label, *key} - set(records.columns))
+    raw = with_row_ids(records).withColumns({name: other_column(name) for name in others})
     raw = raw.withColumn("other_columns", F.to_json("other_columns"))
     return run_experiment(raw, output_dir, settings, origin=("file_id", "record_no"))
 
@@ -132,7 +136,8 @@ def _describe_features(requests: DataFrame, output_dir: str, settings: Experimen
     features = extract_lexical(requests, ["row_id", "true_label"], settings.features.lexical)
     features = materialize(features)
     histograms = class_histograms(features, settings.reports.histogram_bins)
-    _write_chart(histograms, output_dir, "feature_histograms")
+    title = F.initcap(F.translate("feature", "_", " "))
+    _write_chart(histograms.withColumn("title", title), output_dir, "feature_histograms")
     _write_chart(feature_summary(features, ["true_label"]), output_dir, "feature_means")
 
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reqsift.functions.labels import ATTACK
+from reqsift.functions.metrics import comparable
 from reqsift.modeling.inspection import daily_coverage, flags_by_path, strongest_contributions
 from reqsift.operators.coefficients import chart_bars, top_coefficients
 from reqsift.operators.evaluation import as_predictions, evaluate
@@ -29,7 +31,8 @@ def evaluate_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test every stored model, unchanged, on all labelled requests."""
     requests = labelled_requests(spark, data_dir)
     scored = stored_detectors(spark, data_dir).score(requests, ["row_id", "true_label"])
-    evaluation = evaluate(as_predictions(scored), ["model_id"])
+    predictions = as_predictions(scored).withColumn("y_score", comparable(F.col("y_score")))
+    evaluation = evaluate(predictions, ["model_id"])
     models = read_table(spark, data_dir, "stored_models").select("model_id")
     zero_without_requests = [name for name in evaluation.columns if name != "roc_auc"]
     return models.join(evaluation, "model_id", "left").fillna(0, zero_without_requests)

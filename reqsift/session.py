@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -42,9 +43,10 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="reqsift-")
-    if context.getCheckpointDir() is None:
+    folder = folder.rstrip("/")
+    if urlsplit(folder).path not in (context.getCheckpointDir() or ""):
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return folder
 
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:

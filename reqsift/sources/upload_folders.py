@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,11 +16,13 @@ from reqsift.operators.lookups import join_lookup
 from reqsift.operators.ordering import OrderedGroups, number_rows
 from reqsift.session import materialize
 from reqsift.sources.uploads import (
+    EMPTY,
     OK,
     REQUIRED_HEADERS,
     Uploads,
     file_report,
     judge_files,
+    locate_fields,
     parse_uploads,
     record_fields,
 )
@@ -46,22 +46,18 @@ def read_upload_folder(
     contents = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
     listing = _numbered_listing(contents, id_pattern)
     path, size = F.col("_metadata.file_path"), F.col("_metadata.file_size")
-
-    def identified(rows: DataFrame, spread_by: str) -> DataFrame:
-        return join_lookup(rows, listing.drop("file_name"), ["location"], spread_by).drop("location")
-
     texts = contents.where(size <= whole_file_bytes).select(
         _location(path), F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text")
     )
-    # A scan passes over files without a single byte, but they must be reported as empty.
-    unread = listing.join(contents.select(_location(path)), "location", "left_anti")
-    small = join_lookup(texts, listing, ["location"], spread_by="location")
-    uploads = parse_uploads(small.unionByName(unread, allowMissingColumns=True), required)
-    if contents.where(size > whole_file_bytes).select(path).isEmpty():
-        return uploads
-    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-    large = _read_by_lines(lines.where(size > whole_file_bytes), identified, listing, required)
-    return uploads.union(large)
+    uploads = parse_uploads(join_lookup(texts, listing, ["location"], "location"), required)
+    if not contents.where(size > whole_file_bytes).select(path).isEmpty():
+        lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+        large = _read_by_lines(lines.where(size > whole_file_bytes), listing, required)
+        uploads = uploads.union(large)
+    # A scan passes over files without a single byte, but they must be reported too.
+    verdicts = uploads.files.drop("file_name")
+    files = listing.select("file_id", "file_name").join(verdicts, "file_id", "left")
+    return Uploads(files.fillna(EMPTY, "status"), uploads.records)
 
 
 def _location(uri: Column) -> Column:
@@ -85,12 +81,7 @@ def _numbered_listing(contents: DataFrame, id_pattern: str | None) -> DataFrame:
     return listing
 
 
-def _read_by_lines(
-    text: DataFrame,
-    identified: Callable[[DataFrame, str], DataFrame],
-    listing: DataFrame,
-    required: tuple[str, ...],
-) -> Uploads:
+def _read_by_lines(text: DataFrame, listing: DataFrame, required: tuple[str, ...]) -> Uploads:
     """Read large files in splits, with the same result as if each had been parsed whole."""
     lines = text.select(
         _location(F.col("_metadata.file_path")),
@@ -98,7 +89,8 @@ def _read_by_lines(
         F.monotonically_increasing_id().alias("line_no"),
         F.make_valid_utf8("value").alias("line"),
     )
-    passages = _join_quoted_lines(identified(lines, "line_no"))
+    identified = join_lookup(lines, listing.drop("file_name"), ["location"], spread_by="split")
+    passages = _join_quoted_lines(identified.drop("location"))
     passage = F.col("passage")
     passage = F.when(F.col("passage_no") == 0, without_byte_order_mark(passage)).otherwise(passage)
     split = passages.select(
@@ -108,15 +100,14 @@ def _read_by_lines(
     records = materialize(
         records.select("file_id", "record_no", "cut_off", split_cells(F.col("text")).alias("cells"))
     )
+    header_cells = F.max(F.when(F.col("record_no") == 0, F.col("cells")))
     files = records.groupBy("file_id").agg(
-        F.max(F.when(F.col("record_no") == 0, F.col("cells"))).alias("first_record"),
-        F.max(F.size("cells")).alias("widest"),
-        F.bool_or("cut_off").alias("cut_off"),
+        header_cells.alias("header_cells"),
+        (F.bool_or("cut_off") | (F.max(F.size("cells")) > F.size(header_cells))).alias("malformed"),
         F.max("record_no").alias("records"),
     )
-    large = listing.join(passages.select("file_id").distinct(), "file_id")
-    judged = materialize(judge_files(large.join(files, "file_id", "left"), required))
-    headers = judged.where(F.col("status") == OK).select("file_id", "header")
+    judged = materialize(judge_files(listing.join(files, "file_id"), required))
+    headers = locate_fields(judged.where(F.col("status") == OK).select("file_id", "header"))
     accepted = join_lookup(records, headers, ["file_id"], spread_by="record_no")
     return Uploads(file_report(judged), record_fields(accepted))
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from reqsift.functions.csv_text import (
     cell_value,
-    ends_inside_quotes,
+    first_record,
+    is_well_formed,
     split_cells,
     split_records,
     unquote,
@@ -31,6 +32,7 @@ REQUIRED_HEADERS = ("Method", "URL", "classification")
 
 RECORD_COLUMNS = ("file_id", "record_no", "label", *HEADER_NAMES)
 OK = "ok"
+EMPTY = "empty"
 
 
 @dataclass(frozen=True)
@@ -57,44 +59,39 @@ def parse_uploads(uploads: DataFrame, required: tuple[str, ...] = REQUIRED_HEADE
     """Check and read rows of ``file_id``, ``file_name`` and ``csv_text``, without a shuffle."""
     require_columns(uploads, ("file_id", "file_name", "csv_text"), "the uploads")
     text = without_byte_order_mark(or_empty(F.col("csv_text")))
-    parsed = F.struct(
-        F.transform(split_records(text), split_cells).alias("table"),
-        ends_inside_quotes(text).alias("cut_off"),
+    width = F.greatest(F.size("header_cells"), F.lit(1))
+    # Generating the header keeps Spark from searching for it again wherever it is used.
+    header = F.explode_outer(F.array(split_cells(first_record(F.col("text")))))
+    files = (
+        uploads.select("file_id", "file_name", text.alias("text"))
+        .withColumn("header_cells", header)
+        .withColumn("malformed", ~is_well_formed(F.col("text"), width))
     )
-    table = F.col("table")
-    # Generating the parsed row keeps Spark from repeating the parse in every later filter.
-    files = uploads.select("file_id", "file_name", F.inline_outer(F.array(parsed))).withColumns(
-        {
-            "first_record": F.get(table, 0),
-            "widest": F.array_max(F.transform(table, lambda cells: F.size(cells))),
-            "records": F.size(table) - 1,
-        }
+    judged = judge_files(files, required).withColumn("lines", split_records(F.col("text")))
+    accepted = locate_fields(judged.where(F.col("status") == OK))
+    records = accepted.select("*", F.posexplode_outer("lines").alias("record_no", "line"))
+    return Uploads(
+        file_report(judged.withColumn("records", F.size("lines") - 1)),
+        record_fields(records.withColumn("cells", split_cells(F.col("line")))),
     )
-    judged = judge_files(files, required)
-    records = judged.where(F.col("status") == OK).select(
-        "file_id", "header", F.posexplode(table).alias("record_no", "cells")
-    )
-    return Uploads(file_report(judged), record_fields(records))
 
 
 def judge_files(files: DataFrame, required: tuple[str, ...]) -> DataFrame:
-    """Add ``header``, ``missing`` and ``status`` from ``first_record``, ``widest`` and ``cut_off``.
+    """Add ``header``, ``missing`` and ``status`` from ``header_cells`` and ``malformed``.
 
     The first column is the label whatever it is called, so ``header`` names only the others.
     """
-    first_record = F.col("first_record")
-    names = F.slice(first_record, 2, F.size(first_record))
+    cells = F.col("header_cells")
+    names = F.transform(F.slice(cells, 2, F.size(cells)), lambda name: strip(unquote(name)))
     absent = F.array_except(F.lit(list(required)), "header")
     status = (
-        F.when(first_record.isNull(), "empty")
-        .when(F.col("cut_off") | (F.col("widest") > F.size(first_record)), "malformed")
+        F.when(cells.isNull(), EMPTY)
+        .when(F.col("malformed"), "malformed")
         .when(F.size(absent) > 0, "missing_columns")
         .otherwise(OK)
     )
-    return (
-        files.withColumn("header", F.transform(names, lambda name: strip(unquote(name))))
-        .withColumn("status", status)
-        .withColumn("missing", F.array_join(absent, ","))
+    return files.withColumn("header", names).withColumns(
+        {"status": status, "missing": F.array_join(absent, ",")}
     )
 
 
@@ -111,24 +108,36 @@ def file_report(judged: DataFrame) -> DataFrame:
     )
 
 
-def record_fields(records: DataFrame) -> DataFrame:
-    """Pick the fields out of ``cells`` by ``header``; ``record_no`` 0 is the header itself."""
-    cells = F.col("cells")
+def locate_fields(files: DataFrame) -> DataFrame:
+    """Replace ``header`` by the ``places`` of the known fields and the ``other_places``."""
 
-    def position(name: str | Column) -> Column:
+    def place(name: str | Column) -> Column:
         return F.nullifzero(F.array_position("header", name)).cast("int")
 
     def other(name: Column, index: Column) -> Column:
-        taken = name.isin(*HEADER_NAMES.values()) & (position(name) == index + 1)
-        value = cell_value(F.get(cells, index + 1))
-        return F.when(~taken, F.struct(name.alias("name"), value.alias("value")))
+        taken = name.isin(*HEADER_NAMES.values()) & (place(name) == index + 1)
+        return F.when(~taken, F.struct(name.alias("name"), (index + 1).alias("place")))
+
+    places = F.struct(*(place(header).alias(name) for name, header in HEADER_NAMES.items()))
+    others = F.array_compact(F.transform("header", other))
+    return files.withColumns({"places": places, "other_places": others}).drop("header")
+
+
+def record_fields(records: DataFrame) -> DataFrame:
+    """Pick the located fields out of ``cells``; ``record_no`` 0 is the header itself."""
+
+    def value(place: Column) -> Column:
+        return cell_value(F.get("cells", place))
+
+    def other(column: Column) -> Column:
+        return F.struct(column["name"].alias("name"), value(column["place"]).alias("value"))
 
     return records.where(F.col("record_no") > 0).select(
         "file_id",
         F.col("record_no").cast("long"),
-        cell_value(cells[0]).alias("label"),
-        *(cell_value(F.get(cells, position(h))).alias(name) for name, h in HEADER_NAMES.items()),
-        F.array_compact(F.transform("header", other)).alias("other_columns"),
+        value(F.lit(0)).alias("label"),
+        *(value(F.col("places")[name]).alias(name) for name in HEADER_NAMES),
+        F.transform("other_places", other).alias("other_columns"),
     )
 
 

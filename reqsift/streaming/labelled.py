@@ -10,7 +10,7 @@ from reqsift.functions.metrics import count_metrics
 from reqsift.functions.text import request_size
 from reqsift.operators.evaluation import confusion_counts, judged
 from reqsift.plans.ingestion import CleanRequestStore
-from reqsift.session import output_folder
+from reqsift.session import cached, output_folder, spread
 from reqsift.settings import CleaningSettings
 from reqsift.sources.merged_tables import MergedTable
 from reqsift.sources.outputs import write_table
@@ -28,12 +28,13 @@ def stream_clean_files(
     refused_files = MergedTable(spark, f"{output_dir}/quarantine/files")
 
     def merge(batch: DataFrame, revision: int) -> None:
-        uploads = parse_uploads(batch)
+        uploads = parse_uploads(spread(batch, "file_id"))
         refused_files.merge(uploads.refused.hint("rebalance"), revision)
-        store.merge(uploads.records, revision)
+        with cached(uploads.records.drop("label", "other_columns")) as records:
+            store.merge(records, revision)
 
     files = stream_table(spark, data_dir, "request_files", pace.files_per_batch)
-    run_stream(for_each_revision(files.repartition("file_id").writeStream, merge), output_dir, pace)
+    run_stream(spark, for_each_revision(files.writeStream, merge), output_dir, pace)
     return store.read().drop("copies")
 
 
@@ -73,10 +74,11 @@ def stream_run_metrics(
 
 def _keep_current(aggregate: DataFrame, output_dir: str, name: str, pace: Pace) -> DataFrame:
     """Replace a small stored table with a streaming aggregate after every batch."""
-    path = f"{output_dir}/{name}"
+    spark, path = aggregate.sparkSession, f"{output_dir}/{name}"
 
     def replace(current: DataFrame, _: int) -> None:
         write_table(current.repartition(1), path)
 
-    run_stream(aggregate.writeStream.outputMode("complete").foreachBatch(replace), output_dir, pace)
-    return aggregate.sparkSession.read.schema(aggregate.schema).parquet(path)
+    replacing = aggregate.writeStream.outputMode("complete").foreachBatch(replace)
+    run_stream(spark, replacing, output_dir, pace)
+    return spark.read.schema(aggregate.schema).parquet(path)

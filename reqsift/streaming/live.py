@@ -41,7 +41,8 @@ def stream_lexical_features(
     output_dir = output_folder(spark, output_dir)
     path = f"{output_dir}/lexical_features"
     features = extract_lexical(_traffic(spark, data_dir, pace), ["request_id"])
-    run_stream(features.writeStream.format("parquet").option("path", path), output_dir, pace)
+    appended = features.writeStream.format("parquet").option("path", path)
+    run_stream(spark, appended, output_dir, pace)
     return spark.read.schema(features.schema).parquet(path)
 
 
@@ -59,7 +60,7 @@ def stream_score_requests(
             scores.merge(scored.drop("host", *REQUEST_FIELDS), revision)
 
     traffic = _traffic(spark, data_dir, pace)
-    run_stream(for_each_revision(traffic.writeStream, append), output_dir, pace)
+    run_stream(spark, for_each_revision(traffic.writeStream, append), output_dir, pace)
     return scores.read()
 
 
@@ -86,7 +87,7 @@ def stream_flagged_per_hour(
         hours.merge(scored.withColumns(amounts).select(*hour, *amounts), revision)
 
     traffic = _traffic(spark, data_dir, pace)
-    run_stream(for_each_revision(traffic.writeStream, update), output_dir, pace)
+    run_stream(spark, for_each_revision(traffic.writeStream, update), output_dir, pace)
     return hours.read().select(
         *hour,
         "requests",
@@ -128,5 +129,5 @@ def stream_vocabulary(
 
     counts = partial_frequencies(_traffic(spark, data_dir, pace), settings, count_requests=True)
     updates = add_up(counts, "term").writeStream.outputMode("update")
-    run_stream(for_each_revision(updates, publish), output_dir, pace)
+    run_stream(spark, for_each_revision(updates, publish), output_dir, pace)
     return spark.read.parquet(path)

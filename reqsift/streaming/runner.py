@@ -3,15 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from reqsift.session import cached
 
+# A repeat may come at any distance, so the state never expires. It has to live on disk and
+# be saved as changes; Spark's default store would hold all of it on the executors' heaps.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -26,10 +37,24 @@ class Pace:
     interval: str | None = None
 
 
-def run_stream(writer: DataStreamWriter, output_dir: str, pace: Pace) -> None:
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Supply the state settings that the session leaves open, for a stream that starts now."""
+    supplied = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    try:
+        for name in supplied:
+            spark.conf.set(name, _STATE_SETTINGS[name])
+        yield
+    finally:
+        for name in supplied:
+            spark.conf.unset(name)
+
+
+def run_stream(spark: SparkSession, writer: DataStreamWriter, output_dir: str, pace: Pace) -> None:
     """Run a stream with its progress and state stored beside its output."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    query = writer.trigger(**trigger).start(checkpointLocation=f"{output_dir}/progress")
+    with _state_on_disk(spark):
+        query = writer.trigger(**trigger).start(checkpointLocation=f"{output_dir}/progress")
     try:
         query.awaitTermination()
     finally:
