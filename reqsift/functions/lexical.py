@@ -48,7 +48,14 @@ def total(counts: Iterable[Column]) -> Column:
 def count_literal(text: Column, literal: str) -> Column:
     """The non-overlapping occurrences of a literal string."""
     removed = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(literal)))
-    return (removed / len(literal.encode())).cast("long")
+    # Looking for a string is several times faster than replacing it, and most texts lack it.
+    return F.when(text.contains(literal), removed / len(literal.encode())).otherwise(0.0)
+
+
+def only_characters(text: Column, characters: Iterable[str]) -> Column:
+    """What is left of the text when all but the given characters are removed."""
+    members = "".join(rf"\x{{{ord(character):X}}}" for character in sorted(set(characters)))
+    return F.regexp_replace(text, f"[^{members}]+", "") if members else F.lit("")
 
 
 def count_keyword(lowered: Column, keyword: str) -> Column:
@@ -57,7 +64,7 @@ def count_keyword(lowered: Column, keyword: str) -> Column:
     if not _PATTERN_SYNTAX.search(pattern):
         return count_literal(lowered, pattern)
     # Classes such as \w and \s cover all of Unicode, and only a line feed ends a line.
-    return F.regexp_count(lowered, F.lit(f"(?Ud){pattern}")).cast("long")
+    return F.regexp_count(lowered, F.lit(f"(?Ud){pattern}")).cast("double")
 
 
 def count_digits(text: Column) -> Column:
@@ -71,9 +78,10 @@ def count_capitals(text: Column) -> Column:
 
 
 def _count_class(text: Column, ascii_members: str, all_members: str) -> Column:
-    # Unicode classes are slow to test, so the other ASCII characters are removed first.
-    candidates = F.regexp_replace(text, rf"[\p{{ASCII}}&&[^{ascii_members}]]+", "")
-    return F.length(F.regexp_replace(candidates, f"[^{ascii_members}[{all_members}]]", ""))
+    # Unicode classes are slow to test, and most requests are plain ASCII.
+    is_ascii = F.length(text) == F.octet_length(text)
+    plain, general = (F.regexp_replace(text, f"[^{m}]+", "") for m in (ascii_members, all_members))
+    return F.length(F.when(is_ascii, plain).otherwise(general))
 
 
 def entropy(text: Column) -> Column:

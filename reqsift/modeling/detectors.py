@@ -1,20 +1,16 @@
-"""Fitted detectors: scoring with them, saving them and loading them."""
+"""Fitted detectors, whether just trained, loaded from a folder or taken from a registry."""
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
-from dataclasses import asdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reqsift.functions.metrics import sigmoid
 from reqsift.modeling.entries import INTERCEPT, METHOD_PREFIX, TERM_PREFIX, has_prefix
 from reqsift.modeling.features import FEATURE_COLUMNS, FeatureSpace
 from reqsift.session import materialize
-from reqsift.settings import FeatureSettings, override
-from reqsift.sources.outputs import write_table
 
 
 class Detectors(FeatureSpace):
@@ -41,19 +37,6 @@ class Detectors(FeatureSpace):
         newest = F.col("model_id") == models.agg(F.max("model_id")).first()[0]
         return cls.from_tables(models.where(newest), features.where(newest))
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Detectors:
-        """Read what ``save`` wrote. Nothing else is needed to score."""
-        saved = spark.read.parquet(path)
-        settings = json.loads(saved.select("settings").dropna().first()[0])
-        table = materialize(saved.select(*FEATURE_COLUMNS))
-        return cls(table, override(FeatureSettings(), settings))
-
-    def save(self, path: str) -> None:
-        """Write features, coefficients and settings as one table, so that they always match."""
-        settings = F.when(F.col("feature") == INTERCEPT, json.dumps(asdict(self.settings)))
-        write_table(self.table.withColumn("settings", settings), path)
-
     def only(self, *model_ids: int) -> Detectors:
         """Some of the models alone."""
         return Detectors(self.table.where(F.col("model_id").isin(*model_ids)), self.settings)

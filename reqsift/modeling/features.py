@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import cached_property, partial, reduce
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reqsift.functions.lexical import LEXICAL_FEATURES
@@ -26,7 +28,9 @@ from reqsift.modeling.vocabulary import fit_vocabularies
 from reqsift.operators.lexical import extract_lexical, one_row_per_feature, usable_scale
 from reqsift.operators.lookups import join_lookup
 from reqsift.operators.ordering import number_rows
-from reqsift.settings import FeatureSettings
+from reqsift.session import materialize
+from reqsift.settings import FeatureSettings, override
+from reqsift.sources.outputs import write_table
 
 FEATURE_COLUMNS = ("model_id", "feature_index", "feature", "idf", "scale", "coefficient")
 
@@ -42,6 +46,18 @@ class FeatureSpace:
     table: DataFrame
     settings: FeatureSettings = FeatureSettings()
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read what ``save`` wrote. The copy stays usable when the folder is replaced."""
+        saved = materialize(spark.read.parquet(path))
+        settings = json.loads(saved.select("settings").dropna().first()[0])
+        return cls(saved.select(*FEATURE_COLUMNS), override(FeatureSettings(), settings))
+
+    def save(self, path: str) -> None:
+        """Write features, coefficients and settings as one table, so that they always match."""
+        settings = F.when(F.col("feature") == INTERCEPT, json.dumps(asdict(self.settings)))
+        write_table(self.table.withColumn("settings", settings), path)
+
     @cached_property
     def encoder(self) -> BroadcastEncoder | JoinEncoder:
         return encoder_for(self.table, self.settings)

@@ -1,5 +1,7 @@
-"""Three ways to minimise the same logistic regression objective, by the model's width.
+"""Three ways to minimise the same logistic regression objective, chosen by the model's width.
 
-``newton`` needs about ten passes for a whole grid of narrow models. ``mllib`` handles models
-too wide for a Hessian. ``joined`` handles those too wide for any one machine.
+``newton`` needs about ten passes over the examples for a whole grid of narrow models.
+``lbfgs`` takes models too wide for a Hessian, and ``joined`` those too wide for any one
+machine. Spark ML's own classifier cannot penalise the intercept, fits one model at a time,
+and rescales rare terms in a way that slows convergence on TF-IDF features to a crawl.
 """

@@ -3,11 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import Any
 
-from pyspark.ml import Transformer
-from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +14,7 @@ from reqsift.functions.lexical import (
     count_keyword,
     count_literal,
     entropy,
+    only_characters,
     total,
 )
 from reqsift.functions.metrics import ratio
@@ -34,15 +31,17 @@ def extract_lexical(
     Every row is handled on its own, so this needs no shuffle and works on streams.
     """
     require_columns(requests, ("url", "body"), "the input of the lexical features")
-    url, body, text, lowered = map(F.col, ("url", "body", "_text", "_lowered"))
-    special = settings.special_strings
+    url, body, text, lowered, marks = map(F.col, ("url", "body", "_text", "_lowered", "_marks"))
+    # Single characters are looked for among the few that one pass over the text leaves.
+    special = [(marks if len(entry) == 1 else text, entry) for entry in settings.special_strings]
+    marked = ["=", "&", *(entry for entry in settings.special_strings if len(entry) == 1)]
     measures = {
         "url_length": F.length(or_empty(url)),
         "body_length": F.length(or_empty(body)),
         "request_length": F.length(text),
-        "special_char_count": total(count_literal(text, entry) for entry in special),
-        "parameter_count": count_literal(text, "=") + count_literal(text, "&"),
-        "unique_special_char_count": total(text.contains(entry).cast("int") for entry in special),
+        "special_char_count": total(count_literal(held, entry) for held, entry in special),
+        "parameter_count": count_literal(marks, "=") + count_literal(marks, "&"),
+        "unique_special_char_count": total(held.contains(e).cast("int") for held, e in special),
         "digit_count": count_digits(text),
         "_capitals": count_capitals(text),
         "suspicious_keyword_count": total(count_keyword(lowered, k) for k in settings.keywords),
@@ -56,7 +55,7 @@ def extract_lexical(
     }
     return (
         requests.withColumn("_text", request_text(url, body))
-        .withColumn("_lowered", F.lower(text))
+        .withColumns({"_lowered": F.lower(text), "_marks": only_characters(text, marked)})
         .withColumns(measures)
         .withColumns(ratios)
         .select(*keep, *(F.col(name).cast("double") for name in LEXICAL_FEATURES))
@@ -84,29 +83,3 @@ def one_row_per_feature(
 ) -> DataFrame:
     """Turn feature columns into rows of ``feature`` and ``value``."""
     return features.unpivot(list(keep), list(names), "feature", "value")
-
-
-class LexicalFeatures(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """A ``pyspark.ml`` stage that appends the lexical features; see ``LexicalSettings``."""
-
-    special_strings = Param(
-        Params._dummy(), "special_strings", "literal strings to count", TypeConverters.toListString
-    )
-    keywords = Param(
-        Params._dummy(), "keywords", "regular expressions to count", TypeConverters.toListString
-    )
-    entropy_window = Param(
-        Params._dummy(), "entropy_window", "code points that entropy covers", TypeConverters.toInt
-    )
-
-    def __init__(self, **settings: Any) -> None:
-        super().__init__()
-        self._set(**vars(LexicalSettings(**settings)))
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        settings = LexicalSettings(
-            tuple(self.getOrDefault(self.special_strings)),
-            tuple(self.getOrDefault(self.keywords)),
-            self.getOrDefault(self.entropy_window),
-        )
-        return extract_lexical(dataset, dataset.columns, settings)

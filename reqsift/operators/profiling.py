@@ -83,7 +83,7 @@ def token_hits(requests: DataFrame, settings: LexicalSettings = LexicalSettings(
             F.lit(token).alias("token"),
             "true_label",
             F.lit(kind).alias("kind"),
-            F.sum(count).alias("hits"),
+            F.sum(count).cast("long").alias("hits"),
             F.count_if(count > 0).alias("requests_hit"),
             (F.count_if(count > 0) / F.count("*")).alias("share_hit"),
         )

@@ -23,7 +23,9 @@ _DISTINCT_PRECISION = 14
 _MERGING_TASKS = 1024
 
 
-def _sketch(rows: DataFrame, by: Sequence[str], build: Column, merge: Column) -> DataFrame:
+def _sketch(
+    rows: DataFrame, by: Sequence[str], build: Column, merge: Column, size: Column | None = None
+) -> DataFrame:
     """Per group the exact ``size`` and one ``sketch``.
 
     Every input partition yields a sketch per group. These are merged in two steps, so that
@@ -33,9 +35,9 @@ def _sketch(rows: DataFrame, by: Sequence[str], build: Column, merge: Column) ->
     return (
         rows.select("*", merger)
         .groupBy(*by, "_merger")
-        .agg(F.count("*").alias("size"), build.alias("sketch"))
+        .agg((F.count("*") if size is None else size).alias("size"), build.alias("sketch"))
         .groupBy(*by)
-        .agg(F.sum("size").alias("size"), merge.alias("sketch"))
+        .agg(F.zeroifnull(F.sum("size")).alias("size"), merge.alias("sketch"))
     )
 
 
@@ -107,13 +109,12 @@ def estimate_quantiles(features: DataFrame, percents: Sequence[int]) -> DataFram
 def estimate_distinct(raw: DataFrame, by: str, key: Sequence[str]) -> DataFrame:
     """Rows and estimated distinct keys per value of ``by`` (that scope) and overall (``all``)."""
     # Hashing skips nulls, so the flags keep (null, x) apart from (x, null).
-    fingerprint = F.xxhash64(*key, *map(F.isnull, key)).alias("fingerprint")
-    scoped = raw.select(by, fingerprint, F.explode(F.lit([by, "all"])).alias("scope"))
-    scoped = scoped.withColumn(by, F.when(F.col("scope") == by, F.col(by)))
-    build = F.hll_sketch_agg("fingerprint", _DISTINCT_PRECISION)
-    return _sketch(scoped, ["scope", by], build, F.hll_union_agg("sketch")).select(
-        "scope",
-        by,
-        F.col("size").alias("raw_rows"),
-        F.least(F.hll_sketch_estimate("sketch"), "size").alias("distinct_requests"),
+    fingerprint = F.xxhash64(*key, *map(F.isnull, key))
+    merge = F.hll_union_agg("sketch")
+    groups = _sketch(raw, [by], F.hll_sketch_agg(fingerprint, _DISTINCT_PRECISION), merge)
+    overall = _sketch(groups, [], merge, merge, size=F.sum("size"))
+    scopes = groups.withColumn("scope", F.lit(by)).unionByName(
+        overall.withColumn("scope", F.lit("all")), allowMissingColumns=True
     )
+    estimate = F.least(F.hll_sketch_estimate("sketch"), "size").alias("distinct_requests")
+    return scopes.select("scope", by, F.col("size").alias("raw_rows"), estimate)

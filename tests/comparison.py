@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import json
 import math
 from datetime import datetime
 from pathlib import Path
@@ -34,6 +36,21 @@ def rows_of(frame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def read_csv_files(folder: Path) -> list[dict]:
+    """The records of all CSV files below a folder, read without Spark."""
+    records = []
+    for path in sorted(folder.rglob("*.csv")):
+        with path.open(encoding="utf-8", newline="") as file:
+            records.extend(csv.DictReader(file))
+    return records
+
+
+def read_json_files(folder: Path) -> list[dict]:
+    """The objects of all JSON files below a folder, read without Spark."""
+    files = sorted(folder.rglob("*.json"))
+    return [json.loads(line) for path in files for line in path.read_bytes().splitlines()]
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """The same rows in any order, with floating-point values equal to nine digits."""
     assert sorted(actual.column_names) == sorted(expected.column_names)
