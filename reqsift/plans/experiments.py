@@ -31,7 +31,7 @@ from reqsift.operators.roc import roc_curves
 from reqsift.operators.sampling import TEST, TRAIN, sample, split, summarize_split
 from reqsift.plans import reports
 from reqsift.plans.ingestion import ingest_folder
-from reqsift.session import materialize, output_folder, run_concurrently
+from reqsift.session import materialize, output_folder, run_concurrently, store
 from reqsift.settings import (
     ClassifierSettings,
     CleaningSettings,
@@ -105,8 +105,8 @@ def run_experiment(
     spark, sampling = raw.sparkSession, settings.sampling
     requests = binary_only(reports.write_clean_requests(raw, output_dir, settings.cleaning, origin))
     if sampling.sample_size:
-        requests = sample(requests, sampling.sample_size, sampling.seed, sampling.stratify)
-    requests = materialize(split(requests, sampling))
+        requests = store(sample(requests, sampling.sample_size, sampling.seed, sampling.stratify))
+    requests = split(requests, sampling)
     sample_size = settings.reports.raw_sample_size
     scored, *_ = run_concurrently(
         spark,

@@ -47,7 +47,7 @@ class CleanRequestStore:
     """A stored clean table, and its quarantine, that batches of raw rows are merged into.
 
     A new request is inserted. A known one gains copies, and takes over the batch's record if
-    that has the smaller ``position``. Each batch costs in proportion to its own size.
+    that has the smaller ``position``. Stored requests are not read or rewritten for this.
     """
 
     def __init__(self, spark: SparkSession, path: str, position: Sequence[str] = ("row_id",)):
@@ -76,7 +76,9 @@ class CleanRequestStore:
         merged = self.requests.latest_revision()
         fresh = delivery.select(*self._raw_columns)
         if merged:
-            seen = self._merged_rows.read(merged)
+            leading = F.col(self._position[0])
+            lowest, highest = fresh.agg(F.min(leading), F.max(leading)).first()
+            seen = self._merged_rows.read(merged).where(leading.between(lowest, highest))
             fresh = materialize(fresh.join(seen, list(self._position), "left_anti"))
             if fresh.isEmpty():
                 return

@@ -8,7 +8,7 @@ from reqsift.modeling.detectors import Detectors
 from reqsift.operators.cleaning import binary_only, clean, distinct_traffic
 from reqsift.operators.evaluation import judged
 from reqsift.operators.sampling import assign_folds
-from reqsift.session import materialize
+from reqsift.session import materialize, store
 from reqsift.settings import SearchSettings
 from reqsift.sources.tables import read_table
 
@@ -26,8 +26,8 @@ def labelled_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What text and method features need of the labelled requests, materialised."""
-    return materialize(labelled_requests(spark, data_dir).drop("url", "body"))
+    """What text and method features need of the labelled requests, stored for reuse."""
+    return store(labelled_requests(spark, data_dir).drop("url", "body"))
 
 
 def folded_requests(spark: SparkSession, data_dir: str) -> DataFrame:

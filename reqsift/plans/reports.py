@@ -31,7 +31,11 @@ def write_clean_requests(
     """Quarantine unusable labels, then write and return the clean table, with ``also`` kept."""
     distinct = remove_duplicates(raw, settings)
     needed = {"row_id", "method", "url", "content", settings.label_column, *also}
-    distinct = materialize(distinct.select(*(name for name in raw.columns if name in needed)))
+    distinct = distinct.select(*(name for name in raw.columns if name in needed))
+    # A label within the key is checked in the scan, so that both outputs together shuffle
+    # each row once. Otherwise they have to share the result of the shuffle.
+    if settings.duplicate_key and settings.label_column not in settings.duplicate_key:
+        distinct = materialize(distinct)
     write_rejected_labels(distinct, output_dir, settings)
     requests = accepted(distinct, settings).select(*dict.fromkeys([*CLEAN_COLUMNS, *also]))
     return write_table(requests, f"{output_dir}/clean_requests")

@@ -9,7 +9,7 @@ from reqsift.operators.cleaning import clean
 from reqsift.operators.sampling import assign_folds, sample, split, stable_split, summarize_split
 from reqsift.plans.inputs import FOLDS, labelled_ids, labelled_requests
 from reqsift.plans.reports import write_raw_sample
-from reqsift.session import materialize, output_folder
+from reqsift.session import materialize, output_folder, store
 from reqsift.settings import ReportSettings, SamplingSettings
 from reqsift.sources.outputs import write_json, write_table
 from reqsift.sources.tables import read_table
@@ -33,7 +33,7 @@ def downsample_stratified(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, size: int = 5000
 ) -> DataFrame:
     """Write an exact-size sample with the classes in proportion, in its original order."""
-    requests = materialize(labelled_requests(spark, data_dir))
+    requests = store(labelled_requests(spark, data_dir))
     drawn = sample(requests, size, _SEED, stratify=True).orderBy("row_id")
     return write_table(drawn, f"{output_folder(spark, output_dir)}/sampled_requests")
 
@@ -45,7 +45,7 @@ def split_train_test(
     settings: SamplingSettings = SamplingSettings(),
 ) -> DataFrame:
     """Write the train and test sides with exact class quotas, and return who went where."""
-    sides = split(materialize(labelled_requests(spark, data_dir)), settings)
+    sides = split(store(labelled_requests(spark, data_dir)), settings)
     stored = write_table(sides, f"{output_folder(spark, output_dir)}/split", ["subset"])
     return stored.select(*_MEMBERSHIP)
 

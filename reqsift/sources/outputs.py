@@ -18,10 +18,16 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Whatever the session says, a write also replaces the partitions for which it has no rows,
+# and leaves the marker by which ``finished_outputs`` knows it.
+_REPLACE_WHOLE = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+
 
 def _replacing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-    # Static mode also replaces the partitions for which this run has no rows.
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = rows.write.mode("overwrite").options(**_REPLACE_WHOLE)
     return writer.partitionBy(*partition_by) if partition_by else writer
 
 
