@@ -109,7 +109,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Unusable settings or input end it with a message instead of a trace."""
     parser = _parser()
     options = parser.parse_args(arguments)
-    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("reqsift").setLevel(logging.INFO)
     try:
         options.action(options)
     except (ValueError, FileNotFoundError) as problem:

@@ -21,7 +21,6 @@ from reqsift.functions.text import WHITE_SPACE, or_empty
 from reqsift.settings import TextSettings
 
 _WORD = r"[\p{L}\p{N}_]{2,}"
-_TERM_SEPARATOR = "\n"
 
 
 class TermCounts(NamedTuple):
@@ -40,25 +39,13 @@ class TermCounts(NamedTuple):
 
 
 def analyzed_text(text: Column, settings: TextSettings) -> Column:
-    """The text in the form that ``count_terms`` expects: lower-cased, word terms one per line."""
+    """The text in the form that ``count_terms`` expects: lower-cased, and cut down as need be."""
     lowered = F.lower(or_empty(text))
     if settings.analyzer == "char_wb":
         return lowered
     if settings.analyzer == "char":
         return F.regexp_replace(lowered, f"[{WHITE_SPACE}]{{2,}}", " ")
-    words = F.regexp_extract_all(lowered, F.lit(_WORD), 0)
-    # The one-element array binds the words to a variable, so that they are found only once.
-    terms = F.flatten(F.transform(F.array(words), lambda bound: _word_ngrams(bound, settings)))
-    return F.array_join(terms, _TERM_SEPARATOR)
-
-
-def _word_ngrams(words: Column, settings: TextSettings) -> Column:
-    def runs_of(length: int) -> Column:
-        firsts = F.slice(words, 1, F.greatest(F.size(words) - length + 1, F.lit(0)))
-        return F.transform(firsts, lambda _, at: F.array_join(F.slice(words, at + 1, length), " "))
-
-    shortest, longest = settings.ngram_range
-    return F.concat(*map(runs_of, range(shortest, longest + 1)))
+    return F.array_join(F.regexp_extract_all(lowered, F.lit(_WORD), 0), " ")
 
 
 def stems_of(terms: pa.Array, settings: TextSettings) -> pa.Array:
@@ -75,22 +62,34 @@ def count_terms(
     """
     texts = texts.cast(pa.string())
     if settings.analyzer == "word":
-        yield count_whole(*_pieces(pc.split_pattern(texts, _TERM_SEPARATOR)))
+        yield from _count_word_runs(*_words(texts), settings)
     elif settings.analyzer == "char":
         yield from _count_ngrams(texts, np.arange(len(texts)), settings, stems)
     else:
-        words, rows = _pieces(pc.utf8_split_whitespace(texts))
+        words, rows = _words(texts)
         padded = pc.binary_join_element_wise(" ", words, " ", "")
         too_short = pc.utf8_length(padded).to_numpy() < settings.ngram_range[0]
         yield count_whole(padded.filter(too_short), rows[too_short])
         yield from _count_ngrams(padded, rows, settings, stems)
 
 
-def _pieces(split: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
-    """The non-empty pieces of split texts, and the row of each."""
-    pieces = split.flatten()
-    filled = pc.not_equal(pieces, "")
-    return pieces.filter(filled), split.value_parent_indices().filter(filled).to_numpy()
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """What lies between the white space of all texts, and the row of each such word."""
+    split = pc.utf8_split_whitespace(texts)
+    words = split.flatten()
+    filled = pc.not_equal(words, "")
+    return words.filter(filled), split.value_parent_indices().filter(filled).to_numpy()
+
+
+def _count_word_runs(
+    words: pa.Array, rows: np.ndarray, settings: TextSettings
+) -> Iterator[TermCounts]:
+    shortest, longest = settings.ngram_range
+    for length in range(shortest, longest + 1):
+        last_rows = rows[length - 1 :]
+        starts = np.flatnonzero(rows[: len(last_rows)] == last_rows)
+        members = (words.take(starts + offset) for offset in range(length))
+        yield count_whole(pc.binary_join_element_wise(*members, " "), rows[starts])
 
 
 def count_whole(pieces: pa.Array, rows: np.ndarray) -> TermCounts:

@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reqsift.functions.batches import text_slices
 from reqsift.functions.terms import TermCounts, analyzed_text, count_terms
-from reqsift.functions.text import WHITE_SPACE
 from reqsift.modeling.folds import ALL_ROWS, per_training_set, with_fold
 from reqsift.operators.ordering import number_rows, top_rows
 from reqsift.session import materialize, run_concurrently
@@ -131,46 +128,3 @@ def with_term_index(vocabularies: DataFrame) -> DataFrame:
     """Number the terms of each vocabulary from 0 in code point order."""
     numbered = number_rows(vocabularies, ["held_out"], ["term"], "term_index", first=0)
     return numbered.select("held_out", "term", F.col("term_index").cast("int"), *FREQUENCIES, "idf")
-
-
-def estimate_vocabulary(
-    requests: DataFrame, settings: TextSettings = TextSettings(), probes: int = 500_000
-) -> DataFrame:
-    """A limited character vocabulary from one counting pass instead of two.
-
-    The frequent stems are guessed from about ``probes`` random positions in the text, however
-    much text there is, and only their extensions are counted, exactly. Positions rather than
-    requests are drawn, because a few very long requests can make a term frequent. If the
-    probes turn out too sparse to vouch for the result, the exact vocabulary is returned.
-    """
-    if settings.analyzer == "word" or settings.max_terms is None:
-        raise ValueError("Only a limited vocabulary of character n-grams can be estimated")
-    characters = requests.agg(F.sum(F.length("raw_request"))).first()[0] or 0
-    stride = max(characters // probes, 1)
-    candidates = 4 * settings.max_terms
-    seen = _probed_stems(requests, settings, stride).groupBy("stem").count()
-    likely = seen.orderBy(F.desc("count"), "stem").limit(candidates).toArrow()
-    counted = add_up(partial_frequencies(requests, settings, likely["stem"].unique()), "term")
-    vocabulary = materialize(choose_terms(counted, [], settings))
-    terms, rarest = vocabulary.agg(F.count("*"), F.min("corpus_frequency")).first()
-    # A stem as frequent as the rarest chosen term must have been all but sure to make the list.
-    expected_hits = (rarest or 0) / stride
-    hits_needed = pc.min(likely["count"]).as_py() if likely.num_rows == candidates else 0
-    if terms == settings.max_terms and expected_hits - 5 * math.sqrt(expected_hits) > hits_needed:
-        return vocabulary
-    return fit_vocabularies(requests, settings).select(*vocabulary.columns)
-
-
-def _probed_stems(requests: DataFrame, settings: TextSettings, stride: int) -> DataFrame:
-    """The stem at one random position in every ``stride`` characters of every request."""
-    text = analyzed_text(F.col("raw_request"), settings)
-    if settings.analyzer == "char_wb":
-        text = F.concat(F.lit(" "), text, F.lit(" "))
-    blocks = requests.select("row_id", text.alias("text")).withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.length("text"), F.lit(stride)))
-    )
-    position = 1 + F.col("block") + F.pmod(F.xxhash64("row_id", "block"), F.lit(stride))
-    stem = F.substr("text", position.cast("int"), F.lit(settings.ngram_range[0]))
-    if settings.analyzer == "char_wb":
-        stem = F.translate(stem, WHITE_SPACE, " " * len(WHITE_SPACE))
-    return blocks.where(position <= F.octet_length("text")).select(stem.alias("stem"))

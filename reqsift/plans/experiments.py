@@ -6,6 +6,7 @@ is simply started again.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
@@ -45,6 +46,8 @@ from reqsift.sources.outputs import write_json, write_table
 from reqsift.sources.tables import read_table
 from reqsift.sources.uploads import HEADER_NAMES, other_column, with_row_ids
 
+logger = logging.getLogger(__name__)
+
 # An experiment that departs from the defaults at every stage: it trusts the source's own
 # label, tells methods apart, and looks for a sparse model that ranks attacks well.
 SPARSE_WORD_MODEL = ExperimentSettings(
@@ -70,6 +73,7 @@ def train_detector(
     """
     label = settings.cleaning.label_column
     required = ("Method", "URL") if label == "label" else ("Method", "URL", label)
+    logger.info("Reading the files in %s", input_dir)
     records = ingest_folder(spark, input_dir, output_dir, required, id_pattern)
     column_of = {header: name for name, header in HEADER_NAMES.items()}
     key = tuple(column_of.get(name, name) for name in settings.cleaning.duplicate_key)
@@ -103,6 +107,7 @@ def run_experiment(
     the chosen ``c_value``.
     """
     spark, sampling = raw.sparkSession, settings.sampling
+    logger.info("Cleaning and splitting the requests")
     requests = binary_only(reports.write_clean_requests(raw, output_dir, settings.cleaning, origin))
     if sampling.sample_size:
         requests = store(sample(requests, sampling.sample_size, sampling.seed, sampling.stratify))
@@ -143,7 +148,9 @@ def _describe_features(requests: DataFrame, output_dir: str, settings: Experimen
 
 def _train_and_test(requests: DataFrame, output_dir: str, settings: ExperimentSettings) -> DataFrame:
     train_side = requests.where(F.col("subset") == TRAIN).select(*CLEAN_COLUMNS)
+    logger.info("Cross-validating the c_values %s", settings.search.c_values)
     search = tune(train_side, settings.features, settings.classifier, settings.search)
+    logger.info("Testing c_value %s and writing the reports to %s", search.best_c, output_dir)
     scored = search.detector.score(requests, requests.columns).drop("model_id")
     scored = write_table(scored.withColumn("c_value", F.lit(search.best_c)), f"{output_dir}/scores")
     tested = as_predictions(scored.where(F.col("subset") == TEST)).withColumn("run_id", F.lit(1))

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from reqsift.functions.lexical import LEXICAL_FEATURES
-from reqsift.modeling import vocabulary
+from reqsift.modeling import probing
+from reqsift.modeling.vocabulary import FREQUENCIES
 from reqsift.operators.sketches import (
     estimate_distinct,
     estimate_quantiles,
@@ -143,7 +144,7 @@ def test_an_empty_table_has_no_distinct_requests(spark, empty_dir):
 
 
 def frequent_terms(folder: str) -> set[tuple]:
-    exact = run_sql(statement("tfidf_vocabulary"), folder).select(["term", *vocabulary.FREQUENCIES])
+    exact = run_sql(statement("tfidf_vocabulary"), folder).select(["term", *FREQUENCIES])
     return set(zip(*exact.to_pydict().values()))
 
 
@@ -153,11 +154,11 @@ def test_approx_vocabulary(spark, data_dir):
 
 def test_sparse_probes_find_the_frequent_terms(spark, supplied_data, monkeypatch):
     folder = str(supplied_data / "sf0.01")
-    monkeypatch.delattr(vocabulary, "fit_vocabularies")
-    found = vocabulary.estimate_vocabulary(training_requests(spark, folder), probes=200_000)
+    monkeypatch.delattr(probing, "fit_vocabularies")
+    found = probing.estimate_vocabulary(training_requests(spark, folder), probes=200_000)
     assert set(found.collect()) == frequent_terms(folder)
 
 
 def test_too_few_probes_fall_back_on_exact_counting(spark, data_dir):
-    found = vocabulary.estimate_vocabulary(training_requests(spark, data_dir), probes=50)
+    found = probing.estimate_vocabulary(training_requests(spark, data_dir), probes=50)
     assert set(found.collect()) == frequent_terms(data_dir)
