@@ -113,7 +113,7 @@ class BroadcastEncoder:
         names = table["feature"].cast(pa.string()).unique()
         table = table.append_column("column", pc.index_in(table["feature"], names))
         models = {
-            model_id: table.filter(pc.field("model_id") == model_id).combine_chunks().to_batches()[0]
+            model_id: pa.concat_batches(table.filter(pc.field("model_id") == model_id).to_batches())
             for model_id in table["model_id"].unique().to_pylist()
         }
         terms = names.filter(pc.starts_with(names, TERM_PREFIX))

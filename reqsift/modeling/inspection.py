@@ -65,7 +65,7 @@ def flags_by_path(detector: Detectors, traffic: DataFrame) -> DataFrame:
 
 
 def daily_coverage(space: FeatureSpace, traffic: DataFrame) -> DataFrame:
-    """Per model and day, the requests with an unseen method or no known term, and the known share."""
+    """Per model and day, the requests that it cannot read and the share of terms that it knows."""
     terms = term_occurrences(F.col("raw_request"), space.settings.text)
     dated = traffic.withColumns({"request_day": request_day(), "terms": terms})
     return (

@@ -30,8 +30,8 @@ def top_coefficients(features: DataFrame, count: int, attack_label: int = ATTACK
     if attack_label != ATTACK:
         raise ValueError(f"Coefficients are log-odds of class {ATTACK}, not of {attack_label}")
     candidates = features.withColumn("direction", F.explode(F.lit(["attack", "benign"])))
-    listed = top_rows(candidates, _LISTS, [_most_extreme_first(), "feature_index", "feature"], count)
-    return listed.select(
+    order = [_most_extreme_first(), "feature_index", "feature"]
+    return top_rows(candidates, _LISTS, order, count).select(
         *_LISTS, "place", "feature", "coefficient", F.abs("coefficient").alias("abs_coefficient")
     )
 

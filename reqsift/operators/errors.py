@@ -6,12 +6,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reqsift.functions.metrics import OUTCOMES, has_outcome, outcome
 from reqsift.functions.text import clean_method
-from reqsift.operators.cleaning import REQUEST_FIELDS
+from reqsift.operators.cleaning import REQUEST_FIELDS, normalize
 from reqsift.operators.evaluation import confusion_counts
 from reqsift.operators.lexical import extract_lexical
 from reqsift.operators.profiling import feature_summary
@@ -31,6 +31,14 @@ def misclassified(predictions: DataFrame) -> DataFrame:
     )
 
 
+def with_requests(predictions: DataFrame, raw: DataFrame) -> DataFrame:
+    """Add the normalised fields of each prediction's request; all null if it is not found."""
+    sent = raw.select("row_id", "method", "url", "content", F.lit(True).alias("found"))
+    joined = normalize(predictions.join(sent, "row_id", "left"))
+    fields = (F.when(F.col("found"), F.col(name)).alias(name) for name in REQUEST_FIELDS)
+    return joined.select(*predictions.columns, *fields)
+
+
 def error_rates_by_method(predictions: DataFrame, raw: DataFrame) -> DataFrame:
     """Each run's counts and error rates per method; a request that is not found has none."""
     with_method = predictions.join(raw.select("row_id", "method"), "row_id", "left")
@@ -41,12 +49,20 @@ def error_rates_by_method(predictions: DataFrame, raw: DataFrame) -> DataFrame:
     )
 
 
+def _per_request(predictions: DataFrame, *details: Column) -> DataFrame:
+    """Each ``row_id`` with its ``verdicts``, of which every run gives at most one."""
+    verdicts = F.collect_list(F.struct("run_id", *details)).alias("verdicts")
+    return predictions.groupBy("row_id").agg(verdicts)
+
+
 def features_by_outcome(predictions: DataFrame, raw: DataFrame) -> DataFrame:
     """The mean of each lexical feature per run and cell of the confusion matrix."""
     texts = raw.select("row_id", "url", F.col("content").alias("body"))
-    scored = predictions.withColumn("outcome", outcome()).join(texts, "row_id")
+    verdicts = _per_request(predictions, outcome().alias("outcome"))
+    # A request's features are computed once, however many runs scored it.
+    features = extract_lexical(texts.join(verdicts, "row_id"), ["verdicts"])
     groups = ["run_id", "outcome"]
-    summary = feature_summary(extract_lexical(scored, groups), groups)
+    summary = feature_summary(features.select("*", F.inline("verdicts")), groups)
     return summary.select(*groups, "feature", "requests", "mean_value")
 
 
@@ -56,8 +72,8 @@ def run_agreement(predictions: DataFrame) -> DataFrame:
     A self-join would make a row for each request and pair of runs. Instead each request
     becomes one row with at most one verdict per run, and matrix products tally the batch.
     """
-    verdict = F.struct("run_id", (F.col("y_pred") == F.col("y_true")).alias("right"), "y_score")
-    requests = predictions.groupBy("row_id").agg(F.collect_list(verdict).alias("verdicts"))
+    is_right = (F.col("y_pred") == F.col("y_true")).alias("right")
+    requests = _per_request(predictions, is_right, F.col("y_score"))
     tallies = requests.select("verdicts").mapInArrow(
         _tally_agreement,
         "run_a long, run_b long, shared long, both long, a_right long, b_right long, gap double",

@@ -55,7 +55,8 @@ def evaluate(
         )
     )
     derived = {"requests": counted_requests(), "balanced_accuracy": _balanced_accuracy()}
-    return totals.withColumns(derived | count_metrics()).select(*by, "requests", *OUTCOMES, *metrics)
+    measured = totals.withColumns(derived | count_metrics())
+    return measured.select(*by, "requests", *OUTCOMES, *metrics)
 
 
 def _log_likelihood() -> Column:

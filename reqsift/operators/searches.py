@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,15 +56,14 @@ def wide_results(summary: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """One row per setting, with a column for every listed fold, statistic, subset and metric."""
     sources = {name: name for name in summary.columns if name not in SUMMARY_COLUMNS}
     sources |= {"mean": "mean_score", "std": "std_score", "rank": "rank_score"}
-    cells = [
-        F.max(
-            F.when((F.col("subset") == subset) & (F.col("metric") == metric), F.col(source))
-        ).alias(f"{statistic}_{subset}_{metric}")
-        for metric in metrics
-        for subset in (TEST, TRAIN)
-        for statistic, source in sources.items()
-        if (statistic, subset) != ("rank", TRAIN)
-    ]
+    cells = []
+    for metric, subset in product(metrics, (TEST, TRAIN)):
+        matches = (F.col("subset") == subset) & (F.col("metric") == metric)
+        cells += [
+            F.max(F.when(matches, F.col(source))).alias(f"{statistic}_{subset}_{metric}")
+            for statistic, source in sources.items()
+            if (statistic, subset) != ("rank", TRAIN)
+        ]
     return summary.groupBy(*_SETTING).agg(*cells)
 
 

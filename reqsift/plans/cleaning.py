@@ -25,20 +25,32 @@ def clean_requests(
     output_dir: str | None = None,
     settings: CleaningSettings = CleaningSettings(),
 ) -> DataFrame:
-    """Write the clean table that later stages read, and quarantine rows with unusable labels."""
+    """Write the clean table that later stages read, and quarantine rows with unusable labels.
+
+    Of the rows that agree in the duplicate key, the one with the smallest ``row_id`` stays.
+    Its label becomes the integer ``true_label``, and its method, url and body are normalised.
+    Under ``strict_labels`` any reject fails the job before the clean table is replaced.
+    """
     raw = read_table(spark, data_dir, "http_requests")
     return write_clean_requests(raw, output_folder(spark, output_dir), settings)
 
 
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The earliest record of each raw url, content and class, with its number of copies."""
+    """The earliest record of each raw url, content and class, with its number of copies.
+
+    Texts compare exactly, and null equals null but not the empty text. The method is no part
+    of the key, so the same request under GET and POST is a duplicate.
+    """
     key = CleaningSettings().duplicate_key
     distinct = keep_first(read_table(spark, data_dir, "http_requests"), key)
     return distinct.select("row_id", "method", *key, "copies")
 
 
 def normalize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every spelling of the class that annotators used, how it is read and how often it occurs."""
+    """Every spelling of the class that annotators used, how it is read and how often it occurs.
+
+    Counts all raw rows, duplicates included. Shows which spellings cleaning would reject.
+    """
     return label_spellings(read_table(spark, data_dir, "http_requests"))
 
 
@@ -48,22 +60,38 @@ def rejected_labels(
     output_dir: str | None = None,
     settings: CleaningSettings = CleaningSettings(),
 ) -> DataFrame:
-    """Quarantine the distinct requests whose class is unusable, for annotators to repair."""
+    """Quarantine the distinct requests whose class is unusable, for annotators to repair.
+
+    The ``reason`` is ``missing``, ``out_of_range`` or ``unknown_text``. Together with the
+    clean table these are exactly the rows that duplicate removal leaves.
+    """
     distinct = remove_duplicates(read_table(spark, data_dir, "http_requests"), settings)
     shown = distinct.select("row_id", "url", "content", settings.label_column)
     return write_rejected_labels(shown, output_folder(spark, output_dir), settings)
 
 
 def conflicting_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The requests on which annotators disagree. Duplicate removal keeps both of their labels."""
+    """The requests on which annotators disagree. Duplicate removal keeps both of their labels.
+
+    One row per url and body that was called both benign and attack, with its first ``row_id``
+    and the raw rows on either side. No classifier can get all of them right.
+    """
     return label_conflicts(read_table(spark, data_dir, "http_requests"))
 
 
 def cleaning_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per host, how many raw rows were duplicates, were rejected, or were kept in each class."""
+    """Per host, how many raw rows were duplicates, were rejected, or were kept in each class.
+
+    Duplicates are found across hosts, but each row counts under its own. The five counts add
+    up to ``raw_rows``, so that nothing vanishes unexplained.
+    """
     return cleaning_balance(read_table(spark, data_dir, "http_requests"), by="host")
 
 
 def normalize_live_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live traffic in the form that detectors read, each request once."""
+    """Live traffic in the form that detectors read, each request once.
+
+    The method is in capitals and stripped, ``UNKNOWN`` if null. Url and body stay as sent,
+    and ``raw_request`` joins them with a blank. No field is null.
+    """
     return live_traffic(spark, data_dir).select("request_id", *REQUEST_FIELDS)

@@ -9,12 +9,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reqsift.operators.cleaning import REQUEST_FIELDS, normalize
 from reqsift.operators.errors import (
     error_rates_by_method,
     features_by_outcome,
     misclassified,
     run_agreement,
+    with_requests,
 )
 from reqsift.operators.evaluation import (
     calibration,
@@ -34,7 +34,7 @@ from reqsift.operators.roc import (
 from reqsift.operators.sketches import estimate_roc_auc, estimate_roc_curve
 from reqsift.plans.inputs import run_predictions
 from reqsift.plans.reports import write_evaluation, write_misclassified
-from reqsift.session import materialize, output_folder
+from reqsift.session import materialize, output_folder, spread
 from reqsift.settings import ReportSettings
 from reqsift.sources.tables import read_table
 
@@ -42,7 +42,11 @@ from reqsift.sources.tables import read_table
 def evaluation_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Each run's confusion counts and exact metrics; writes its report and the ids of its errors."""
+    """Each run's confusion counts and exact metrics, written as JSON with the ids of its errors.
+
+    Attack is the positive class. A metric with nothing to divide by is 0, but the ROC AUC of
+    a run that lacks a class is null.
+    """
     predictions = run_predictions(spark, data_dir)
     evaluation = materialize(evaluate(predictions))
     write_evaluation(evaluation, predictions, output_folder(spark, output_dir))
@@ -50,87 +54,136 @@ def evaluation_report(
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's confusion matrix, as counts and as shares of the true class."""
+    """Each run's confusion matrix, as counts and as shares of the true class.
+
+    Always four rows per run. The shares of a class that never occurs are null.
+    """
     return confusion_cells(confusion_counts(run_predictions(spark, data_dir)))
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's precision, recall, F1 and support per class, with accuracy and averages."""
+    """Each run's precision, recall, F1 and support per class, with accuracy and averages.
+
+    ``macro avg`` weighs the classes equally and ``weighted avg`` by their support.
+    """
     return class_report(confusion_counts(run_predictions(spark, data_dir)))
 
 
 def metric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's five headline metrics, from weakest to strongest."""
+    """Each run's five headline metrics, from weakest to strongest.
+
+    These are the values of ``evaluation_report``. An undefined ROC AUC comes last.
+    """
     return ranked_metrics(evaluate(run_predictions(spark, data_dir)))
 
 
 def roc_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The points of each run's exact ROC curve."""
+    """The points of each run's exact ROC curve.
+
+    Every distinct score is a threshold. Points that merely repeat the step before them are
+    left out, which changes neither the curve nor its area. Point 0 is the origin.
+    """
     return roc_curves(run_predictions(spark, data_dir))
 
 
 def precision_recall_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's exact precision-recall curve, which says more than ROC when attacks are rare."""
+    """Each run's exact precision-recall curve, which says more than ROC when attacks are rare.
+
+    One row per threshold that catches further attacks; scores at or above it are flagged.
+    """
     return precision_recall_curves(run_predictions(spark, data_dir))
 
 
 def score_calibration(spark: SparkSession, data_dir: str, bands: int = 10) -> DataFrame:
-    """Whether each run's scores can be read as probabilities, which class weights distort."""
+    """Whether each run's scores can be read as probabilities, which class weights distort.
+
+    One row per run and occupied band of scores. In a calibrated run, ``attack_share`` is
+    close to ``mean_score``.
+    """
     return calibration(run_predictions(spark, data_dir), bands)
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's ROC AUC to within 0.002, in one pass and without ordering the scores."""
+    """Each run's ROC AUC to within 0.002, in one pass and without ordering the scores.
+
+    The class sizes are exact. The estimate is null for a run that lacks a class.
+    """
     return estimate_roc_auc(run_predictions(spark, data_dir))
 
 
 def approx_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A ROC curve of 101 points per run, small enough to draw however many scores there are."""
+    """A ROC curve of 101 points per run, small enough to draw however many scores there are.
+
+    Each point is right to within 0.005 in both directions. A run that lacks a class has none.
+    """
     return estimate_roc_curve(run_predictions(spark, data_dir))
 
 
 def score_histogram(
     spark: SparkSession, data_dir: str, bins: int = ReportSettings().score_bins
 ) -> DataFrame:
-    """How each run's scores spread for benign requests and for attacks."""
+    """How each run's scores spread for benign requests and for attacks.
+
+    Both classes share the same bins, from the run's lowest score to its highest.
+    """
     return score_histograms(run_predictions(spark, data_dir), bins)
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each run would have achieved with every cut-off from 0 to 1 in steps of 0.01."""
+    """What each run would have achieved with every cut-off from 0 to 1 in steps of 0.01.
+
+    Scores strictly above the cut-off are flagged; the run's own verdicts play no part.
+    """
     return sweep_thresholds(run_predictions(spark, data_dir))
 
 
 def recall_at_false_alarm_budget(
     spark: SparkSession, data_dir: str, budgets_per_mille: Sequence[int] = (1, 10, 50)
 ) -> DataFrame:
-    """The cut-off at which each run catches most attacks within each false-alarm budget."""
+    """The cut-off at which each run catches most attacks within each false-alarm budget.
+
+    A budget is in thousandths of the benign requests. The threshold is null if even the
+    highest score would exceed it.
+    """
     return best_cutoffs(run_predictions(spark, data_dir), budgets_per_mille)
 
 
 def export_misclassified(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write every run's false positives and false negatives, with their text, as CSV."""
-    requests = normalize(read_table(spark, data_dir, "http_requests"))
-    texts = requests.select("row_id", *REQUEST_FIELDS)
-    errors = materialize(misclassified(run_predictions(spark, data_dir).join(texts, "row_id", "left")))
+    """Write every run's false positives and false negatives, with their text, as CSV.
+
+    Each run and kind of error gets a folder, unless it has no rows. An error whose request
+    cannot be found stays, with null fields.
+    """
+    raw = read_table(spark, data_dir, "http_requests")
+    errors = materialize(misclassified(with_requests(run_predictions(spark, data_dir), raw)))
     write_misclassified(errors, output_folder(spark, output_dir))
     return errors
 
 
 def errors_by_method(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's false alarms and missed attacks per HTTP method."""
+    """Each run's false alarms and missed attacks per HTTP method.
+
+    A rate is null where the method has no request of the class in question.
+    """
     raw = read_table(spark, data_dir, "http_requests")
     return error_rates_by_method(run_predictions(spark, data_dir), raw)
 
 
 def error_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the lexical features of each run's errors with those of its correct verdicts."""
-    raw = read_table(spark, data_dir, "http_requests")
+    """Compare the lexical features of each run's errors with those of its correct verdicts.
+
+    One row per run, cell of the confusion matrix and feature, with the feature's mean.
+    """
+    raw = spread(read_table(spark, data_dir, "http_requests"), "row_id")
     return features_by_outcome(run_predictions(spark, data_dir), raw)
 
 
 def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every two runs, who is right on the requests that both scored."""
+    """For every two runs, who is right on the requests that both scored.
+
+    Unlike their separate metrics, this compares the runs on the same requests.
+    ``mean_score_gap`` tells how far their scores lie apart.
+    """
     return run_agreement(run_predictions(spark, data_dir))

@@ -7,7 +7,6 @@ is simply started again.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 
@@ -90,7 +89,11 @@ def run_configured_experiment(
     output_dir: str | None = None,
     settings: ExperimentSettings = SPARSE_WORD_MODEL,
 ) -> DataFrame:
-    """Run the whole job on ``http_requests`` under a user's own settings."""
+    """Run the whole job on ``http_requests`` under a user's own settings.
+
+    Writes the same outputs as ``train_detector``, and returns each kept request with its
+    class, side, score, verdict and the chosen ``c_value``.
+    """
     raw = read_table(spark, data_dir, "http_requests")
     return run_experiment(raw, output_folder(spark, output_dir), settings)
 
@@ -146,7 +149,9 @@ def _describe_features(requests: DataFrame, output_dir: str, settings: Experimen
     _write_chart(feature_summary(features, ["true_label"]), output_dir, "feature_means")
 
 
-def _train_and_test(requests: DataFrame, output_dir: str, settings: ExperimentSettings) -> DataFrame:
+def _train_and_test(
+    requests: DataFrame, output_dir: str, settings: ExperimentSettings
+) -> DataFrame:
     train_side = requests.where(F.col("subset") == TRAIN).select(*CLEAN_COLUMNS)
     logger.info("Cross-validating the c_values %s", settings.search.c_values)
     search = tune(train_side, settings.features, settings.classifier, settings.search)
@@ -154,18 +159,13 @@ def _train_and_test(requests: DataFrame, output_dir: str, settings: ExperimentSe
     scored = search.detector.score(requests, requests.columns).drop("model_id")
     scored = write_table(scored.withColumn("c_value", F.lit(search.best_c)), f"{output_dir}/scores")
     tested = as_predictions(scored.where(F.col("subset") == TEST)).withColumn("run_id", F.lit(1))
-
-    def chart(name: str, rows: Callable[[DataFrame], DataFrame]) -> None:
-        _write_chart(rows(tested), output_dir, name)
-
     run_concurrently(
         requests.sparkSession,
         partial(reports.write_search, search, output_dir, settings.search.metrics),
         partial(_describe_model, search, output_dir, settings),
         partial(_report_metrics, tested, output_dir),
         partial(reports.write_misclassified, misclassified(tested), output_dir),
-        partial(chart, "roc_curve", roc_curves),
-        partial(chart, "score_histogram", partial(score_histograms, bins=settings.reports.score_bins)),
+        partial(_chart_scores, tested, output_dir, settings.reports.score_bins),
     )
     return scored
 
@@ -177,6 +177,11 @@ def _describe_model(search: SearchResult, output_dir: str, settings: ExperimentS
     _write_chart(bars, output_dir, "top_coefficients")
 
 
+def _chart_scores(tested: DataFrame, output_dir: str, bins: int) -> None:
+    _write_chart(roc_curves(tested), output_dir, "roc_curve")
+    _write_chart(score_histograms(tested, bins), output_dir, "score_histogram")
+
+
 def _report_metrics(tested: DataFrame, output_dir: str) -> None:
     evaluation = materialize(evaluate(tested))
     reports.write_evaluation(evaluation, tested, output_dir)

@@ -21,7 +21,12 @@ from reqsift.validation import require_columns
 
 
 def check_request_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say of each upload whether it is ok, empty, malformed or lacks required columns."""
+    """Say of each upload whether it is ok, empty, malformed or lacks required columns.
+
+    One row per upload. A file is malformed if a quoted cell never closes or a record has more
+    cells than the header. For a file that is ok, the row also tells whether it has a
+    ``content`` column and how many records follow the header.
+    """
     uploads = spread(read_table(spark, data_dir, "request_files"), "file_id")
     return parse_uploads(uploads).files.drop("file_name")
 

@@ -32,31 +32,53 @@ SITE_RULES = LexicalSettings(
 )
 
 
-def basic_statistics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Size, class balance and request lengths; the written JSON adds the share of each method."""
+def basic_statistics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Size, class balance and request lengths; the written JSON adds the share of each method.
+
+    One row over all labelled requests. A length here is that of url plus body as sent, which
+    differs from the lexical ``request_length`` by the blank and the stripping.
+    """
     statistics = overall_statistics(method_profile(labelled_requests(spark, data_dir)))
     write_json(statistics, f"{output_folder(spark, output_dir)}/statistics")
     return statistics.drop("method_distribution")
 
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of benign requests and of attacks."""
+    """The number of benign requests and of attacks.
+
+    Counted after duplicate removal. A class without requests gets no row.
+    """
     return class_counts(labelled_requests(spark, data_dir))
 
 
 def method_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number and share of requests per HTTP method, most frequent first."""
+    """The number and share of requests per HTTP method, most frequent first.
+
+    Counted over the labelled requests. Of two equally frequent methods, the one that appears
+    first takes the better ``place``.
+    """
     return method_shares(method_profile(labelled_requests(spark, data_dir)))
 
 
 def approx_distinct_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate, per host and overall, how many requests would survive duplicate removal."""
+    """Estimate, per host and overall, how many requests would survive duplicate removal.
+
+    Right to within 5%, without shuffling any request text. ``scope`` tells the rows of single
+    hosts from the one for the whole table.
+    """
     raw = read_table(spark, data_dir, "http_requests")
     return estimate_distinct(raw, "host", CleaningSettings().duplicate_key)
 
 
 def lexical_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twelve lexical features of every raw request, duplicates included."""
+    """The twelve lexical features of every raw request, duplicates included.
+
+    Three lengths; counts of special characters, parameters, digits and suspicious keywords;
+    the shares of special characters, digits and capitals; and the entropy. Empty text gives
+    0.
+    """
     raw = spread(read_table(spark, data_dir, "http_requests"), "row_id")
     return extract_lexical(raw.withColumnRenamed("content", "body"), ["row_id"])
 
@@ -64,7 +86,10 @@ def lexical_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def custom_lexical_features(
     spark: SparkSession, data_dir: str, settings: LexicalSettings = SITE_RULES
 ) -> DataFrame:
-    """The configurable lexical features of live traffic under a site's own rules."""
+    """The configurable lexical features of live traffic under a site's own rules.
+
+    One row per request, with the five features that depend on ``settings``.
+    """
     return extract_lexical(live_traffic(spark, data_dir), ["request_id"], settings).select(
         "request_id",
         "special_char_count",
@@ -76,37 +101,60 @@ def custom_lexical_features(
 
 
 def scaled_lexical_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lexical features of live traffic, in units of their largest labelled value."""
+    """The lexical features of live traffic, in units of their largest labelled value.
+
+    Only labelled requests set the scales, so a value above 1 marks a request that is more
+    extreme than any in training.
+    """
     scales = fit_scales(_labelled_features(spark, data_dir))
     return apply_scales(extract_lexical(live_traffic(spark, data_dir), ["request_id"]), scales)
 
 
 def suspicious_tokens_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each suspicious keyword and character fires on attacks and on benign requests."""
+    """How often each suspicious keyword and character fires on attacks and on benign requests.
+
+    Tokens match anywhere in the lower-cased text, even inside harmless words, and this report
+    shows which of them tell the classes apart all the same.
+    """
     return token_hits(labelled_requests(spark, data_dir))
 
 
 def feature_means_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean and range of each lexical feature in each class."""
+    """The mean and range of each lexical feature in each class.
+
+    Ratios are averaged per request, and empty requests count with their zeros.
+    """
     return feature_summary(_labelled_features(spark, data_dir), ["true_label"])
 
 
 def feature_histograms(
     spark: SparkSession, data_dir: str, bins: Iterable[tuple[str, int]] = HISTOGRAM_BINS
 ) -> DataFrame:
-    """Histograms of the lexical features, each class over its own range."""
+    """Histograms of the lexical features, each class over its own range.
+
+    One row per feature, class and bin, empty bins included. A bin holds its start but not its
+    end, except for the last. A feature that does not exist is skipped with a warning.
+    """
     return class_histograms(materialize(_labelled_features(spark, data_dir)), bins)
 
 
 def approx_feature_quantiles(
     spark: SparkSession, data_dir: str, percents: Sequence[int] = (25, 50, 75, 90, 99)
 ) -> DataFrame:
-    """Estimated medians and tails of the lexical features, which long requests do not distort."""
+    """Estimated medians and tails of the lexical features, which long requests do not distort.
+
+    Each estimate is a value that occurs in the class, at most 0.2% of the class away from its
+    true rank.
+    """
     return estimate_quantiles(_labelled_features(spark, data_dir), percents)
 
 
 def lexical_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the lexical features by how well each alone tells attacks from benign requests."""
+    """Rank the lexical features by how well each alone tells attacks from benign requests.
+
+    A ROC AUC below 0.5 means that attacks have the lower values, which separates just as
+    well.
+    """
     return feature_separation(_labelled_features(spark, data_dir))
 
 

@@ -41,7 +41,9 @@ def write_clean_requests(
     return write_table(requests, f"{output_dir}/clean_requests")
 
 
-def write_rejected_labels(rows: DataFrame, output_dir: str, settings: CleaningSettings) -> DataFrame:
+def write_rejected_labels(
+    rows: DataFrame, output_dir: str, settings: CleaningSettings
+) -> DataFrame:
     """Write and return the rows with an unusable label; under strict labels, fail if any."""
     rejects = write_table(rejected(rows, settings), f"{output_dir}/quarantine/labels")
     enforce_strict_labels(rejects, settings)
@@ -59,8 +61,8 @@ def write_search(result: SearchResult, output_dir: str, metrics: Sequence[str])
     """Write a search's scores, its winning parameters and the refitted model."""
     table = wide_results(result.summary, metrics).drop("search_id")
     write_csv(table.coalesce(1).sortWithinPartitions("c_value"), f"{output_dir}/search_results")
-    one_row = table.sparkSession.range(1, numPartitions=1)
-    write_json(one_row.select(F.lit(result.best_c).alias("c_value")), f"{output_dir}/best_parameters")
+    winner = table.sparkSession.range(1, numPartitions=1).select(F.lit(result.best_c))
+    write_json(winner.toDF("c_value"), f"{output_dir}/best_parameters")
     result.detector.save(f"{output_dir}/model")
 
 

@@ -24,7 +24,11 @@ def export_raw_sample(
     output_dir: str | None = None,
     size: int = ReportSettings().raw_sample_size,
 ) -> DataFrame:
-    """Write a uniform sample of the raw table, duplicates and all, as CSV for sharing."""
+    """Write a uniform sample of the raw table, duplicates and all, as CSV for sharing.
+
+    Exactly ``size`` rows, or the whole table if it has no more. Every run draws the same
+    rows.
+    """
     raw = read_table(spark, data_dir, "http_requests")
     return write_raw_sample(raw, output_folder(spark, output_dir), size, _SEED)
 
@@ -32,7 +36,11 @@ def export_raw_sample(
 def downsample_stratified(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, size: int = 5000
 ) -> DataFrame:
-    """Write an exact-size sample with the classes in proportion, in its original order."""
+    """Write an exact-size sample with the classes in proportion, in its original order.
+
+    Meant for quick experiments. If there are no more than ``size`` labelled requests, all
+    stay.
+    """
     requests = store(labelled_requests(spark, data_dir))
     drawn = sample(requests, size, _SEED, stratify=True).orderBy("row_id")
     return write_table(drawn, f"{output_folder(spark, output_dir)}/sampled_requests")
@@ -44,7 +52,11 @@ def split_train_test(
     output_dir: str | None = None,
     settings: SamplingSettings = SamplingSettings(),
 ) -> DataFrame:
-    """Write the train and test sides with exact class quotas, and return who went where."""
+    """Write the train and test sides with exact class quotas, and return who went where.
+
+    The test side gets its share rounded up, and each class supplies both sides in proportion.
+    Fails if a class has a single request or a side could not hold every class.
+    """
     sides = split(store(labelled_requests(spark, data_dir)), settings)
     stored = write_table(sides, f"{output_folder(spark, output_dir)}/split", ["subset"])
     return stored.select(*_MEMBERSHIP)
@@ -56,7 +68,10 @@ def split_summary(
     output_dir: str | None = None,
     settings: SamplingSettings = SamplingSettings(),
 ) -> DataFrame:
-    """Write the size and attack share of the train and test sides as one JSON object."""
+    """Write the size and attack share of the train and test sides as one JSON object.
+
+    The split is that of ``split_train_test``; ``random_state`` records its seed.
+    """
     sides = split(labelled_ids(spark, data_dir), settings)
     summary = materialize(summarize_split(sides, settings.seed))
     write_json(summary, f"{output_folder(spark, output_dir)}/split_summary")
@@ -64,22 +79,36 @@ def split_summary(
 
 
 def split_unstratified(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split all clean requests into sides of exact size, without regard to their labels."""
+    """Split all clean requests into sides of exact size, without regard to their labels.
+
+    Labels other than 0 and 1 take part, too. Fails if the train side would be empty.
+    """
     ids = clean(read_table(spark, data_dir, "http_requests")).select("row_id", "true_label")
     return split(materialize(ids), SamplingSettings(stratify=False))
 
 
 def approx_stable_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split roughly 80/20 in such a way that new data never moves a request to the other side."""
+    """Split roughly 80/20 in such a way that new data never moves a request to the other side.
+
+    The side follows from the ``row_id`` alone. The price is that sizes and class shares are
+    right only up to chance.
+    """
     return stable_split(labelled_requests(spark, data_dir)).select(*_MEMBERSHIP)
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assign the requests, unshuffled, to five folds with even class shares."""
+    """Assign the requests, unshuffled, to five folds with even class shares.
+
+    Each class fills fold 0 first, in ``row_id`` order. Fold sizes differ by at most one,
+    overall and within a class. Fails if no class has five requests.
+    """
     return assign_folds(labelled_ids(spark, data_dir), len(FOLDS))
 
 
 def fold_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The class sizes and balancing weights of the fit that holds out each fold."""
+    """The class sizes and balancing weights of the fit that holds out each fold.
+
+    A weight makes its class count as much in total as the other one.
+    """
     sizes = class_sizes(stratified_folds(spark, data_dir), FOLDS)
     return sizes.withColumnRenamed("held_out", "fold")

@@ -21,14 +21,22 @@ from reqsift.sources.tables import read_table
 def score_live_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write every stored model's attack probability and verdict for each live request."""
+    """Write every stored model's attack probability and verdict for each live request.
+
+    Unknown terms and unseen methods add nothing, so no request is dropped. A request is
+    flagged if its log-odds of attack are above 0.
+    """
     scores = stored_detectors(spark, data_dir).score(live_traffic(spark, data_dir), ["request_id"])
     scores = scores.select("model_id", "request_id", "predicted_score", "predicted_label")
     return write_table(scores, f"{output_folder(spark, output_dir)}/scores")
 
 
 def evaluate_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test every stored model, unchanged, on all labelled requests."""
+    """Test every stored model, unchanged, on all labelled requests.
+
+    One row per model, with its confusion counts and metrics. For the ROC AUC, scores that
+    agree to nine decimals tie.
+    """
     requests = labelled_requests(spark, data_dir)
     scored = stored_detectors(spark, data_dir).score(requests, ["row_id", "true_label"])
     predictions = as_predictions(scored).withColumn("y_score", comparable(F.col("y_score")))
@@ -39,18 +47,30 @@ def evaluate_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explain_flagged_requests(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
-    """For each live request that the newest model flags, the features most to blame."""
+    """For each live request that the newest model flags, the features most to blame.
+
+    A feature's ``contribution`` is its value times its coefficient. The ``count`` largest
+    positive ones are listed; the intercept is not among them.
+    """
     detector = newest_detector(spark, data_dir)
     return strongest_contributions(detector, live_traffic(spark, data_dir), count)
 
 
 def flagged_by_endpoint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The paths of the site that draw the live requests which the newest model flags."""
+    """The paths of the site that draw the live requests which the newest model flags.
+
+    A path is the url up to its first question mark. Paths without a flagged request are left
+    out.
+    """
     return flags_by_path(newest_detector(spark, data_dir), live_traffic(spark, data_dir))
 
 
 def live_feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per stored model and day, how much of the live traffic lies outside what it knows."""
+    """Per stored model and day, how much of the live traffic lies outside what it knows.
+
+    Counts the requests with an unseen method or no known term, and the share of all term
+    occurrences that are known. A falling share says that it is time to train again.
+    """
     return daily_coverage(stored_detectors(spark, data_dir), live_traffic(spark, data_dir))
 
 
@@ -61,7 +81,10 @@ def export_top_coefficients(
     settings: ReportSettings = ReportSettings(),
     attack_label: int = ATTACK,
 ) -> DataFrame:
-    """Write, per stored model, the features that push most toward attack and toward benign."""
+    """Write, per stored model, the features that push most toward attack and toward benign.
+
+    ``direction`` names the list, not the sign, so a small model may have a feature in both.
+    """
     features = read_table(spark, data_dir, "model_features")
     listed = materialize(top_coefficients(features, settings.exported_coefficients, attack_label))
     write_coefficients(listed, output_folder(spark, output_dir))
@@ -74,7 +97,10 @@ def top_coefficients_chart(
     output_dir: str | None = None,
     settings: ReportSettings = ReportSettings(),
 ) -> DataFrame:
-    """Export the top coefficients, read the files back and order the strongest as chart bars."""
+    """Export the top coefficients, read the files back and order the strongest as chart bars.
+
+    ``bar_no`` runs from the most benign coefficient of a model to its most suspicious one.
+    """
     features = read_table(spark, data_dir, "model_features")
     listed = top_coefficients(features, settings.exported_coefficients)
     exported = reread_coefficients(listed, output_folder(spark, output_dir))

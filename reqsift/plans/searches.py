@@ -12,7 +12,10 @@ from reqsift.sources.tables import read_table
 
 
 def cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean, spread and test rank of every logged setting on every metric."""
+    """Mean, spread and test rank of every logged setting on every metric.
+
+    One failed fit makes a setting's mean null and ranks it last. Ties share the better rank.
+    """
     return summarize_search(read_table(spark, data_dir, "fold_scores"))
 
 
@@ -22,7 +25,10 @@ def export_cv_results(
     output_dir: str | None = None,
     settings: SearchSettings = SearchSettings(),
 ) -> DataFrame:
-    """Write one CSV line per logged setting, with every fold's scores side by side."""
+    """Write one CSV line per logged setting, with every fold's scores side by side.
+
+    Each metric and subset has a column per fold, followed by the figures of ``cv_summary``.
+    """
     summary = summarize_search(read_table(spark, data_dir, "fold_scores"), settings.folds)
     results = materialize(wide_results(summary, settings.metrics))
     write_csv(results, f"{output_folder(spark, output_dir)}/search_results")
@@ -35,7 +41,11 @@ def best_parameters(
     output_dir: str | None = None,
     settings: SearchSettings = SearchSettings(),
 ) -> DataFrame:
-    """Write the winning regularisation strength of each logged search as JSON."""
-    best = materialize(best_settings(read_table(spark, data_dir, "fold_scores"), settings.select_by))
+    """Write the winning regularisation strength of each logged search as JSON.
+
+    The highest mean test score wins, and the smallest strength on a tie.
+    """
+    log = read_table(spark, data_dir, "fold_scores")
+    best = materialize(best_settings(log, settings.select_by))
     write_json(best, f"{output_folder(spark, output_dir)}/best_parameters")
     return best

@@ -72,6 +72,9 @@ class CleaningSettings:
     duplicate_key: tuple[str, ...] = ("url", "content", "classification")
     strict_labels: bool = False
 
+    def __post_init__(self) -> None:
+        _require(isinstance(self.duplicate_key, tuple | list), "duplicate_key must list columns")
+
 
 @dataclass(frozen=True)
 class SamplingSettings:
@@ -142,6 +145,8 @@ class ClassifierSettings:
     """One logistic regression, minimising ``penalty + c_value * weighted log loss``.
 
     ``class_weight`` is ``balanced``, ``none`` or the weights of benign and attack rows.
+    A fit ends when its next step promises less than the share ``tolerance`` of the objective,
+    or with a warning after ``max_iterations`` passes over the requests.
     """
 
     c_value: float = 1.0
@@ -149,11 +154,13 @@ class ClassifierSettings:
     class_weight: str | tuple[float, float] = "balanced"
     penalize_intercept: bool = True
     max_iterations: int = 200
+    tolerance: float = 1e-10
 
     def __post_init__(self) -> None:
         _require(self.c_value > 0, "c_value must be positive")
         _require(self.penalty in PENALTIES, f"penalty must be one of {PENALTIES}")
         _require(self.max_iterations > 0, "max_iterations must be positive")
+        _require(0 < self.tolerance < 1, "tolerance must lie between 0 and 1")
         weights = self.class_weight
         _require(
             weights in ("balanced", "none")
@@ -190,6 +197,11 @@ class ReportSettings:
     histogram_bins: tuple[tuple[str, int], ...] = HISTOGRAM_BINS
     score_bins: int = 30
 
+    def __post_init__(self) -> None:
+        sizes = (self.raw_sample_size, self.exported_coefficients, self.charted_coefficients)
+        bins = (self.score_bins, *dict(self.histogram_bins).values())
+        _require(min(*sizes, *bins) > 0, "report sizes and numbers of bins must be positive")
+
 
 @dataclass(frozen=True)
 class ExperimentSettings:
@@ -208,13 +220,23 @@ Settings = TypeVar("Settings")
 
 def override(settings: Settings, changes: Mapping[str, Any]) -> Settings:
     """Apply nested changes, as read from a JSON file, to any of the settings classes."""
+    kind = type(settings).__name__
+    _require(isinstance(changes, Mapping), f"{kind} takes named settings, not {changes!r}")
     unknown = sorted(set(changes) - {field.name for field in fields(settings)})
-    _require(not unknown, f"{type(settings).__name__} has no setting {', '.join(unknown)}")
+    _require(not unknown, f"{kind} has no setting {', '.join(unknown)}")
     values = {}
     for name, change in changes.items():
         current = getattr(settings, name)
-        values[name] = override(current, change) if is_dataclass(current) else _frozen(change)
-    return replace(settings, **values)
+        if is_dataclass(current):
+            values[name] = override(current, change)
+        else:
+            is_switch = isinstance(current, bool)
+            _require(is_switch == isinstance(change, bool), f"{name} cannot be {change!r}")
+            values[name] = _frozen(change)
+    try:
+        return replace(settings, **values)
+    except TypeError as problem:
+        raise ValueError(f"{kind} got a value of the wrong type in {changes}") from problem
 
 
 def _frozen(value: Any) -> Any:

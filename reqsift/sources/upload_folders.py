@@ -61,7 +61,7 @@ def read_upload_folder(
 
 
 def _location(uri: Column) -> Column:
-    """A file's address in one spelling, as listings and scans differ in slashes after the scheme."""
+    """A file's address in one spelling, as listings and scans differ in their slashes."""
     return F.regexp_replace(uri, r"\A(\w+):/+", "$1:/").alias("location")
 
 

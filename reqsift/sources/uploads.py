@@ -150,6 +150,6 @@ def with_row_ids(records: DataFrame) -> DataFrame:
     """Add ``row_id``, which counts the records from 1 across all files in upload order."""
     sizes = records.groupBy("file_id").agg(F.max("record_no").alias("records"))
     totals = OrderedGroups.of(sizes, [], ["file_id"]).with_running_totals("records").rows
-    earlier = totals.select("file_id", (F.col("running_records") - F.col("records")).alias("row_id"))
-    offset = join_lookup(records, earlier, ["file_id"], spread_by="record_no")
-    return offset.withColumn("row_id", F.col("row_id") + F.col("record_no"))
+    earlier = (F.col("running_records") - F.col("records")).alias("earlier")
+    placed = join_lookup(records, totals.select("file_id", earlier), ["file_id"], "record_no")
+    return placed.withColumn("row_id", F.col("earlier") + F.col("record_no")).drop("earlier")

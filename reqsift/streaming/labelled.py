@@ -22,7 +22,11 @@ from reqsift.streaming.runner import Pace, first_deliveries, for_each_revision,
 def stream_clean_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Merge uploads into the stored clean table as they arrive, quarantining what is unusable."""
+    """Merge uploads into the stored clean table as they arrive, quarantining what is unusable.
+
+    Of equal requests the record with the smallest ``file_id`` and ``record_no`` stays, even
+    if it arrives last. The table is always what one batch over all files so far would give.
+    """
     output_dir = output_folder(spark, output_dir)
     store = CleanRequestStore(spark, output_dir, position=("file_id", "record_no"))
     refused_files = MergedTable(spark, f"{output_dir}/quarantine/files")
@@ -41,7 +45,10 @@ def stream_clean_files(
 def stream_class_statistics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep the size and request lengths of each class current, counting duplicates once."""
+    """Keep the size and request lengths of each class current, counting duplicates once.
+
+    Rows whose label is neither benign nor attack are passed over.
+    """
     raw = stream_table(spark, data_dir, "http_requests", pace.files_per_batch)
     # The state remembers a request by a SHA-256 digest, whatever the length of its text.
     identity = F.to_json(F.array(*CleaningSettings().duplicate_key))
@@ -66,7 +73,10 @@ def stream_class_statistics(
 def stream_run_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep each run's confusion counts and metrics current while its predictions arrive."""
+    """Keep each run's confusion counts and metrics current while its predictions arrive.
+
+    The figures cover everything read so far, and equal those of ``evaluation_report``.
+    """
     predictions = judged(stream_table(spark, data_dir, "scored_requests", pace.files_per_batch))
     metrics = confusion_counts(predictions).withColumns(count_metrics())
     return _keep_current(metrics, output_folder(spark, output_dir), "run_metrics", pace)

@@ -37,7 +37,10 @@ def _traffic(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
 def stream_lexical_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Append the lexical features of each arriving request to a feature table."""
+    """Append the lexical features of each arriving request to a feature table.
+
+    The values are those of a batch run. A repeated delivery adds no row.
+    """
     output_dir = output_folder(spark, output_dir)
     path = f"{output_dir}/lexical_features"
     features = extract_lexical(_traffic(spark, data_dir, pace), ["request_id"])
@@ -49,7 +52,11 @@ def stream_lexical_features(
 def stream_score_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Score arriving requests with the newest model, and store an alert for each attack."""
+    """Score arriving requests with the newest model, and store an alert for each attack.
+
+    The model is chosen when the stream starts. An alert carries the request's host and text,
+    and a repeated delivery raises no second one.
+    """
     output_dir = output_folder(spark, output_dir)
     detector = newest_detector(spark, data_dir)
     scores, alerts = (MergedTable(spark, f"{output_dir}/{name}") for name in ("scores", "alerts"))
@@ -67,7 +74,11 @@ def stream_score_requests(
 def stream_flagged_per_hour(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Track requests and flagged attacks per hour and host; late ones update their own hour."""
+    """Track requests and flagged attacks per hour and host; late ones update their own hour.
+
+    The hour is that of ``received_at`` in UTC, or of ``logged_at`` where that is missing.
+    Requests are scored with the newest model.
+    """
     output_dir = output_folder(spark, output_dir)
     detector = newest_detector(spark, data_dir)
     hour = ("hour_start", "host")

@@ -10,11 +10,11 @@ TEXTS = (
     (None, None),
     ("", ""),
     ("", None),
-    (" \t", "　\x1c"),
+    (" \t", "\u3000\x1c"),
     ("a", None),
     (None, "ab"),
-    ("\xa0/pad\x85", "\x1f x=1  "),
-    ("​/zero-width​", "tab\tand\nline\r\nbreak"),
+    ("\xa0/pad\x85", "\x1f x=1 \u2003"),
+    ("\u200b/zero-width\u200b", "tab\tand\nline\r\nbreak"),
     ("/İSTANBUL?ẞ=ǅ", "Ⓐ𝐀²①٣½😀"),
     ("/q?id=1' UNION SELECT sleep(1)--", "unionload description"),
     ("/q?a=../../%00|$(id)", "<IMG onerror=x>%3Cscript%3E union+select"),
@@ -34,17 +34,17 @@ _HEADER = ",Method,URL,content,classification"
 CSV_TEXTS = (
     None,
     "",
-    "﻿",
+    "\ufeff",
     "\n\r\n\n",
     _HEADER,
-    f"﻿\n{_HEADER}\r\n\r\nNormal,GET,/a,,0\r\nNormal,GET,/short\r\n",
+    f"\ufeff\n{_HEADER}\r\n\r\nNormal,GET,/a,,0\r\nNormal,GET,/short\r\n",
     f'{_HEADER}\nAnomalous,POST,"/b,c","two\r\n\nlines ""quoted""",1',
     f'{_HEADER}\nNormal,GET,/5"inch,back\\,0\n"",NA,"null", NA ,"0"\n,\n""\n',
     f'{_HEADER}\nNormal,GET,"/closed"then,"""\n"",\n""",maybe\n',
     f'{_HEADER}\nNormal,GET,/fine,,0\nNormal,GET,"/cut ""off\nhere',
     f"{_HEADER}\nNormal,GET,/a,,0,one too many\n",
     f"{_HEADER}\nNormal,GET,/a,,0,\n",
-    '﻿"first\ncolumn", classification ,URL,"Method",URL,Host\nx,1,/one,get,/two,shop\n',
+    '\ufeff"first\ncolumn", classification ,URL,"Method",URL,Host\nx,1,/one,get,/two,shop\n',
     "Method,URL,classification\nGET,/no-label-column,0\n",
     ",method,url\nNormal,GET,/lower-case\n",
     f'{_HEADER}\nNormal,POST,/big,"{"x,y" * 20000}",0\n',
@@ -98,9 +98,9 @@ def _search_log() -> list[dict]:
         (101, 2.0): [math.nan],
     }
     return [
-        {"search_id": s, "c_value": c, "fold": f, "subset": subset, "metric": metric, "score": score}
+        {"search_id": s, "c_value": c, "fold": f, "subset": subset, "metric": metric, "score": x}
         for (s, c), scores in settings.items()
-        for f, score in enumerate(scores)
+        for f, x in enumerate(scores)
         for subset, metric in (("test", "roc_auc"), ("train", "f1"), ("Test", "f1"), ("test", "x"))
     ]
 

@@ -15,6 +15,9 @@ from reqsift.sql import statement
 from tests.awkward_rows import AWKWARD_ROWS
 from tests.comparison import TABLES, run_sql
 
+# Short jobs end before the optimising compiler could pay off.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -24,8 +27,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "3g",
-            # Short jobs end before the optimising compiler could pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_START,
             CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
         }
     )

@@ -55,7 +55,7 @@ def assert_curve_is_close(points: list[dict], labels: np.ndarray, scores: np.nda
     rates = [point["tpr"] for point in sorted(points, key=lambda point: point["fpr_pct"])]
     assert len(rates) == 101 and rates == sorted(rates) and rates[-1] == 1
     for percent, rate in enumerate(rates):
-        low, high = (best_recall(labels, scores, percent / 100 + slack) for slack in (-0.005, 0.005))
+        low, high = (best_recall(labels, scores, percent / 100 + off) for off in (-0.005, 0.005))
         assert low - 0.005 <= rate <= high + 0.005
 
 
@@ -93,8 +93,8 @@ def test_quantiles_of_large_classes(predictions, runs):
 
 def test_distinct_counts_tell_nulls_apart(spark):
     text, side = (F.col("id") % 20_000).cast("string"), F.floor(F.col("id") / 20_000) % 2
-    raw = spark.range(SIZE).select(
-        F.lit("h").alias("host"), F.when(side == 0, text).alias("a"), F.when(side == 1, text).alias("b")
+    raw = spark.range(SIZE).withColumns(
+        {"host": F.lit("h"), "a": F.when(side == 0, text), "b": F.when(side == 1, text)}
     )
     for row in rows_of(estimate_distinct(raw, "host", ["a", "b"])):
         assert row["distinct_requests"] == pytest.approx(40_000, rel=0.05)
@@ -133,7 +133,8 @@ def test_approx_distinct_requests(spark, data_dir):
         FROM http_requests GROUP BY ROLLUP (host)
     """
     exact = {row[:2]: row[2:] for row in zip(*run_sql(sql, data_dir).to_pydict().values())}
-    found = {row[:2]: row[2:] for row in profiling.approx_distinct_requests(spark, data_dir).collect()}
+    estimates = profiling.approx_distinct_requests(spark, data_dir).collect()
+    found = {row[:2]: row[2:] for row in estimates}
     assert found.keys() == exact.keys()
     for scope, (raw_rows, distinct) in exact.items():
         assert found[scope] == (raw_rows, pytest.approx(distinct, rel=0.05, abs=2))
@@ -149,7 +150,8 @@ def frequent_terms(folder: str) -> set[tuple]:
 
 
 def test_approx_vocabulary(spark, data_dir):
-    assert set(text_features.approx_vocabulary(spark, data_dir).collect()) == frequent_terms(data_dir)
+    found = text_features.approx_vocabulary(spark, data_dir)
+    assert set(found.collect()) == frequent_terms(data_dir)
 
 
 def test_sparse_probes_find_the_frequent_terms(spark, supplied_data, monkeypatch):

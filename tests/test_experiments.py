@@ -104,7 +104,8 @@ def test_the_saved_model_scores_new_traffic(data_dir, output, best_model, tmp_pa
     main(["score", f"{output}/model", f"{data_dir}/live_requests.parquet", str(tmp_path)])
     traffic = run_sql(statement("normalize_live_requests"), data_dir).sort_by("request_id")
     scores = pq.read_table(tmp_path / "scores").sort_by("request_id")["predicted_score"]
-    assert scores.to_numpy() == pytest.approx(best_model.best_scores(traffic.to_pylist()), rel=0.003)
+    expected = best_model.best_scores(traffic.to_pylist())
+    assert scores.to_numpy() == pytest.approx(expected, rel=0.003)
 
 
 def test_run_configured_experiment(spark, data_dir, tmp_path):
@@ -126,8 +127,9 @@ def test_run_configured_experiment(spark, data_dir, tmp_path):
 
 
 def test_running_one_job_with_settings(spark, data_dir, tmp_path):
-    (tmp_path / "own.json").write_text('{"max_terms": 7}')
-    main(["run", "tfidf_vocabulary", data_dir, f"{tmp_path}/out", f"--settings={tmp_path}/own.json"])
+    own = tmp_path / "own.json"
+    own.write_text('{"max_terms": 7}')
+    main(["run", "tfidf_vocabulary", data_dir, f"{tmp_path}/out", f"--settings={own}"])
     assert pq.read_table(tmp_path / "out/result").num_rows == 7
     main(["run", "stream_run_metrics", data_dir, f"{tmp_path}/out", "--files-per-batch", "1"])
     expected = run_sql(statement("stream_run_metrics"), data_dir)
@@ -150,6 +152,11 @@ def test_the_printed_defaults_are_a_valid_settings_file(capsys):
     "changes",
     [
         {"colour": "red"},
+        {"cleaning": {"duplicate_key": "url"}},
+        {"cleaning": {"strict_labels": "no"}},
+        {"sampling": 5},
+        {"sampling": {"test_share": "half"}},
+        {"reports": {"score_bins": 0}},
         {"sampling": {"test_share": 1}},
         {"features": {"text": {"ngram_range": [4, 2]}}},
         {"classifier": {"penalty": "l3"}},

@@ -69,7 +69,8 @@ def test_streams_resume(spark, data_dir, tmp_path, monkeypatch, job, table):
     run()
     arrivals.deliver(2)
     if job is not live.stream_lexical_features:
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="by the test"):
+        stops = pytest.raises(StreamingQueryException, match="by the test")
+        with monkeypatch.context() as patch, stops:
             stop_after_next_write(patch)
             run()
     result = run()

@@ -68,7 +68,8 @@ def test_keys_at_ranks_in_any_distribution(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_lookup_too_large_to_broadcast_is_salted(spark, skewed, as_if_huge, how):
-    lookup = spark.createDataFrame([(0, "a"), (0, "b"), (3, None), (4, "c")], "group long, x string")
+    names = [(0, "a"), (0, "b"), (3, None), (4, "c")]
+    lookup = spark.createDataFrame(names, "group long, name string")
     joined = join_lookup(skewed, lookup, ["group"], "id", how)
     assert_same_rows(joined.toArrow(), skewed.join(lookup, "group", how).toArrow())
     tasks = joined.select("group", F.spark_partition_id().alias("task")).toArrow().to_pylist()

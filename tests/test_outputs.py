@@ -30,7 +30,8 @@ def test_strict_labels_fail_after_the_quarantine_is_written(spark, data_dir, tmp
 
 
 def test_cleaning_checks_its_columns(spark):
-    raw = spark.createDataFrame([(1, "get", "/a", 1)] * 2, "row_id long, method string, url string, y int")
+    schema = "row_id long, method string, url string, y int"
+    raw = spark.createDataFrame([(1, "get", "/a", 1)] * 2, schema)
     with pytest.raises(ValueError, match="classification, content"):
         clean(raw)
     assert clean(raw, CleaningSettings("y", ())).collect() == [(1, "GET", "/a", "", "/a", 1)] * 2

@@ -9,7 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from reqsift.operators.sampling import assign_folds, proportional_quotas, sample, split, stable_split
+from reqsift.operators.sampling import (
+    assign_folds,
+    proportional_quotas,
+    sample,
+    split,
+    stable_split,
+)
 from reqsift.plans import sampling
 from reqsift.settings import SamplingSettings
 from reqsift.sql import statement
@@ -111,8 +117,8 @@ def test_downsample_stratified(spark, data_dir, labelled, tmp_path, size):
     sampling.downsample_stratified(spark, data_dir, str(tmp_path), size)
     drawn = pq.read_table(tmp_path / "sampled_requests").to_pylist()
     chosen = {row["row_id"] for row in drawn}
-    expected = [{name: row[name] for name in drawn[0]} for row in labelled if row["row_id"] in chosen]
-    assert drawn == expected
+    in_order = [row for row in labelled if row["row_id"] in chosen]
+    assert drawn == [{name: row[name] for name in drawn[0]} for row in in_order]
     assert len(drawn) == min(size, len(labelled))
     attacks = sum(row["true_label"] for row in labelled) * len(drawn) / len(labelled)
     assert abs(sum(row["true_label"] for row in drawn) - attacks) <= 0.5

@@ -90,7 +90,7 @@ def test_term_frequencies(spark, rules):
 
 @settings(deadline=None, database=None)
 @given(
-    texts=st.lists(st.text("ab \x1c\x85​　é😀\x00", max_size=12), min_size=1, max_size=5),
+    texts=st.lists(st.text("ab \x1c\x85\u200b\u3000é😀\x00", max_size=12), min_size=1, max_size=5),
     analyzer=st.sampled_from(["char_wb", "char"]),
     shortest=st.integers(1, 5),
     extra=st.integers(0, 3),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -195,6 +196,13 @@ def test_other_objectives_summed_in_a_tree(requests, labelled, configured, monke
     assert np.abs(model.loss_gradient(point)).max() < 1e-3
 
 
+def test_a_wide_model_is_as_exact_as_a_narrow_one(requests, labelled):
+    own_methods = requests.withColumn("method", requests["row_id"].cast("string"))
+    model = Model([row | {"method": str(row["row_id"])} for row in labelled])
+    assert len(model.names) > training_module.MAX_WIDTH
+    assert_is_optimum(train(own_methods).coefficients(), model)
+
+
 @pytest.mark.parametrize("penalty", ["l2", "l1"])
 @pytest.mark.parametrize("solver", ["lbfgs", "joined"])
 def test_solvers_for_wide_models(requests, labelled, configured, monkeypatch, solver, penalty):
@@ -203,7 +211,7 @@ def test_solvers_for_wide_models(requests, labelled, configured, monkeypatch, so
     monkeypatch.setattr(training_module, "MAX_WIDTH", 0)
     if solver == "joined":
         configured({BROADCAST_LIMIT_SETTING: "0", ROWS_PER_SALT_SETTING: "500"})
-    result = train(requests, FEW_TERMS, [classifier])
+    result = train(requests, FEW_TERMS, [replace(classifier, tolerance=1e-5)])
     checked_point(result.coefficients(), Model(labelled, FEW_TERMS, classifier))
     assert result.fits[0].converged
     assert result.fits[0].objective == pytest.approx(minimum, rel=1e-3)

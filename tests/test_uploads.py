@@ -52,14 +52,15 @@ def test_raw_table_and_quarantine(spark, data_dir, ingested):
 
 def test_every_cell_is_kept(texts, ingested):
     tables = {
-        file_id: list(filter(None, csv.reader(io.StringIO(text.lstrip("﻿"), newline=""))))
+        file_id: list(filter(None, csv.reader(io.StringIO(text.lstrip("\ufeff"), newline=""))))
         for file_id, text in texts.items()
     }
     for row in rows_of(ingested[0]):
         cells = tables[row["file_id"]][row["record_no"]]
         kept = [row[name] for name in RECORD_COLUMNS[2:]]
         kept += [cell["value"] for cell in row["other_columns"]]
-        assert sorted(filter(None, kept)) == sorted(c for c in cells if c not in MISSING_VALUE_TOKENS)
+        filled = [cell for cell in cells if cell not in MISSING_VALUE_TOKENS]
+        assert sorted(filter(None, kept)) == sorted(filled)
 
 
 def test_other_columns_are_found_by_name(ingested):
@@ -76,7 +77,7 @@ def test_row_ids_follow_upload_order(ingested):
 def test_large_files_are_read_in_splits_with_the_same_result(spark, folder, configured, as_if_huge):
     whole = read_upload_folder(spark, folder)
     files, records = whole.files.toArrow(), whole.records.toArrow()
-    configured({"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "0"})
+    configured({"spark.sql.files.maxPartitionBytes": "3k", "spark.sql.files.openCostInBytes": "0"})
     split = read_upload_folder(spark, folder, whole_file_bytes=0)
     assert_same_rows(split.files.toArrow(), files)
     assert_same_rows(split.records.toArrow(), records)
@@ -87,7 +88,7 @@ def test_a_single_file_is_a_valid_input(spark, tmp_path):
     file = tmp_path / "requests.csv"
     file.write_bytes(b",Method,URL,content,classification\n,GET,/a,,0\n,GET,/b,\xff,1\n")
     records = read_upload_folder(spark, str(file)).records.orderBy("record_no")
-    assert records.select("file_id", "content").collect() == [(1, None), (1, "�")]
+    assert records.select("file_id", "content").collect() == [(1, None), (1, "\ufffd")]
 
 
 def test_upload_numbers_must_be_distinct(spark, folder):
