@@ -23,7 +23,7 @@ from reqsift.modeling.entries import (
     has_prefix,
     without_prefix,
 )
-from reqsift.modeling.folds import ALL_ROWS, per_training_set, with_fold
+from reqsift.modeling.folds import ALL_ROWS, per_training_set, sum_per_training_set, with_fold
 from reqsift.modeling.vocabulary import fit_vocabularies
 from reqsift.operators.lexical import extract_lexical, one_row_per_feature, usable_scale
 from reqsift.operators.lookups import join_lookup
@@ -107,10 +107,11 @@ def fit_features(
     def named(rows: DataFrame, prefix: str, name: str, *others: str) -> DataFrame:
         return rows.select("held_out", F.concat(F.lit(prefix), name).alias("feature"), *others)
 
-    methods = per_training_set(requests.select("fold", "method").distinct(), held_out)
+    each_once = requests.withColumn("requests", F.lit(1))
+    methods = sum_per_training_set(each_once, "method", ["requests"], held_out)
     blocks = [
         named(fit_vocabularies(requests, settings.text, held_out), TERM_PREFIX, "term", "idf"),
-        named(methods, METHOD_PREFIX, "method").distinct(),
+        named(methods, METHOD_PREFIX, "method"),
         requests.sparkSession.range(1, numPartitions=1).select(
             F.explode(F.lit(list(held_out))).alias("held_out"),
             F.lit(INTERCEPT).alias("feature"),

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # The training set that holds out nothing.
@@ -26,14 +26,23 @@ def per_training_set(per_fold: DataFrame, held_out: Sequence[int]) -> DataFrame:
     return repeated.where(F.col("held_out") != F.col("fold"))
 
 
+def sum_per_training_set(
+    per_fold: DataFrame, key: str, amounts: Sequence[str], held_out: Sequence[int]
+) -> DataFrame:
+    """Sum positive amounts per ``held_out`` and key, in one shuffle of one row per key."""
+
+    def sums(fold: int) -> Column:
+        trains = F.col("fold") != fold
+        totals = (F.sum(F.when(trains, F.col(name))).alias(name) for name in amounts)
+        return F.struct(F.lit(fold).alias("held_out"), key, *totals)
+
+    sets = per_fold.groupBy(key).agg(F.array(*map(sums, held_out)).alias("training_sets"))
+    return sets.select(F.inline("training_sets")).where(F.isnotnull(amounts[0]))
+
+
 def class_sizes(requests: DataFrame, held_out: Sequence[int]) -> DataFrame:
     """The ``training_rows`` of each class in each training set, and its balancing ``weight``."""
-    per_fold = with_fold(requests).groupBy("fold", "true_label").count()
-    sizes = (
-        per_training_set(per_fold, held_out)
-        .repartition("held_out")
-        .groupBy("held_out", "true_label")
-        .agg(F.sum("count").alias("training_rows"))
-    )
+    rows = with_fold(requests).withColumn("training_rows", F.lit(1))
+    sizes = sum_per_training_set(rows, "true_label", ["training_rows"], held_out)
     mean_size = F.avg("training_rows").over(Window.partitionBy("held_out"))
     return sizes.withColumn("weight", mean_size / F.col("training_rows"))

@@ -69,7 +69,7 @@ def daily_coverage(space: FeatureSpace, traffic: DataFrame) -> DataFrame:
     terms = term_occurrences(F.col("raw_request"), space.settings.text)
     dated = traffic.withColumns({"request_day": request_day(), "terms": terms})
     return (
-        space.encoder.margins(dated, ["request_id", "request_day", "terms"])
+        space.encoder.coverage(dated, ["request_id", "request_day", "terms"])
         .groupBy("model_id", "request_day")
         .agg(
             F.count("*").alias("requests"),

@@ -18,7 +18,7 @@ _CERTAINTY = 5
 
 
 def estimate_vocabulary(
-    requests: DataFrame, settings: TextSettings = TextSettings(), probes: int = 250_000
+    requests: DataFrame, settings: TextSettings = TextSettings(), probes: int = 200_000
 ) -> DataFrame:
     """The most frequent terms, all but certainly, with their exact frequencies.
 
@@ -56,7 +56,11 @@ def _fewest_hits(expected: float, deviations: int) -> float:
 
 
 def _probed_terms(requests: DataFrame, settings: TextSettings, stride: int) -> DataFrame:
-    """The frequencies of the terms that start at one random position in every ``stride``."""
+    """The frequencies of the terms that start at one random position in every ``stride``.
+
+    The requests are counted from below, as bits that they set in a word, which is enough to
+    tell that a term qualifies.
+    """
     shortest, longest = settings.ngram_range
     within_words = settings.analyzer == "char_wb"
     text = analyzed_text(F.col("raw_request"), settings)
@@ -66,6 +70,7 @@ def _probed_terms(requests: DataFrame, settings: TextSettings, stride: int) -> D
     if within_words:
         snippet = F.regexp_replace(snippet, f"[{WHITE_SPACE}]", " ")
         snippet = F.regexp_extract(snippet, r"\A ?(?:[^ ]+ ?)?", 0)
+    request_bit = F.expr("shiftleft(1L, pmod(hash(row_id), 64))")
     return (
         requests.select("row_id", padded.alias("text"))
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.length("text"), F.lit(stride))))
@@ -75,7 +80,7 @@ def _probed_terms(requests: DataFrame, settings: TextSettings, stride: int) -> D
         .where(F.col("length") <= F.length("snippet"))
         .groupBy(F.left("snippet", "length").alias("term"))
         .agg(
-            F.count_distinct("row_id").alias("document_frequency"),
+            F.bit_count(F.bit_or(request_bit)).alias("document_frequency"),
             F.count("*").alias("corpus_frequency"),
         )
     )

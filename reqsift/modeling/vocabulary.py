@@ -7,12 +7,12 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reqsift.functions.batches import text_slices
 from reqsift.functions.terms import TermCounts, analyzed_text, count_terms
-from reqsift.modeling.folds import ALL_ROWS, per_training_set, with_fold
+from reqsift.modeling.folds import ALL_ROWS, sum_per_training_set, with_fold
 from reqsift.operators.ordering import number_rows, top_rows
 from reqsift.session import materialize, run_concurrently
 from reqsift.settings import TextSettings
@@ -100,9 +100,7 @@ def fit_vocabularies(
 
     def chosen(settings: TextSettings, stems: pa.Array | None) -> DataFrame:
         per_fold = partial_frequencies(requests, settings, stems)
-        if len(held_out) > 1:
-            per_fold = add_up(per_fold, "fold", "term")
-        frequencies = add_up(per_training_set(per_fold, held_out), "held_out", "term")
+        frequencies = sum_per_training_set(per_fold, "term", FREQUENCIES, held_out)
         return choose_terms(frequencies, ["held_out"], settings)
 
     def frequent_stems() -> pa.Array | None:
@@ -116,8 +114,10 @@ def fit_vocabularies(
     stems, fold_sizes = run_concurrently(
         requests.sparkSession, frequent_stems, requests.groupBy("fold").count().collect
     )
-    vocabularies = materialize(chosen(settings, stems))
-    if vocabularies.select("held_out").distinct().count() < len(held_out):
+    filled = Observation()
+    observed = chosen(settings, stems).observe(filled, F.collect_set("held_out").alias("sets"))
+    vocabularies = materialize(observed)
+    if len(filled.get["sets"]) < len(held_out):
         raise ValueError(f"No term occurs in at least {settings.min_requests} training requests")
     sizes = [sum(size for fold, size in fold_sizes if fold != left_out) for left_out in held_out]
     size = F.map_from_arrays(F.lit(list(held_out)), F.lit(sizes).cast("array<long>"))
