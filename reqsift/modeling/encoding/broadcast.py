@@ -21,10 +21,22 @@ from reqsift.modeling.entries import (
     has_prefix,
     schema_after,
 )
-from reqsift.modeling.solvers.problem import pack_vectors
 from reqsift.settings import FeatureSettings
 
 
+class SparseRows(NamedTuple):
+    """Row ``i`` has the ``indexes`` and ``values`` from ``offsets[i]`` to ``offsets[i + 1]``."""
+
+    offsets: np.ndarray
+    indexes: np.ndarray
+    values: np.ndarray
+
+    def between(self, start: int, stop: int) -> SparseRows:
+        bounds = self.offsets[start : stop + 1]
+        entries = slice(bounds[0], bounds[-1])
+        return SparseRows(bounds - bounds[0], self.indexes[entries], self.values[entries])
+
+
 class _Matrix(NamedTuple):
     """The amounts in a slice of requests, with a column for each name that any model knows.
 
@@ -48,6 +60,24 @@ class _Matrix(NamedTuple):
         row_starts = np.flatnonzero(np.diff(rows, prepend=-1))
         return cls(names, rows, columns[named], entries.counts[named], row_starts)
 
+    @classmethod
+    def unpack(cls, packed: pa.Array, layout: np.dtype, names: pa.Array) -> _Matrix:
+        _, offsets, data = packed.cast(pa.large_binary()).buffers()
+        bounds = np.frombuffer(offsets, np.int64)[packed.offset :][: len(packed) + 1]
+        entries = np.frombuffer(data[bounds[0] : bounds[-1]], layout)
+        bounds = (bounds - bounds[0]) // layout.itemsize
+        rows = np.repeat(np.arange(len(packed)), np.diff(bounds))
+        columns, amounts = entries["column"].astype(np.intp), entries["amount"].astype(float)
+        return cls(names, rows, columns, amounts, bounds[:-1])
+
+    def pack(self, layout: np.dtype) -> pa.Array:
+        """Each row as one binary value."""
+        entries = np.empty(len(self.columns), layout)
+        entries["column"], entries["amount"] = self.columns, self.amounts
+        offsets = (np.append(self.row_starts, len(entries)) * layout.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(entries)]
+        return pa.Array.from_buffers(pa.binary(), len(self.row_starts), buffers)
+
     def lookup(self, model: pa.Table, field: str) -> np.ndarray:
         """A field of the model's features for each entry; 0 where it lacks the feature."""
         own = model[field].to_numpy()
@@ -66,15 +96,20 @@ class _Matrix(NamedTuple):
         values += self.amounts * self.lookup(model, "factor")
         return values
 
-    def known(self, model: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """The entries that the model has a feature for, and where each row starts among them."""
-        entries = np.flatnonzero(self.lookup(model, "is_known"))
-        offsets = np.append(np.searchsorted(entries, self.row_starts), len(entries))
-        return entries, offsets.astype(np.int32)
+    def known(self, model: pa.Table) -> np.ndarray:
+        """The entries that the model has a feature for."""
+        return np.flatnonzero(self.lookup(model, "is_known"))
+
+    def vectors(self, model: pa.Table) -> SparseRows:
+        """The model's input, under its own feature indexes."""
+        known = self.known(model)
+        offsets = np.append(np.searchsorted(known, self.row_starts), len(known))
+        indexes = self.lookup(model, "feature_index")[known]
+        return SparseRows(offsets, indexes, self.values(model)[known])
 
 
 def _values(kept: pa.RecordBatch, matrix: _Matrix, model: pa.Table) -> list[Any]:
-    known, _ = matrix.known(model)
+    known = matrix.known(model)
     return [
         *kept.take(matrix.rows[known]).columns,
         matrix.names.take(matrix.columns[known]),
@@ -84,20 +119,11 @@ def _values(kept: pa.RecordBatch, matrix: _Matrix, model: pa.Table) -> list[Any]
     ]
 
 
-def _sparse_rows(matrix: _Matrix, model: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    known, offsets = matrix.known(model)
-    return offsets, matrix.lookup(model, "feature_index")[known], matrix.values(model)[known]
-
-
 def _vectors(kept: pa.RecordBatch, matrix: _Matrix, model: pa.Table) -> list[Any]:
-    offsets, *contents = _sparse_rows(matrix, model)
+    offsets, *contents = matrix.vectors(model)
     return [*kept.columns, *(pa.ListArray.from_arrays(offsets, content) for content in contents)]
 
 
-def _packed_vectors(kept: pa.RecordBatch, matrix: _Matrix, model: pa.Table) -> list[Any]:
-    return [*kept.columns, pack_vectors(*_sparse_rows(matrix, model))]
-
-
 def _margins(kept: pa.RecordBatch, matrix: _Matrix, model: pa.Table) -> list[Any]:
     contributions = matrix.values(model) * matrix.lookup(model, "coefficient")
     return [*kept.columns, matrix.row_sums(contributions)]
@@ -131,6 +157,7 @@ class BroadcastEncoder:
         terms = names.filter(pc.starts_with(names, TERM_PREFIX))
         stems = stems_of(pc.utf8_slice_codeunits(terms, len(TERM_PREFIX)), settings.text)
         self._settings = settings
+        self._name_count = len(names)
         self._shared = weights.sparkSession.sparkContext.broadcast((names, stems, models))
 
     def values(self, requests: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -142,10 +169,6 @@ class BroadcastEncoder:
         """A row per request and model: ascending feature ``indexes`` and their ``weights``."""
         return self._apply(requests, keep, "indexes array<int>, weights array<double>", _vectors)
 
-    def packed_vectors(self, requests: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """Like ``vectors``, as one binary ``vector`` that is cheap to group and to read again."""
-        return self._apply(requests, keep, "vector binary", _packed_vectors)
-
     def margins(self, requests: DataFrame, keep: Sequence[str]) -> DataFrame:
         """A row per request and model, with the log-odds of attack as ``margin``."""
         return self._apply(requests, keep, "margin double", _margins)
@@ -154,6 +177,30 @@ class BroadcastEncoder:
         """A row per request and model: occurrences of ``known_terms``, and ``known_method``."""
         return self._apply(requests, keep, "known_terms long, known_method boolean", _coverage)
 
+    def packed(
+        self, requests: DataFrame, keep: Sequence[str]
+    ) -> tuple[DataFrame, Callable[[pa.Array, int], SparseRows]]:
+        """Each request once, with all that any model reads of it as compact binary ``amounts``.
+
+        Also returns the function with which a task turns amounts into one model's vectors.
+        """
+        settings, shared = self._settings, self._shared
+        column_type = np.min_scalar_type(self._name_count)
+        amount_type = np.float64 if settings.use_lexical else np.uint32
+        layout = np.dtype([("column", column_type), ("amount", amount_type)])
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            names, stems, _ = shared.value
+            for kept, entries in batch_entries(batches, keep, settings, stems):
+                yield kept.append_column("amounts", _Matrix.of(entries, names).pack(layout))
+
+        def unpack(amounts: pa.Array, model_id: int) -> SparseRows:
+            names, _, models = shared.value
+            return _Matrix.unpack(amounts, layout, names).vectors(models[model_id])
+
+        schema = schema_after(requests, keep, "amounts binary")
+        return entry_input(requests, keep, settings).mapInArrow(pack, schema), unpack
+
     def _apply(
         self,
         requests: DataFrame,

@@ -79,7 +79,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a scan or materialised table that has too few partitions.
 
-    A large table already has enough of them and is left alone. ``key`` must be unique.
+    A large table already has enough of them and is left alone. Only a few rows may share
+    a ``key``.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, key) if 2 * rows.rdd.getNumPartitions() <= cores else rows
