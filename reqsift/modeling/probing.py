@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reqsift.functions.terms import analyzed_text
@@ -16,6 +16,8 @@ from reqsift.settings import TextSettings
 # How many standard deviations a term's hits would have to fall short for it to be overlooked.
 _CERTAINTY = 5
 
+_LARGEST_BLOCK = 2_000_000_000
+
 
 def estimate_vocabulary(
     requests: DataFrame, settings: TextSettings = TextSettings(), probes: int = 200_000
@@ -65,16 +67,23 @@ def _probed_terms(requests: DataFrame, settings: TextSettings, stride: int) -> D
     within_words = settings.analyzer == "char_wb"
     text = analyzed_text(F.col("raw_request"), settings)
     padded = F.concat(F.lit(" "), text, F.lit(" ")) if within_words else text
-    position = 1 + F.col("block") + F.pmod(F.xxhash64("row_id", "block"), F.lit(stride))
-    snippet = F.substr("text", position.cast("int"), F.lit(longest))
+    # Positions are slow to reach in a long text, so it is first cut into overlapping blocks.
+    size = min(stride, _LARGEST_BLOCK)
+    pattern = f"(?s)(?=(.{{1,{size + longest}}})).{{1,{size}}}"
+    blocks = F.posexplode(F.regexp_extract_all("text", F.lit(pattern))).alias("block_no", "block")
+
+    def position(block_no: Column) -> Column:
+        return (1 + F.pmod(F.xxhash64("row_id", block_no), F.lit(stride))).try_cast("int")
+
+    snippet = F.substr("block", position(F.col("block_no")), F.lit(longest))
     if within_words:
         snippet = F.regexp_replace(snippet, f"[{WHITE_SPACE}]", " ")
         snippet = F.regexp_extract(snippet, r"\A ?(?:[^ ]+ ?)?", 0)
     request_bit = F.expr("shiftleft(1L, pmod(hash(row_id), 64))")
     return (
         requests.select("row_id", padded.alias("text"))
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.length("text"), F.lit(stride))))
-        .where(position <= F.octet_length("text"))
+        .where(position(F.lit(0)) <= F.octet_length("text"))
+        .select("row_id", blocks)
         .select("row_id", snippet.alias("snippet"))
         .withColumn("length", F.explode(F.sequence(F.lit(shortest), F.lit(longest))))
         .where(F.col("length") <= F.length("snippet"))

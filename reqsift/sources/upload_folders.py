@@ -6,29 +6,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reqsift.functions.csv_text import (
-    ends_inside_quotes,
-    split_cells,
-    split_records,
-    without_byte_order_mark,
-)
 from reqsift.operators.lookups import join_lookup
-from reqsift.operators.ordering import OrderedGroups, number_rows
-from reqsift.session import materialize
-from reqsift.sources.uploads import (
-    EMPTY,
-    OK,
-    REQUIRED_HEADERS,
-    Uploads,
-    file_report,
-    judge_files,
-    locate_fields,
-    parse_uploads,
-    record_fields,
-)
+from reqsift.operators.ordering import number_rows
+from reqsift.sources.large_files import chunks_of, parse_chunks
+from reqsift.sources.uploads import EMPTY, REQUIRED_HEADERS, Uploads, parse_uploads
 
-# A file up to this size is parsed by one task; a larger one is shared out by lines.
+# A plain file up to this size is parsed by one task; any other is shared out in chunks.
 WHOLE_FILE_BYTES = 16 << 20
+_COMPRESSED = r"\.(gz|bz2)\z"
 
 
 def read_upload_folder(
@@ -38,7 +23,7 @@ def read_upload_folder(
     id_pattern: str | None = None,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> Uploads:
-    """Check and read every file below a folder as uncompressed UTF-8 CSV.
+    """Check and read every file below a folder as UTF-8 CSV, plain or in gzip or bzip2.
 
     Files are numbered from 1 in the order of their paths. If their names carry an upload
     number instead, ``id_pattern`` is a regular expression whose first group finds it.
@@ -46,14 +31,18 @@ def read_upload_folder(
     contents = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
     listing = _numbered_listing(contents, id_pattern)
     path, size = F.col("_metadata.file_path"), F.col("_metadata.file_size")
-    texts = contents.where(size <= whole_file_bytes).select(
+    in_chunks = (size > whole_file_bytes) | path.rlike(_COMPRESSED)
+
+    texts = contents.where(~in_chunks).select(
         _location(path), F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text")
     )
     uploads = parse_uploads(join_lookup(texts, listing, ["location"], "location"), required)
-    if not contents.where(size > whole_file_bytes).select(path).isEmpty():
-        lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-        large = _read_by_lines(lines.where(size > whole_file_bytes), listing, required)
-        uploads = uploads.union(large)
+    if not contents.where(in_chunks).select(path).isEmpty():
+        lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(in_chunks)
+        chunks = chunks_of(lines).withColumn("location", _location(F.col("uri")))
+        identified = join_lookup(chunks, listing, ["location"], "chunk_id").drop("uri", "location")
+        uploads = uploads.union(parse_chunks(identified, required))
+
     # A scan passes over files without a single byte, but they must be reported too.
     verdicts = uploads.files.drop("file_name")
     files = listing.select("file_id", "file_name").join(verdicts, "file_id", "left")
@@ -79,73 +68,3 @@ def _numbered_listing(contents: DataFrame, id_pattern: str | None) -> DataFrame:
     if listing.select("file_id").dropna().distinct().count() < uris.num_rows:
         raise ValueError(f"{id_pattern!r} does not find a different number in every file name")
     return listing
-
-
-def _read_by_lines(text: DataFrame, listing: DataFrame, required: tuple[str, ...]) -> Uploads:
-    """Read large files in splits, with the same result as if each had been parsed whole."""
-    lines = text.select(
-        _location(F.col("_metadata.file_path")),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.make_valid_utf8("value").alias("line"),
-    )
-    identified = join_lookup(lines, listing.drop("file_name"), ["location"], spread_by="split")
-    passages = _join_quoted_lines(identified.drop("location"))
-    passage = F.col("passage")
-    passage = F.when(F.col("passage_no") == 0, without_byte_order_mark(passage)).otherwise(passage)
-    split = passages.select(
-        "file_id", "passage_no", "cut_off", F.posexplode(split_records(passage)).alias("at", "text")
-    )
-    records = number_rows(split, ["file_id"], ["passage_no", "at"], "record_no", first=0)
-    records = materialize(
-        records.select("file_id", "record_no", "cut_off", split_cells(F.col("text")).alias("cells"))
-    )
-    header_cells = F.max(F.when(F.col("record_no") == 0, F.col("cells")))
-    files = records.groupBy("file_id").agg(
-        header_cells.alias("header_cells"),
-        (F.bool_or("cut_off") | (F.max(F.size("cells")) > F.size(header_cells))).alias("malformed"),
-        F.max("record_no").alias("records"),
-    )
-    judged = materialize(judge_files(listing.join(files, "file_id"), required))
-    headers = locate_fields(judged.where(F.col("status") == OK).select("file_id", "header"))
-    accepted = join_lookup(records, headers, ["file_id"], spread_by="record_no")
-    return Uploads(file_report(judged), record_fields(accepted))
-
-
-def _join_quoted_lines(lines: DataFrame) -> DataFrame:
-    """Rejoin the lines that a quoted line break cut apart into passages of whole records.
-
-    Whether a line ends inside quotes depends on whether it starts inside them. Every line
-    either keeps that state, flips it, or ends the same way regardless. So the state after a
-    line is that of the last line of the third kind, flipped once for every flip since.
-    """
-    line = F.col("line")
-    from_outside = ends_inside_quotes(
-        F.when(F.col("split") == 0, without_byte_order_mark(line)).otherwise(line)
-    )
-    from_inside = ends_inside_quotes(F.concat(F.lit('"'), line))
-    effects = lines.withColumns({"opens": from_outside, "stays_open": from_inside}).withColumn(
-        "flips", (F.col("opens") & ~F.col("stays_open")).cast("int")
-    )
-    settles = F.col("opens") == F.col("stays_open")
-    flips = F.col("running_flips")
-    states = (
-        OrderedGroups.of(effects, ["file_id"], ["split", "line_no"])
-        .with_running_totals("flips")
-        .with_column("settled", F.when(settles, F.col("opens").cast("int") + flips))
-        .with_latest("settled")
-        .with_column("ends", 1 - (F.zeroifnull("latest_settled") + flips) % 2)
-        .with_running_totals("ends")
-        .rows
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("split", "line_no", "line")))
-    # The rest of a file after a quote that never closes is not a record, however long it
-    # is. The file will be refused, so a stand-in is enough to mark it as cut off.
-    passage_no = F.col("running_ends") - F.col("ends")
-    numbered = states.withColumns(
-        {"passage_no": passage_no, "cut_off": passage_no == F.col("total_ends")}
-    )
-    keys = ["file_id", "passage_no", "cut_off"]
-    complete = numbered.where(~F.col("cut_off")).groupBy(*keys)
-    stand_ins = numbered.where("cut_off").select(*keys, F.lit('"').alias("passage")).distinct()
-    return complete.agg(F.array_join(in_order["line"], "\n").alias("passage")).union(stand_ins)

@@ -85,8 +85,8 @@ def judge_files(files: DataFrame, required: tuple[str, ...]) -> DataFrame:
     names = F.transform(F.slice(cells, 2, F.size(cells)), lambda name: strip(unquote(name)))
     absent = F.array_except(F.lit(list(required)), "header")
     status = (
-        F.when(cells.isNull(), EMPTY)
-        .when(F.col("malformed"), "malformed")
+        F.when(F.col("malformed"), "malformed")
+        .when(cells.isNull(), EMPTY)
         .when(F.size(absent) > 0, "missing_columns")
         .otherwise(OK)
     )

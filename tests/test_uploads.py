@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import csv
+import gzip
 import io
+import random
 
 import pytest
 
@@ -83,6 +85,37 @@ def test_large_files_are_read_in_splits_with_the_same_result(spark, folder, conf
     assert_same_rows(split.records.toArrow(), records)
 
 
+@pytest.mark.parametrize("lines_per_chunk", [1, 2, 7])
+def test_random_files_are_read_alike_wherever_chunks_end(
+    spark, tmp_path, configured, lines_per_chunk
+):
+    # Made-up files of quotes, commas and line ends in any order.
+    draw = random.Random(lines_per_chunk)
+    for number in range(120):
+        noise = "".join(draw.choices(['"', '""', ",", "\n", "\r\n", "a", '",\n"'], k=25))
+        (tmp_path / f"{number}.csv").write_text(f",Method,URL,classification,,,\n{noise}")
+    whole = read_upload_folder(spark, str(tmp_path))
+    files, records = whole.files.toArrow(), whole.records.toArrow()
+    assert set(files["status"].to_pylist()) == {"ok", "malformed"}
+    configured({"spark.sql.execution.arrow.maxRecordsPerBatch": str(lines_per_chunk)})
+    chunked = read_upload_folder(spark, str(tmp_path), whole_file_bytes=0)
+    assert_same_rows(chunked.files.toArrow(), files)
+    assert_same_rows(chunked.records.toArrow(), records)
+
+
+def test_compressed_files_and_very_long_cells(spark, tmp_path):
+    body = 'a "quoted"\nline' * 50_000
+    text = io.StringIO()
+    records = [("", "GET", f"/{n}", body if n == 7 else "b", 0) for n in range(20_000)]
+    csv.writer(text).writerows([("", "Method", "URL", "content", "classification"), *records])
+    (tmp_path / "a.csv").write_bytes(text.getvalue().encode())
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(text.getvalue().encode()))
+    read = read_upload_folder(spark, str(tmp_path)).records.toArrow()
+    in_order = read.sort_by([("file_id", "ascending"), ("record_no", "ascending")])
+    assert in_order["url"].to_pylist() == [record[2] for record in records] * 2
+    assert in_order["content"].to_pylist() == [record[3] for record in records] * 2
+
+
 def test_a_single_file_is_a_valid_input(spark, tmp_path):
     # The second record's body is made up to be invalid UTF-8.
     file = tmp_path / "requests.csv"
