@@ -39,7 +39,8 @@ _PLAIN = r"[^,\r\n]*+"
 _CLOSED_CELL = rf'(?:"{_IN_QUOTES}"|(?!")){_PLAIN}'
 _OPEN_CELL = rf'"{_IN_QUOTES}\z'
 _CELL = rf"(?:{_CLOSED_CELL}|{_OPEN_CELL})"
-_RECORD = rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
+_OPENING_QUOTE = r'(?<![^,\r\n])"'
+_RECORD = rf'(?:[^"\r\n]++|{_OPENING_QUOTE}{_IN_QUOTES}"?|")++'
 
 
 def without_byte_order_mark(text: Column) -> Column:
@@ -65,7 +66,8 @@ def is_well_formed(text: Column, width: Column) -> Column:
 
 def split_cells(record: Column) -> Column:
     """The cells of a record, still in their quotes."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
+    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
 
 
 def ends_inside_quotes(text: Column) -> Column:

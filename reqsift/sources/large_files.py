@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reqsift.functions.csv_text import ends_inside_quotes, split_cells, split_records
+from reqsift.functions.text import or_empty
 from reqsift.operators.lookups import join_lookup
 from reqsift.operators.ordering import OrderedGroups
 from reqsift.session import materialize, store
@@ -86,8 +87,11 @@ def _resumed(inside: Column) -> Column:
 
 def _summary(inside: Column) -> Column:
     """Whether a chunk ends inside quotes, and how many records begin in it."""
-    begun = F.size(split_records(_resumed(inside))) - inside.cast("int")
-    return F.struct(ends_inside_quotes(_resumed(inside)).alias("ends_inside"), begun.alias("begun"))
+    records = split_records(_resumed(inside))
+    return F.struct(
+        ends_inside_quotes(or_empty(F.try_element_at(records, F.lit(-1)))).alias("ends_inside"),
+        (F.size(records) - inside.cast("int")).alias("begun"),
+    )
 
 
 def _true_states(summaries: DataFrame) -> DataFrame:
