@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from dataclasses import asdict
 from pathlib import Path
 
+from pyspark.sql import SparkSession
+
 from reqsift.jobs import table_jobs
 from reqsift.modeling.detectors import Detectors
 from reqsift.operators.cleaning import distinct_traffic
@@ -25,15 +27,19 @@ def _changed(settings: Settings, file: Path | None) -> Settings:
     return override(settings, json.loads(file.read_text(encoding="utf-8"))) if file else settings
 
 
+def _session(options: argparse.Namespace) -> SparkSession:
+    return build_session(dict(entry.split("=", 1) for entry in options.conf))
+
+
 def _train(options: argparse.Namespace) -> None:
     """From CSV files to a tuned, evaluated and saved detector with all its reports."""
     settings = _changed(ExperimentSettings(), options.settings)
-    train_detector(build_session(), options.input, options.output, settings)
+    train_detector(_session(options), options.input, options.output, settings)
 
 
 def _score(options: argparse.Namespace) -> None:
     """Score a Parquet table of request_id, method, url and content with a saved detector."""
-    spark = build_session()
+    spark = _session(options)
     traffic = distinct_traffic(spark.read.parquet(options.input))
     scores = Detectors.load(spark, options.model).score(traffic, ["request_id"])
     write_table(scores, f"{options.output}/scores")
@@ -41,12 +47,12 @@ def _score(options: argparse.Namespace) -> None:
 
 def _ingest(options: argparse.Namespace) -> None:
     """Load CSV files into a raw table, and list those that are refused."""
-    ingest_folder(build_session(), options.input, options.output)
+    ingest_folder(_session(options), options.input, options.output)
 
 
 def _merge(options: argparse.Namespace) -> None:
     """Merge a Parquet delivery of raw requests into the clean table kept in the output folder."""
-    spark = build_session()
+    spark = _session(options)
     CleanRequestStore(spark, options.output).merge_delivery(spark.read.parquet(options.input))
 
 
@@ -63,7 +69,7 @@ def _run(options: argparse.Namespace) -> None:
         arguments["settings"] = _changed(accepted["settings"].default, options.settings)
     if "pace" in accepted:
         arguments["pace"] = pace
-    write_table(job(build_session(), options.input, **arguments), f"{options.output}/result")
+    write_table(job(_session(options), options.input, **arguments), f"{options.output}/result")
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
@@ -100,6 +106,9 @@ def _parser() -> argparse.ArgumentParser:
     for name in ("train", "score", "ingest", "merge", "run"):
         commands[name].add_argument("input", help="the file or folder to read")
         commands[name].add_argument("output", help="the folder to write into")
+        commands[name].add_argument(
+            "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+        )
     for name in ("train", "run"):
         commands[name].add_argument("--settings", type=Path, help="JSON file of changed settings")
     return parser

@@ -16,6 +16,7 @@ from reqsift.settings import TextSettings
 # How many standard deviations a term's hits would have to fall short for it to be overlooked.
 _CERTAINTY = 5
 
+# A pattern cannot count much further, and no text is longer.
 _LARGEST_BLOCK = 2_000_000_000
 
 
@@ -60,8 +61,8 @@ def _fewest_hits(expected: float, deviations: int) -> float:
 def _probed_terms(requests: DataFrame, settings: TextSettings, stride: int) -> DataFrame:
     """The frequencies of the terms that start at one random position in every ``stride``.
 
-    The requests are counted from below, as bits that they set in a word, which is enough to
-    tell that a term qualifies.
+    Each request sets one of 64 bits for its terms. The bits that are set never outnumber a
+    term's requests, and suffice to tell that it qualifies.
     """
     shortest, longest = settings.ngram_range
     within_words = settings.analyzer == "char_wb"

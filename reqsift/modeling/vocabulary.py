@@ -7,7 +7,7 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reqsift.functions.batches import text_slices
@@ -114,10 +114,8 @@ def fit_vocabularies(
     stems, fold_sizes = run_concurrently(
         requests.sparkSession, frequent_stems, requests.groupBy("fold").count().collect
     )
-    filled = Observation()
-    observed = chosen(settings, stems).observe(filled, F.collect_set("held_out").alias("sets"))
-    vocabularies = materialize(observed)
-    if len(filled.get["sets"]) < len(held_out):
+    vocabularies = materialize(chosen(settings, stems))
+    if len(vocabularies.agg(F.collect_set("held_out")).first()[0]) < len(held_out):
         raise ValueError(f"No term occurs in at least {settings.min_requests} training requests")
     sizes = [sum(size for fold, size in fold_sizes if fold != left_out) for left_out in held_out]
     size = F.map_from_arrays(F.lit(list(held_out)), F.lit(sizes).cast("array<long>"))

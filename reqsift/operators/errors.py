@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +17,15 @@ from reqsift.operators.lexical import extract_lexical
 from reqsift.operators.profiling import feature_summary
 
 
-def misclassified(predictions: DataFrame) -> DataFrame:
-    """The false positives and false negatives among predictions that carry their request."""
+def misclassified(predictions: DataFrame, origin: Sequence[str] = ()) -> DataFrame:
+    """The false positives and false negatives among predictions that carry their request.
+
+    ``origin`` names any further columns that tell where a request came from.
+    """
     kind = F.when(has_outcome("fp"), "false_positive").otherwise("false_negative")
     return predictions.where(has_outcome("fp") | has_outcome("fn")).select(
         "run_id",
-        "row_id",
+        *dict.fromkeys(["row_id", *origin]),
         kind.alias("kind"),
         *REQUEST_FIELDS,
         F.col("y_true").alias("true_label"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
@@ -39,16 +39,15 @@ class Measured(NamedTuple):
 
 
 def measure(table: DataFrame) -> Measured:
-    """Materialise a table and take its size in the same pass."""
+    """Materialise a table, so that the rows which are measured are the ones used."""
     row_size = F.lit(8 * len(table.columns)).cast("long")
     for field in table.schema:
         if isinstance(field.dataType, StringType | BinaryType):
             row_size += F.zeroifnull(F.octet_length(field.name))
         elif isinstance(field.dataType, ArrayType | MapType | StructType):
             row_size += F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
-    sizes = Observation()
-    observed = table.observe(sizes, F.count("*").alias("rows"), F.sum(row_size).alias("bytes"))
-    return Measured(materialize(observed), sizes.get["rows"], sizes.get["bytes"] or 0)
+    table = materialize(table)
+    return Measured(table, *table.agg(F.count("*"), F.zeroifnull(F.sum(row_size))).first())
 
 
 def join_lookup(

@@ -79,7 +79,6 @@ def train_detector(
     settings = replace(settings, cleaning=replace(settings.cleaning, duplicate_key=key))
     others = sorted({label, *key} - set(records.columns))
     raw = with_row_ids(records).withColumns({name: other_column(name) for name in others})
-    raw = raw.withColumn("other_columns", F.to_json("other_columns"))
     return run_experiment(raw, output_dir, settings, origin=("file_id", "record_no"))
 
 
@@ -118,7 +117,7 @@ def run_experiment(
     sample_size = settings.reports.raw_sample_size
     scored, *_ = run_concurrently(
         spark,
-        partial(_train_and_test, requests, output_dir, settings),
+        partial(_train_and_test, requests, output_dir, settings, origin),
         partial(reports.write_raw_sample, raw, output_dir, sample_size, sampling.seed),
         partial(_describe_requests, requests, output_dir, settings),
         partial(_describe_features, requests, output_dir, settings),
@@ -150,7 +149,7 @@ def _describe_features(requests: DataFrame, output_dir: str, settings: Experimen
 
 
 def _train_and_test(
-    requests: DataFrame, output_dir: str, settings: ExperimentSettings
+    requests: DataFrame, output_dir: str, settings: ExperimentSettings, origin: tuple[str, ...]
 ) -> DataFrame:
     train_side = requests.where(F.col("subset") == TRAIN).select(*CLEAN_COLUMNS)
     logger.info("Cross-validating the c_values %s", settings.search.c_values)
@@ -164,7 +163,7 @@ def _train_and_test(
         partial(reports.write_search, search, output_dir, settings.search.metrics),
         partial(_describe_model, search, output_dir, settings),
         partial(_report_metrics, tested, output_dir),
-        partial(reports.write_misclassified, misclassified(tested), output_dir),
+        partial(reports.write_misclassified, misclassified(tested, origin), output_dir),
         partial(_chart_scores, tested, output_dir, settings.reports.score_bins),
     )
     return scored

@@ -23,6 +23,7 @@ from reqsift.operators.searches import wide_results
 from reqsift.session import materialize
 from reqsift.settings import CleaningSettings
 from reqsift.sources.outputs import read_csv, write_csv, write_json, write_table
+from reqsift.sources.uploads import in_upload_layout
 
 
 def write_clean_requests(
@@ -53,7 +54,8 @@ def write_rejected_labels(
 def write_raw_sample(raw: DataFrame, output_dir: str, size: int, seed: int) -> DataFrame:
     """Draw a repeatable sample of raw rows, write it as one CSV file and return it."""
     drawn = materialize(sample(raw, size, seed).repartition(1).sortWithinPartitions("row_id"))
-    write_csv(drawn, f"{output_dir}/raw_sample")
+    is_from_files = "other_columns" in drawn.columns
+    write_csv(in_upload_layout(drawn) if is_from_files else drawn, f"{output_dir}/raw_sample")
     return drawn
 
 

@@ -34,22 +34,20 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach, as named in ``spark.checkpoint.dir``.
+    """This application's own folder inside the shared one that ``spark.checkpoint.dir`` names.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="reqsift-")
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        named = spark.conf.get(CHECKPOINT_SETTING, None)
+        if not named and context.master.partition("[")[0] != "local":
+            raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="reqsift-"))
+    return context.getCheckpointDir()
 
 
-def output_folder(spark: SparkSession, chosen: str | None) -> str:
+def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
     """The folder that the caller chose, or else a new one inside the shared folder."""
     return chosen or f"{shared_folder(spark)}/reqsift-{uuid.uuid4().hex}"
 
@@ -62,9 +60,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def store(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, as Parquet: for wide rows of which most passes need a few columns."""
-    spark = rows.sparkSession
-    shared_folder(spark)
-    return write_table(rows, f"{spark.sparkContext.getCheckpointDir()}/table-{uuid.uuid4().hex}")
+    return write_table(rows, output_folder(rows.sparkSession))
 
 
 @contextmanager

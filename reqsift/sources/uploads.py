@@ -146,6 +146,22 @@ def other_column(name: str) -> Column:
     return F.get(F.filter("other_columns", lambda cell: cell["name"] == name), 0)["value"]
 
 
+def in_upload_layout(sample: DataFrame) -> DataFrame:
+    """A bounded sample of records with the columns of its files, so that it can be read again.
+
+    An other column whose name is empty or taken, in any case, gets underscores appended.
+    """
+    columns = {"label": F.col("label")} | {h: F.col(name) for name, h in HEADER_NAMES.items()}
+    columns |= {name: F.col(name) for name in ("file_id", "record_no")}
+    names = sample.select(F.explode("other_columns.name")).distinct().toArrow()[0]
+    for name in sorted(names.to_pylist()):
+        header = name
+        while header.lower() in ("", *map(str.lower, columns)):
+            header += "_"
+        columns[header] = other_column(name)
+    return sample.select(*(value.alias(header) for header, value in columns.items()))
+
+
 def with_row_ids(records: DataFrame) -> DataFrame:
     """Add ``row_id``, which counts the records from 1 across all files in upload order."""
     sizes = records.groupBy("file_id").agg(F.max("record_no").alias("records"))

@@ -1 +1,6 @@
 """Tests of the library, and the helpers that they share."""
+
+import os
+
+# The brute-force fits are small, and further BLAS threads would only compete with Spark.
+os.environ.setdefault("OMP_NUM_THREADS", "1")

@@ -45,6 +45,7 @@ CSV_TEXTS = (
     f"{_HEADER}\nNormal,GET,/a,,0,one too many\n",
     f"{_HEADER}\nNormal,GET,/a,,0,\n",
     '\ufeff"first\ncolumn", classification ,URL,"Method",URL,Host\nx,1,/one,get,/two,shop\n',
+    ",Method,URL,classification,,host,a.b `c`,Label\nx,GET,/odd-names,0,1,2,3,4\n",
     "Method,URL,classification\nGET,/no-label-column,0\n",
     ",method,url\nNormal,GET,/lower-case\n",
     f'{_HEADER}\nNormal,POST,/big,"{"x,y" * 20000}",0\n',

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import json
+import re
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from reqsift.cli import main
+from reqsift.jobs import table_jobs
 from reqsift.plans.experiments import SPARSE_WORD_MODEL, run_configured_experiment
 from reqsift.settings import ClassifierSettings, ExperimentSettings, override
 from reqsift.sql import statement
@@ -100,6 +103,15 @@ def test_reports_cover_the_right_rows(data_dir, output, scored):
     assert all(pq.read_table(output / "charts" / name).num_rows for name in CHARTS)
 
 
+def test_the_raw_sample_is_a_valid_upload(output, tmp_path):
+    main(["ingest", f"{output}/raw_sample", str(tmp_path)])
+    fields = ["label", "method", "url", "content", "classification"]
+    tables = (pq.read_table(root / "raw_requests", columns=fields) for root in (tmp_path, output))
+    assert_same_rows(*tables)
+    [odd] = (line for line in read_csv_files(output / "raw_sample") if line["URL"] == "/odd-names")
+    assert [odd[name] for name in ("_", "host_", "a.b `c`", "Label_")] == ["1", "2", "3", "4"]
+
+
 def test_the_saved_model_scores_new_traffic(data_dir, output, best_model, tmp_path):
     main(["score", f"{output}/model", f"{data_dir}/live_requests.parquet", str(tmp_path)])
     traffic = run_sql(statement("normalize_live_requests"), data_dir).sort_by("request_id")
@@ -142,6 +154,14 @@ def test_options_that_a_job_would_ignore_are_refused(capsys):
     assert "takes no pace" in capsys.readouterr().err
 
 
+def test_every_job_is_listed_and_documented(capsys):
+    main(["jobs"])
+    listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    catalogue = (Path(__file__).parents[1] / "docs/jobs.md").read_text(encoding="utf-8")
+    assert listed.keys() == table_jobs().keys()
+    assert dict(re.findall(r"^\| `(\w+)` \| (.*) \|$", catalogue, re.MULTILINE)) == listed
+
+
 def test_the_printed_defaults_are_a_valid_settings_file(capsys):
     main(["defaults"])
     printed = json.loads(capsys.readouterr().out)
