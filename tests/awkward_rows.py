@@ -97,6 +97,8 @@ def _search_log() -> list[dict]:
         (100, 20.0): [0.9, math.inf],
         (101, 1.0): [None, 0.5],
         (101, 2.0): [math.nan],
+        (102, math.nan): [0.5],
+        (102, math.inf): [0.5],
     }
     return [
         {"search_id": s, "c_value": c, "fold": f, "subset": subset, "metric": metric, "score": x}

@@ -21,6 +21,8 @@ TABLES = (
     "model_features",
 )
 
+_NAN = "not a number"
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
@@ -62,16 +64,19 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 
 
 def _in_order(table: pa.Table, names: list[str]) -> list[list]:
-    rows = (
-        [value.replace(tzinfo=None) if isinstance(value, datetime) else value for value in row]
-        for row in zip(*(table[name].to_pylist() for name in names))
-    )
-    return sorted(rows, key=lambda row: [(value is None, value) for value in row])
+    rows = (list(map(_plain, row)) for row in zip(*(table[name].to_pylist() for name in names)))
+    return sorted(rows, key=lambda row: [(value is None, value is _NAN, value) for value in row])
+
+
+def _plain(value):
+    if isinstance(value, datetime):
+        return value.replace(tzinfo=None)
+    return _NAN if isinstance(value, float) and math.isnan(value) else value
 
 
 def _close(found, wanted) -> bool:
     if isinstance(found, list) and isinstance(wanted, list):
         return len(found) == len(wanted) and all(map(_close, found, wanted))
-    if isinstance(found, float) and wanted is not None:
+    if isinstance(found, float) and isinstance(wanted, float | int):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-12)
     return found == wanted
