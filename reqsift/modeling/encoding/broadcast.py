@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from typing import Any, NamedTuple
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reqsift.functions.terms import TermCounts, stems_of
+from reqsift.functions.terms import stems_of
+from reqsift.modeling.encoding.matrix import AmountMatrix, ModelFields, Unpack
 from reqsift.modeling.entries import (
     METHOD_PREFIX,
     TERM_PREFIX,
@@ -24,91 +25,7 @@ from reqsift.modeling.entries import (
 from reqsift.settings import FeatureSettings
 
 
-class SparseRows(NamedTuple):
-    """Row ``i`` has the ``indexes`` and ``values`` from ``offsets[i]`` to ``offsets[i + 1]``."""
-
-    offsets: np.ndarray
-    indexes: np.ndarray
-    values: np.ndarray
-
-    def between(self, start: int, stop: int) -> SparseRows:
-        bounds = self.offsets[start : stop + 1]
-        entries = slice(bounds[0], bounds[-1])
-        return SparseRows(bounds - bounds[0], self.indexes[entries], self.values[entries])
-
-
-class _Matrix(NamedTuple):
-    """The amounts in a slice of requests, with a column for each name that any model knows.
-
-    Entries are ordered by row and column, so that equal requests get equal sums down to the
-    last bit. No row is empty, as each holds the intercept.
-    """
-
-    names: pa.Array
-    rows: np.ndarray
-    columns: np.ndarray
-    amounts: np.ndarray
-    row_starts: np.ndarray
-
-    @classmethod
-    def of(cls, entries: TermCounts, names: pa.Array) -> _Matrix:
-        column_of = pc.index_in(entries.terms, names).fill_null(-1).to_numpy().astype(np.intp)
-        columns = column_of[entries.columns]
-        named = np.flatnonzero(columns >= 0)
-        named = named[np.argsort(entries.rows[named] << 32 | columns[named])]
-        rows = entries.rows[named]
-        row_starts = np.flatnonzero(np.diff(rows, prepend=-1))
-        return cls(names, rows, columns[named], entries.counts[named], row_starts)
-
-    @classmethod
-    def unpack(cls, packed: pa.Array, layout: np.dtype, names: pa.Array) -> _Matrix:
-        _, offsets, data = packed.cast(pa.large_binary()).buffers()
-        bounds = np.frombuffer(offsets, np.int64)[packed.offset :][: len(packed) + 1]
-        entries = np.frombuffer(data[bounds[0] : bounds[-1]], layout)
-        bounds = (bounds - bounds[0]) // layout.itemsize
-        rows = np.repeat(np.arange(len(packed)), np.diff(bounds))
-        columns, amounts = entries["column"].astype(np.intp), entries["amount"].astype(float)
-        return cls(names, rows, columns, amounts, bounds[:-1])
-
-    def pack(self, layout: np.dtype) -> pa.Array:
-        """Each row as one binary value."""
-        entries = np.empty(len(self.columns), layout)
-        entries["column"], entries["amount"] = self.columns, self.amounts
-        offsets = (np.append(self.row_starts, len(entries)) * layout.itemsize).astype(np.int32)
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(entries)]
-        return pa.Array.from_buffers(pa.binary(), len(self.row_starts), buffers)
-
-    def lookup(self, model: pa.Table, field: str) -> np.ndarray:
-        """A field of the model's features for each entry; 0 where it lacks the feature."""
-        own = model[field].to_numpy()
-        by_column = np.zeros(len(self.names), own.dtype)
-        by_column[model["column"].to_numpy()] = own
-        return by_column[self.columns]
-
-    def row_sums(self, values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values, self.row_starts)
-
-    def values(self, model: pa.Table) -> np.ndarray:
-        """The value of each entry in the model's input."""
-        values = self.amounts * self.lookup(model, "idf")
-        norms = np.sqrt(self.row_sums(values**2))
-        values /= np.where(norms > 0, norms, 1)[self.rows]
-        values += self.amounts * self.lookup(model, "factor")
-        return values
-
-    def known(self, model: pa.Table) -> np.ndarray:
-        """The entries that the model has a feature for."""
-        return np.flatnonzero(self.lookup(model, "is_known"))
-
-    def vectors(self, model: pa.Table) -> SparseRows:
-        """The model's input, under its own feature indexes."""
-        known = self.known(model)
-        offsets = np.append(np.searchsorted(known, self.row_starts), len(known))
-        indexes = self.lookup(model, "feature_index")[known]
-        return SparseRows(offsets, indexes, self.values(model)[known])
-
-
-def _values(kept: pa.RecordBatch, matrix: _Matrix, model: pa.Table) -> list[Any]:
+def _values(kept: pa.RecordBatch, matrix: AmountMatrix, model: ModelFields) -> list[Any]:
     known = matrix.known(model)
     return [
         *kept.take(matrix.rows[known]).columns,
@@ -119,17 +36,18 @@ def _values(kept: pa.RecordBatch, matrix: _Matrix, model: pa.Table) -> list[Any]
     ]
 
 
-def _vectors(kept: pa.RecordBatch, matrix: _Matrix, model: pa.Table) -> list[Any]:
-    offsets, *contents = matrix.vectors(model)
+def _vectors(kept: pa.RecordBatch, matrix: AmountMatrix, model: ModelFields) -> list[Any]:
+    offsets, indexes, values = matrix.vectors(model)
+    contents = (indexes.astype(np.int32), values)
     return [*kept.columns, *(pa.ListArray.from_arrays(offsets, content) for content in contents)]
 
 
-def _margins(kept: pa.RecordBatch, matrix: _Matrix, model: pa.Table) -> list[Any]:
+def _margins(kept: pa.RecordBatch, matrix: AmountMatrix, model: ModelFields) -> list[Any]:
     contributions = matrix.values(model) * matrix.lookup(model, "coefficient")
     return [*kept.columns, matrix.row_sums(contributions)]
 
 
-def _coverage(kept: pa.RecordBatch, matrix: _Matrix, model: pa.Table) -> list[Any]:
+def _coverage(kept: pa.RecordBatch, matrix: AmountMatrix, model: ModelFields) -> list[Any]:
     terms = matrix.row_sums(matrix.amounts * matrix.lookup(model, "is_term"))
     methods = matrix.row_sums(matrix.lookup(model, "is_method"))
     return [*kept.columns, terms.astype(np.int64), methods > 0]
@@ -142,6 +60,7 @@ class BroadcastEncoder:
         kinds = {
             "block": block_number(),
             "is_known": F.lit(True),
+            "has_factor": F.col("factor") != 0,
             "is_term": has_prefix(TERM_PREFIX),
             "is_method": has_prefix(METHOD_PREFIX),
         }
@@ -179,10 +98,10 @@ class BroadcastEncoder:
 
     def packed(
         self, requests: DataFrame, keep: Sequence[str]
-    ) -> tuple[DataFrame, Callable[[pa.Array, int], SparseRows]]:
+    ) -> tuple[DataFrame, Callable[[int], Unpack]]:
         """Each request once, with all that any model reads of it as compact binary ``amounts``.
 
-        Also returns the function with which a task turns amounts into one model's vectors.
+        Also returns what gives a task, per model, the function that turns amounts into vectors.
         """
         settings, shared = self._settings, self._shared
         column_type = np.min_scalar_type(self._name_count)
@@ -192,21 +111,22 @@ class BroadcastEncoder:
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names, stems, _ = shared.value
             for kept, entries in batch_entries(batches, keep, settings, stems):
-                yield kept.append_column("amounts", _Matrix.of(entries, names).pack(layout))
+                yield kept.append_column("amounts", AmountMatrix.of(entries, names).pack(layout))
 
-        def unpack(amounts: pa.Array, model_id: int) -> SparseRows:
+        def unpacker(model_id: int) -> Unpack:
             names, _, models = shared.value
-            return _Matrix.unpack(amounts, layout, names).vectors(models[model_id])
+            model = ModelFields(models[model_id], len(names))
+            return lambda amounts: AmountMatrix.unpack(amounts, layout, names).vectors(model)
 
         schema = schema_after(requests, keep, "amounts binary")
-        return entry_input(requests, keep, settings).mapInArrow(pack, schema), unpack
+        return entry_input(requests, keep, settings).mapInArrow(pack, schema), unpacker
 
     def _apply(
         self,
         requests: DataFrame,
         keep: Sequence[str],
         added: str,
-        output: Callable[[pa.RecordBatch, _Matrix, pa.Table], list[Any]],
+        output: Callable[[pa.RecordBatch, AmountMatrix, ModelFields], list[Any]],
     ) -> DataFrame:
         """Look each slice's features up once, and let ``output`` weigh them model by model."""
         settings, shared = self._settings, self._shared
@@ -216,9 +136,9 @@ class BroadcastEncoder:
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names, stems, models = shared.value
             for kept, entries in batch_entries(batches, keep, settings, stems):
-                matrix = _Matrix.of(entries, names)
-                for model_id, model in models.items():
-                    arrays = output(kept, matrix, model)
+                matrix = AmountMatrix.of(entries, names)
+                for model_id, features in models.items():
+                    arrays = output(kept, matrix, ModelFields(features, len(names)))
                     model_ids = np.full(len(arrays[0]), model_id)
                     yield pa.record_batch([*arrays, model_ids], names=output_names)
 

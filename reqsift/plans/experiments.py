@@ -43,7 +43,7 @@ from reqsift.settings import (
 )
 from reqsift.sources.outputs import write_json, write_table
 from reqsift.sources.tables import read_table
-from reqsift.sources.uploads import HEADER_NAMES, other_column, with_row_ids
+from reqsift.sources.uploads import HEADER_NAMES, RECORD_COLUMNS, other_column, with_row_ids
 
 logger = logging.getLogger(__name__)
 
@@ -67,17 +67,19 @@ def train_detector(
 ) -> DataFrame:
     """Run the whole job on a folder of CSV files, and return every kept record with its score.
 
-    The label column and the duplicate key may also name other columns of the files.
-    ``id_pattern`` is that of ``read_upload_folder``.
+    The label column and the duplicate key may also name other columns of the files; a file
+    that lacks one is refused. ``id_pattern`` is that of ``read_upload_folder``.
     """
     label = settings.cleaning.label_column
-    required = ("Method", "URL") if label == "label" else ("Method", "URL", label)
-    logger.info("Reading the files in %s", input_dir)
-    records = ingest_folder(spark, input_dir, output_dir, required, id_pattern)
     column_of = {header: name for name, header in HEADER_NAMES.items()}
     key = tuple(column_of.get(name, name) for name in settings.cleaning.duplicate_key)
     settings = replace(settings, cleaning=replace(settings.cleaning, duplicate_key=key))
-    others = sorted({label, *key} - set(records.columns))
+    others = sorted({label, *key} - set(RECORD_COLUMNS))
+    required = ("Method", "URL", *({label, *key} & {"classification"}), *others)
+    logger.info("Reading the files in %s", input_dir)
+    records = ingest_folder(spark, input_dir, output_dir, required, id_pattern)
+    if records.isEmpty():
+        raise ValueError(f"No usable records in {input_dir}; see {output_dir}/quarantine/files")
     raw = with_row_ids(records).withColumns({name: other_column(name) for name in others})
     return run_experiment(raw, output_dir, settings, origin=("file_id", "record_no"))
 

@@ -12,7 +12,7 @@ import pytest
 
 from reqsift.cli import main
 from reqsift.jobs import table_jobs
-from reqsift.plans.experiments import SPARSE_WORD_MODEL, run_configured_experiment
+from reqsift.plans.experiments import SPARSE_WORD_MODEL, run_configured_experiment, train_detector
 from reqsift.settings import ClassifierSettings, ExperimentSettings, override
 from reqsift.sql import statement
 from tests.brute_force import Model, metrics, sigmoid
@@ -120,6 +120,13 @@ def test_the_saved_model_scores_new_traffic(data_dir, output, best_model, tmp_pa
     assert scores.to_numpy() == pytest.approx(expected, rel=0.003)
 
 
+def test_a_misspelt_key_column_refuses_the_files(spark, uploads, tmp_path):
+    settings = override(ExperimentSettings(), {"cleaning": {"duplicate_key": ["URL", "Hots"]}})
+    with pytest.raises(ValueError, match="No usable records"):
+        train_detector(spark, str(uploads), str(tmp_path), settings)
+    assert "Hots" in pq.read_table(tmp_path / "quarantine/files")["missing"].to_pylist()
+
+
 def test_run_configured_experiment(spark, data_dir, tmp_path):
     result = rows_of(run_configured_experiment(spark, data_dir, str(tmp_path)))
     distinct = "SELECT DISTINCT method, url, content, label FROM http_requests WHERE label <> ''"
