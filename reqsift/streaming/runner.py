@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,6 +24,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Streams that start from several threads must not withdraw these settings from each other.
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -53,7 +57,7 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 def run_stream(spark: SparkSession, writer: DataStreamWriter, output_dir: str, pace: Pace) -> None:
     """Run a stream with its progress and state stored beside its output."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    with _state_on_disk(spark):
+    with _STARTING, _state_on_disk(spark):
         query = writer.trigger(**trigger).start(checkpointLocation=f"{output_dir}/progress")
     try:
         query.awaitTermination()

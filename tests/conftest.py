@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow as pa
@@ -16,14 +17,14 @@ from tests.awkward_rows import AWKWARD_ROWS
 from tests.comparison import TABLES, run_sql
 
 # Short jobs end before the optimising compiler could pay off.
-QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn400m"
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[8]",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "3g",
@@ -76,6 +77,30 @@ def labelled(data_dir) -> list[dict]:
     return run_sql(sql, data_dir).to_pylist()
 
 
+@pytest.fixture(scope="session")
+def finished_cases() -> dict:
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request, finished_cases):
+    """A function that runs a check with the parameters of the present case of a test.
+
+    Small Spark jobs mostly wait, so the first case runs all selected cases at once, and each
+    then reports its own outcome.
+    """
+
+    def run(check) -> None:
+        if request.node not in finished_cases:
+            with ThreadPoolExecutor(6) as pool:
+                for case in request.session.items:
+                    if case.function is request.function:
+                        finished_cases[case] = pool.submit(check, **case.callspec.params)
+        finished_cases[request.node].result()
+
+    return run
+
+
 @pytest.fixture
 def configured(spark):
     """A function that changes session settings until the end of the test."""

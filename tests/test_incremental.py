@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -21,13 +22,21 @@ from reqsift.streaming.runner import Pace
 from tests.comparison import assert_same_rows, rows_of, run_sql
 
 
-def stop_after_next_write(patch: pytest.MonkeyPatch) -> None:
-    def write_and_stop(*arguments):
-        write_table(*arguments)
-        raise InterruptedError("stopped by the test")
+@pytest.fixture
+def stopping(monkeypatch) -> set[Path]:
+    """A set of output folders, in each of which a run stops right after its next write."""
+    folders = set()
+
+    def write_and_stop(rows, path: str):
+        written = write_table(rows, path)
+        for folder in folders.intersection(Path(path).parents):
+            folders.remove(folder)
+            raise InterruptedError("stopped by the test")
+        return written
 
     for module in (merged_tables, labelled):
-        patch.setattr(module, "write_table", write_and_stop)
+        monkeypatch.setattr(module, "write_table", write_and_stop)
+    return folders
 
 
 class Arrivals:
@@ -47,20 +56,9 @@ class Arrivals:
             pq.write_table(self._waiting.pop(), self._target / f"{len(self._waiting)}.parquet")
 
 
-@pytest.mark.parametrize(
-    ("job", "table"),
-    [
-        (labelled.stream_clean_files, "request_files"),
-        (labelled.stream_class_statistics, "http_requests"),
-        (labelled.stream_run_metrics, "scored_requests"),
-        (live.stream_lexical_features, "live_requests"),
-        (live.stream_score_requests, "live_requests"),
-        (live.stream_flagged_per_hour, "live_requests"),
-        (live.stream_vocabulary, "live_requests"),
-    ],
-)
-def test_streams_resume(spark, data_dir, tmp_path, monkeypatch, job, table):
-    arrivals, output = Arrivals(data_dir, table, tmp_path / "in"), tmp_path / "out"
+def check_resuming(spark, data_dir: str, root: Path, stopping: set[Path], job, table: str) -> None:
+    folder = root / job.__name__
+    arrivals, output = Arrivals(data_dir, table, folder / "in"), folder / "out"
 
     def run():
         return job(spark, arrivals.folder, str(output), Pace(files_per_batch=1))
@@ -69,9 +67,8 @@ def test_streams_resume(spark, data_dir, tmp_path, monkeypatch, job, table):
     run()
     arrivals.deliver(2)
     if job is not live.stream_lexical_features:
-        stops = pytest.raises(StreamingQueryException, match="by the test")
-        with monkeypatch.context() as patch, stops:
-            stop_after_next_write(patch)
+        stopping.add(output)
+        with pytest.raises(StreamingQueryException, match="by the test"):
             run()
     result = run()
     assert_same_rows(result.toArrow(), run_sql(statement(job.__name__), data_dir))
@@ -86,13 +83,29 @@ def test_streams_resume(spark, data_dir, tmp_path, monkeypatch, job, table):
         assert_same_rows(refused.toArrow(), run_sql(sql, data_dir))
 
 
-def test_deliveries_may_overlap_repeat_and_be_interrupted(spark, data_dir, tmp_path, monkeypatch):
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (labelled.stream_clean_files, "request_files"),
+        (labelled.stream_class_statistics, "http_requests"),
+        (labelled.stream_run_metrics, "scored_requests"),
+        (live.stream_lexical_features, "live_requests"),
+        (live.stream_score_requests, "live_requests"),
+        (live.stream_flagged_per_hour, "live_requests"),
+        (live.stream_vocabulary, "live_requests"),
+    ],
+)
+def test_streams_resume(spark, data_dir, tmp_path, stopping, side_by_side, job, table):
+    side_by_side(partial(check_resuming, spark, data_dir, tmp_path, stopping))
+
+
+def test_deliveries_may_overlap_repeat_and_be_interrupted(spark, data_dir, tmp_path, stopping):
     raw = read_table(spark, data_dir, "http_requests")
     first, second, third = (raw.where(F.pmod(F.hash("row_id"), F.lit(3)) == n) for n in range(3))
     store = CleanRequestStore(spark, str(tmp_path))
     store.merge_delivery(third)
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        stop_after_next_write(patch)
+    stopping.add(tmp_path)
+    with pytest.raises(InterruptedError):
         store.merge_delivery(first)
     restarted = CleanRequestStore(spark, str(tmp_path))
     for delivery in (second, second, first.union(third)):

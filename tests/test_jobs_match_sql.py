@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from reqsift.jobs import table_jobs
@@ -11,13 +13,13 @@ from tests.comparison import assert_same_rows, run_sql
 JOBS = table_jobs()
 
 
-def check(spark, name: str, folder: str) -> None:
+def check(spark, folder: str, name: str) -> None:
     assert_same_rows(JOBS[name](spark, folder).toArrow(), run_sql(statement(name), folder))
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name in statement_names()])
-def test_on_awkward_tables(spark, data_dir, name):
-    check(spark, name, data_dir)
+def test_on_awkward_tables(spark, data_dir, side_by_side, name):
+    side_by_side(partial(check, spark, data_dir))
 
 
 @pytest.mark.parametrize(
@@ -36,8 +38,8 @@ def test_on_awkward_tables(spark, data_dir, name):
         "stream_score_requests",
     ],
 )
-def test_on_the_paths_for_huge_tables(spark, data_dir, as_if_huge, name):
-    check(spark, name, data_dir)
+def test_on_the_paths_for_huge_tables(spark, data_dir, as_if_huge, side_by_side, name):
+    side_by_side(partial(check, spark, data_dir))
 
 
 @pytest.mark.parametrize(
@@ -60,11 +62,11 @@ def test_on_the_paths_for_huge_tables(spark, data_dir, as_if_huge, name):
         *(name for name in JOBS if name.startswith("stream_")),
     ],
 )
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+def test_on_empty_tables(spark, empty_dir, side_by_side, name):
+    side_by_side(partial(check, spark, empty_dir))
 
 
 @pytest.mark.parametrize("name", ["live_feature_coverage", "stream_flagged_per_hour"])
 def test_days_and_hours_are_utc_in_any_session(spark, data_dir, configured, name):
     configured({"spark.sql.session.timeZone": "Asia/Kathmandu"})
-    check(spark, name, data_dir)
+    check(spark, data_dir, name)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -47,8 +49,11 @@ def test_statistics_record(spark, data_dir, tmp_path):
 
 @pytest.mark.parametrize("job", [sampling.split_summary, searches.best_parameters])
 def test_json_outputs(spark, data_dir, tmp_path, job):
+    def numbers(rows: list[dict]) -> Counter:
+        return Counter(tuple((k, v if v is None else float(v)) for k, v in r.items()) for r in rows)
+
     returned = rows_of(job(spark, data_dir, str(tmp_path)))
-    assert as_text(read_json_files(tmp_path), returned[0]) == as_text(returned, returned[0])
+    assert numbers(read_json_files(tmp_path)) == numbers(returned)
 
 
 @pytest.mark.parametrize("size", [300, 10_000])

@@ -203,18 +203,31 @@ def test_a_wide_model_is_as_exact_as_a_narrow_one(requests, labelled):
     assert_is_optimum(train(own_methods).coefficients(), model)
 
 
+@pytest.fixture(scope="module")
+def check_solver(requests, labelled):
+    """A check that the solver in force reaches the minimum that Newton's method finds."""
+    classifiers = {penalty: ClassifierSettings(0.05, penalty) for penalty in ("l2", "l1")}
+    exact = dict(zip(classifiers, train(requests, FEW_TERMS, [*classifiers.values()]).fits))
+
+    def check(penalty: str) -> None:
+        result = train(requests, FEW_TERMS, [replace(classifiers[penalty], tolerance=1e-5)])
+        checked_point(result.coefficients(), Model(labelled, FEW_TERMS, classifiers[penalty]))
+        assert result.fits[0].converged
+        assert result.fits[0].objective == pytest.approx(exact[penalty].objective, rel=1e-3)
+
+    return check
+
+
 @pytest.mark.parametrize("penalty", ["l2", "l1"])
-@pytest.mark.parametrize("solver", ["lbfgs", "joined"])
-def test_solvers_for_wide_models(requests, labelled, configured, monkeypatch, solver, penalty):
-    classifier = ClassifierSettings(0.05, penalty)
-    minimum = train(requests, FEW_TERMS, [classifier]).fits[0].objective
+def test_the_solver_for_wide_models(check_solver, monkeypatch, side_by_side, penalty):
     monkeypatch.setattr(training_module, "MAX_WIDTH", 0)
-    if solver == "joined":
-        configured({BROADCAST_LIMIT_SETTING: "0", ROWS_PER_SALT_SETTING: "500"})
-    result = train(requests, FEW_TERMS, [replace(classifier, tolerance=1e-5)])
-    checked_point(result.coefficients(), Model(labelled, FEW_TERMS, classifier))
-    assert result.fits[0].converged
-    assert result.fits[0].objective == pytest.approx(minimum, rel=1e-3)
+    side_by_side(check_solver)
+
+
+@pytest.mark.parametrize("penalty", ["l2", "l1"])
+def test_the_solver_for_joined_models(check_solver, configured, side_by_side, penalty):
+    configured({BROADCAST_LIMIT_SETTING: "0", ROWS_PER_SALT_SETTING: "500"})
+    side_by_side(check_solver)
 
 
 def test_an_unfinished_fit_warns(requests, caplog):
