@@ -1,4 +1,4 @@
-"""The twelve lexical features as DataFrame columns, as a pipeline stage, and their scaling."""
+"""The twelve lexical features as DataFrame columns, and their scaling."""
 
 from __future__ import annotations
 

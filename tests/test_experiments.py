@@ -13,6 +13,7 @@ import pytest
 from reqsift.cli import main
 from reqsift.jobs import table_jobs
 from reqsift.plans.experiments import SPARSE_WORD_MODEL, run_configured_experiment, train_detector
+from reqsift.plans.ingestion import CleanRequestStore
 from reqsift.settings import ClassifierSettings, ExperimentSettings, override
 from reqsift.sql import statement
 from tests.brute_force import Model, metrics, sigmoid
@@ -155,6 +156,14 @@ def test_running_one_job_with_settings(spark, data_dir, tmp_path):
     assert_same_rows(pq.read_table(tmp_path / "out/result"), expected)
 
 
+def test_merging_from_the_command_line(spark, data_dir, tmp_path):
+    delivery = f"{data_dir}/http_requests.parquet"
+    main(["merge", delivery, str(tmp_path), "--conf", "spark.reqsift.note=a=b"])
+    merged = CleanRequestStore(spark, str(tmp_path)).read().select("row_id").toArrow()
+    assert_same_rows(merged, run_sql(statement("clean_requests"), data_dir).select(["row_id"]))
+    assert spark.conf.get("spark.reqsift.note") == "a=b"
+
+
 def test_options_that_a_job_would_ignore_are_refused(capsys):
     with pytest.raises(SystemExit):
         main(["run", "cv_summary", "in", "out", "--interval", "1 minute"])
