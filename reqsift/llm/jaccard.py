@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
@@ -32,7 +31,7 @@ from reqsift.llm.frames import (
 )
 from reqsift.llm.groups import TILE, all_tiles, group_members, spanning_links
 from reqsift.llm.postings import Postings, shared_postings
-from reqsift.llm.signature_trees import SignatureJoin, bitmaps
+from reqsift.llm.signature_trees import SignatureJoin, bitmaps, exact_fraction
 from reqsift.llm.words import LOWER_CASED, Words, bounds_of, combine, enumerate_groups, run_starts
 from reqsift.validation import require_columns
 
@@ -56,10 +55,6 @@ class ShingleSimilarity:
         if self.words < 1 or not 0 < self.threshold <= 1:
             raise ValueError("A shingle needs a word, and the threshold must be in (0, 1]")
 
-    @property
-    def fraction(self) -> Fraction:
-        return Fraction(self.threshold).limit_denominator(10**6)
-
     def sets(self, texts: pa.Array, frequent: pd.Index | None = None) -> tuple[np.ndarray, ...]:
         """The sorted sets of hashed shingles end to end, and the size of each.
 
@@ -89,7 +84,7 @@ class ShingleSimilarity:
         return tokens[distinct], counts - np.bincount(rows[~distinct], minlength=len(texts))
 
     def join(self, texts: pa.Array) -> SignatureJoin:
-        return SignatureJoin(*self.sets(texts), self.fraction)
+        return SignatureJoin(*self.sets(texts), self.threshold)
 
 
 def jaccard_join(
@@ -156,7 +151,7 @@ def _rows_and_members(
     rows = steps.save(sized.drop("text"))
     spark = documents.sparkSession
     frequent = spark.sparkContext.broadcast(_frequent_shingles(texts, similarity, steps))
-    spare = 1 - similarity.fraction
+    spare = 1 - exact_fraction(similarity.threshold)
 
     def prepare():
         ranks = pd.Index(frequent.value)

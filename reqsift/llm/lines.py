@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from fractions import Fraction
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reqsift.functions.batches import code_points
-from reqsift.llm.components import find_roots
+from reqsift.llm.components import find_roots, local_roots
 from reqsift.llm.frames import Steps, digest, document_key, whole_text, with_findings
 from reqsift.llm.groups import group_members, spanning_links
 from reqsift.llm.postings import Postings, shared_postings
+from reqsift.llm.signature_trees import SignatureJoin
 from reqsift.llm.words import bounds_of, combine, mix, run_starts
 from reqsift.validation import require_columns
 
@@ -54,48 +55,26 @@ class LineSimilarity:
         cells = np.cumsum(pc.binary_length(lines).to_numpy() + bins)
         cuts = [*np.flatnonzero(run_starts(cells // _CELLS_IN_HAND)), len(lines)]
         keys = np.empty((len(lines), self.bands), dtype=np.uint64)
-        for start, end in zip(cuts, cuts[1:]):
+        for start, end in pairwise(cuts):
             signatures = self._signatures(lines[start:end], lenders)
             keys[start:end] = combine(*np.hsplit(signatures, self.rows), range(self.bands))
         return {"key": keys.ravel(), "tag": np.repeat(batch["tag"].to_numpy(), self.bands)}
 
     def connect(self, lines: pa.Array) -> np.ndarray:
         """For each line, the position of the first one connected to it by exact similarity."""
-        least = Fraction(self.threshold).limit_denominator(10**6)
-        per_size, per_overlap = least.numerator, least.numerator + least.denominator
-        width = self.characters
-        sets = [
-            {line[start : start + width] for start in range(len(line) - width + 1)}
-            for line in self._normalized(lines).to_pylist()
-        ]
-
-        def alike(one: set[str], other: set[str]) -> bool:
-            needed = per_size * (len(one) + len(other))
-            fits = per_overlap * min(len(one), len(other)) >= needed
-            return fits and per_overlap * len(one & other) >= needed
-
-        components: dict[int, list[int]] = {}
-        for position, shingles in enumerate(sets):
-            root, *absorbed = [
-                root
-                for root, members in components.items()
-                if any(alike(shingles, sets[member]) for member in members)
-            ] or [position]
-            components.setdefault(root, []).append(position)
-            for other in absorbed:
-                components[root] += components.pop(other)
-        roots = np.empty(len(sets), dtype=np.int64)
-        for root, members in components.items():
-            roots[members] = root
-        return roots
+        hashes, rows = self._shingles(self._normalized(lines))
+        numbers = np.unique(hashes, return_inverse=True)[1]
+        entries = np.sort((rows << 32 | numbers)[hashes != _EMPTY])
+        entries = entries[run_starts(entries)]
+        join = SignatureJoin(entries & 0xFFFFFFFF, np.bincount(entries >> 32), self.threshold)
+        return local_roots(len(lines), *join.pairs())
 
     def _normalized(self, lines: pa.Array) -> pa.Array:
         trimmed = pc.ascii_lower(pc.ascii_trim(lines, _WHITE_SPACE))
         return pc.utf8_rpad(trimmed, self.characters, "\n")
 
-    def _signatures(self, lines: pa.Array, lenders: np.ndarray) -> np.ndarray:
-        """One-permutation MinHash: each shingle is hashed once, and competes in one bin."""
-        bins = len(lenders)
+    def _shingles(self, lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of the shingle at each character, ``_EMPTY`` near a line's end, and its line."""
         points, lengths = code_points(lines)
         count = len(points) - self.characters + 1
         hashes = np.zeros(count, dtype=np.uint64)
@@ -103,10 +82,14 @@ class LineSimilarity:
             hashes += points[place : place + count]
             hashes *= _MULTIPLIER
         hashes = mix(hashes)
-        cells = ((hashes >> 32) * np.uint64(bins) >> 32).view(np.int64)
-        cells += np.repeat(np.arange(len(lines)) * bins, lengths)[:count]
-        across_lines = bounds_of(lengths)[1:-1, None] - np.arange(1, self.characters)
-        hashes[across_lines] = _EMPTY
+        hashes[bounds_of(lengths)[1:-1, None] - np.arange(1, self.characters)] = _EMPTY
+        return hashes, np.repeat(np.arange(len(lines)), lengths)[:count]
+
+    def _signatures(self, lines: pa.Array, lenders: np.ndarray) -> np.ndarray:
+        """One-permutation MinHash: each shingle is hashed once, and competes in one bin."""
+        bins = len(lenders)
+        hashes, rows = self._shingles(lines)
+        cells = ((hashes >> 32) * np.uint64(bins) >> 32).view(np.int64) + rows * bins
         minima = np.full(len(lines) * bins, _EMPTY, dtype=np.uint64)
         np.minimum.at(minima, cells, hashes)
 

@@ -38,6 +38,11 @@ class Level(NamedTuple):
         return Level(*(merge.reduceat(field, firsts) for merge, field in zip(merges, self)))
 
 
+def exact_fraction(threshold: float) -> Fraction:
+    """The fraction that a threshold stands for, so that ties with it are decided in integers."""
+    return Fraction(threshold).limit_denominator(10**6)
+
+
 def bitmaps(rows: np.ndarray, bits: np.ndarray, count: int) -> np.ndarray:
     """``count`` bitmaps of 64-bit words, with the given bit set in each given row."""
     words = np.zeros((count, bits.max(initial=0) // 64 + 1), dtype=np.uint64)
@@ -57,8 +62,8 @@ class SignatureJoin:
     that survive are counted token by token.
     """
 
-    def __init__(self, tokens: np.ndarray, sizes: np.ndarray, threshold: Fraction) -> None:
-        self._threshold, self._sizes = threshold, sizes
+    def __init__(self, tokens: np.ndarray, sizes: np.ndarray, threshold: float) -> None:
+        self._threshold, self._sizes = exact_fraction(threshold), sizes
         _, numbers, holders = np.unique(tokens, return_inverse=True, return_counts=True)
         is_shared = holders > 1
         kept = is_shared[numbers]
