@@ -2,19 +2,119 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reqsift.llm import mixing
+from reqsift.llm.decontamination import find_contamination
+from reqsift.llm.html_text import extract_text
 from reqsift.llm.jaccard import jaccard_join
+from reqsift.llm.licenses import scan_licenses
 from reqsift.llm.lines import deduplicate_lines
+from reqsift.llm.passages import deduplicate_passages
+from reqsift.llm.quality import fit_log_ratios, judge_quality
+from reqsift.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from reqsift.llm.urls import ALLOW, BLOCK, judge_urls, rule_table
+from reqsift.session import materialize
 from reqsift.sources.tables import read_table
 
+URL_RULES = (
+    (ALLOW, "com", "/"),
+    (BLOCK, "example.com", "/en/"),
+    (ALLOW, "www.example.com", "/en/"),
+    (BLOCK, "net", "/es/"),
+    (BLOCK, "net", "/fr/"),
+)
+
+# The mixture raises each column's token counts to these powers, which favours small categories.
+MIXTURE_EXPONENTS = {"source": 0.5, "lang": 0.7, "topic": 0.7}
+
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates (five words, Jaccard 0.8) and number of links."""
-    return jaccard_join(read_table(spark, data_dir, "documents"))
+    return jaccard_join(_texts(spark, data_dir))
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that repeat an earlier one, and which lines those were."""
-    cleaned = deduplicate_lines(read_table(spark, data_dir, "documents"))
-    return cleaned.select("doc_id", "text", "n_lines", "removed_lines")
+    return deduplicate_lines(_texts(spark, data_dir))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's measures and verdict, with those labelled as good for trusted text."""
+    documents = _texts(spark, data_dir)
+    trusted = read_table(spark, data_dir, "labels").where("quality = 1")
+    return judge_quality(documents, fit_log_ratios(documents, trusted)).drop("text")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's verdict under ``URL_RULES``, with blocks carried over to its aliases."""
+    return judge_urls(read_table(spark, data_dir, "pages"), rule_table(spark, URL_RULES))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and offending sentences, and whether its label was held out."""
+    scored = score_toxicity(_texts(spark, data_dir), toxicity_model(spark, data_dir))
+    return scored.select(
+        "doc_id", _held_out().alias("held_out"), "score", "predicted", "offending_sentences"
+    )
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names or contains, and where."""
+    return scan_licenses(_texts(spark, data_dir)).drop("text")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's words inside ten-word windows of the benchmark, and a digest of the items."""
+    found = find_contamination(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        "hit_spans",
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visible text of each page, with its blocks, lists and tables laid out."""
+    return extract_text(read_table(spark, data_dir, "pages")).select("page_id", "url", "text")
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages of fifty words that repeat an earlier document."""
+    return deduplicate_passages(_texts(spark, data_dir))
+
+
+def mixture_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability and draw in a mixture of half of all tokens."""
+    mixed = with_tempered_mixture(read_table(spark, data_dir, "documents"))
+    return mixed.select("doc_id", *MIXTURE_EXPONENTS, "n_tokens", "probability", "selected")
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model that the labels of a data folder teach, without the held-out fifth of them."""
+    labels = read_table(spark, data_dir, "labels").where(~_held_out())
+    return train_toxicity(_texts(spark, data_dir), labels)
+
+
+def with_tempered_mixture(documents: DataFrame) -> DataFrame:
+    """Calibrate and draw documents towards the marginals that ``MIXTURE_EXPONENTS`` set."""
+    described = mixing.with_tokens_and_topic(documents)
+    totals = materialize(mixing.token_totals(described, list(MIXTURE_EXPONENTS)))
+    targets = {
+        column: mixing.tempered_weights(totals, column, exponent)
+        for column, exponent in MIXTURE_EXPONENTS.items()
+    }
+    return mixing.mix_to_targets(described, targets, totals=totals)
+
+
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "documents").select("doc_id", "text")
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0

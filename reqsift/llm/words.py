@@ -61,25 +61,26 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return starts
 
 
-def hash_ranges(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each range of bytes, read eight bytes at a time."""
+def hash_ranges(data: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """A 64-bit hash of each range of bytes, and its first eight bytes as a number."""
     eights = np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=(1,))
     lengths = ends - starts
-    hashes = mix(eights[starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64)
+    heads = eights[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
+    hashes = mix(heads) + lengths.view(np.uint64)
     long = np.flatnonzero(lengths > 8)
     owners, steps = enumerate_groups((lengths[long] - 1) >> 3)
     owners, skipped = long[owners], 8 * steps + 8
     rest = eights[starts[owners] + skipped] & _LOW_BYTES[np.minimum(lengths[owners] - skipped, 8)]
     np.add.at(hashes, owners, combine(skipped, rest))
-    return hashes
+    return hashes, heads
 
 
 class Words:
     """The words of some texts, which lie end to end in ``data`` with a line break around each.
 
-    Word ``i`` is ``data[starts[i]:ends[i]]``, belongs to text ``rows[i]`` and is known by
-    ``hashes[i]``. Text ``r`` begins at byte ``origins[r]`` and has the ``counts[r]`` words from
-    ``bounds[r]`` on.
+    Word ``i`` is ``data[starts[i]:ends[i]]``, belongs to text ``rows[i]``, begins with the bytes
+    of ``heads[i]`` and is known by ``hashes[i]``. Text ``r`` begins at byte ``origins[r]`` and
+    has the ``counts[r]`` words from ``bounds[r]`` on.
     """
 
     def __init__(self, texts: pa.Array, spelling: bytes) -> None:
@@ -89,7 +90,7 @@ class Words:
         in_word = np.frombuffer(spelled, dtype=np.uint8) != _BLANK
         edges = np.flatnonzero(in_word[1:] != in_word[:-1])
         self.starts, self.ends = edges[::2] + 1, edges[1::2] + 1
-        self.hashes = hash_ranges(spelled, self.starts, self.ends)
+        self.hashes, self.heads = hash_ranges(spelled, self.starts, self.ends)
         self.bounds = np.searchsorted(self.starts, self.origins)
         self.counts = np.diff(self.bounds)
         self.rows = np.repeat(np.arange(len(texts)), self.counts)
