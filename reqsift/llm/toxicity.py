@@ -20,9 +20,11 @@ from reqsift.llm.words import ALPHANUMERIC, Words, bounds_of, mix, run_starts
 from reqsift.validation import require_columns
 
 FEATURE_BITS = 21
-_STEM_BYTES = (2, 4)
+_STEM_BYTES = (4, 6, 8)
 _ENDS_SENTENCE = bytes(byte in b".!?\n" for byte in range(256))
 _DOCUMENTS_PER_STEP = 32
+_PRIOR_DOCUMENTS = 4
+_HEAD_START = 3.0
 
 _RESULT = (
     "score double, n_sentences long, "
@@ -40,7 +42,7 @@ class ToxicityTraining:
 
     max_documents: int = 20_000
     max_bytes: int = 32 << 20
-    epochs: int = 4
+    epochs: int = 6
     steps: int = 600
     learning_rate: float = 1.0
     l1_penalty: float = 1.0
@@ -87,6 +89,10 @@ class Sentences(NamedTuple):
         return hazards, np.bincount(self.rows, hazards, minlength=self.texts).astype(np.float64)
 
 
+# The features that some documents use, their sentences under those numbers, and their labels.
+_Batch = tuple[np.ndarray, Sentences, np.ndarray]
+
+
 def train_toxicity(
     documents: DataFrame, labels: DataFrame, training: ToxicityTraining = ToxicityTraining()
 ) -> ToxicityModel:
@@ -96,15 +102,15 @@ def train_toxicity(
     Without toxic examples the model flags nothing. The same rows always give the same model.
     """
     texts, toxic = _labelled_sample(documents, labels, training)
-    weights = np.zeros(1 << FEATURE_BITS, dtype=np.float32)
     if not toxic.any():
-        return ToxicityModel(weights, -np.inf)
+        return ToxicityModel(np.zeros(1 << FEATURE_BITS, dtype=np.float32), -np.inf)
     batches = []
     for start in range(0, len(texts), _DOCUMENTS_PER_STEP):
         part = slice(start, start + _DOCUMENTS_PER_STEP)
         sentences = Sentences.of(Words(texts[part], ALPHANUMERIC))
         used, local = np.unique(sentences.features, return_inverse=True)
         batches.append((used, sentences._replace(features=local.astype(np.int32)), toxic[part]))
+    weights = _first_weights(batches, toxic.mean())
     # A weight pays its penalty in equal parts in the batches that use it.
     uses = np.zeros_like(weights)
     for used, _, _ in batches:
@@ -158,6 +164,21 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def _first_weights(batches: list[_Batch], toxic_share: float) -> np.ndarray:
+    """A head start for the features whose documents are toxic far more often than by chance.
+
+    Noisy-or needs only one insult per document, and from zero would never learn the others.
+    """
+    holders = np.zeros((2, 1 << FEATURE_BITS), dtype=np.float32)
+    for used, sentences, labelled in batches:
+        held = np.zeros((sentences.texts, len(used)), dtype=bool)
+        held[np.repeat(sentences.rows, sentences.sizes), sentences.features] = True
+        holders[:, used] += held.sum(axis=0), held[labelled].sum(axis=0)
+    share = (holders[1] + _PRIOR_DOCUMENTS * toxic_share) / (holders[0] + _PRIOR_DOCUMENTS)
+    excess = (share - toxic_share) / max(1 - toxic_share, 0.01)
+    return np.where(excess > 0.5, _HEAD_START * excess, 0).astype(np.float32)
+
+
 def _slopes(sentences: Sentences, model: ToxicityModel, toxic: np.ndarray) -> np.ndarray:
     """The derivative of the documents' log loss by the log-odds of each sentence."""
     own, whole = sentences.hazards(model)
