@@ -50,7 +50,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
 def render(markup: str) -> str:
     """The laid-out text of one page. The walk keeps its own stack, so any depth will do."""
     page = _Flow(nested_tables=0)
-    walks = [page.lay_out(visible_tree(markup.removeprefix("﻿").replace("\r\n", "\n")))]
+    walks = [page.lay_out(visible_tree(markup.removeprefix("\ufeff").replace("\r\n", "\n")))]
     while walks:
         if inner := next(walks[-1], None):
             walks.append(inner)

@@ -109,7 +109,7 @@ class _TreeBuilder:
 
     def text(self, text: str) -> None:
         if self._open[-1].visible:
-            self._open[-1].children.append(html.unescape(_OVERLONG_REFERENCE.sub("�", text)))
+            self._open[-1].children.append(html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)))
 
     def start(self, tag: str, written: str) -> None:
         if tag in _IMPLIED_ENDS:
