@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -42,3 +43,27 @@ def count_per_row(rows: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, ...]
     """The distinct (row, item) combinations in ascending order, and how often each occurs."""
     keys, counts = np.unique(rows.astype(np.int64) << 32 | items, return_counts=True)
     return keys >> 32, keys & 0xFFFFFFFF, counts
+
+
+class TextIndex:
+    """The positions of distinct texts, in a hash table that is built once and probed often."""
+
+    def __init__(self, texts: pa.Array) -> None:
+        self._texts = texts
+        self._hashes = pd.Index(_hashes(texts))
+
+    def find(self, wanted: pa.Array) -> np.ndarray:
+        """The position of each wanted text, or -1."""
+        if len(self._texts) <= len(wanted) or not self._hashes.is_unique:
+            return pc.index_in(wanted, self._texts).fill_null(-1).to_numpy().astype(np.intp)
+        found = self._hashes.get_indexer(_hashes(wanted))
+        is_equal = pc.equal(self._texts.take(np.maximum(found, 0)), wanted)
+        return np.where(is_equal.to_numpy(zero_copy_only=False), found, -1)
+
+
+def _hashes(texts: pa.Array) -> np.ndarray:
+    points, lengths = code_points(texts)
+    bounds = np.append(0, np.cumsum(lengths, dtype=np.int64))
+    places = np.arange(len(points)) - np.repeat(bounds[:-1], lengths)
+    sums = np.cumsum(pd.util.hash_array(places << CODE_POINT_BITS | points))
+    return np.diff(np.append(np.uint64(0), sums)[bounds])

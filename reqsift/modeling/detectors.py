@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,13 +41,16 @@ class Detectors(FeatureSpace):
         """Some of the models alone."""
         return Detectors(self.table.where(F.col("model_id").isin(*model_ids)), self.settings)
 
-    def score(self, requests: DataFrame, keep: Sequence[str]) -> DataFrame:
+    def score(
+        self, requests: DataFrame, keep: Sequence[str], folds: Mapping[int, int] | None = None
+    ) -> DataFrame:
         """Every model's ``predicted_score`` and ``predicted_label`` for each normalised request.
 
-        ``keep`` lists the columns to carry along, starting with the request's id.
+        ``keep`` lists the columns to carry along, starting with the request's id. ``folds`` may
+        restrict each model to the requests of one ``fold``.
         """
         margin = F.col("margin")
-        return self.encoder.margins(requests, keep).select(
+        return self.encoder.margins(requests, keep, folds).select(
             *keep,
             "model_id",
             sigmoid(margin).alias("predicted_score"),

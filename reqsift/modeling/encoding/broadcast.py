@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Any
 
 import numpy as np
@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reqsift.functions.batches import TextIndex
 from reqsift.functions.terms import stems_of
 from reqsift.modeling.encoding.matrix import AmountMatrix, ModelFields, Unpack
 from reqsift.modeling.entries import (
@@ -26,13 +27,12 @@ from reqsift.settings import FeatureSettings
 
 
 def _values(kept: pa.RecordBatch, matrix: AmountMatrix, model: ModelFields) -> list[Any]:
-    known = matrix.known(model)
     return [
-        *kept.take(matrix.rows[known]).columns,
-        matrix.names.take(matrix.columns[known]),
-        matrix.amounts[known],
-        matrix.values(model)[known],
-        matrix.lookup(model, "coefficient")[known],
+        *kept.take(matrix.rows).columns,
+        matrix.names.take(matrix.columns),
+        matrix.amounts,
+        matrix.values(model),
+        matrix.lookup(model, "coefficient"),
     ]
 
 
@@ -88,9 +88,14 @@ class BroadcastEncoder:
         """A row per request and model: ascending feature ``indexes`` and their ``weights``."""
         return self._apply(requests, keep, "indexes array<int>, weights array<double>", _vectors)
 
-    def margins(self, requests: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """A row per request and model, with the log-odds of attack as ``margin``."""
-        return self._apply(requests, keep, "margin double", _margins)
+    def margins(
+        self, requests: DataFrame, keep: Sequence[str], folds: Mapping[int, int] | None = None
+    ) -> DataFrame:
+        """A row per request and model, with the log-odds of attack as ``margin``.
+
+        ``folds`` may restrict each model to the requests of one ``fold``, which must be kept.
+        """
+        return self._apply(requests, keep, "margin double", _margins, folds)
 
     def coverage(self, requests: DataFrame, keep: Sequence[str]) -> DataFrame:
         """A row per request and model: occurrences of ``known_terms``, and ``known_method``."""
@@ -110,8 +115,10 @@ class BroadcastEncoder:
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names, stems, _ = shared.value
+            index = TextIndex(names)
             for kept, entries in batch_entries(batches, keep, settings, stems):
-                yield kept.append_column("amounts", AmountMatrix.of(entries, names).pack(layout))
+                amounts = AmountMatrix.of(entries, names, index).pack(layout)
+                yield kept.append_column("amounts", amounts)
 
         def unpacker(model_id: int) -> Unpack:
             names, _, models = shared.value
@@ -127,6 +134,7 @@ class BroadcastEncoder:
         keep: Sequence[str],
         added: str,
         output: Callable[[pa.RecordBatch, AmountMatrix, ModelFields], list[Any]],
+        folds: Mapping[int, int] | None = None,
     ) -> DataFrame:
         """Look each slice's features up once, and let ``output`` weigh them model by model."""
         settings, shared = self._settings, self._shared
@@ -134,11 +142,17 @@ class BroadcastEncoder:
         output_names = schema.names
 
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            names, stems, models = shared.value
+            names, stems, tables = shared.value
+            index = TextIndex(names)
+            models = {model_id: ModelFields(own, len(names)) for model_id, own in tables.items()}
             for kept, entries in batch_entries(batches, keep, settings, stems):
-                matrix = AmountMatrix.of(entries, names)
-                for model_id, features in models.items():
-                    arrays = output(kept, matrix, ModelFields(features, len(names)))
+                everything = AmountMatrix.of(entries, names, index)
+                for model_id, model in models.items():
+                    rows, matrix = kept, everything
+                    if folds is not None:
+                        chosen = kept["fold"].to_numpy() == folds[model_id]
+                        rows, matrix = kept.filter(chosen), everything.of_rows(chosen)
+                    arrays = output(rows, matrix.known_to(model), model)
                     model_ids = np.full(len(arrays[0]), model_id)
                     yield pa.record_batch([*arrays, model_ids], names=output_names)
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reqsift.functions.metrics import ratio
@@ -34,47 +34,70 @@ class JoinEncoder:
         return _carry(requests, keep, found.select(keep[0], *added))
 
     def vectors(self, requests: DataFrame, keep: Sequence[str]) -> DataFrame:
-        cells = F.sort_array(F.collect_list(F.struct("feature_index", "value")))
-        found = self.indexed_values(requests, keep[0]).groupBy(keep[0], "model_id")
-        arrays = (cells["feature_index"].alias("indexes"), cells["value"].alias("weights"))
-        return _carry(requests, keep, found.agg(*arrays))
-
-    def margins(self, requests: DataFrame, keep: Sequence[str]) -> DataFrame:
-        of_term, of_other, coefficient = _weighted("idf"), _weighted("factor"), F.col("coefficient")
-        from_terms = ratio(F.sum(of_term * coefficient), F.sqrt(F.sum(of_term**2)))
-        margin = (from_terms + F.sum(of_other * coefficient)).alias("margin")
-        return self._per_request(requests, keep, margin)
+        weights = F.transform("entries", _value).alias("weights")
+        indexes = F.col("entries.feature_index").alias("indexes")
+        found = self._in_order(self._known_entries(requests, keep[0]), keep[0])
+        return _carry(requests, keep, found.select(keep[0], "model_id", indexes, weights))
+
+    def margins(
+        self, requests: DataFrame, keep: Sequence[str], folds: Mapping[int, int] | None = None
+    ) -> DataFrame:
+        margin = _sum(F.transform("entries", lambda entry: _value(entry) * entry["coefficient"]))
+        found = self._in_order(self._known_entries(requests, keep[0], folds), keep[0])
+        return _carry(requests, keep, found.select(keep[0], "model_id", margin.alias("margin")))
 
     def coverage(self, requests: DataFrame, keep: Sequence[str]) -> DataFrame:
         terms = F.sum(F.when(has_prefix(TERM_PREFIX), F.col("amount")).otherwise(0)).cast("long")
         method = F.bool_or(has_prefix(METHOD_PREFIX)).alias("known_method")
-        return self._per_request(requests, keep, terms.alias("known_terms"), method)
+        entries = self._known_entries(requests, keep[0]).groupBy(keep[0], "model_id")
+        return _carry(requests, keep, entries.agg(terms.alias("known_terms"), method))
 
     def indexed_values(self, requests: DataFrame, key: str) -> DataFrame:
         """Each request's ``value`` for each row of the feature table that it holds."""
-        norm = F.sqrt(F.sum(_weighted("idf") ** 2).over(Window.partitionBy(key, "model_id")))
-        value = ratio(_weighted("idf"), norm) + _weighted("factor")
-        return self._known_entries(requests, key).withColumn("value", value)
+        valued = F.transform("entries", lambda entry: entry.withField("value", _value(entry)))
+        found = self._in_order(self._known_entries(requests, key), key)
+        return found.select(key, "model_id", F.inline_outer(valued))
+
+    @staticmethod
+    def _in_order(entries: DataFrame, key: str) -> DataFrame:
+        """Per request and model its ``entries`` and their ``norm``.
+
+        Sums in this fixed order, unlike those in the order of a shuffle, are equal down to the
+        last bit for equal requests.
+        """
+        entry = F.struct("feature_index", "feature", "amount", "idf", "factor", "coefficient")
+        listed = F.sort_array(F.collect_list(entry)).alias("entries")
+        squares = F.transform("entries", lambda entry: (entry["amount"] * entry["idf"]) ** 2)
+        found = entries.groupBy(key, "model_id").agg(listed)
+        # Generating the norm keeps Spark from computing it again for each entry.
+        return found.withColumn("norm", F.explode_outer(F.array(F.sqrt(_sum(squares)))))
+
+    def _known_entries(
+        self, requests: DataFrame, key: str, folds: Mapping[int, int] | None = None
+    ) -> DataFrame:
+        settings, weights, also = self._settings, self._weights, []
+        if folds is not None:
+            models = F.lit(list(folds)).cast("array<long>")
+            fold_of = F.map_from_arrays(models, F.lit(list(folds.values())))
+            weights, also = weights.withColumn("fold", fold_of[F.col("model_id")]), ["fold"]
+        keep = [key, *also]
 
-    def _per_request(self, requests: DataFrame, keep: Sequence[str], *sums: Column) -> DataFrame:
-        entries = self._known_entries(requests, keep[0])
-        return _carry(requests, keep, entries.groupBy(keep[0], "model_id").agg(*sums))
+        def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for kept, found in batch_entries(batches, keep, settings):
+                named = kept.take(found.rows).append_column("feature", found.terms.take(found.columns))
+                yield named.append_column("amount", pa.array(found.counts))
 
-    def _known_entries(self, requests: DataFrame, key: str) -> DataFrame:
-        settings = self._settings
+        schema = schema_after(requests, keep, "feature string, amount double")
+        entries = entry_input(requests, keep, settings).mapInArrow(explode, schema)
+        return SaltedRows(entries, ["feature", *also], spread_by=key).join(weights)
 
-        def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for kept, found in batch_entries(batches, [key], settings):
-                arrays = [kept[key].take(found.rows), found.terms.take(found.columns), found.counts]
-                yield pa.record_batch(arrays, names=[key, "feature", "amount"])
 
-        schema = schema_after(requests, [key], "feature string, amount double")
-        entries = entry_input(requests, [key], settings).mapInArrow(explode, schema)
-        return SaltedRows(entries, ["feature"], spread_by=key).join(self._weights)
+def _value(entry: Column) -> Column:
+    return ratio(entry["amount"] * entry["idf"], F.col("norm")) + entry["amount"] * entry["factor"]
 
 
-def _weighted(weight: str) -> Column:
-    return F.col("amount") * F.col(weight)
+def _sum(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
 
 
 def _carry(requests: DataFrame, keep: Sequence[str], results: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
+from reqsift.functions.batches import TextIndex
 from reqsift.functions.terms import TermCounts
 
 
@@ -20,6 +20,9 @@ class SparseRows(NamedTuple):
     indexes: np.ndarray
     values: np.ndarray
 
+    def margins(self, coefficients: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(self.values * coefficients.take(self.indexes), self.offsets[:-1])
+
 
 Unpack = Callable[[pa.Array], SparseRows]
 
@@ -34,11 +37,15 @@ class ModelFields(dict[str, np.ndarray]):
         self._features = features
         self._name_count = name_count
 
+    @property
+    def knows_all_names(self) -> bool:
+        return len(self._features) == self._name_count
+
     @cached_property
     def numbers_all_names(self) -> bool:
         """Whether every name's position is its feature index, as for a single fitted model."""
         indexes, columns = self._features["feature_index"], self._features["column"]
-        return len(indexes) == self._name_count and indexes.equals(columns)
+        return self.knows_all_names and indexes.equals(columns)
 
     def __missing__(self, field: str) -> np.ndarray:
         own = self._features[field].to_numpy()
@@ -50,8 +57,7 @@ class ModelFields(dict[str, np.ndarray]):
 class AmountMatrix(NamedTuple):
     """The amounts in a slice of requests, with a column for each name that any model knows.
 
-    Entries are ordered by row and column, so that equal requests get equal sums down to the
-    last bit. No row is empty, as each holds the intercept.
+    Entries are ordered by row and column. No row is empty, as each holds the intercept.
     """
 
     names: pa.Array
@@ -61,10 +67,9 @@ class AmountMatrix(NamedTuple):
     row_starts: np.ndarray
 
     @classmethod
-    def of(cls, entries: TermCounts, names: pa.Array) -> AmountMatrix:
+    def of(cls, entries: TermCounts, names: pa.Array, index: TextIndex) -> AmountMatrix:
         """The entries that are among the names."""
-        column_of = pc.index_in(entries.terms, names).fill_null(-1).to_numpy().astype(np.intp)
-        columns = column_of[entries.columns]
+        columns = index.find(entries.terms)[entries.columns]
         named = np.flatnonzero(columns >= 0)
         named = named[np.argsort(entries.rows[named] << 32 | columns[named])]
         rows = entries.rows[named]
@@ -107,15 +112,28 @@ class AmountMatrix(NamedTuple):
         values[others] = self.amounts[others] * model["factor"][self.columns[others]]
         return values
 
-    def known(self, model: ModelFields) -> np.ndarray:
-        """The entries that the model has a feature for."""
-        return np.flatnonzero(self.lookup(model, "is_known"))
+    def known_to(self, model: ModelFields) -> AmountMatrix:
+        """Only the entries that the model has a feature for.
+
+        Even an entry that adds 0 regroups a floating-point sum. Without them, requests that are
+        equal to the model get equal sums down to the last bit, whatever other models know.
+        """
+        if model.knows_all_names:
+            return self
+        known = np.flatnonzero(self.lookup(model, "is_known"))
+        entries = (field.take(known) for field in (self.rows, self.columns, self.amounts))
+        return AmountMatrix(self.names, *entries, np.searchsorted(known, self.row_starts))
+
+    def of_rows(self, chosen: np.ndarray) -> AmountMatrix:
+        """Only the rows that a mask chooses, numbered anew."""
+        kept = np.flatnonzero(chosen[self.rows])
+        rows = (np.cumsum(chosen) - 1)[self.rows[kept]]
+        row_starts = np.searchsorted(kept, self.row_starts[chosen])
+        return AmountMatrix(self.names, rows, self.columns[kept], self.amounts[kept], row_starts)
 
     def vectors(self, model: ModelFields) -> SparseRows:
         """The model's input, under its own feature indexes."""
-        offsets = np.append(self.row_starts, len(self.columns))
-        if model.numbers_all_names:
-            return SparseRows(offsets, self.columns, self.values(model))
-        known = self.known(model)
-        indexes = self.lookup(model, "feature_index")[known].astype(np.intp)
-        return SparseRows(np.searchsorted(known, offsets), indexes, self.values(model)[known])
+        known = self.known_to(model)
+        indexes = known.columns if model.numbers_all_names else known.lookup(model, "feature_index")
+        offsets = np.append(known.row_starts, len(indexes))
+        return SparseRows(offsets, indexes.astype(np.intp, copy=False), known.values(model))
