@@ -1,9 +1,10 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
-Two sets can reach a similarity ``t`` only if they share a token among the first ``1 - t`` of
-each, in any one order of all tokens. That routes documents to groups without losing a link.
-Within a group, signature trees find the links. The order puts shingles that were seen to repeat
-last, and long ones first, since long words are rare; it decides the cost and never the result.
+Two sets can reach a similarity ``t`` only if their sizes are close and they share a token among
+the first ``1 - t`` of each, in any one order of all tokens. That routes documents to groups
+without losing a link. Within a group, signature trees find the links. The order puts shingles
+that were seen to repeat last, and long ones first, since long words are rare; it decides the cost
+and never the result.
 """
 
 from __future__ import annotations
@@ -32,12 +33,21 @@ from reqsift.llm.frames import (
 from reqsift.llm.groups import TILE, all_tiles, group_members, spanning_links
 from reqsift.llm.postings import Postings, shared_postings
 from reqsift.llm.signature_trees import SignatureJoin, bitmaps, exact_fraction
-from reqsift.llm.words import LOWER_CASED, Words, bounds_of, combine, enumerate_groups, run_starts
+from reqsift.llm.words import (
+    LOWER_CASED,
+    Words,
+    bounds_of,
+    combine,
+    enumerate_groups,
+    mix,
+    run_starts,
+)
 from reqsift.validation import require_columns
 
 # The list of frequent shingles is broadcast, and has fewer entries than this: 8 MiB.
 MAX_FREQUENT_SHINGLES = 1 << 20
 _SHINGLES_IN_HAND = 1 << 21
+_NARROWEST_BAND = 1.1
 
 
 @dataclass(frozen=True)
@@ -83,6 +93,23 @@ class ShingleSimilarity:
         distinct = run_starts(rows, tokens)
         return tokens[distinct], counts - np.bincount(rows[~distinct], minlength=len(texts))
 
+    def routing_keys(self, texts: pa.Array, frequent: pd.Index) -> tuple[np.ndarray, np.ndarray]:
+        """Keys of which any two linked texts share one, and the text that each belongs to.
+
+        A key is a leading token and the size band of the larger set. The later a first common
+        token comes in a set, the smaller the other set has to be.
+        """
+        tokens, sizes = self.sets(texts, frequent)
+        share, whole = exact_fraction(self.threshold).as_integer_ratio()
+        owners, places = enumerate_groups(np.minimum(sizes * (whole - share) // whole + 1, sizes))
+        own = sizes[owners]
+        largest = np.maximum((own - places) * (whole + share) // share - own, own)
+        bands = np.log([own, largest]) / np.log(max(whole / share, _NARROWEST_BAND))
+        first, last = bands.astype(np.int64)
+        leading, steps = enumerate_groups(last - first + 1)
+        tokens = mix(tokens[bounds_of(sizes)[owners] + places])
+        return combine(tokens[leading], first[leading] + steps), owners[leading]
+
     def join(self, texts: pa.Array) -> SignatureJoin:
         return SignatureJoin(*self.sets(texts), self.threshold)
 
@@ -151,22 +178,18 @@ def _rows_and_members(
     rows = steps.save(sized.drop("text"))
     spark = documents.sparkSession
     frequent = spark.sparkContext.broadcast(_frequent_shingles(texts, similarity, steps))
-    spare = 1 - exact_fraction(similarity.threshold)
 
     def prepare():
         ranks = pd.Index(frequent.value)
 
         def leading_shingles(batch: pa.RecordBatch) -> Postings:
-            tokens, sizes = similarity.sets(batch["text"], ranks)
-            needed = sizes * spare.numerator // spare.denominator + 1
-            owners, places = enumerate_groups(np.minimum(needed, sizes))
-            keys = tokens[bounds_of(sizes)[owners] + places]
+            keys, owners = similarity.routing_keys(batch["text"], ranks)
             return {"key": keys, "tag": batch["tag"].to_numpy()[owners]}
 
         return leading_shingles
 
     tagged = texts.select("id", F.col("id.text_hash").alias("tag"), "text")
-    leading = F.floor(F.col("n_shingles") * float(spare)) + 1
+    leading = F.floor(F.col("n_shingles") * (1 - similarity.threshold)) + 1
     expected = rows.agg(F.zeroifnull(F.sum(leading))).first()[0]
     postings = shared_postings(tagged.drop("id"), prepare, expected)
     return rows, group_members(tagged, postings, steps)
