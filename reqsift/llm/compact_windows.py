@@ -85,7 +85,8 @@ class PassageSimilarity:
         with it at its first and its last common shingle. Words outside these two do not count.
         """
         theirs = Words(sources, LOWER_CASED)
-        (firsts, own), (their_firsts, other) = (w.ngrams(self.shingle_words) for w in (words, theirs))
+        firsts, own = words.ngrams(self.shingle_words)
+        their_firsts, other = theirs.ngrams(self.shingle_words)
         rows, their_rows = words.rows[firsts], theirs.rows[their_firsts]
         own, other = combine(own, rows), combine(other, their_rows)
         originals = np.flatnonzero(~pd.Index(other).duplicated())
@@ -104,9 +105,9 @@ class PassageSimilarity:
         aligned = np.clip(originals[places[ends]] - (ends - starts), lowest, highest)
         for partners, is_new in zip(aligned, (True, aligned[0] != aligned[1])):
             pending = np.flatnonzero(~alike & is_new & (lowest <= highest))
-            for part in np.split(pending, range(_PASSAGES_IN_HAND, len(pending), _PASSAGES_IN_HAND)):
-                if len(part):
-                    alike[part] = self._alike(own, starts[part], other, partners[part])
+            for done in range(0, len(pending), _PASSAGES_IN_HAND):
+                part = pending[done : done + _PASSAGES_IN_HAND]
+                alike[part] = self._alike(own, starts[part], other, partners[part])
 
         size = len(words.hashes) + 1
         opened = np.bincount(firsts[ends[0, alike]], minlength=size)

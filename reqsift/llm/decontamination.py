@@ -57,7 +57,8 @@ class BenchmarkAutomaton:
         rows = words.rows[starts]
         in_words = np.stack([starts, ends + 1]) - words.bounds[rows]
         spans, items = [[] for _ in words.counts], [set() for _ in words.counts]
-        for row, *span in np.vstack([rows, in_words, words.character_spans(starts, ends)]).T.tolist():
+        in_characters = words.character_spans(starts, ends)
+        for row, *span in np.vstack([rows, in_words, in_characters]).T.tolist():
             spans[row].append(tuple(span))
         for row, pattern in set(zip(words.rows[lasts].tolist(), patterns.tolist())):
             items[row] |= self._holders[pattern]
@@ -107,9 +108,8 @@ def find_contamination(
     fields = F.explode(F.array(*map(whole_text, item_columns))).alias("text")
     items = benchmark.select(F.col("item_id").cast("string"), fields).distinct()
     scans = items.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0] // automaton_bytes + 1
-    found = documents.withColumns(
-        {"hit_spans": F.array().cast(f"array<{_SPAN}>"), "item_ids": F.array().cast("array<string>")}
-    )
+    lists = {"hit_spans": f"array<{_SPAN}>", "item_ids": "array<string>"}
+    found = documents.withColumns({name: F.array().cast(kind) for name, kind in lists.items()})
     for scan in range(scans):
         share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(scans)) == scan)
         found = _with_more_hits(materialize(found) if scan else found, share.toArrow(), window)

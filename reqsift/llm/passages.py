@@ -69,7 +69,8 @@ def _shared_windows(texts: DataFrame, similarity: PassageSimilarity, expected: i
         places = {"high": words.starts[last] + 1, "end": words.ends[last + similarity.words - 1]}
         return {"key": keys, "function": functions, **_located(batch, words, first, places)}
 
-    return shared_postings(texts.select("tag", "doc_id", "text"), lambda: windows, expected, _WINDOW)
+    texts = texts.select("tag", "doc_id", "text")
+    return shared_postings(texts, lambda: windows, expected, _WINDOW)
 
 
 def _located(batch: pa.RecordBatch, words: Words, first: np.ndarray, places: Postings) -> Postings:
@@ -142,7 +143,8 @@ def _verified_spans(
         cut = F.substring(F.col("text").cast("binary"), F.col(low) + 1, F.col(end) - F.col(low))
         return cut.cast("string")
 
-    tags = steps.save(regions.select(F.explode(F.array("tag", "source_tag")).alias("tag")).distinct())
+    tags = regions.select(F.explode(F.array("tag", "source_tag")).alias("tag"))
+    tags = steps.save(tags.distinct())
     involved = steps.save(texts.dropDuplicates(["tag"]).join(tags, "tag", "left_semi"))
     sources = involved.select(F.col("tag").alias("source_tag"), "doc_id", "text")
     with_sources = regions.join(sources, "source_tag").select(

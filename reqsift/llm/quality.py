@@ -71,8 +71,9 @@ def fit_log_ratios(
                 firsts, hashed = _hashed_ngrams(words, buckets)
                 np.add.at(counts, hashed + buckets * is_trusted[part][words.rows[firsts]], 1)
         other, target = counts.reshape(2, buckets)
-        seen = np.flatnonzero(other + target)
-        yield pa.record_batch({"bucket": seen, "raw": (other + target)[seen], "target": target[seen]})
+        raw = other + target
+        seen = np.flatnonzero(raw)
+        yield pa.record_batch({"bucket": seen, "raw": raw[seen], "target": target[seen]})
 
     ids = trusted.select("doc_id").dropna().distinct().orderBy(F.xxhash64("doc_id"))
     marks = F.broadcast(ids.limit(max_trusted).withColumn("mark", F.lit(True)))

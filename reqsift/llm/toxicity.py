@@ -132,7 +132,7 @@ def train_toxicity(
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """Add ``score``, ``predicted``, ``n_sentences`` and ``offending_sentences`` from the text alone.
+    """Add ``score``, ``predicted``, ``n_sentences`` and ``offending_sentences``, by text alone.
 
     A sentence ends at ``.``, ``!``, ``?`` or a line break. A text without words scores 0, and a
     score at the threshold is predicted 1. The offending sentences of such a document are its

@@ -39,7 +39,8 @@ def address_of(url: Column) -> Column:
     host = F.regexp_replace(host_of(url), r":(?:80|443)\z", "")
     query = F.regexp_replace(F.regexp_extract(url, _HOST_PATH_QUERY, 3), _TRACKING_PARAMETER, "")
     page = F.concat(host, F.regexp_replace(path_of(url), r"/\z", ""))
-    return F.when(host != "", F.concat_ws("?", page, F.nullif(F.btrim(query, F.lit("&")), F.lit(""))))
+    query = F.nullif(F.btrim(query, F.lit("&")), F.lit(""))
+    return F.when(host != "", F.concat_ws("?", page, query))
 
 
 def rule_table(spark: SparkSession, rules: Sequence[tuple[str, str, str]]) -> DataFrame:

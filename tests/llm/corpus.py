@@ -30,7 +30,8 @@ def text_of(seed: int, count: int) -> str:
 
 def edited(words: list[str], seed: int, edits: int) -> list[str]:
     changed = list(words)
-    for place, word in zip(random.Random(seed).sample(range(len(words)), edits), prose(seed, edits)):
+    places = random.Random(seed).sample(range(len(words)), edits)
+    for place, word in zip(places, prose(seed, edits)):
         changed[place] = word + "0"
     return changed
 

@@ -31,8 +31,9 @@ def test_overlapping_and_short_items_and_odd_rows(spark, automaton_bytes):
     question = prose(1, 30)
     items = [(2, " ".join(question[:20])), (10, " ".join(question[8:])), (3, "Again, again")]
     items += [(4, None), (5, "?!"), (None, "nameless item"), (6, question[9]), (7, question[9])]
-    texts = [question, question[:9], question[:10], question[9:19], question[:12] + ["x"] + question]
-    rows = [*enumerate(map(", ".join, texts)), (20, "A NAMELESS-item"), (21, "again"), (22, "again")]
+    texts = [question, question[:9], question[:10], question[9:19]]
+    texts += [question[:12] + ["x"] + question, ["A NAMELESS-item"], ["again"], ["again"]]
+    rows = list(enumerate(map(", ".join, texts)))
     rows += [(23, f"{text_of(2, 20_000)} {' '.join(question[20:])}"), *corpus.ODD_DOCUMENTS]
     documents = table_of(spark, rows, clashing=["n_hit", "Item_Ids", "n_words"])
     benchmark = table_of(spark, items + items[:1], ITEMS)

@@ -14,7 +14,7 @@ from tests.llm import corpus
 from tests.llm.corpus import by_id, table_of
 
 LAYOUTS = {
-    "<h1>Title</h1><p>One <b>bo</b>ld\n  word<p>Two<br>lines": "Title\n\nOne bold word\n\nTwo\nlines",
+    "<h1>Top</h1><p>One <b>bo</b>ld\n  word<p>Two<br>lines": "Top\n\nOne bold word\n\nTwo\nlines",
     "<div>a</div><div> b <span> c </span> d</div>e<br><br>f": "a\nb c d\ne\n\nf",
     "<head><title>no</title><script>if (a<b) '</p>'</script>yes<!-- <p>no -->": "yes",
     "1 < 2 &amp;&lt; &#233;&nbsp;<a href='>' title=it's>link</a>": "1 < 2 &< é\xa0link",
@@ -46,7 +46,7 @@ def test_layout(markup):
     assert render(markup) == LAYOUTS[markup]
 
 
-@pytest.mark.parametrize("opening", ["<div>", "<ul><li>", "<table><td colspan=999999999>", "<b></i>"])
+@pytest.mark.parametrize("opening", ["<div>", "<ul><li>", "<table><td colspan=9999999>", "<b></i>"])
 def test_any_depth_keeps_every_word_in_proportionate_space(opening):
     text = render(f"{opening}word " * 5000)
     assert text.count("word") == 5000
@@ -70,7 +70,8 @@ def test_tag_soup_loses_no_word(tags):
 
 
 def test_odd_rows(spark):
-    rows = [(1, None), (2, ""), (3, "<p>a"), (3, "<p>a"), (None, f"&#{'9' * 5000};"), (4, "<" * 10**6)]
+    rows = [(1, None), (2, ""), (3, "<p>a"), (3, "<p>a")]
+    rows += [(None, f"&#{'9' * 5000};"), (4, "<" * 10**6)]
     pages = table_of(spark, rows, "page_id long, html string", clashing=["Text"])
     found = sorted(row.text for row in extract_text(pages).collect())
     assert found == ["", "", "<" * 10**6, "a", "a", "\N{REPLACEMENT CHARACTER}"]

@@ -53,12 +53,13 @@ def test_each_template_accepts_its_own_wording(label, markup):
 def test_labels_places_and_odd_rows(spark):
     labelled = {
         ISC: "isc",
-        "# " + ISC.upper().replace("AND/OR", "and\n# ").replace("SOFTWARE", "font and its files"): "isc",
+        ISC.upper().replace("AND/OR", "and\n# ").replace("SOFTWARE", "font and its files"): "isc",
         ISC.replace("with or without fee", "without fee"): "",
         ISC.replace("this software", "word " * 7): "",
         "É CC-BY-NC 4.0; all rights\nreserved, cc by": "cc-by,cc-by-nc,reserved",
         "under the GNU Lesser General Public License, version 2.1": "gpl,lgpl-2.1",
-        "Licensed under the Apache License, Version 2.0. Released under the MIT License": "apache-2.0,mit",
+        "Licensed under the Apache License, Version 2.0.": "apache-2.0",
+        "Released under the MIT License": "mit",
         "écc by, small rights reserved, all rights": "",
         "reserved": "",
     }

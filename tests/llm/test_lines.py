@@ -24,7 +24,8 @@ def brute_force(documents) -> Counter:
     distinct = sorted(set(documents), key=lambda row: (row[0] is None, row[0] or 0))
     lines = [(row, *line) for row in distinct for line in enumerate((row[1] or "").split("\n"))]
     sets = [shingles(line) for _, _, line in lines]
-    links = (pair for pair in combinations(range(len(sets)), 2) if corpus.alike(*map(sets.__getitem__, pair)))
+    pairs = combinations(range(len(sets)), 2)
+    links = ((a, b) for a, b in pairs if corpus.alike(sets[a], sets[b]))
     roots = corpus.smallest_reachable(len(sets), links)
     gone = {lines[at][:2] for at, root in enumerate(roots) if root != at}
 
@@ -68,7 +69,8 @@ def test_hot_lines_chains_ties_and_odd_rows(spark, small_blocks):
 def test_bands_find_pairs_at_the_threshold(union):
     lines = ["".join(prose(seed, union))[: union + 4] for seed in range(600)]
     both = pa.array([*lines, *(line[union // 5 :] for line in lines)])
-    keys = LineSimilarity().band_keys(pa.record_batch({"text": both, "tag": np.arange(1200)}))["key"]
+    batch = pa.record_batch({"text": both, "tag": np.arange(1200)})
+    keys = LineSimilarity().band_keys(batch)["key"]
     whole, cut = keys.reshape(2, 600, -1)
     assert (whole == cut).any(axis=1).mean() > 0.99
     assert not (whole[1:] == cut[:-1]).any()

@@ -48,7 +48,8 @@ def test_a_sample_meets_three_marginals_whatever_the_storage(spark):
     assert set(mixed["rate"]) == set(mixed["cell"]) == {"extra"}
     budget = 0.1 * mixed["n_tokens"].sum()
     shares = {"source == 'hot'": 0.4, "source == 'code'": 0.2, "lang == 'fr'": 0.4}
-    for condition, share in (shares | {"topic == 0": 0.75, "topic == 2": 0, "doc_id >= 0": 1}).items():
+    shares |= {"topic == 0": 0.75, "topic == 2": 0, "doc_id >= 0": 1}
+    for condition, share in shares.items():
         part = mixed.query(condition)
         assert part["n_tokens"] @ part["probability"] / budget == pytest.approx(share)
         assert part["n_tokens"] @ part["selected"] / budget == pytest.approx(share, abs=0.05)

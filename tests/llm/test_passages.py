@@ -83,7 +83,8 @@ def test_planted_passages(spark):
 
 def test_odd_rows(spark):
     long_text = corpus.ODD_DOCUMENTS[4][1]
-    rows = [*corpus.ODD_DOCUMENTS, (9500, f"Né {long_text.replace(' ', '\n').replace('a', 'A')} end")]
+    respelled = long_text.replace(" ", "\n").replace("a", "A")
+    rows = [*corpus.ODD_DOCUMENTS, (9500, f"Né {respelled} end")]
     rows += [(None, corpus.text_of(9008, 60)), (9501, "again " * 50)]
     documents = table_of(spark, rows, clashing=["removed_spans", "N_Removed_Words", "tag"])
     found = rows_of(deduplicate_passages(documents))

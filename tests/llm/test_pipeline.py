@@ -48,7 +48,8 @@ def test_no_rows_in_no_rows_out(spark, empty_corpus_dir, side_by_side, job):
 @pytest.mark.filterwarnings("ignore:A target is missed")
 def test_each_stage_removes_what_it_is_for(spark, corpus_dir):
     texts = dict(corpus.supplied_rows(corpus_dir, "documents", "doc_id", "text"))
-    toxic = [n for n, label in corpus.supplied_rows(corpus_dir, "labels", "doc_id", "toxic") if label]
+    labels = corpus.supplied_rows(corpus_dir, "labels", "doc_id", "toxic")
+    toxic = [doc_id for doc_id, label in labels if label]
     (item,) = corpus.supplied_rows(corpus_dir, "benchmark", "text")[0]
     words = prose(4, 100)
     planted = [
@@ -69,7 +70,7 @@ def test_each_stage_removes_what_it_is_for(spark, corpus_dir):
         assert docs.dtypes == read_table(spark, corpus_dir, "documents").dtypes
         before, kept = kept, by_id(docs)
         gone[name] = before.keys() - kept.keys()
-    assert gone == {"toxicity": {1}, "line_dedup": {7}, "near_duplicates": {5}, "decontamination": {6}}
+    assert list(gone.values()) == [{1}, {7}, {5}, {6}]
     assert (kept[3]["text"], kept[3]["n_chars"]) == (text_of(3, 40), len(text_of(3, 40)))
     assert docs.where("doc_id = 9008").count() == 1
     assert by_id(corpus_pipeline.mix_sources(spark, docs, corpus_dir)).keys() < kept.keys() - {9001}

@@ -51,7 +51,8 @@ def test_the_ratio_of_one_word_by_hand(spark):
 
 
 def test_supplied_documents_match_sql(spark, corpus_dir):
-    corpus.assert_matches_sql(jobs.quality_verdicts(spark, corpus_dir), "quality_measures", corpus_dir)
+    found = jobs.quality_verdicts(spark, corpus_dir)
+    corpus.assert_matches_sql(found, "quality_measures", corpus_dir)
 
 
 def test_held_out_labels(spark, large_corpus_dir):

@@ -76,6 +76,7 @@ def test_held_out_accuracy(spark, large_corpus_dir):
     found = by_id(jobs.toxicity_scores(spark, large_corpus_dir))
     assert all(r["held_out"] == (zlib.crc32(str(n).encode()) % 5 == 0) for n, r in found.items())
     labels = corpus.supplied_rows(large_corpus_dir, "labels", "doc_id", "toxic")
-    truth, said = np.array([(y, found[n]["predicted"]) for n, y in labels if found[n]["held_out"]]).T
+    held_out = [(label, found[n]["predicted"]) for n, label in labels if found[n]["held_out"]]
+    truth, said = np.array(held_out).T
     assert said[truth == 1].mean() > 0.85
     assert said[truth == 0].mean() < 0.01

@@ -51,7 +51,8 @@ def test_redirect_log_and_tied_rules(spark):
     rules = [("block", "bad.org", "/"), ("block", "tie.org", "/"), ("allow", "TIE.org", "/")]
     rules += [(None, "org", "/"), ("block", None, "/"), ("block", "org", None)]
     hops = [f"http://hop{number}.org/" for number in range(9)] + ["http://bad.org/"]
-    redirects = table_of(spark, [*zip(hops, hops[1:]), (None, hops[0])], "url string, target string")
+    logged = [*zip(hops, hops[1:]), (None, hops[0])]
+    redirects = table_of(spark, logged, "url string, target string")
     urls = [(1, hops[0]), (2, "http://tie.org/"), (3, "http://other.org/")]
     pages = table_of(spark, urls, "page_id long, url string")
     found = by_id(judge_urls(pages, rule_table(spark, rules), redirects), "page_id")
