@@ -40,9 +40,14 @@ def outcome() -> Column:
     return F.coalesce(*(F.when(has_outcome(name), name) for name in OUTCOMES))
 
 
-def outcome_counts() -> list[Column]:
+def count_where(condition: Column, copies: str | None = None) -> Column:
+    """Count the rows that meet a condition, each as often as the column ``copies`` says."""
+    return F.sum(F.when(condition, F.col(copies)).otherwise(0)) if copies else F.count_if(condition)
+
+
+def outcome_counts(copies: str | None = None) -> list[Column]:
     """The aggregates ``tn``, ``fp``, ``fn`` and ``tp``."""
-    return [F.count_if(has_outcome(name)).alias(name) for name in OUTCOMES]
+    return [count_where(has_outcome(name), copies).alias(name) for name in OUTCOMES]
 
 
 def counted_requests() -> Column:
@@ -65,6 +70,25 @@ def count_metrics() -> dict[str, Column]:
     return {"accuracy": ratio(tp + tn, counted_requests()), **class_metrics(tp, fp, fn)}
 
 
+def two_class_metrics() -> dict[str, Column]:
+    """The metrics that weigh both classes, from the four counts."""
+    tn, fp, fn, tp = (F.col(name).cast("double") for name in OUTCOMES)
+    f1_benign, f1_attack = class_metrics(tn, fn, fp)["f1"], class_metrics(tp, fp, fn)["f1"]
+    classes = (tn + fp + fn > 0).cast("int") + (tp + fp + fn > 0).cast("int")
+    margins = F.sqrt((tp + fp) * (tp + fn) * (tn + fp) * (tn + fn))
+    return {
+        "f1_macro": ratio(f1_benign + f1_attack, classes),
+        "f1_weighted": ratio((tn + fp) * f1_benign + (tp + fn) * f1_attack, counted_requests()),
+        "matthews_corrcoef": ratio(tp * tn - fp * fn, margins),
+    }
+
+
 def sigmoid(margin: Column) -> Column:
     """The probability that belongs to a log-odds value."""
     return 1 / (1 + F.exp(-margin))
+
+
+def verdicts(margin: Column) -> list[Column]:
+    """The ``predicted_score`` and ``predicted_label`` that belong to a log-odds value."""
+    label = (margin > 0).cast("int")
+    return [sigmoid(margin).alias("predicted_score"), label.alias("predicted_label")]

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reqsift.functions.metrics import sigmoid
+from reqsift.functions.metrics import verdicts
 from reqsift.modeling.entries import INTERCEPT, METHOD_PREFIX, TERM_PREFIX, has_prefix
 from reqsift.modeling.features import FEATURE_COLUMNS, FeatureSpace
 from reqsift.session import materialize
@@ -49,10 +49,5 @@ class Detectors(FeatureSpace):
         ``keep`` lists the columns to carry along, starting with the request's id. ``folds`` may
         restrict each model to the requests of one ``fold``.
         """
-        margin = F.col("margin")
-        return self.encoder.margins(requests, keep, folds).select(
-            *keep,
-            "model_id",
-            sigmoid(margin).alias("predicted_score"),
-            (margin > 0).cast("int").alias("predicted_label"),
-        )
+        margins = self.encoder.margins(requests, keep, folds)
+        return margins.select(*keep, "model_id", *verdicts(F.col("margin")))

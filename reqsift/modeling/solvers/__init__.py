@@ -2,6 +2,7 @@
 
 ``newton`` needs under ten passes over the examples for a whole grid of narrow models.
 ``lbfgs`` takes models too wide for a Hessian, and ``joined`` those too wide for any one
-machine. Spark ML's own classifier cannot penalise the intercept, fits one model at a time,
-and rescales rare terms in a way that slows convergence on TF-IDF features to a crawl.
+machine. All stop by the same rule. Spark ML's own classifier cannot penalise the intercept,
+fits one model at a time, and rescales rare terms in a way that slows convergence on TF-IDF
+features to a crawl.
 """

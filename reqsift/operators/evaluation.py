@@ -15,6 +15,7 @@ from reqsift.functions.metrics import (
     count_metrics,
     counted_requests,
     outcome_counts,
+    two_class_metrics,
 )
 from reqsift.operators.roc import average_precision, roc_auc, thresholds
 
@@ -42,10 +43,14 @@ def evaluate(
     predictions: DataFrame,
     by: Sequence[str] = ("run_id",),
     metrics: Sequence[str] = HEADLINE_METRICS,
+    copies: str | None = None,
 ) -> DataFrame:
-    """Per group the number of requests, the four counts and the chosen metrics, all exact."""
+    """Per group the number of requests, the four counts and the chosen metrics, all exact.
+
+    The column ``copies``, if named, tells how many requests each prediction stands for.
+    """
     totals = (
-        thresholds(predictions, by, *outcome_counts())
+        thresholds(predictions, by, *outcome_counts(copies), copies=copies)
         .groupBy(*by)
         .agg(
             *(F.sum(name).alias(name) for name in OUTCOMES),
@@ -55,7 +60,7 @@ def evaluate(
         )
     )
     derived = {"requests": counted_requests(), "balanced_accuracy": _balanced_accuracy()}
-    measured = totals.withColumns(derived | count_metrics())
+    measured = totals.withColumns(derived | count_metrics() | two_class_metrics())
     return measured.select(*by, "requests", *OUTCOMES, *metrics)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reqsift.functions.labels import ATTACK, BENIGN
-from reqsift.functions.metrics import OUTCOMES, class_metrics, ratio
+from reqsift.functions.metrics import OUTCOMES, class_metrics, count_where, ratio
 from reqsift.operators.histograms import count_in_bins
 from reqsift.operators.ordering import OrderedGroups
 
@@ -21,19 +21,24 @@ def _classes() -> dict[str, Column]:
     return {"benign": F.col("y_true") == BENIGN, "attacks": F.col("y_true") == ATTACK}
 
 
-def _by_descending_score(predictions: DataFrame, by: Sequence[str], *also: Column) -> OrderedGroups:
-    counts = (F.count_if(member).alias(name) for name, member in _classes().items())
+def _by_descending_score(
+    predictions: DataFrame, by: Sequence[str], *also: Column, copies: str | None = None
+) -> OrderedGroups:
+    counts = (count_where(member, copies).alias(name) for name, member in _classes().items())
     scores = predictions.groupBy(*by, "y_score").agg(*counts, *also)
     return OrderedGroups.of(scores, by, [F.desc("y_score")])
 
 
-def thresholds(predictions: DataFrame, by: Sequence[str], *also: Column) -> DataFrame:
+def thresholds(
+    predictions: DataFrame, by: Sequence[str], *also: Column, copies: str | None = None
+) -> DataFrame:
     """One row per group and distinct ``y_score``, with any further aggregates in ``also``.
 
     ``benign`` and ``attacks`` count the rows at that score, ``running_benign`` and
     ``running_attacks`` those at or above it, ``total_benign`` and ``total_attacks`` all.
     """
-    return _by_descending_score(predictions, by, *also).with_running_totals(*_classes()).rows
+    scores = _by_descending_score(predictions, by, *also, copies=copies)
+    return scores.with_running_totals(*_classes()).rows
 
 
 def roc_auc() -> Column:

@@ -9,10 +9,9 @@ import math
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reqsift.operators.ordering import OrderedGroups
 from reqsift.operators.sampling import TEST, TRAIN
 
 # Means that agree to this many decimals tie, so that the order of summing decides nothing.
@@ -44,12 +43,12 @@ def summarize_search(log: DataFrame, listed_folds: int = 0) -> DataFrame:
 
     The scores of the first ``listed_folds`` folds follow as ``split0``, ``split1`` and so on.
     """
-    means = _over_folds(log, listed_folds).withColumn("compared", _compared_mean())
-    contests = ["search_id", "subset", "metric"]
-    ranked = OrderedGroups.of(means, contests, [F.desc("compared")]).with_rank("rank").rows
-    rank = F.when(F.col("subset") == TEST, F.col("rank").cast("int"))
+    # A contest has one row per c_value, so it always fits into a task.
+    contest = Window.partitionBy("search_id", "subset", "metric").orderBy(_compared_mean().desc())
+    rank = F.when(F.col("subset") == TEST, F.rank().over(contest))
     splits = (f"split{fold}" for fold in range(listed_folds))
-    return ranked.withColumn("rank_score", rank).select(*SUMMARY_COLUMNS, *splits)
+    ranked = _over_folds(log, listed_folds).withColumn("rank_score", rank)
+    return ranked.select(*SUMMARY_COLUMNS, *splits)
 
 
 def wide_results(summary: DataFrame, metrics: Sequence[str]) -> DataFrame:

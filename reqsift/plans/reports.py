@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from reqsift.operators.coefficients import EXPORT_SCHEMA
 from reqsift.operators.evaluation import evaluation_records
 from reqsift.operators.sampling import sample
 from reqsift.operators.searches import wide_results
-from reqsift.session import materialize
+from reqsift.session import materialize, run_concurrently
 from reqsift.settings import CleaningSettings
 from reqsift.sources.outputs import read_csv, write_csv, write_json, write_table
 from reqsift.sources.uploads import in_upload_layout
@@ -60,12 +61,19 @@ def write_raw_sample(raw: DataFrame, output_dir: str, size: int, seed: int) -> D
 
 
 def write_search(result: SearchResult, output_dir: str, metrics: Sequence[str]) -> None:
-    """Write a search's scores, its winning parameters and the refitted model."""
+    """Write a search's scores, the record of its fits, the winning parameters and their model."""
+    spark = result.summary.sparkSession
     table = wide_results(result.summary, metrics).drop("search_id")
-    write_csv(table.coalesce(1).sortWithinPartitions("c_value"), f"{output_dir}/search_results")
-    winner = table.sparkSession.range(1, numPartitions=1).select(F.lit(result.best_c))
-    write_json(winner.toDF("c_value"), f"{output_dir}/best_parameters")
-    result.detector.save(f"{output_dir}/model")
+    table = table.coalesce(1).sortWithinPartitions("c_value")
+    fits = result.fits(metrics).coalesce(1).sortWithinPartitions("c_value", "fold")
+    winner = spark.range(1, numPartitions=1).select(F.lit(result.best_c).alias("c_value"))
+    run_concurrently(
+        spark,
+        partial(write_csv, table, f"{output_dir}/search_results"),
+        partial(write_csv, fits, f"{output_dir}/search_fits"),
+        partial(write_json, winner, f"{output_dir}/best_parameters"),
+        partial(result.detector.save, f"{output_dir}/model"),
+    )
 
 
 def write_evaluation(evaluation: DataFrame, predictions: DataFrame, output_dir: str) -> None:

@@ -48,7 +48,10 @@ SEARCH_METRICS = (
     "precision",
     "recall",
     "f1",
+    "f1_macro",
+    "f1_weighted",
     "balanced_accuracy",
+    "matthews_corrcoef",
     "roc_auc",
     "average_precision",
     "neg_log_loss",
@@ -145,8 +148,8 @@ class ClassifierSettings:
     """One logistic regression, minimising ``penalty + c_value * weighted log loss``.
 
     ``class_weight`` is ``balanced``, ``none`` or the weights of benign and attack rows.
-    A fit ends when its next step promises less than the share ``tolerance`` of the objective,
-    or with a warning after ``max_iterations`` passes over the requests.
+    A fit ends when its next step promises less than the share ``tolerance`` of the objective
+    and hardly moves the coefficients, or with a warning after ``max_iterations`` passes.
     """
 
     c_value: float = 1.0

@@ -133,11 +133,16 @@ def roc_auc(labels: np.ndarray, scores: np.ndarray) -> float:
 def metrics(rows, scores: np.ndarray) -> dict[str, float]:
     labels, flagged = np.array([row["true_label"] for row in rows]), scores > 0.5
     hits = labels @ flagged
+    classes = ((labels == 0, ~flagged), (labels == 1, flagged))
+    f1_scores = [2 * np.sum(true & said) / (true.sum() + said.sum()) for true, said in classes]
     return {
         "accuracy": np.mean(labels == flagged),
         "precision": hits / max(flagged.sum(), 1),
         "recall": hits / labels.sum(),
         "f1": 2 * hits / (labels.sum() + flagged.sum()),
+        "f1_macro": np.mean(f1_scores),
+        "f1_weighted": np.average(f1_scores, weights=np.bincount(labels)),
+        "matthews_corrcoef": np.corrcoef(labels, flagged)[0, 1] if flagged.std() else 0.0,
         "balanced_accuracy": (flagged[labels == 1].mean() + 1 - flagged[labels == 0].mean()) / 2,
         "roc_auc": roc_auc(labels, scores),
         "average_precision": np.mean([labels[scores >= s].mean() for s in scores[labels == 1]]),
