@@ -30,7 +30,7 @@ from reqsift.operators.lookups import join_lookup
 from reqsift.operators.ordering import number_rows
 from reqsift.session import materialize
 from reqsift.settings import FeatureSettings, override
-from reqsift.sources.outputs import write_table
+from reqsift.sources.outputs import publish_table
 
 FEATURE_COLUMNS = ("model_id", "feature_index", "feature", "idf", "scale", "coefficient")
 
@@ -56,7 +56,7 @@ class FeatureSpace:
     def save(self, path: str) -> None:
         """Write features, coefficients and settings as one table, so that they always match."""
         settings = F.when(F.col("feature") == INTERCEPT, json.dumps(asdict(self.settings)))
-        write_table(self.table.withColumn("settings", settings), path)
+        publish_table(self.table.withColumn("settings", settings), path)
 
     @cached_property
     def encoder(self) -> BroadcastEncoder | JoinEncoder:
@@ -97,28 +97,33 @@ def fit_features(
     requests: DataFrame,
     settings: FeatureSettings = FeatureSettings(),
     held_out: Sequence[int] = (ALL_ROWS,),
+    only: str | None = None,
 ) -> FeatureSpace:
     """Learn the features of each training set, whose held-out fold becomes its ``model_id``.
 
-    The input is read several times and should be materialised.
+    ``only`` may name one of the ``BLOCKS`` to learn alone. The input is read several times and
+    should be materialised.
     """
     requests = with_fold(requests)
 
     def named(rows: DataFrame, prefix: str, name: str, *others: str) -> DataFrame:
         return rows.select("held_out", F.concat(F.lit(prefix), name).alias("feature"), *others)
 
-    each_once = requests.withColumn("requests", F.lit(1))
-    methods = sum_per_training_set(each_once, "method", ["requests"], held_out)
     blocks = [
-        named(fit_vocabularies(requests, settings.text, held_out), TERM_PREFIX, "term", "idf"),
-        named(methods, METHOD_PREFIX, "method"),
         requests.sparkSession.range(1, numPartitions=1).select(
             F.explode(F.lit(list(held_out))).alias("held_out"),
             F.lit(INTERCEPT).alias("feature"),
-            *(F.lit(None).cast("double").alias(name) for name in ("scale", "coefficient")),
+            *(F.lit(None).cast("double").alias(name) for name in ("idf", "scale", "coefficient")),
         ),
     ]
-    if settings.use_lexical:
+    if only in (None, "tfidf"):
+        vocabularies = fit_vocabularies(requests, settings.text, held_out)
+        blocks.append(named(vocabularies, TERM_PREFIX, "term", "idf"))
+    if only in (None, "categorical"):
+        each_once = requests.withColumn("requests", F.lit(1))
+        methods = sum_per_training_set(each_once, "method", ["requests"], held_out)
+        blocks.append(named(methods, METHOD_PREFIX, "method"))
+    if only in (None, "numeric") and settings.use_lexical:
         scales = _lexical_scales(requests, settings, held_out)
         blocks.append(named(scales, LEXICAL_PREFIX, "feature", "scale"))
     features = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), blocks)

@@ -8,11 +8,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reqsift.functions.labels import parse_label
 from reqsift.operators.cleaning import accepted, keep_first, rejected
-from reqsift.session import materialize, run_concurrently, spread
+from reqsift.session import materialize, spread
 from reqsift.settings import CleaningSettings
-from reqsift.sources.merged_tables import MergedTable
+from reqsift.sources.batch_tables import (
+    append_batch,
+    appended_batches,
+    read_partitions,
+    update_partitions,
+)
+from reqsift.sources.file_system import count_paths, is_finished
 from reqsift.sources.outputs import write_table
 from reqsift.sources.tables import read_table
 from reqsift.sources.upload_folders import read_upload_folder
@@ -38,59 +43,95 @@ def ingest_folder(
     required: tuple[str, ...] = REQUIRED_HEADERS,
     id_pattern: str | None = None,
 ) -> DataFrame:
-    """Load a folder of CSV files into the raw table, and list refused files in a quarantine."""
-    uploads = read_upload_folder(spark, input_dir, required, id_pattern)
-    raw, _ = run_concurrently(
-        spark,
-        partial(write_table, uploads.records, f"{output_dir}/raw_requests"),
-        partial(write_table, uploads.refused.hint("rebalance"), f"{output_dir}/quarantine/files"),
-    )
-    return raw
+    """Load a folder of CSV files into the raw table, and list refused files in a quarantine.
+
+    One pass writes both ``uploads/table=raw_requests`` and ``uploads/table=verdicts``.
+    """
+
+    def keep(entries: DataFrame) -> DataFrame:
+        table = F.when(F.col("verdict").isNull(), "raw_requests").otherwise("verdicts")
+        stored = write_table(entries.withColumn("table", table), f"{output_dir}/uploads", ["table"])
+        return stored.drop("table")
+
+    uploads = read_upload_folder(spark, input_dir, required, id_pattern, keep=keep)
+    write_table(uploads.refused.hint("rebalance"), f"{output_dir}/quarantine/files")
+    return uploads.records
 
 
 class CleanRequestStore:
-    """A stored clean table, and its quarantine, that batches of raw rows are merged into.
+    """A clean Parquet table, ``requests``, and its quarantine, that raw rows are merged into.
 
-    A new request is inserted. A known one gains copies, and takes over the batch's record if
-    that has the smaller ``position``. Stored requests are not read or rewritten for this.
+    New requests are appended, already cleaned, as partitions of about ``rows_per_part``. A known
+    one gains copies, and takes over the batch's record if that has the smaller ``position``.
+    Only the partitions that hold such a request are rewritten; of the others, only the digests
+    in ``request_key`` are read.
     """
 
-    def __init__(self, spark: SparkSession, path: str, position: Sequence[str] = ("row_id",)):
-        key = CleaningSettings().duplicate_key
-        combine = partial(keep_first, key=key, position=position, copies=F.col("copies"))
-        self._position = position
-        self._raw_columns = (*position, "method", *key)
-        self.requests = MergedTable(spark, f"{path}/requests", combine)
-        self.quarantine = MergedTable(spark, f"{path}/quarantine/labels")
-        self._merged_rows = MergedTable(spark, f"{path}/merged_rows")
-
-    def merge(self, raw: DataFrame, revision: int) -> None:
-        """Merge rows that no earlier revision has seen, as those of a stream's batch."""
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        position: Sequence[str] = ("row_id",),
+        rows_per_part: int = 1_000_000,
+    ) -> None:
+        self._spark, self._path = spark, path
+        self._position, self._rows_per_part = list(position), rows_per_part
+        self._key = CleaningSettings().duplicate_key
+        self._raw_columns = (*position, "method", *self._key)
+        self._position_schema = ", ".join(f"{name} long" for name in position)
+        self._schema = (
+            f"{self._position_schema}, method string, url string, body string, true_label int, "
+            "copies long, request_key binary, part string"
+        )
+
+    def merge(self, raw: DataFrame, batch: int) -> None:
+        """Merge rows that no earlier batch has had. The last batch may come again."""
         raw = raw.select(*self._raw_columns)
-        self.quarantine.merge(rejected(raw).hint("rebalance"), revision)
-        usable = raw.where(parse_label(F.col("classification")).isNotNull())
-        self.requests.merge(usable.withColumn("copies", F.lit(1).cast("long")), revision)
+        append_batch(rejected(raw).hint("rebalance"), f"{self._path}/quarantine/labels", batch)
+        changed = partial(self._changed_parts, raw, batch)
+        update_partitions(self._spark, f"{self._path}/requests", self._schema, batch, changed)
 
     def merge_delivery(self, delivery: DataFrame) -> None:
-        """Merge the rows of a delivery that have not been merged before.
+        """Merge the rows of a delivery that have not been merged before, each once.
 
-        A revision counts only once its requests are written, which happens last. After a
-        stop it is therefore enough to send the delivery again.
+        A delivery that a stop has interrupted is finished first.
         """
         require_columns(delivery, self._raw_columns, "the delivery")
-        merged = self.requests.latest_revision()
-        fresh = delivery.select(*self._raw_columns)
-        if merged:
-            leading = F.col(self._position[0])
-            lowest, highest = fresh.agg(F.min(leading), F.max(leading)).first()
-            seen = self._merged_rows.read(merged).where(leading.between(lowest, highest))
-            fresh = materialize(fresh.join(seen, list(self._position), "left_anti"))
-            if fresh.isEmpty():
-                return
-        self._merged_rows.merge(fresh.select(*self._position), merged + 1)
-        self.merge(fresh, merged + 1)
+        batch = self._merge_incoming() + 1
+        rows = delivery.withColumns({name: F.col(name).cast("long") for name in self._position})
+        fresh = rows.select(*self._raw_columns).dropDuplicates(self._position)
+        seen = read_partitions(self._spark, f"{self._path}/merged_rows", self._position_schema)
+        fresh = fresh.join(seen, self._position, "left_anti")
+        write_table(fresh.withColumn("batch", F.lit(batch)), f"{self._path}/incoming", ["batch"])
+        self._merge_incoming()
 
     def read(self) -> DataFrame:
         """The clean table: each request's earliest record, and how many copies it has had."""
-        requests = accepted(self.requests.read())
-        return requests.select(*self._position, "method", "url", "body", "true_label", "copies")
+        stored = read_partitions(self._spark, f"{self._path}/requests", self._schema)
+        return stored.drop("request_key", "part")
+
+    def _merge_incoming(self) -> int:
+        """Merge the delivery that waits in ``incoming``, if any; return how many are merged."""
+        incoming, ledger = f"{self._path}/incoming", f"{self._path}/merged_rows"
+        merged = appended_batches(self._spark, ledger)
+        waiting = f"{incoming}/batch={merged + 1}"
+        if not (is_finished(self._spark, incoming) and count_paths(self._spark, waiting)):
+            return merged
+        raw = self._spark.read.parquet(waiting)
+        self.merge(raw, merged + 1)
+        append_batch(raw.select(*self._position), ledger, merged + 1)
+        return merged + 1
+
+    def _changed_parts(self, raw: DataFrame, batch: int, stored: DataFrame) -> DataFrame:
+        digest = F.unhex(F.sha2(F.to_json(F.array(*self._key)), 256))
+        distinct = keep_first(raw, self._key, self._position).withColumn("request_key", digest)
+        arrived = materialize(
+            accepted(distinct)
+            .join(stored.select("request_key", "part"), "request_key", "left")
+            .select(*stored.columns)
+        )
+        touched, new_rows = arrived.agg(F.collect_set("part"), F.count_if(F.isnull("part"))).first()
+        shard = F.pmod(F.xxhash64("request_key"), F.lit(new_rows // self._rows_per_part + 1))
+        part = F.coalesce("part", F.concat(F.lit(f"batch{batch}-"), shard))
+        rows = arrived.withColumn("part", part).union(stored.where(F.col("part").isin(touched)))
+        return keep_first(rows, ["request_key", "part"], self._position, F.col("copies"))

@@ -21,14 +21,7 @@ from reqsift.functions.text import or_empty
 from reqsift.operators.lookups import join_lookup
 from reqsift.operators.ordering import OrderedGroups
 from reqsift.session import materialize, store
-from reqsift.sources.uploads import (
-    OK,
-    Uploads,
-    file_report,
-    judge_files,
-    locate_fields,
-    record_fields,
-)
+from reqsift.sources.uploads import OK, judge_files, locate_fields, record_fields, verdict
 
 
 def chunks_of(lines: DataFrame) -> DataFrame:
@@ -53,8 +46,8 @@ def chunks_of(lines: DataFrame) -> DataFrame:
     return chunks.withColumn("chunk_id", F.monotonically_increasing_id())
 
 
-def parse_chunks(chunks: DataFrame, required: tuple[str, ...]) -> Uploads:
-    """Check and read chunks that have a ``file_id`` and ``file_name``, as if files came whole."""
+def parse_chunks(chunks: DataFrame, required: tuple[str, ...]) -> DataFrame:
+    """The ``Uploads.entries`` of chunks with ``file_id`` and ``file_name``, as if read whole."""
     summaries = {"if_outside": _summary(F.lit(False)), "if_inside": _summary(F.lit(True))}
     chunks = store(chunks.withColumns(summaries))
     states = materialize(_true_states(chunks.drop("text")))
@@ -77,7 +70,8 @@ def parse_chunks(chunks: DataFrame, required: tuple[str, ...]) -> Uploads:
     judged = materialize(judge_files(files, required))
     headers = locate_fields(judged.where(F.col("status") == OK).select("file_id", "header"))
     accepted = join_lookup(records, headers, ["file_id"], spread_by="record_no")
-    return Uploads(file_report(judged), record_fields(accepted))
+    records = accepted.where(F.col("record_no") > 0).select(*record_fields())
+    return records.unionByName(judged.select(verdict().alias("verdict")), allowMissingColumns=True)
 
 
 def _resumed(inside: Column) -> Column:

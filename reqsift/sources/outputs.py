@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reqsift.validation import require_columns
@@ -19,7 +20,7 @@ _CSV_DIALECT = {
 }
 
 # Whatever the session says, a write also replaces the partitions for which it has no rows,
-# and leaves the marker by which ``finished_outputs`` knows it.
+# and leaves the marker by which ``is_finished`` knows it.
 _REPLACE_WHOLE = {
     "partitionOverwriteMode": "static",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
@@ -37,6 +38,20 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def replace_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
+    """Replace only the partitions that have rows, and only once all of them are written."""
+    writer = rows.write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, mode="overwrite", partitionBy=partition_by)
+
+
+def publish_table(rows: DataFrame, path: str) -> None:
+    """Replace a table so that a stop in mid-write leaves the earlier one readable.
+
+    The table has one partition, ``state=current``. No rows leave it as it is.
+    """
+    replace_partitions(rows.withColumn("state", F.lit("current")), path, "state")
+
+
 def write_json(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write one JSON object per row, null fields included."""
     _replacing(rows, partition_by).json(path, ignoreNullFields=False)
@@ -60,10 +75,3 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     )
     rows = spark.read.csv(path, in_file_order, multiLine=True, mode="FAILFAST", **_CSV_DIALECT)
     return rows.select(*declared.names)
-
-
-def finished_outputs(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the outputs directly inside a folder that were written to the end."""
-    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
-    file_system = markers.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    return [found.getPath().getParent().getName() for found in file_system.globStatus(markers)]

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import replace
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reqsift.operators.lookups import join_lookup
 from reqsift.operators.ordering import number_rows
+from reqsift.session import store
+from reqsift.sources.file_system import hidden_paths, listed_files
 from reqsift.sources.large_files import chunks_of, parse_chunks
 from reqsift.sources.uploads import EMPTY, REQUIRED_HEADERS, Uploads, parse_uploads
 
 # A plain file up to this size is parsed by one task; any other is shared out in chunks.
 WHOLE_FILE_BYTES = 16 << 20
-_COMPRESSED = r"\.(gz|bz2)\z"
+# Any other ending may name a compression, which only Spark's text reader can tell.
+_SURELY_PLAIN = r"(?i)(\.csv|\.txt|/[^/.]*)\z"
 
 
 def read_upload_folder(
@@ -22,31 +28,47 @@ def read_upload_folder(
     required: tuple[str, ...] = REQUIRED_HEADERS,
     id_pattern: str | None = None,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
+    keep: Callable[[DataFrame], DataFrame] = store,
 ) -> Uploads:
-    """Check and read every file below a folder as UTF-8 CSV, plain or in gzip or bzip2.
+    """Check and read every file below a folder as UTF-8 CSV, in any compression that Spark knows.
 
     Files are numbered from 1 in the order of their paths. If their names carry an upload
-    number instead, ``id_pattern`` is a regular expression whose first group finds it.
+    number instead, ``id_pattern`` is a regular expression whose first group finds it. Spark
+    cannot read what has a name that begins with ``_`` or ``.``, so such a file or folder is
+    refused as ``hidden``, without a number.
+
+    Each file is parsed once. ``keep`` writes the resulting entries and returns the stored copy.
     """
     contents = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
     listing = _numbered_listing(contents, id_pattern)
     path, size = F.col("_metadata.file_path"), F.col("_metadata.file_size")
-    in_chunks = (size > whole_file_bytes) | path.rlike(_COMPRESSED)
+    in_chunks = (size > whole_file_bytes) | ~path.rlike(_SURELY_PLAIN)
 
     texts = contents.where(~in_chunks).select(
         _location(path), F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text")
     )
-    uploads = parse_uploads(join_lookup(texts, listing, ["location"], "location"), required)
+    entries = parse_uploads(join_lookup(texts, listing, ["location"], "location"), required).entries
     if not contents.where(in_chunks).select(path).isEmpty():
         lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(in_chunks)
         chunks = chunks_of(lines).withColumn("location", _location(F.col("uri")))
         identified = join_lookup(chunks, listing, ["location"], "chunk_id").drop("uri", "location")
-        uploads = uploads.union(parse_chunks(identified, required))
+        entries = entries.union(parse_chunks(identified, required))
+    uploads = Uploads.of(keep(entries))
 
     # A scan passes over files without a single byte, but they must be reported too.
     verdicts = uploads.files.drop("file_name")
     files = listing.select("file_id", "file_name").join(verdicts, "file_id", "left")
-    return Uploads(files.fillna(EMPTY, "status"), uploads.records)
+    files = files.fillna(EMPTY, "status")
+    if hidden := list(hidden_paths(spark, folder)):
+        refused = spark.createDataFrame(pa.table({"uri": hidden}))
+        refused = refused.select(_file_name(), F.lit("hidden").alias("status"))
+        files = files.unionByName(refused, allowMissingColumns=True)
+    return replace(uploads, files=files)
+
+
+def _file_name() -> Column:
+    escaped = F.replace(F.substring_index("uri", "/", -1), F.lit("+"), F.lit("%2B"))
+    return F.url_decode(escaped).alias("file_name")
 
 
 def _location(uri: Column) -> Column:
@@ -56,15 +78,11 @@ def _location(uri: Column) -> Column:
 
 def _numbered_listing(contents: DataFrame, id_pattern: str | None) -> DataFrame:
     """The ``location``, ``file_name`` and ``file_id`` of every file that Spark has listed."""
-    uris = pa.table({"uri": pa.array(contents.inputFiles(), pa.string())})
-    escaped_name = F.replace(F.substring_index("uri", "/", -1), F.lit("+"), F.lit("%2B"))
-    listing = contents.sparkSession.createDataFrame(uris).select(
-        _location(F.col("uri")), F.url_decode(escaped_name).alias("file_name")
-    )
+    listing = listed_files(contents).select(_location(F.col("uri")), _file_name())
     if id_pattern is None:
         return number_rows(listing, [], ["location"], "file_id", first=1)
     file_id = F.regexp_extract("file_name", id_pattern, 1).try_cast("long")
     listing = listing.withColumn("file_id", file_id)
-    if listing.select("file_id").dropna().distinct().count() < uris.num_rows:
+    if listing.agg(F.count_distinct("file_id") < F.count("*")).first()[0]:
         raise ValueError(f"{id_pattern!r} does not find a different number in every file name")
     return listing

@@ -42,18 +42,25 @@ class Uploads:
     ``files`` has ``file_id``, ``file_name``, ``status``, ``missing``, ``has_content`` and
     ``records``. ``records`` has the ``RECORD_COLUMNS`` and lists the rest of a record's
     cells as name and value in ``other_columns``.
+
+    ``entries`` gives both from one pass over the texts: the records, and for each file one more
+    row whose ``verdict`` is its row of ``files``.
     """
 
     files: DataFrame
     records: DataFrame
+    entries: DataFrame
+
+    @classmethod
+    def of(cls, entries: DataFrame) -> Uploads:
+        """Take stored ``entries`` apart."""
+        files = entries.where(F.col("verdict").isNotNull()).select("verdict.*")
+        return cls(files, entries.where(F.col("verdict").isNull()).drop("verdict"), entries)
 
     @property
     def refused(self) -> DataFrame:
         return self.files.where(F.col("status") != OK).drop("has_content", "records")
 
-    def union(self, other: Uploads) -> Uploads:
-        return Uploads(self.files.union(other.files), self.records.union(other.records))
-
 
 def parse_uploads(uploads: DataFrame, required: tuple[str, ...] = REQUIRED_HEADERS) -> Uploads:
     """Check and read rows of ``file_id``, ``file_name`` and ``csv_text``, without a shuffle."""
@@ -68,12 +75,16 @@ def parse_uploads(uploads: DataFrame, required: tuple[str, ...] = REQUIRED_HEADE
         .withColumn("malformed", ~is_well_formed(F.col("text"), width))
     )
     judged = judge_files(files, required).withColumn("lines", split_records(F.col("text")))
-    accepted = locate_fields(judged.where(F.col("status") == OK))
-    records = accepted.select("*", F.posexplode_outer("lines").alias("record_no", "line"))
-    return Uploads(
-        file_report(judged.withColumn("records", F.size("lines") - 1)),
-        record_fields(records.withColumn("cells", split_cells(F.col("line")))),
+    judged = judged.withColumn("records", F.size("lines") - 1)
+    accepted = F.when(F.col("status") == OK, F.col("lines"))
+    lines = locate_fields(judged.withColumn("verdict", verdict())).select(
+        "*", F.posexplode_outer(accepted).alias("record_no", "line")
     )
+    # The header's row, or the one row of a refused file, carries the verdict.
+    once = F.when(F.zeroifnull("record_no") == 0, F.col("verdict")).alias("verdict")
+    entries = lines.withColumn("cells", split_cells(F.col("line"))).select(*record_fields(), once)
+    records = entries.where(F.col("record_no") > 0).drop("verdict")
+    return Uploads(judged.select(F.inline(F.array(verdict()))), records, entries)
 
 
 def judge_files(files: DataFrame, required: tuple[str, ...]) -> DataFrame:
@@ -95,10 +106,10 @@ def judge_files(files: DataFrame, required: tuple[str, ...]) -> DataFrame:
     )
 
 
-def file_report(judged: DataFrame) -> DataFrame:
-    """One row per file, with only the details that apply to its status."""
+def verdict() -> Column:
+    """What was found of a judged file, with only the details that apply to its status."""
     status = F.col("status")
-    return judged.select(
+    return F.struct(
         "file_id",
         "file_name",
         "status",
@@ -123,7 +134,7 @@ def locate_fields(files: DataFrame) -> DataFrame:
     return files.withColumns({"places": places, "other_places": others}).drop("header")
 
 
-def record_fields(records: DataFrame) -> DataFrame:
+def record_fields() -> list[Column]:
     """Pick the located fields out of ``cells``; ``record_no`` 0 is the header itself."""
 
     def value(place: Column) -> Column:
@@ -132,13 +143,13 @@ def record_fields(records: DataFrame) -> DataFrame:
     def other(column: Column) -> Column:
         return F.struct(column["name"].alias("name"), value(column["place"]).alias("value"))
 
-    return records.where(F.col("record_no") > 0).select(
-        "file_id",
+    return [
+        F.col("file_id"),
         F.col("record_no").cast("long"),
         value(F.lit(0)).alias("label"),
         *(value(F.col("places")[name]).alias(name) for name in HEADER_NAMES),
         F.transform("other_places", other).alias("other_columns"),
-    )
+    ]
 
 
 def other_column(name: str) -> Column:

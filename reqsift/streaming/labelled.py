@@ -12,11 +12,11 @@ from reqsift.operators.evaluation import confusion_counts, judged
 from reqsift.plans.ingestion import CleanRequestStore
 from reqsift.session import cached, output_folder, spread
 from reqsift.settings import CleaningSettings
-from reqsift.sources.merged_tables import MergedTable
-from reqsift.sources.outputs import write_table
+from reqsift.sources.batch_tables import append_batch
+from reqsift.sources.outputs import publish_table
 from reqsift.sources.tables import stream_table
-from reqsift.sources.uploads import parse_uploads
-from reqsift.streaming.runner import Pace, first_deliveries, for_each_revision, run_stream
+from reqsift.sources.uploads import Uploads, parse_uploads
+from reqsift.streaming.runner import Pace, first_deliveries, for_each_batch, run_stream
 
 
 def stream_clean_files(
@@ -29,16 +29,15 @@ def stream_clean_files(
     """
     output_dir = output_folder(spark, output_dir)
     store = CleanRequestStore(spark, output_dir, position=("file_id", "record_no"))
-    refused_files = MergedTable(spark, f"{output_dir}/quarantine/files")
 
-    def merge(batch: DataFrame, revision: int) -> None:
-        uploads = parse_uploads(spread(batch, "file_id"))
-        refused_files.merge(uploads.refused.hint("rebalance"), revision)
-        with cached(uploads.records.drop("label", "other_columns")) as records:
-            store.merge(records, revision)
+    def merge(files: DataFrame, batch: int) -> None:
+        with cached(parse_uploads(spread(files, "file_id")).entries) as entries:
+            uploads = Uploads.of(entries)
+            append_batch(uploads.refused.hint("rebalance"), f"{output_dir}/quarantine/files", batch)
+            store.merge(uploads.records, batch)
 
     files = stream_table(spark, data_dir, "request_files", pace.files_per_batch)
-    run_stream(spark, for_each_revision(files.writeStream, merge), output_dir, pace)
+    run_stream(spark, for_each_batch(files.writeStream, merge), output_dir, pace)
     return store.read().drop("copies")
 
 
@@ -87,8 +86,8 @@ def _keep_current(aggregate: DataFrame, output_dir: str, name: str, pace: Pace)
     spark, path = aggregate.sparkSession, f"{output_dir}/{name}"
 
     def replace(current: DataFrame, _: int) -> None:
-        write_table(current.repartition(1), path)
+        publish_table(current.repartition(1), path)
 
     replacing = aggregate.writeStream.outputMode("complete").foreachBatch(replace)
     run_stream(spark, replacing, output_dir, pace)
-    return spark.read.schema(aggregate.schema).parquet(path)
+    return spark.read.schema(aggregate.schema).parquet(path).select(*aggregate.columns)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reqsift.functions.clock import request_hour
+from reqsift.functions.clock import request_day, request_hour
 from reqsift.functions.labels import ATTACK
+from reqsift.modeling.detectors import Detectors
 from reqsift.modeling.vocabulary import (
     EVERY_REQUEST,
     FREQUENCIES,
@@ -18,22 +19,38 @@ from reqsift.modeling.vocabulary import (
 from reqsift.operators.cleaning import REQUEST_FIELDS, normalize
 from reqsift.operators.lexical import extract_lexical
 from reqsift.plans.inputs import newest_detector
-from reqsift.session import cached, output_folder
+from reqsift.session import cached, materialize, output_folder
 from reqsift.settings import TextSettings
-from reqsift.sources.merged_tables import MergedTable
-from reqsift.sources.outputs import write_table
+from reqsift.sources.batch_tables import append_batch, read_partitions, update_partitions
+from reqsift.sources.file_system import count_paths
+from reqsift.sources.outputs import publish_table
 from reqsift.sources.tables import stream_table
-from reqsift.streaming.runner import Pace, first_deliveries, for_each_revision, run_stream
+from reqsift.streaming.runner import Pace, first_deliveries, for_each_batch, run_stream
+
+_HOURLY_SCHEMA = (
+    "hour_start timestamp, host string, requests long, flagged long, flagged_share double, "
+    "mean_score double, score_sum double, day date"
+)
+_LEADERS_SCHEMA = "term string, " + ", ".join(f"{name} long" for name in FREQUENCIES)
 
 
 def _traffic(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     deliveries = stream_table(spark, data_dir, "live_requests", pace.files_per_batch)
-    needed = deliveries.select(
-        "request_id", request_hour().alias("hour_start"), "host", "method", "url", "content"
-    )
+    when = (request_day().alias("day"), request_hour().alias("hour_start"))
+    needed = deliveries.select("request_id", *when, "host", "method", "url", "content")
     return normalize(first_deliveries(needed, "request_id")).drop("content")
 
 
+def _pinned_detector(spark: SparkSession, data_dir: str, output_dir: str) -> Detectors:
+    """The model that was newest when the stream first started, kept beside its progress."""
+    path = f"{output_dir}/model"
+    if count_paths(spark, f"{path}/*=*"):
+        return Detectors.load(spark, path)
+    detector = newest_detector(spark, data_dir)
+    detector.save(path)
+    return detector
+
+
 def stream_lexical_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
@@ -44,9 +61,9 @@ def stream_lexical_features(
     output_dir = output_folder(spark, output_dir)
     path = f"{output_dir}/lexical_features"
     features = extract_lexical(_traffic(spark, data_dir, pace), ["request_id"])
-    appended = features.writeStream.format("parquet").option("path", path)
+    appended = for_each_batch(features.writeStream, lambda rows, n: append_batch(rows, path, n))
     run_stream(spark, appended, output_dir, pace)
-    return spark.read.schema(features.schema).parquet(path)
+    return spark.read.schema(features.schema).parquet(path).drop("batch")
 
 
 def stream_score_requests(
@@ -54,21 +71,21 @@ def stream_score_requests(
 ) -> DataFrame:
     """Score arriving requests with the newest model, and store an alert for each attack.
 
-    The model is chosen when the stream starts. An alert carries the request's host and text,
-    and a repeated delivery raises no second one.
+    The model is chosen when the stream first starts, and stays the same when it resumes. An
+    alert carries the request's host and text, and a repeated delivery raises no second one.
     """
     output_dir = output_folder(spark, output_dir)
-    detector = newest_detector(spark, data_dir)
-    scores, alerts = (MergedTable(spark, f"{output_dir}/{name}") for name in ("scores", "alerts"))
+    detector = _pinned_detector(spark, data_dir, output_dir)
 
-    def append(batch: DataFrame, revision: int) -> None:
-        with cached(detector.score(batch, ["request_id", "host", *REQUEST_FIELDS])) as scored:
-            alerts.merge(scored.where(F.col("predicted_label") == ATTACK), revision)
-            scores.merge(scored.drop("host", *REQUEST_FIELDS), revision)
+    def append(requests: DataFrame, batch: int) -> None:
+        with cached(detector.score(requests, ["request_id", "host", *REQUEST_FIELDS])) as scored:
+            alerts = scored.where(F.col("predicted_label") == ATTACK)
+            append_batch(alerts, f"{output_dir}/alerts", batch)
+            append_batch(scored.drop("host", *REQUEST_FIELDS), f"{output_dir}/scores", batch)
 
     traffic = _traffic(spark, data_dir, pace)
-    run_stream(spark, for_each_revision(traffic.writeStream, append), output_dir, pace)
-    return scores.read()
+    run_stream(spark, for_each_batch(traffic.writeStream, append), output_dir, pace)
+    return spark.read.parquet(f"{output_dir}/scores").drop("batch")
 
 
 def stream_flagged_per_hour(
@@ -77,35 +94,39 @@ def stream_flagged_per_hour(
     """Track requests and flagged attacks per hour and host; late ones update their own hour.
 
     The hour is that of ``received_at`` in UTC, or of ``logged_at`` where that is missing.
-    Requests are scored with the newest model.
+    Requests are scored with the model that was newest at the first start. The stored table is
+    partitioned by day, and a batch rewrites only the days that it has requests for.
     """
     output_dir = output_folder(spark, output_dir)
-    detector = newest_detector(spark, data_dir)
-    hour = ("hour_start", "host")
+    path = f"{output_dir}/hourly_traffic"
+    detector = _pinned_detector(spark, data_dir, output_dir)
+    hour = ("day", "hour_start", "host")
     amounts = {
         "requests": F.lit(1).cast("long"),
         "flagged": F.col("predicted_label").cast("long"),
         "score_sum": F.col("predicted_score"),
     }
+    shares = {
+        "flagged_share": F.col("flagged") / F.col("requests"),
+        "mean_score": F.col("score_sum") / F.col("requests"),
+    }
 
     def add(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*hour).agg(*(F.sum(name).alias(name) for name in amounts))
 
-    hours = MergedTable(spark, f"{output_dir}/hourly_traffic", add)
+    def update(requests: DataFrame, batch: int) -> None:
+        def changed_days(stored: DataFrame) -> DataFrame:
+            scored = detector.score(requests, ["request_id", *hour])
+            arrived = materialize(add(scored.withColumns(amounts)))
+            days = arrived.agg(F.collect_set("day")).first()[0]
+            earlier = stored.where(F.col("day").isin(days)).select(*arrived.columns)
+            return add(arrived.union(earlier)).withColumns(shares)
 
-    def update(batch: DataFrame, revision: int) -> None:
-        scored = detector.score(batch, ["request_id", *hour])
-        hours.merge(scored.withColumns(amounts).select(*hour, *amounts), revision)
+        update_partitions(spark, path, _HOURLY_SCHEMA, batch, changed_days)
 
     traffic = _traffic(spark, data_dir, pace)
-    run_stream(spark, for_each_revision(traffic.writeStream, update), output_dir, pace)
-    return hours.read().select(
-        *hour,
-        "requests",
-        "flagged",
-        (F.col("flagged") / F.col("requests")).alias("flagged_share"),
-        (F.col("score_sum") / F.col("requests")).alias("mean_score"),
-    )
+    run_stream(spark, for_each_batch(traffic.writeStream, update), output_dir, pace)
+    return read_partitions(spark, path, _HOURLY_SCHEMA).drop("score_sum", "day")
 
 
 def stream_vocabulary(
@@ -122,23 +143,22 @@ def stream_vocabulary(
     and the terms just updated, without a look at the rest of the state.
     """
     output_dir = output_folder(spark, output_dir)
-    path = f"{output_dir}/vocabulary"
+    path, leaders_path = f"{output_dir}/vocabulary", f"{output_dir}/leading_terms"
     is_total = F.col("term") == EVERY_REQUEST
 
-    def keep_leaders(rows: DataFrame) -> DataFrame:
-        newest = rows.groupBy("term").agg(*(F.max(name).alias(name) for name in FREQUENCIES))
-        return choose_terms(newest.where(~is_total), [], settings).union(newest.where(is_total))
-
-    leaders = MergedTable(spark, f"{output_dir}/leading_terms", keep_leaders)
-
-    def publish(updated: DataFrame, revision: int) -> None:
-        leaders.merge(updated, revision)
-        current = leaders.read(revision)
-        requests = current.where(is_total).agg(F.max("document_frequency")).first()[0] or 0
+    def publish(updated: DataFrame, _: int) -> None:
+        earlier = read_partitions(spark, leaders_path, _LEADERS_SCHEMA).select(*updated.columns)
+        newest = updated.union(earlier).groupBy("term")
+        # The larger count is the newer one, so a batch that comes again changes nothing.
+        newest = newest.agg(*(F.max(name).alias(name) for name in FREQUENCIES))
+        chosen = choose_terms(newest.where(~is_total), [], settings)
+        leaders = materialize(chosen.union(newest.where(is_total)))
+        publish_table(leaders, leaders_path)
+        requests = leaders.where(is_total).agg(F.max("document_frequency")).first()[0] or 0
         idf = inverse_document_frequency(F.lit(requests).cast("long"))
-        write_table(current.where(~is_total).select("*", idf), path)
+        publish_table(leaders.where(~is_total).select("*", idf), path)
 
     counts = partial_frequencies(_traffic(spark, data_dir, pace), settings, count_requests=True)
     updates = add_up(counts, "term").writeStream.outputMode("update")
-    run_stream(spark, for_each_revision(updates, publish), output_dir, pace)
-    return spark.read.parquet(path)
+    run_stream(spark, for_each_batch(updates, publish), output_dir, pace)
+    return read_partitions(spark, path, f"{_LEADERS_SCHEMA}, idf double").drop("state")

@@ -65,7 +65,7 @@ def run_stream(spark: SparkSession, writer: DataStreamWriter, output_dir: str, p
         query.stop()
 
 
-def for_each_revision(
+def for_each_batch(
     writer: DataStreamWriter, store: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
     """Call ``store`` with each batch, which it may read repeatedly, and its number from 1.

@@ -107,7 +107,8 @@ def test_reports_cover_the_right_rows(data_dir, output, scored):
 def test_the_raw_sample_is_a_valid_upload(output, tmp_path):
     main(["ingest", f"{output}/raw_sample", str(tmp_path)])
     fields = ["label", "method", "url", "content", "classification"]
-    tables = (pq.read_table(root / "raw_requests", columns=fields) for root in (tmp_path, output))
+    raw_tables = (root / "uploads/table=raw_requests" for root in (tmp_path, output))
+    tables = (pq.read_table(path, columns=fields) for path in raw_tables)
     assert_same_rows(*tables)
     [odd] = (line for line in read_csv_files(output / "raw_sample") if line["URL"] == "/odd-names")
     assert [odd[name] for name in ("_", "host_", "a.b `c`", "Label_")] == ["1", "2", "3", "4"]

@@ -6,39 +6,55 @@ from functools import partial
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from reqsift.plans.ingestion import CleanRequestStore
-from reqsift.sources import merged_tables
-from reqsift.sources.merged_tables import MergedTable
-from reqsift.sources.outputs import write_table
+from reqsift.sources import batch_tables, outputs
 from reqsift.sources.tables import read_table
 from reqsift.sql import statement
 from reqsift.streaming import labelled, live
 from reqsift.streaming.runner import Pace
-from tests.comparison import assert_same_rows, rows_of, run_sql
+from tests.comparison import assert_same_rows, run_sql
 
 
 @pytest.fixture
 def stopping(monkeypatch) -> set[Path]:
-    """A set of output folders, in each of which a run stops right after its next write."""
+    """A set of output paths. A run stops right after its next write to or below one of them."""
     folders = set()
 
-    def write_and_stop(rows, path: str):
-        written = write_table(rows, path)
-        for folder in folders.intersection(Path(path).parents):
-            folders.remove(folder)
-            raise InterruptedError("stopped by the test")
-        return written
+    def and_stop(write):
+        def stopping_write(rows, path: str, *more):
+            written = write(rows, path, *more)
+            for folder in folders.intersection([Path(path), *Path(path).parents]):
+                folders.remove(folder)
+                raise InterruptedError("stopped by the test")
+            return written
 
-    for module in (merged_tables, labelled):
-        monkeypatch.setattr(module, "write_table", write_and_stop)
+        return stopping_write
+
+    monkeypatch.setattr(batch_tables, "write_table", and_stop(outputs.write_table))
+    for module in (batch_tables, outputs):
+        monkeypatch.setattr(module, "replace_partitions", and_stop(outputs.replace_partitions))
     return folders
 
 
+# The jobs that update a stored table, each with that table's folder.
+UPDATED_TABLES = {
+    labelled.stream_clean_files: "requests",
+    live.stream_flagged_per_hour: "hourly_traffic",
+    live.stream_score_requests: "scores",
+}
+
+
+def plainly_read(folder: Path, columns: list[str]) -> pa.Table:
+    """Some columns of all Parquet files of a partitioned table, read without Spark."""
+    return run_sql(f"SELECT {', '.join(columns)} FROM '{folder}/*/*.parquet'", str(folder.parent))
+
+
 class Arrivals:
     """A data folder in which one table arrives shuffled, in three files."""
 
@@ -55,6 +71,11 @@ class Arrivals:
         for _ in range(files):
             pq.write_table(self._waiting.pop(), self._target / f"{len(self._waiting)}.parquet")
 
+    def register_newer_model(self) -> None:
+        models = pq.read_table(f"{self.folder}/stored_models.parquet")
+        newer = pa.Table.from_pylist([{"model_id": 10**6, "intercept": 5.0}], models.schema)
+        pq.write_table(pa.concat_tables([models, newer]), f"{self.folder}/stored_models.parquet")
+
 
 def check_resuming(spark, data_dir: str, root: Path, stopping: set[Path], job, table: str) -> None:
     folder = root / job.__name__
@@ -66,19 +87,21 @@ def check_resuming(spark, data_dir: str, root: Path, stopping: set[Path], job, t
     arrivals.deliver(1)
     run()
     arrivals.deliver(2)
-    if job is not live.stream_lexical_features:
-        stopping.add(output)
-        with pytest.raises(StreamingQueryException, match="by the test"):
-            run()
-    result = run()
-    assert_same_rows(result.toArrow(), run_sql(statement(job.__name__), data_dir))
+    stopping.add(output / UPDATED_TABLES.get(job, ""))
+    with pytest.raises(StreamingQueryException, match="by the test"):
+        run()
+    arrivals.register_newer_model()
+    result, expected = run(), run_sql(statement(job.__name__), data_dir)
+    assert_same_rows(result.toArrow(), expected)
+    if job in UPDATED_TABLES:
+        assert_same_rows(plainly_read(output / UPDATED_TABLES[job], result.columns), expected)
     if job is live.stream_score_requests:
-        alerts = MergedTable(spark, f"{output}/alerts").read()
+        alerts = spark.read.parquet(f"{output}/alerts")
         flagged = result.where("predicted_label = 1")
         assert_same_rows(alerts.select(*result.columns).toArrow(), flagged.toArrow())
         assert "raw_request" in alerts.columns
     if job is labelled.stream_clean_files:
-        refused = MergedTable(spark, f"{output}/quarantine/files").read().select("file_id")
+        refused = spark.read.parquet(f"{output}/quarantine/files").select("file_id")
         sql = f"SELECT file_id FROM ({statement('check_request_files')}) WHERE status <> 'ok'"
         assert_same_rows(refused.toArrow(), run_sql(sql, data_dir))
 
@@ -101,39 +124,52 @@ def test_streams_resume(spark, data_dir, tmp_path, stopping, side_by_side, job,
 
 def test_deliveries_may_overlap_repeat_and_be_interrupted(spark, data_dir, tmp_path, stopping):
     raw = read_table(spark, data_dir, "http_requests")
-    first, second, third = (raw.where(F.pmod(F.hash("row_id"), F.lit(3)) == n) for n in range(3))
-    store = CleanRequestStore(spark, str(tmp_path))
-    store.merge_delivery(third)
-    stopping.add(tmp_path)
-    with pytest.raises(InterruptedError):
-        store.merge_delivery(first)
-    restarted = CleanRequestStore(spark, str(tmp_path))
-    for delivery in (second, second, first.union(third)):
-        restarted.merge_delivery(delivery)
+    parts = [raw.where(F.pmod(F.hash("row_id"), F.lit(10)) == n) for n in range(10)]
+
+    def merge(delivery) -> None:
+        CleanRequestStore(spark, str(tmp_path), rows_per_part=100).merge_delivery(delivery)
+
+    merge(parts[0].union(parts[0]))
+    for step, delivery in zip(("quarantine", "requests_pending", "requests"), parts[1:]):
+        stopping.add(tmp_path / step)
+        with pytest.raises(InterruptedError):
+            merge(delivery)
+        merge(parts[0])
+    for delivery in (*parts[4:9], parts[9].union(parts[3])):
+        merge(delivery)
     merged = f"""
         SELECT row_id, clean.method, clean.url, body, true_label, copies
         FROM ({statement("clean_requests")}) AS clean
         JOIN ({statement("dedup_keep_first")}) USING (row_id)
     """
-    assert_same_rows(restarted.read().toArrow(), run_sql(merged, data_dir))
+    expected = run_sql(merged, data_dir)
+    assert_same_rows(CleanRequestStore(spark, str(tmp_path)).read().toArrow(), expected)
+    assert_same_rows(plainly_read(tmp_path / "requests", expected.column_names), expected)
     unusable = f"""
         SELECT row_id FROM http_requests
         ANTI JOIN (FROM ({statement("normalize_labels")}) WHERE read_as <> 'unusable')
         USING (classification)
     """
-    quarantined = restarted.quarantine.read().select("row_id")
+    quarantined = spark.read.parquet(f"{tmp_path}/quarantine/labels").select("row_id")
     assert_same_rows(quarantined.toArrow(), run_sql(unusable, data_dir))
 
 
-def test_later_revisions_absorb_earlier_ones(spark, tmp_path):
-    def add(rows):
-        return rows.groupBy("key").agg(F.sum("amount").alias("amount"))
+def test_only_partitions_with_a_changed_request_are_rewritten(spark, tmp_path):
+    def merge(row_id: int, url: str) -> set[Path]:
+        fields = f"{row_id} row_id, 'get' method, '{url}' url, '' content, '0' classification"
+        CleanRequestStore(spark, str(tmp_path)).merge_delivery(spark.sql(f"SELECT {fields}"))
+        return set(tmp_path.glob("requests/*/*.parquet"))
+
+    first, second, third = merge(5, "/a"), merge(6, "/b"), merge(1, "/b")
+    assert first < second
+    assert second & third == first
+    stored = plainly_read(tmp_path / "requests", ["row_id", "method", "url", "copies"])
+    assert sorted(zip(*stored.to_pydict().values())) == [(1, "GET", "/b", 2), (5, "GET", "/a", 1)]
+
 
-    table = MergedTable(spark, str(tmp_path), add, fan_in=2)
-    with pytest.raises(FileNotFoundError):
-        table.read()
-    for revision in (1, 2, 3, 4, 4, 5):
-        table.merge(spark.createDataFrame([("a", revision)], "key string, amount long"), revision)
-    assert rows_of(table.read()) == [{"key": "a", "amount": 15}]
-    assert rows_of(table.read(3)) == [{"key": "a", "amount": 6}]
-    assert [int(folder[-1]) for folder in table.superseded_folders()] == [1, 2, 3]
+def test_a_stop_in_mid_write_leaves_the_published_table(spark, tmp_path):
+    outputs.publish_table(spark.range(2), str(tmp_path))
+    failing = F.when(F.col("id") < 900, F.col("id")).otherwise(F.raise_error("stopped by the test"))
+    with pytest.raises(Exception, match="by the test"):
+        outputs.publish_table(spark.range(1000).select(failing.alias("id")), str(tmp_path))
+    assert sorted(row.id for row in spark.read.parquet(str(tmp_path)).collect()) == [0, 1]

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import bz2
 import csv
 import gzip
 import io
 import random
+import zlib
 
 import pytest
 
@@ -127,3 +129,25 @@ def test_a_single_file_is_a_valid_input(spark, tmp_path):
 def test_upload_numbers_must_be_distinct(spark, folder):
     with pytest.raises(ValueError, match="different number"):
         read_upload_folder(spark, folder, id_pattern=r"(\d+)%")
+
+
+@pytest.mark.parametrize("whole_file_bytes", [0, 1 << 20])
+def test_verdicts_depend_on_neither_size_nor_name(spark, tmp_path, whole_file_bytes):
+    text = b",Method,URL,classification\n,GET,/a,0\n"
+    files = {
+        "a.csv.deflate": (zlib.compress(text), "ok"),
+        "b.csv.bz2": (bz2.compress(text), "ok"),
+        "c.export": (text, "ok"),
+        "deep/down/d": (text, "ok"),
+        "e.csv": (b"", "empty"),
+        "_f.csv": (text, "hidden"),
+        "deep/down/.g h.csv": (text, "hidden"),
+        "_SUCCESS": (b"", None),
+    }
+    (tmp_path / "deep/down").mkdir(parents=True)
+    for name, (content, _) in files.items():
+        (tmp_path / name).write_bytes(content)
+    uploads = read_upload_folder(spark, str(tmp_path), whole_file_bytes=whole_file_bytes)
+    expected = {name.rpartition("/")[2]: status for name, (_, status) in files.items() if status}
+    assert dict(uploads.files.select("file_name", "status").collect()) == expected
+    assert uploads.records.count() == 4
