@@ -16,6 +16,8 @@ ATTACK_WORDS = ("anomalous", "attack")
 
 # Stricter than a cast, which would also accept "1d", "0x1p0", "inf" and "NaN".
 _DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+# Each digit beyond those that a double holds. Zeroed, they cannot round 0.999... up to 1.
+_EXCESS_DIGIT = r"((?:\A[+-]?[0.]*+[0-9.]{15}|(?!\A)\G)\.?)[0-9]"
 
 
 def parse_label(raw: Column) -> Column:
@@ -25,11 +27,12 @@ def parse_label(raw: Column) -> Column:
     """
     text = strip(raw)
     word = F.lower(text)
+    number = F.regexp_replace(text, _EXCESS_DIGIT, r"$1\0").try_cast("double")
     # The two plain digits make up most rows and are spared the pattern matching.
     return (
         F.when(raw == "0", BENIGN)
         .when(raw == "1", ATTACK)
-        .when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double").try_cast("int"))
+        .when(text.rlike(_DECIMAL_NUMBER), number.try_cast("int"))
         .when(word.isin(*BENIGN_WORDS), BENIGN)
         .when(word.isin(*ATTACK_WORDS), ATTACK)
     )

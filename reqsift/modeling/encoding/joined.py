@@ -84,8 +84,8 @@ class JoinEncoder:
 
         def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for kept, found in batch_entries(batches, keep, settings):
-                named = kept.take(found.rows).append_column("feature", found.terms.take(found.columns))
-                yield named.append_column("amount", pa.array(found.counts))
+                added = [found.terms.take(found.columns), found.counts]
+                yield pa.record_batch([*kept.take(found.rows).columns, *added], names=schema.names)
 
         schema = schema_after(requests, keep, "feature string, amount double")
         entries = entry_input(requests, keep, settings).mapInArrow(explode, schema)

@@ -6,7 +6,9 @@ import json
 from dataclasses import asdict
 from typing import Any
 
-from pyspark.ml import Estimator, Model, Transformer
+from pyspark.ml import Estimator, Model, Pipeline, PipelineModel, Transformer
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import MaxAbsScaler, MaxAbsScalerModel, VectorAssembler
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasFeaturesCol
@@ -18,11 +20,15 @@ from pyspark.ml.util import (
 )
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from reqsift.functions.labels import ATTACK, BENIGN
+from reqsift.functions.lexical import LEXICAL_FEATURES
+from reqsift.modeling.entries import LEXICAL_PREFIX
 from reqsift.modeling.features import FeatureSpace, fit_features
+from reqsift.operators.cleaning import REQUEST_FIELDS
 from reqsift.operators.lexical import extract_lexical
-from reqsift.session import materialize
+from reqsift.session import store
 from reqsift.settings import FeatureSettings, LexicalSettings, override
 
 
@@ -56,6 +62,8 @@ class _Vectorizing(_Configured, HasFeaturesCol):
 class RequestVectorizer(Estimator, _Vectorizing):
     """Learns vocabulary, methods and scales from normalised requests."""
 
+    _only_block: str | None = None
+
     def __init__(
         self,
         settings: FeatureSettings = FeatureSettings(),
@@ -68,10 +76,23 @@ class RequestVectorizer(Estimator, _Vectorizing):
 
     def _fit(self, dataset: DataFrame) -> RequestVectorizerModel:
         settings = self._kept_settings(FeatureSettings())
-        space = fit_features(materialize(dataset.drop("fold")), settings)
+        fields = store(dataset.select(*(set(REQUEST_FIELDS) & set(dataset.columns))))
+        space = fit_features(fields, settings, only=self._only_block)
         return self._copyValues(RequestVectorizerModel(space))
 
 
+class TermVectorizer(RequestVectorizer):
+    """Learns the TF-IDF weights of the text alone."""
+
+    _only_block = "tfidf"
+
+
+class MethodVectorizer(RequestVectorizer):
+    """Learns the one-hot method alone; an unseen method gives only zeros."""
+
+    _only_block = "categorical"
+
+
 class RequestVectorizerModel(Model, _Vectorizing):
     """Appends each request's sparse vector, whose columns ``space.names()`` lists."""
 
@@ -81,10 +102,13 @@ class RequestVectorizerModel(Model, _Vectorizing):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         keep = list(dict.fromkeys([self.getOrDefault(self.idCol), *dataset.columns]))
-        stored_form = F.struct(F.lit(0), F.lit(self.space.features.count()), "indexes", "weights")
+        width = self.space.features.count()
+        stored_form = F.struct(F.lit(0), F.lit(width), "indexes", "weights")
         vector = stored_form.cast(VectorUDT.sqlType().simpleString()).alias(self.getFeaturesCol())
         rows = self.space.sparse_rows(dataset, keep).select(*dataset.columns, vector)
-        schema = StructType(list(dataset.schema)).add(self.getFeaturesCol(), VectorUDT())
+        sized = {"ml_attr": {"num_attrs": width}}
+        added = StructField(self.getFeaturesCol(), VectorUDT(), metadata=sized)
+        schema = StructType([*dataset.schema, added])
         # No cast leads from a struct to a vector, but Arrow stores the two alike.
         return rows.mapInArrow(lambda batches: batches, schema)
 
@@ -107,3 +131,68 @@ class _ModelReader(DefaultParamsReader):
         model = super().load(path)
         model.space = FeatureSpace.load(self.sparkSession, f"{path}/features")
         return model
+
+
+class BalancedLogisticRegression(Estimator, DefaultParamsReadable, DefaultParamsWritable):
+    """Spark's logistic regression on ``features`` and ``true_label``, with equal class weight.
+
+    It minimises half the squared coefficients plus ``cValue`` times the weighted log loss, and
+    leaves the intercept unpenalised.
+    """
+
+    cValue = Param(Params._dummy(), "cValue", "inverse regularisation", TypeConverters.toFloat)
+
+    def __init__(self, cValue: float = 1.0) -> None:
+        super().__init__()
+        self._set(cValue=cValue)
+
+    def _fit(self, dataset: DataFrame) -> LogisticRegressionModel:
+        examples = store(dataset.groupBy("features", "true_label").count())
+        sizes = dict(examples.groupBy("true_label").agg(F.sum("count")).collect())
+        if sizes.keys() != {BENIGN, ATTACK}:
+            raise ValueError("Training needs both benign requests and attacks, and no other label")
+        total = sum(sizes.values())
+        by_class = F.lit([total / (2 * sizes[label]) for label in (BENIGN, ATTACK)])
+        classifier = LogisticRegression(
+            labelCol="true_label",
+            weightCol="weight",
+            regParam=1 / (self.getOrDefault(self.cValue) * total),
+            standardization=False,
+            maxIter=1000,
+            tol=1e-8,
+        )
+        weight = F.col("count") * by_class[F.col("true_label")]
+        return classifier.fit(examples.withColumn("weight", weight))
+
+
+def detector_pipeline(
+    classifier: Estimator | None = None, settings: FeatureSettings = FeatureSettings()
+) -> Pipeline:
+    """Scaled lexical, text and method features as ``features``, then any classifier of them."""
+    text = FeatureSettings(settings.text)
+    return Pipeline(
+        stages=[
+            LexicalFeatures(settings.lexical),
+            VectorAssembler(inputCols=list(LEXICAL_FEATURES), outputCol="lexical"),
+            MaxAbsScaler(inputCol="lexical", outputCol="scaled"),
+            TermVectorizer(text, featuresCol="terms"),
+            MethodVectorizer(text, featuresCol="methods"),
+            VectorAssembler(inputCols=["scaled", "terms", "methods"], outputCol="features"),
+            classifier or BalancedLogisticRegression(),
+        ]
+    )
+
+
+def feature_names(fitted: PipelineModel, column: str = "features") -> list[str]:
+    """The name of each entry of a vector column that the stages of this module produce."""
+    names = {name: [LEXICAL_PREFIX + name] for name in LEXICAL_FEATURES}
+    for stage in fitted.stages:
+        if isinstance(stage, RequestVectorizerModel):
+            listed = stage.space.names().toArrow().sort_by("feature_index")
+            names[stage.getFeaturesCol()] = listed["feature"].to_pylist()
+        elif isinstance(stage, VectorAssembler):
+            parts = (names.get(part, [part]) for part in stage.getInputCols())
+            names[stage.getOutputCol()] = [name for part in parts for name in part]
+        elif isinstance(stage, MaxAbsScalerModel):
+            names[stage.getOutputCol()] = names[stage.getInputCol()]
+    return names[column]

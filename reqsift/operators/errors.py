@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,47 +70,23 @@ def features_by_outcome(predictions: DataFrame, raw: DataFrame) -> DataFrame:
 def run_agreement(predictions: DataFrame) -> DataFrame:
     """For every two runs, who is right on the requests that both scored.
 
-    A self-join would make a row for each request and pair of runs. Instead each request
-    becomes one row with at most one verdict per run, and matrix products tally the batch.
+    Each request becomes one row with at most one verdict per run. Its pairs of verdicts are
+    tallied where they arise, so they are never shuffled.
     """
     is_right = (F.col("y_pred") == F.col("y_true")).alias("right")
-    requests = _per_request(predictions, is_right, F.col("y_score"))
-    tallies = requests.select("verdicts").mapInArrow(
-        _tally_agreement,
-        "run_a long, run_b long, shared long, both long, a_right long, b_right long, gap double",
-    )
-    shared, both, a_right, b_right = map(F.sum, ("shared", "both", "a_right", "b_right"))
-    return tallies.groupBy("run_a", "run_b").agg(
-        shared.alias("shared"),
-        both.alias("both_right"),
-        (a_right - both).alias("only_a_right"),
-        (b_right - both).alias("only_b_right"),
-        (shared - a_right - b_right + both).alias("both_wrong"),
-        (F.sum("gap") / shared).alias("mean_score_gap"),
-    )
-
-
-def _tally_agreement(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        fields = batch["verdicts"].flatten().flatten()
-        run_ids, is_right, y_scores = (field.to_numpy(zero_copy_only=False) for field in fields)
-        runs, run_numbers = np.unique(run_ids.astype(np.int64), return_inverse=True)
-        cells = (run_numbers, batch["verdicts"].value_parent_indices().to_numpy())
-        scored, right, scores = np.zeros((3, len(runs), batch.num_rows))
-        scored[cells], right[cells], scores[cells] = 1, is_right, y_scores
-        shared, right_on_shared = scored @ scored.T, right @ scored.T
-        gaps = np.zeros_like(shared)
-        for run in range(len(runs)):
-            gaps[run, run:] = (np.abs(scores[run:] - scores[run]) * scored[run:]) @ scored[run]
-        a, b = np.nonzero(np.triu(shared, 1))
-        yield pa.record_batch(
-            {
-                "run_a": runs[a],
-                "run_b": runs[b],
-                "shared": shared[a, b].astype(np.int64),
-                "both": (right @ right.T)[a, b].astype(np.int64),
-                "a_right": right_on_shared[a, b].astype(np.int64),
-                "b_right": right_on_shared[b, a].astype(np.int64),
-                "gap": gaps[a, b],
-            }
+    a_right, b_right = F.col("a_right"), F.col("b_right")
+    return (
+        _per_request(predictions, is_right, F.col("y_score"))
+        .select("verdicts", F.inline("verdicts").alias("run_a", "a_right", "a_score"))
+        .select("*", F.inline("verdicts").alias("run_b", "b_right", "b_score"))
+        .where(F.col("run_a") < F.col("run_b"))
+        .groupBy("run_a", "run_b")
+        .agg(
+            F.count("*").alias("shared"),
+            F.count_if(a_right & b_right).alias("both_right"),
+            F.count_if(a_right & ~b_right).alias("only_a_right"),
+            F.count_if(~a_right & b_right).alias("only_b_right"),
+            F.count_if(~a_right & ~b_right).alias("both_wrong"),
+            F.avg(F.abs(F.col("a_score") - F.col("b_score"))).alias("mean_score_gap"),
         )
+    )

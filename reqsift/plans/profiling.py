@@ -6,6 +6,8 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reqsift.functions.clock import request_day
+from reqsift.operators.drift import feature_drift
 from reqsift.operators.histograms import class_histograms
 from reqsift.operators.lexical import apply_scales, extract_lexical, fit_scales
 from reqsift.operators.profiling import (
@@ -158,5 +160,17 @@ def lexical_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_separation(_labelled_features(spark, data_dir))
 
 
+def live_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per day how far each lexical feature of live traffic lies from the labelled requests.
+
+    ``distance`` is the exact largest gap between the two cumulative distributions, from 0 to 1,
+    with values compared at nine decimals. A lasting rise says that retraining is due. Without
+    labelled requests it is null, like ``labelled_mean``.
+    """
+    traffic = live_traffic(spark, data_dir).withColumn("request_day", request_day())
+    live = extract_lexical(traffic, ["request_day"])
+    return feature_drift(live, _labelled_features(spark, data_dir), "request_day")
+
+
 def _labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_lexical(labelled_requests(spark, data_dir), ["row_id", "true_label"])

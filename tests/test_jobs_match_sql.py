@@ -35,6 +35,7 @@ def test_on_awkward_tables(spark, data_dir, side_by_side, name):
         "roc_curve_points",
         "score_histogram",
         "cv_summary",
+        "live_feature_drift",
         "stream_score_requests",
     ],
 )
@@ -59,6 +60,7 @@ def test_on_the_paths_for_huge_tables(spark, data_dir, as_if_huge, side_by_side,
         "export_misclassified",
         "compare_runs",
         "export_cv_results",
+        "live_feature_drift",
         *(name for name in JOBS if name.startswith("stream_")),
     ],
 )

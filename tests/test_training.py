@@ -9,16 +9,16 @@ import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.sql import functions as F
 
-from reqsift.modeling import training as training_module
 from reqsift.modeling.detectors import Detectors
 from reqsift.modeling.search import tune
-from reqsift.modeling.solvers import passes
-from reqsift.modeling.stages import LexicalFeatures, RequestVectorizer
+from reqsift.modeling.solvers import lbfgs, newton, passes
+from reqsift.modeling.stages import LexicalFeatures, RequestVectorizer, feature_names
 from reqsift.modeling.training import train
 from reqsift.operators.lookups import BROADCAST_LIMIT_SETTING, ROWS_PER_SALT_SETTING
 from reqsift.plans import training
-from reqsift.plans.inputs import labelled_requests
+from reqsift.plans.inputs import FOLDS, folded_requests, labelled_requests
 from reqsift.plans.text_features import UNLIMITED_VOCABULARY
 from reqsift.session import materialize
 from reqsift.settings import (
@@ -199,10 +199,100 @@ def test_other_objectives_summed_in_a_tree(requests, labelled, configured, monke
 def test_a_wide_model_is_as_exact_as_a_narrow_one(requests, labelled):
     own_methods = requests.withColumn("method", requests["row_id"].cast("string"))
     model = Model([row | {"method": str(row["row_id"])} for row in labelled])
-    assert len(model.names) > training_module.MAX_WIDTH
+    assert len(model.names) > newton.MAX_WIDTH
     assert_is_optimum(train(own_methods).coefficients(), model)
 
 
+@pytest.fixture(scope="module")
+def many_methods(requests, labelled):
+    """Requests with 900 made-up methods, and a C that makes them as stiff as a huge table."""
+    stiff = ClassifierSettings(c_value=1000.0)
+    rows = [row | {"method": str(row["row_id"] % 900)} for row in labelled]
+    model = Model(rows, classifier=stiff)
+    assert len(model.names) > newton.MAX_WIDTH
+    return requests.withColumn("method", F.pmod("row_id", F.lit(900)).cast("string")), model
+
+
+def test_many_methods_cost_newton_no_more_passes(many_methods):
+    requests, model = many_methods
+    sparse = ClassifierSettings(2.0, "l1")
+    result = train(requests, classifiers=[model.classifier, sparse])
+    assert all(fit.converged and fit.iterations < 20 for fit in result.fits)
+    assert_is_optimum(result.coefficients().where("model_id = 0"), model)
+    model = Model(rows_of(requests), classifier=sparse)
+    point = checked_point(result.coefficients().where("model_id = 1"), model)
+    assert model.objective(point) == pytest.approx(model.l1_lower_bound(point), rel=1e-3)
+
+
+def test_the_solver_for_wide_models_finds_exact_coefficients(many_methods, monkeypatch):
+    monkeypatch.setattr(newton, "MAX_WIDTH", 0)
+    monkeypatch.setattr(lbfgs, "_CORE_WIDTH", 400)
+    requests, model = many_methods
+    result = train(requests, classifiers=[model.classifier])
+    point, optimum = checked_point(result.coefficients(), model), model.optimum()
+    assert result.fits[0].converged
+    assert point == pytest.approx(optimum, abs=0.01)
+    assert model.objective(point) == pytest.approx(model.objective(optimum), rel=1e-6)
+
+
+def test_scores_do_not_depend_on_other_models(spark, data_dir, configured):
+    requests = folded_requests(spark, data_dir)
+    detectors = train(requests, FEW_TERMS, held_out=FOLDS).detectors
+    all_features = detectors.features.select("feature").distinct()
+    assert all_features.count() > detectors.only(0).features.count()
+    for limit in ("100000000", "0"):
+        configured({BROADCAST_LIMIT_SETTING: limit})
+        together, alone = (
+            detectors.only(*models).encoder.margins(requests, ["row_id"]).where("model_id = 0")
+            for models in (FOLDS, [0])
+        )
+        margins = dict(together.select("row_id", "margin").collect())
+        assert margins == dict(alone.select("row_id", "margin").collect())
+        by_vector = {}
+        for row in detectors.only(0).sparse_rows(requests, ["row_id"]).collect():
+            margin = margins[row.row_id]
+            assert by_vector.setdefault((*row.indexes, *row.weights), margin) == margin
+
+
+def test_audit_search_fits(spark, data_dir, labelled, tmp_path):
+    found = rows_of(training.audit_search_fits(spark, data_dir, str(tmp_path)))
+    correlations = defaultdict(float)
+    for row in found:
+        seen, unseen = sides(labelled, row["fold"])
+        model = Model(seen, classifier=ClassifierSettings(row["c_value"]))
+        assert (row["training_rows"], row["features"]) == (len(seen), len(model.names) - 1)
+        assert row["objective"] == pytest.approx(model.objective(model.optimum()), rel=1e-6)
+        assert row["converged"] and 0 < row["iterations"] < 20
+        assert row["tn"] + row["fp"] + row["fn"] + row["tp"] == len(unseen)
+        expected = metrics(unseen, model.best_scores(unseen))
+        for name in ("f1_macro", "f1_weighted", "matthews_corrcoef"):
+            assert row[name] == pytest.approx(expected[name])
+        correlations[row["c_value"]] += row["matthews_corrcoef"]
+    best_c = max(correlations, key=correlations.get)
+    assert [row["c_value"] for row in found if row["is_best"]] == [best_c] * 5
+    assert read_json_files(tmp_path / "best_parameters") == [{"c_value": best_c}]
+    written = read_csv_files(tmp_path / "search_fits")
+    assert len(written) == len(found) == 15
+    assert {"iterations", "converged", "train_f1_macro", "test_f1_macro"} <= written[0].keys()
+
+
+def test_compose_detector_stages(spark, data_dir, labelled, tmp_path):
+    free_intercept = ClassifierSettings(penalize_intercept=False)
+    model = Model(labelled, FeatureSettings(use_lexical=True), free_intercept)
+    traffic = run_sql(statement("normalize_live_requests"), data_dir).to_pylist()
+    result = materialize(training.compose_detector_stages(spark, data_dir, str(tmp_path)))
+    scores = checked_scores(result, "request_id", traffic)
+    assert np.abs(scores - model.best_scores(traffic)).mean() < 0.001
+    found = {row["request_id"]: row for row in rows_of(result)}
+    for request, vector in zip(traffic, model.encode(traffic)):
+        row = found[request["request_id"]]
+        expected = [len(vector) - 1, np.sum(vector > 1e-9) - 1, vector.sum() - 1]
+        described = [row["width"], row["nonzero_features"], row["feature_sum"]]
+        assert described == pytest.approx(expected)
+    names = feature_names(PipelineModel.load(f"{tmp_path}/pipeline"))
+    assert sorted([*names, "intercept"]) == model.names
+
+
 @pytest.fixture(scope="module")
 def check_solver(requests, labelled):
     """A check that the solver in force reaches the minimum that Newton's method finds."""
@@ -220,7 +310,7 @@ def check_solver(requests, labelled):
 
 @pytest.mark.parametrize("penalty", ["l2", "l1"])
 def test_the_solver_for_wide_models(check_solver, monkeypatch, side_by_side, penalty):
-    monkeypatch.setattr(training_module, "MAX_WIDTH", 0)
+    monkeypatch.setattr(newton, "MAX_WIDTH", 0)
     side_by_side(check_solver)
 
 
