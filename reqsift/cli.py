@@ -7,6 +7,7 @@ import inspect
 import json
 import logging
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import asdict
 from pathlib import Path
 
@@ -17,7 +18,7 @@ from reqsift.modeling.detectors import Detectors
 from reqsift.operators.cleaning import distinct_traffic
 from reqsift.plans.experiments import train_detector
 from reqsift.plans.ingestion import CleanRequestStore, ingest_folder
-from reqsift.session import build_session
+from reqsift.session import build_session, removing_stored_tables
 from reqsift.settings import ExperimentSettings, Settings, override
 from reqsift.sources.outputs import write_table
 from reqsift.streaming.runner import Pace
@@ -27,33 +28,36 @@ def _changed(settings: Settings, file: Path | None) -> Settings:
     return override(settings, json.loads(file.read_text(encoding="utf-8"))) if file else settings
 
 
-def _session(options: argparse.Namespace) -> SparkSession:
-    return build_session(dict(entry.split("=", 1) for entry in options.conf))
+def _session(options: argparse.Namespace) -> AbstractContextManager[SparkSession]:
+    spark = build_session(dict(entry.split("=", 1) for entry in options.conf))
+    return removing_stored_tables(spark)
 
 
 def _train(options: argparse.Namespace) -> None:
     """From CSV files to a tuned, evaluated and saved detector with all its reports."""
     settings = _changed(ExperimentSettings(), options.settings)
-    train_detector(_session(options), options.input, options.output, settings)
+    with _session(options) as spark:
+        train_detector(spark, options.input, options.output, settings)
 
 
 def _score(options: argparse.Namespace) -> None:
     """Score a Parquet table of request_id, method, url and content with a saved detector."""
-    spark = _session(options)
-    traffic = distinct_traffic(spark.read.parquet(options.input))
-    scores = Detectors.load(spark, options.model).score(traffic, ["request_id"])
-    write_table(scores, f"{options.output}/scores")
+    with _session(options) as spark:
+        traffic = distinct_traffic(spark.read.parquet(options.input))
+        scores = Detectors.load(spark, options.model).score(traffic, ["request_id"])
+        write_table(scores, f"{options.output}/scores")
 
 
 def _ingest(options: argparse.Namespace) -> None:
     """Load CSV files into a raw table, and list those that are refused."""
-    ingest_folder(_session(options), options.input, options.output)
+    with _session(options) as spark:
+        ingest_folder(spark, options.input, options.output)
 
 
 def _merge(options: argparse.Namespace) -> None:
     """Merge a Parquet delivery of raw requests into the clean table kept in the output folder."""
-    spark = _session(options)
-    CleanRequestStore(spark, options.output).merge_delivery(spark.read.parquet(options.input))
+    with _session(options) as spark:
+        CleanRequestStore(spark, options.output).merge_delivery(spark.read.parquet(options.input))
 
 
 def _run(options: argparse.Namespace) -> None:
@@ -69,7 +73,8 @@ def _run(options: argparse.Namespace) -> None:
         arguments["settings"] = _changed(accepted["settings"].default, options.settings)
     if "pace" in accepted:
         arguments["pace"] = pace
-    write_table(job(_session(options), options.input, **arguments), f"{options.output}/result")
+    with _session(options) as spark:
+        write_table(job(spark, options.input, **arguments), f"{options.output}/result")
 
 
 def _list_jobs(_: argparse.Namespace) -> None:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reqsift.sources.outputs import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SCRATCH_SETTING = "spark.reqsift.scratchName"
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -60,7 +61,21 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def store(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, as Parquet: for wide rows of which most passes need a few columns."""
-    return write_table(rows, output_folder(rows.sparkSession))
+    spark = rows.sparkSession
+    scratch = spark.conf.get(_SCRATCH_SETTING, "reqsift-stored")
+    return write_table(rows, f"{shared_folder(spark)}/{scratch}/{uuid.uuid4().hex}")
+
+
+@contextmanager
+def removing_stored_tables(spark: SparkSession) -> Iterator[SparkSession]:
+    """At the end, remove what ``store`` has written meanwhile. Write all outputs before that."""
+    name = f"reqsift-{uuid.uuid4().hex}"
+    spark.conf.set(_SCRATCH_SETTING, name)
+    try:
+        yield spark
+    finally:
+        spark.conf.unset(_SCRATCH_SETTING)
+    write_table(spark.range(0), f"{shared_folder(spark)}/{name}")
 
 
 @contextmanager

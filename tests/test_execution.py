@@ -12,7 +12,13 @@ from reqsift.jobs import table_jobs
 from reqsift.operators.cleaning import normalize
 from reqsift.operators.lexical import extract_lexical
 from reqsift.plans.inputs import stored_detectors
-from reqsift.session import CHECKPOINT_SETTING, materialize, shared_folder, store
+from reqsift.session import (
+    CHECKPOINT_SETTING,
+    materialize,
+    removing_stored_tables,
+    shared_folder,
+    store,
+)
 from reqsift.sources.tables import read_table
 
 
@@ -71,6 +77,15 @@ def test_intermediate_results_go_to_the_configured_folder(spark, keep):
     assert kept.count() == 3
 
 
+def test_a_job_removes_its_own_stored_tables_only(spark):
+    earlier = store(spark.range(3))
+    with removing_stored_tables(spark):
+        files = [Path(uri.removeprefix("file:")) for uri in store(spark.range(3)).inputFiles()]
+        assert all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert earlier.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=CHECKPOINT_SETTING):
