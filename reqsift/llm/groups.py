@@ -25,20 +25,21 @@ TILE = ("group", "first_block", "second_block")
 
 
 def group_members(texts: DataFrame, postings: DataFrame, steps: Steps) -> DataFrame:
-    """Put every two texts that share a key into at least one common ``group``.
+    """Put every two texts that share a key of the stored ``postings`` into a common ``group``.
 
     A key belongs to the group named after its smallest tag, so the many keys of a family of
     near copies make few groups. ``texts`` has ``id``, ``tag`` and ``text``. Equal texts become
     one member, with their smallest ``id``, their number of ``copies`` and all their ``groups``.
     """
-    postings = steps.save(postings)
-    names = steps.save(postings.groupBy("key").agg(F.min("tag").alias("group")))
+    names = postings.groupBy("key").agg(F.min("tag").alias("group"), F.max("tag").alias("last"))
+    names = steps.save(names.where("group != last").drop("last"))
     named = postings.join(names, "key").select("tag", "group").distinct()
     groups = steps.save(
         named.groupBy("tag").agg(F.sort_array(F.collect_list("group")).alias("groups"))
     )
+    # The groups grow with the corpus, and their compressed size is no bound for a broadcast.
     members = steps.save(
-        texts.join(groups, "tag")
+        texts.join(groups.hint("merge"), "tag")
         .groupBy("tag", "text", "groups")
         .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
         .withColumn("weight", F.octet_length("text").cast("long") + _BYTES_PER_MEMBER)

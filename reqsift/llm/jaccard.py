@@ -16,7 +16,7 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reqsift.functions.batches import text_slices
@@ -49,6 +49,9 @@ MAX_FREQUENT_SHINGLES = 1 << 20
 _SHINGLES_IN_HAND = 1 << 21
 _NARROWEST_BAND = 1.1
 
+# Keys beyond the necessary ones tell near copies from texts that merely share a passage.
+_TOKENS_PER_SPARE_KEY = 10
+
 
 @dataclass(frozen=True)
 class ShingleSimilarity:
@@ -80,7 +83,8 @@ class ShingleSimilarity:
         short = np.flatnonzero((words.counts > 0) & (words.counts < self.words))
         owners, places = enumerate_groups(words.counts[short])
         whole = np.zeros(len(short), dtype=np.uint64)
-        np.add.at(whole, owners, combine(words.hashes[words.bounds[short][owners] + places], places))
+        own_words = words.hashes[words.bounds[short][owners] + places]
+        np.add.at(whole, owners, combine(own_words, places))
         tokens = np.insert(tokens, np.searchsorted(firsts, words.bounds[short]), whole >> 8)
 
         if frequent is not None:
@@ -94,21 +98,27 @@ class ShingleSimilarity:
         return tokens[distinct], counts - np.bincount(rows[~distinct], minlength=len(texts))
 
     def routing_keys(self, texts: pa.Array, frequent: pd.Index) -> tuple[np.ndarray, np.ndarray]:
-        """Keys of which any two linked texts share one, and the text that each belongs to.
+        """Keys of which linked texts share ``fewest_common_keys``, and the text of each.
 
-        A key is a leading token and the size band of the larger set. The later a first common
-        token comes in a set, the smaller the other set has to be.
+        A key is a leading token and the size band of the larger set. The later the first common
+        tokens come in a set, the smaller the other set has to be.
         """
         tokens, sizes = self.sets(texts, frequent)
         share, whole = exact_fraction(self.threshold).as_integer_ratio()
-        owners, places = enumerate_groups(np.minimum(sizes * (whole - share) // whole + 1, sizes))
+        leading = sizes * (whole - share) // whole + sizes // _TOKENS_PER_SPARE_KEY + 1
+        owners, places = enumerate_groups(np.minimum(leading, sizes))
         own = sizes[owners]
-        largest = np.maximum((own - places) * (whole + share) // share - own, own)
+        overlap = np.minimum(own - places + own // _TOKENS_PER_SPARE_KEY, own)
+        largest = np.maximum(overlap * (whole + share) // share - own, own)
         bands = np.log([own, largest]) / np.log(max(whole / share, _NARROWEST_BAND))
         first, last = bands.astype(np.int64)
-        leading, steps = enumerate_groups(last - first + 1)
+        chosen, steps = enumerate_groups(last - first + 1)
         tokens = mix(tokens[bounds_of(sizes)[owners] + places])
-        return combine(tokens[leading], first[leading] + steps), owners[leading]
+        return combine(tokens[chosen], first[chosen] + steps), owners[chosen]
+
+    def fewest_common_keys(self, size: int | Column) -> float | Column:
+        """A set of this size shares more routing keys than this with any that it links with."""
+        return size * self.threshold / _TOKENS_PER_SPARE_KEY
 
     def join(self, texts: pa.Array) -> SignatureJoin:
         return SignatureJoin(*self.sets(texts), self.threshold)
@@ -166,7 +176,7 @@ def drop_near_duplicates(
 def _rows_and_members(
     documents: DataFrame, similarity: ShingleSimilarity, steps: Steps
 ) -> tuple[DataFrame, DataFrame]:
-    """A narrow table of all rows, and the texts that share a leading shingle, in their groups."""
+    """A narrow table of all rows, and the texts that share enough leading shingles, in their groups."""
     require_columns(documents, ["doc_id", "text"], "the documents")
     texts = documents.select("doc_id", document_key().alias("id"), whole_text().alias("text"))
     sized = annotate(
@@ -189,10 +199,13 @@ def _rows_and_members(
         return leading_shingles
 
     tagged = texts.select("id", F.col("id.text_hash").alias("tag"), "text")
-    leading = F.floor(F.col("n_shingles") * (1 - similarity.threshold)) + 1
-    expected = rows.agg(F.zeroifnull(F.sum(leading))).first()[0]
-    postings = shared_postings(tagged.drop("id"), prepare, expected)
-    return rows, group_members(tagged, postings, steps)
+    keys = F.ceil(F.col("n_shingles") * 2 * (1 - similarity.threshold + 1 / _TOKENS_PER_SPARE_KEY))
+    expected = rows.agg(F.zeroifnull(F.sum(keys))).first()[0]
+    postings = steps.save(shared_postings(tagged.drop("id"), prepare, expected))
+    sizes = rows.select(F.col("id.text_hash").alias("tag"), "n_shingles").distinct()
+    enough = F.col("count") >= similarity.fewest_common_keys(F.col("n_shingles"))
+    hopeful = steps.save(postings.groupBy("tag").count().join(sizes, "tag").where(enough))
+    return rows, group_members(tagged, steps.save(postings.join(hopeful, "tag", "semi")), steps)
 
 
 def _frequent_shingles(texts: DataFrame, similarity: ShingleSimilarity, steps: Steps) -> np.ndarray:
@@ -259,7 +272,7 @@ def _met_before(earlier: pa.ListArray, left: np.ndarray, right: np.ndarray) -> n
 
 
 def _classes(rows: DataFrame, links: DataFrame, steps: Steps) -> DataFrame:
-    """Each distinct text with words: ``digest``, first ``id``, ``copies`` and component ``root``."""
+    """Each distinct text with words: ``digest``, first ``id``, ``copies`` and ``root``."""
     distinct = (
         rows.where("n_shingles > 0")
         .groupBy("digest")

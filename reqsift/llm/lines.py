@@ -129,7 +129,8 @@ def deduplicate_lines(
         places = steps.save(lines.select("id", digest(F.col("text")).alias("digest")))
         expected = places.count() * similarity.bands
         postings = shared_postings(lines.drop("id"), lambda: similarity.band_keys, expected)
-        links = spanning_links(group_members(lines, postings, steps), similarity.connect, steps)
+        members = group_members(lines, steps.save(postings), steps)
+        links = spanning_links(members, similarity.connect, steps)
         # The first of some equal lines goes unless it is a root, and the others go in any case.
         united = find_roots(links, steps).select(F.col("node").alias("id"))
         firsts = places.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n"))

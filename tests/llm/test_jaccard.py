@@ -43,7 +43,8 @@ def documents():
     texts += [tie, tie[:12], tie[3:], base, base, [word.title() for word in base]]
     texts += [prose(4, 30) + prose(500 + seed, seed) for seed in range(12)]
     texts += [["Two", "words"], ["two\n", " WORDS"], ["words", "two"], ["again"] * 9]
-    return [*enumerate(map(" ".join, texts), start=-5), (None, " ".join(tie)), *corpus.ODD_DOCUMENTS]
+    numbered = enumerate(map(" ".join, texts), start=-5)
+    return [*numbered, (None, " ".join(tie)), *corpus.ODD_DOCUMENTS]
 
 
 def test_join_of_split_groups_and_odd_rows(spark, documents, small_blocks):
@@ -88,11 +89,12 @@ def test_trees_find_every_similar_pair(monkeypatch, bits, split):
     st.lists(st.sets(st.integers(0, 24), max_size=12), min_size=2, max_size=12),
     st.sampled_from([30, 50, 80, 100]),
 )
-def test_linked_texts_share_a_routing_key(gaps, percent):
+def test_linked_texts_share_enough_routing_keys(gaps, percent):
     texts = [" ".join("w" * n for n in range(1, 26) if n - 1 not in gap) for gap in gaps]
     similarity = ShingleSimilarity(words=1, threshold=percent / 100)
     frequent = pd.Index(similarity.sets(pa.array(texts[:1]))[0][::3])
     keys, owners = similarity.routing_keys(pa.array(texts), frequent)
     for a, b in combinations(range(len(texts)), 2):
         if alike(shingles(texts[a], 1), shingles(texts[b], 1), percent):
-            assert set(keys[owners == a]) & set(keys[owners == b])
+            common = set(keys[owners == a]) & set(keys[owners == b])
+            assert len(common) > similarity.fewest_common_keys(25 - min(len(gaps[a]), len(gaps[b])))
