@@ -45,7 +45,7 @@ class ToxicityTraining:
     epochs: int = 6
     steps: int = 600
     learning_rate: float = 1.0
-    l1_penalty: float = 1.0
+    l1_penalty: float = 0.3
 
 
 class ToxicityModel(NamedTuple):
@@ -110,8 +110,9 @@ def train_toxicity(
         sentences = Sentences.of(Words(texts[part], ALPHANUMERIC))
         used, local = np.unique(sentences.features, return_inverse=True)
         batches.append((used, sentences._replace(features=local.astype(np.int32)), toxic[part]))
-    weights = _first_weights(batches, toxic.mean())
-    # A weight pays its penalty in equal parts in the batches that use it.
+    head_start = _first_weights(batches, toxic.mean())
+    weights = head_start.copy()
+    # Beyond its head start a weight pays a penalty, in equal parts in the batches that use it.
     uses = np.zeros_like(weights)
     for used, _, _ in batches:
         uses[used] += 1
@@ -123,7 +124,8 @@ def train_toxicity(
             slopes = _slopes(sentences, ToxicityModel(weights[used], bias), labelled)
             gradient = np.bincount(sentences.features, np.repeat(slopes, sentences.sizes))
             squares[used] += gradient**2
-            push = (gradient + training.l1_penalty / uses[used]) / np.sqrt(squares[used])
+            penalty = training.l1_penalty * (weights[used] >= head_start[used]) / uses[used]
+            push = (gradient + penalty) / np.sqrt(squares[used])
             # No weight is negative, so harmless words cannot talk an insult away.
             weights[used] = np.maximum(weights[used] - training.learning_rate * push, 0)
             bias_squares += slopes.sum() ** 2
