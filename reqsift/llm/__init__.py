@@ -9,4 +9,6 @@ these conventions:
 - A smaller ``doc_id`` is earlier, and a null one is later than all others. Rows that agree in
   id and text are one document and get the same result. Different texts under one id are
   different documents, ordered by a hash of the text.
+- Operators that compare documents read them several times, and again after a lost executor.
+  They need a stored table, or filters and projections of one.
 """

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from threading import Lock
 from typing import Any, Self
 
 import numpy as np
@@ -28,6 +31,9 @@ _STEP_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
+_SETTINGS_LOCK = Lock()
+_running_steps: Counter[SparkSession] = Counter()
+_own_settings: dict[SparkSession, dict[str, str]] = {}
 
 
 def whole_text(name: str = "text") -> Column:
@@ -112,6 +118,25 @@ def map_groups(
     return arranged.mapInArrow(whole_groups, schema)
 
 
+@contextmanager
+def _step_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply the settings until the last of the steps that run side by side has ended."""
+    with _SETTINGS_LOCK:
+        _running_steps[spark] += 1
+        _own_settings.setdefault(spark, {name: spark.conf.get(name) for name in _STEP_SETTINGS})
+        for name, value in _STEP_SETTINGS.items():
+            spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _SETTINGS_LOCK:
+            _running_steps[spark] -= 1
+            if not _running_steps[spark]:
+                del _running_steps[spark]
+                for name, value in _own_settings.pop(spark).items():
+                    spark.conf.set(name, value)
+
+
 class Steps:
     """The intermediate tables of one operator, in a new folder inside the shared one.
 
@@ -139,12 +164,5 @@ class Steps:
         return self._write(rows, output_folder(self._spark))
 
     def _write(self, rows: DataFrame, path: str) -> DataFrame:
-        settings = self._spark.conf
-        earlier = {name: settings.get(name) for name in _STEP_SETTINGS}
-        try:
-            for name, value in _STEP_SETTINGS.items():
-                settings.set(name, value)
+        with _step_settings(self._spark):
             return write_table(rows, path)
-        finally:
-            for name, value in earlier.items():
-                settings.set(name, value)

@@ -95,6 +95,20 @@ def mixture_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", *MIXTURE_EXPONENTS, "n_tokens", "probability", "selected")
 
 
+JOBS = (
+    near_duplicate_classes,
+    documents_without_repeated_lines,
+    quality_verdicts,
+    url_verdicts,
+    toxicity_scores,
+    license_labels,
+    benchmark_contamination,
+    page_texts,
+    documents_without_repeated_passages,
+    mixture_sample,
+)
+
+
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The model that the labels of a data folder teach, without the held-out fifth of them."""
     labels = read_table(spark, data_dir, "labels").where(~_held_out())

@@ -7,25 +7,14 @@ import pytest
 
 import corpus_pipeline
 from reqsift.llm import jobs
+from reqsift.llm.__main__ import main
 from reqsift.session import store
 from reqsift.sources.tables import read_table
 from tests.llm import corpus
 from tests.llm.corpus import by_id, prose, table_of, text_of
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
-JOBS = [
-    corpus_pipeline.run,
-    jobs.near_duplicate_classes,
-    jobs.documents_without_repeated_lines,
-    jobs.quality_verdicts,
-    jobs.url_verdicts,
-    jobs.toxicity_scores,
-    jobs.license_labels,
-    jobs.benchmark_contamination,
-    jobs.page_texts,
-    jobs.documents_without_repeated_passages,
-    jobs.mixture_sample,
-]
+JOBS = [corpus_pipeline.run, *jobs.JOBS]
 
 
 @pytest.fixture(scope="module")
@@ -83,3 +72,8 @@ def test_the_whole_pipeline(spark, corpus_dir):
     assert 0.3 * supplied < len(found) < 0.55 * supplied
     lines = [line for row in found.values() for line in row["text"].split("\n") if line.strip()]
     assert len(lines) == len(set(lines))
+
+
+def test_a_job_runs_from_the_command_line(spark, corpus_dir, tmp_path):
+    main(["page_texts", corpus_dir, str(tmp_path)])
+    assert pq.read_table(tmp_path / "result").column_names == ["page_id", "url", "text"]
