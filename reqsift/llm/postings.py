@@ -84,5 +84,7 @@ def _packed(records: np.ndarray, shards: int) -> pa.RecordBatch:
     shard = (combine(records["key"], records["tag"] * scattered) % shards).astype(np.int64)
     order = np.argsort(shard)
     starts = np.flatnonzero(run_starts(shard[order]))
-    parts = [part.tobytes() for part in np.split(records.take(order), starts[1:])]
+    offsets = (np.append(starts, len(records)) * records.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.take(order))]
+    parts = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
     return pa.record_batch({"shard": shard[order[starts]], "records": parts})
