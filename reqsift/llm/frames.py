@@ -62,7 +62,9 @@ def with_findings(documents: DataFrame, findings: DataFrame) -> DataFrame:
     key = f"key_{uuid.uuid4().hex}"
     names = [name for name in findings.columns if name != "document"]
     keyed = documents.withColumn(key, document_key()).drop(*names)
-    return keyed.join(findings.withColumnRenamed("document", key), key, "left").drop(key)
+    # Findings grow with the corpus, so they are never broadcast.
+    findings = findings.withColumnRenamed("document", key).hint("merge")
+    return keyed.join(findings, key, "left").drop(key)
 
 
 def annotate(
