@@ -176,7 +176,7 @@ def drop_near_duplicates(
 def _rows_and_members(
     documents: DataFrame, similarity: ShingleSimilarity, steps: Steps
 ) -> tuple[DataFrame, DataFrame]:
-    """A narrow table of all rows, and the texts that share enough leading shingles, in their groups."""
+    """A narrow table of all rows, and the groups of texts that share enough leading shingles."""
     require_columns(documents, ["doc_id", "text"], "the documents")
     texts = documents.select("doc_id", document_key().alias("id"), whole_text().alias("text"))
     sized = annotate(
