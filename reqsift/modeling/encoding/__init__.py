@@ -18,18 +18,18 @@ from pyspark.sql import functions as F
 from reqsift.modeling.encoding.broadcast import BroadcastEncoder
 from reqsift.modeling.encoding.joined import JoinEncoder
 from reqsift.modeling.entries import TERM_PREFIX, has_prefix
-from reqsift.operators.lookups import measure
+from reqsift.operators.lookups import measure_stored
 from reqsift.settings import FeatureSettings
 
 
 def encoder_for(table: DataFrame, settings: FeatureSettings) -> BroadcastEncoder | JoinEncoder:
-    """Choose how to apply a feature table, by its measured size.
+    """Choose how to apply a materialised feature table, by its measured size.
 
     For the encoders, a term is weighted by its ``idf`` and any other feature by its
     ``factor``; the one that does not apply is 0.
     """
     is_term = has_prefix(TERM_PREFIX)
-    weights = measure(
+    weights = measure_stored(
         table.select(
             F.col("model_id").cast("long"),
             "feature",

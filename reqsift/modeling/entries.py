@@ -93,7 +93,8 @@ def _blocks(
         cells = np.indices((batch.num_rows, len(LEXICAL_FEATURES))).reshape(2, -1)
         values = batch["_lexical"].flatten().to_numpy()
         yield LEXICAL_PREFIX, TermCounts(pa.array(LEXICAL_FEATURES), *cells, values)
-    for counts in count_terms(batch["_text"], settings.text, stems):
-        yield TERM_PREFIX, counts
+    if stems is None or len(stems):
+        for counts in count_terms(batch["_text"], settings.text, stems):
+            yield TERM_PREFIX, counts
     yield METHOD_PREFIX, count_whole(batch["_method"].cast(pa.string()), np.arange(batch.num_rows))
     yield "", TermCounts.once_in_each(INTERCEPT, batch.num_rows)

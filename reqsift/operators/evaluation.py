@@ -17,7 +17,8 @@ from reqsift.functions.metrics import (
     outcome_counts,
     two_class_metrics,
 )
-from reqsift.operators.roc import average_precision, roc_auc, thresholds
+from reqsift.operators.ordering import OrderedGroups
+from reqsift.operators.roc import average_precision, by_descending_score, roc_auc
 
 HEADLINE_METRICS = ("accuracy", "precision", "recall", "f1", "roc_auc")
 
@@ -49,9 +50,22 @@ def evaluate(
 
     The column ``copies``, if named, tells how many requests each prediction stands for.
     """
+    return evaluate_scores(counted_scores(predictions, by, copies), metrics)
+
+
+def counted_scores(
+    predictions: DataFrame, by: Sequence[str] = ("run_id",), copies: str | None = None
+) -> OrderedGroups:
+    """Classes and outcomes per distinct score, in order. Metrics and ROC curves can share them."""
+    return by_descending_score(predictions, by, *outcome_counts(copies), copies=copies)
+
+
+def evaluate_scores(scores: OrderedGroups, metrics: Sequence[str] = HEADLINE_METRICS) -> DataFrame:
+    """``evaluate`` from the result of ``counted_scores``."""
+    by = scores.groups
     totals = (
-        thresholds(predictions, by, *outcome_counts(copies), copies=copies)
-        .groupBy(*by)
+        scores.with_running_totals("benign", "attacks")
+        .rows.groupBy(*by)
         .agg(
             *(F.sum(name).alias(name) for name in OUTCOMES),
             roc_auc().alias("roc_auc"),

@@ -40,13 +40,17 @@ class Measured(NamedTuple):
 
 def measure(table: DataFrame) -> Measured:
     """Materialise a table, so that the rows which are measured are the ones used."""
+    return measure_stored(materialize(table))
+
+
+def measure_stored(table: DataFrame) -> Measured:
+    """Measure a table that is, or cheaply follows from, a materialised one."""
     row_size = F.lit(8 * len(table.columns)).cast("long")
     for field in table.schema:
         if isinstance(field.dataType, StringType | BinaryType):
             row_size += F.zeroifnull(F.octet_length(field.name))
         elif isinstance(field.dataType, ArrayType | MapType | StructType):
             row_size += F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
-    table = materialize(table)
     return Measured(table, *table.agg(F.count("*"), F.zeroifnull(F.sum(row_size))).first())
 
 

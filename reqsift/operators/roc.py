@@ -21,9 +21,10 @@ def _classes() -> dict[str, Column]:
     return {"benign": F.col("y_true") == BENIGN, "attacks": F.col("y_true") == ATTACK}
 
 
-def _by_descending_score(
+def by_descending_score(
     predictions: DataFrame, by: Sequence[str], *also: Column, copies: str | None = None
 ) -> OrderedGroups:
+    """The classes, and any aggregates in ``also``, counted per group and distinct score."""
     counts = (count_where(member, copies).alias(name) for name, member in _classes().items())
     scores = predictions.groupBy(*by, "y_score").agg(*counts, *also)
     return OrderedGroups.of(scores, by, [F.desc("y_score")])
@@ -37,7 +38,7 @@ def thresholds(
     ``benign`` and ``attacks`` count the rows at that score, ``running_benign`` and
     ``running_attacks`` those at or above it, ``total_benign`` and ``total_attacks`` all.
     """
-    scores = _by_descending_score(predictions, by, *also, copies=copies)
+    scores = by_descending_score(predictions, by, *also, copies=copies)
     return scores.with_running_totals(*_classes()).rows
 
 
@@ -59,11 +60,15 @@ def average_precision() -> Column:
 
 def roc_curves(predictions: DataFrame) -> DataFrame:
     """Each run's ROC curve from the origin, without the points that only repeat a step."""
+    return roc_curves_of(by_descending_score(predictions, ["run_id"]))
+
+
+def roc_curves_of(scores: OrderedGroups) -> DataFrame:
+    """``roc_curves`` from the result of ``by_descending_score``."""
     step = F.col("step")
     is_corner = F.isnull("previous_step") | ~step.eqNullSafe(F.col("next_step"))
     corners = (
-        _by_descending_score(predictions, ["run_id"])
-        .with_column("step", F.struct("benign", "attacks"))
+        scores.with_column("step", F.struct("benign", "attacks"))
         .with_neighbours("step")
         .with_column("corner", is_corner.cast("int"))
         .with_running_totals("benign", "attacks", "corner")

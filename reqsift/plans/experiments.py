@@ -17,7 +17,13 @@ from reqsift.modeling.search import SearchResult, tune
 from reqsift.operators.cleaning import CLEAN_COLUMNS, binary_only
 from reqsift.operators.coefficients import chart_bars, top_coefficients
 from reqsift.operators.errors import misclassified
-from reqsift.operators.evaluation import as_predictions, confusion_cells, evaluate, ranked_metrics
+from reqsift.operators.evaluation import (
+    as_predictions,
+    confusion_cells,
+    counted_scores,
+    evaluate_scores,
+    ranked_metrics,
+)
 from reqsift.operators.histograms import class_histograms, score_histograms
 from reqsift.operators.lexical import extract_lexical
 from reqsift.operators.profiling import (
@@ -27,7 +33,7 @@ from reqsift.operators.profiling import (
     method_shares,
     overall_statistics,
 )
-from reqsift.operators.roc import roc_curves
+from reqsift.operators.roc import roc_curves_of
 from reqsift.operators.sampling import TEST, TRAIN, sample, split, summarize_split
 from reqsift.plans import reports
 from reqsift.plans.ingestion import ingest_folder
@@ -179,12 +185,16 @@ def _describe_model(search: SearchResult, output_dir: str, settings: ExperimentS
 
 
 def _chart_scores(tested: DataFrame, output_dir: str, bins: int) -> None:
-    _write_chart(roc_curves(tested), output_dir, "roc_curve")
     _write_chart(score_histograms(tested, bins), output_dir, "score_histogram")
 
 
 def _report_metrics(tested: DataFrame, output_dir: str) -> None:
-    evaluation = materialize(evaluate(tested))
-    reports.write_evaluation(evaluation, tested, output_dir)
-    _write_chart(confusion_cells(evaluation), output_dir, "confusion_matrix")
-    _write_chart(ranked_metrics(evaluation), output_dir, "metric_summary")
+    scores = counted_scores(tested)
+    evaluation = materialize(evaluate_scores(scores))
+    run_concurrently(
+        tested.sparkSession,
+        partial(reports.write_evaluation, evaluation, tested, output_dir),
+        partial(_write_chart, confusion_cells(evaluation), output_dir, "confusion_matrix"),
+        partial(_write_chart, ranked_metrics(evaluation), output_dir, "metric_summary"),
+        partial(_write_chart, roc_curves_of(scores), output_dir, "roc_curve"),
+    )
