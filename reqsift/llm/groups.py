@@ -7,10 +7,12 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reqsift.llm.frames import Steps, map_groups
+from reqsift.llm.words import bounds_of, run_starts
 
 # A block holds about this many bytes of text. Each member also counts a fixed amount, which
 # bounds the number of short texts in it.
@@ -21,6 +23,9 @@ _BYTES_PER_MEMBER = 2048
 # About this many members of a group are copied into each of its blocks, to tie them together.
 _ANCHORS = 16
 
+# Small groups are searched together, up to this much text. A link between them is a link too.
+_BYTES_PER_CALL = 8192
+
 TILE = ("group", "first_block", "second_block")
 
 
@@ -69,7 +74,9 @@ def spanning_links(
 
     def roots(batch: pa.RecordBatch, bounds: np.ndarray) -> pa.RecordBatch:
         texts = batch["text"]
-        found = [start + connect(texts[start:end]) for start, end in pairwise(bounds)]
+        offsets = bounds_of(pc.binary_length(texts).to_numpy())[bounds[:-1]]
+        cuts = [*bounds[:-1][run_starts(offsets // _BYTES_PER_CALL)], len(texts)]
+        found = [start + connect(texts[start:end]) for start, end in pairwise(cuts)]
         root = batch["id"].take(np.concatenate(found))
         return batch.select(["group", "id"]).append_column("root", root)
 
