@@ -10,13 +10,13 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
 from reqsift.llm.signature_trees import exact_fraction
-from reqsift.llm.words import LOWER_CASED, Words, bounds_of, combine
+from reqsift.llm.words import LOWER_CASED, Words, bounds_of, combine, run_starts
 
 # Equal hashes are ranked by a scrambled position, which keeps the tree of a repetitive text
 # shallow. The second number undoes the first, modulo 2 ** 32.
 _SCRAMBLE = np.uint32(0x9E3779B1)
 _UNSCRAMBLE = np.uint32(pow(int(_SCRAMBLE), -1, 1 << 32))
-_PASSAGES_IN_HAND = 1 << 12
+PASSAGES_IN_HAND = 1 << 12
 
 
 @dataclass(frozen=True)
@@ -72,17 +72,27 @@ class PassageSimilarity:
                 ranges = np.column_stack([left, centres, centres + 1, right]).reshape(-1, 2)
         return tuple(np.concatenate(nodes, axis=1))
 
-    def fingerprints(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The first word of every passage, and a hash that is equal if their shingles are."""
-        firsts, shingles = words.ngrams(self.shingle_words)
-        starts = self._passage_starts(words.rows[firsts])
-        return firsts[starts], self._sums(shingles, starts)
+    def passage_starts(self, rows: np.ndarray) -> np.ndarray:
+        """The shingles at which a passage begins, given the text of each shingle."""
+        return np.flatnonzero(rows[: max(len(rows) - self.width + 1, 0)] == rows[self.width - 1 :])
 
-    def repeated_words(self, words: Words, sources: pa.Array) -> np.ndarray:
+    def set_sizes(self, shingles: np.ndarray) -> np.ndarray:
+        """The number of distinct shingles in a passage that begins at each of them."""
+        order = np.argsort(shingles, kind="stable")
+        again = ~run_starts(shingles[order])[1:] & (np.diff(order) < self.width)
+        size = len(shingles)
+        opened = np.bincount(np.maximum(order[1:][again] - self.width + 1, 0), minlength=size)
+        closed = np.bincount(order[:-1][again] + 1, minlength=size)
+        return self.width - np.cumsum(opened - closed)
+
+    def repeated_words(
+        self, words: Words, sources: pa.Array, exhaustive: bool = False
+    ) -> np.ndarray:
         """Which words lie in a passage that is alike to one in the source text of the same row.
 
         A passage is compared with one of the same shingles, if any, and with those that align
         with it at its first and its last common shingle. Words outside these two do not count.
+        If ``exhaustive``, a passage that this leaves open is compared at all other alignments.
         """
         theirs = Words(sources, LOWER_CASED)
         firsts, own = words.ngrams(self.shingle_words)
@@ -93,30 +103,31 @@ class PassageSimilarity:
         places = pd.Index(other[originals]).get_indexer(own)
         common, before = np.flatnonzero(places >= 0), bounds_of(places >= 0)
 
-        starts = self._passage_starts(rows)
+        starts = self.passage_starts(rows)
         lacking = bounds_of((places < 0) & ~pd.Index(own).duplicated())
         found, missing = (sums[starts + self.width] - sums[starts] for sums in (before, lacking))
         starts = starts[(found > 0) & self._reaches(found, found + missing)]
         ends = common[np.stack([before[starts], before[starts + self.width] - 1])]
-        their_passages = self._sums(other, self._passage_starts(their_rows))
+        their_passages = self._sums(other, self.passage_starts(their_rows))
         alike = pd.Index(self._sums(own, starts)).isin(their_passages)
         their_bounds = np.searchsorted(their_firsts, theirs.bounds)
         lowest, highest = their_bounds[rows[starts]], their_bounds[rows[starts] + 1] - self.width
         aligned = np.clip(originals[places[ends]] - (ends - starts), lowest, highest)
         for partners, is_new in zip(aligned, (True, aligned[0] != aligned[1])):
             pending = np.flatnonzero(~alike & is_new & (lowest <= highest))
-            for done in range(0, len(pending), _PASSAGES_IN_HAND):
-                part = pending[done : done + _PASSAGES_IN_HAND]
+            for done in range(0, len(pending), PASSAGES_IN_HAND):
+                part = pending[done : done + PASSAGES_IN_HAND]
                 alike[part] = self._alike(own, starts[part], other, partners[part])
+        if exhaustive:
+            for left in np.flatnonzero(~alike & (lowest <= highest)):
+                source = other[lowest[left] : highest[left] + self.width]
+                alike[left] = self._alike_anywhere(own[starts[left] :][: self.width], source)
 
         size = len(words.hashes) + 1
         opened = np.bincount(firsts[ends[0, alike]], minlength=size)
         closed = np.bincount(firsts[ends[1, alike]] + self.shingle_words, minlength=size)
         return np.cumsum(opened - closed)[:-1] > 0
 
-    def _passage_starts(self, rows: np.ndarray) -> np.ndarray:
-        return np.flatnonzero(rows[: max(len(rows) - self.width + 1, 0)] == rows[self.width - 1 :])
-
     def _sums(self, shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
         running = np.insert(np.cumsum(shingles), 0, 0)
         return running[starts + self.width] - running[starts]
@@ -125,6 +136,13 @@ class PassageSimilarity:
         least = exact_fraction(self.threshold)
         return overlap * least.denominator >= union * least.numerator
 
+    def _alike_anywhere(self, passage: np.ndarray, source: np.ndarray) -> bool:
+        members = np.unique(passage)
+        before = bounds_of(members.take(np.searchsorted(members, source), mode="clip") == source)
+        common = before[self.width :] - before[: -self.width]
+        partners = np.flatnonzero(self._reaches(common, len(members)))
+        return self._alike(passage, np.zeros_like(partners), source, partners).any()
+
     def _alike(
         self, own: np.ndarray, starts: np.ndarray, other: np.ndarray, partners: np.ndarray
     ) -> np.ndarray:

@@ -10,19 +10,23 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reqsift.functions.batches import text_slices
 from reqsift.llm.compact_windows import PassageSimilarity
 from reqsift.llm.frames import NO_ID, Steps, document_key, whole_text, with_findings, without
+from reqsift.llm.passage_probes import ChosenPassages, Occurrences
 from reqsift.llm.postings import Postings, shared_postings
-from reqsift.llm.words import LOWER_CASED, Words, run_starts
+from reqsift.llm.words import LOWER_CASED, Words, combine, run_starts
 from reqsift.validation import require_columns
 
 _WINDOW = {"doc_id": "long", "function": "int", "low": "int", "high": "int", "end": "int"}
+_HOLDER = {"doc_id": "long", "size": "int", "low": "int", "end": "int"}
+_PROBE = ("key", "tag", "doc_id", "size", "low", "end", "last_start", "first_end")
 _SPAN = "tag long, source_id long, start int, end int"
 _RESULT = (
     "text string, n_removed_words long, removed_spans array<struct<start: long, end: long>>, "
@@ -30,6 +34,9 @@ _RESULT = (
 )
 _BYTES_PER_WORD = 6
 
+# Each wave brings a passage about this many times as many partners as the wave before.
+_WAVE_GROWTH = 16
+
 
 def deduplicate_passages(
     documents: DataFrame, similarity: PassageSimilarity = PassageSimilarity()
@@ -40,10 +47,10 @@ def deduplicate_passages(
     and the sorted ``source_doc_ids`` of the documents that they repeat. A null text, one shorter
     than a passage, and repeats within one document stay as they are.
 
-    Windows with one min-hash are clustered around their earliest, so that a passage of a million
-    documents makes a million comparisons. Whatever is removed was verified exactly, and a last
-    exact step ensures that no passage is left verbatim in two documents. An edited copy can stay
-    if it is alike only to passages that are not the earliest of their clusters.
+    A window first meets the earliest one of its min-hash, so that a passage of a million
+    documents makes a million comparisons. The candidates that this leaves whole are then joined
+    with each other exactly, with no limit on partners. Whatever is removed was verified, and of
+    two alike passages with enough equal min-hashes at most one stays whole.
     """
     require_columns(documents, ["doc_id", "text"], "the documents")
     texts = documents.select(document_key().alias("document"), whole_text().alias("text"))
@@ -52,11 +59,13 @@ def deduplicate_passages(
     expected = 2 * similarity.hashes * size // (_BYTES_PER_WORD * similarity.width)
     with Steps(documents.sparkSession) as steps:
         windows = steps.save(_shared_windows(texts, similarity, expected))
-        regions = steps.save(_candidate_regions(_after_earliest(windows, steps), similarity))
+        pairs = _after_earliest(windows, steps)
+        regions = steps.save(_candidate_regions(pairs, similarity.agreeing))
         spans = steps.save(_verified_spans(regions, texts, similarity, steps))
-        left = steps.save(_passages_left_in_common(texts, windows, spans, similarity, steps))
-        verbatim = _after_earliest(left, steps).select("tag", "source.doc_id", "low", "end")
-        cuts = _cuts_by_text(spans.union(verbatim))
+        rest = steps.save(_with_windows_and_cuts(texts, windows, spans))
+        for more in _spans_among_the_rest(rest, similarity, steps):
+            spans = spans.union(more)
+        cuts = _cuts_by_text(spans)
         keys = steps.save(texts.select("tag", "document").distinct())
         cuts = steps.result(keys.join(cuts, "tag").select("document", "removed_spans"))
     return _cut_out(with_findings(documents, cuts))
@@ -88,7 +97,7 @@ def _after_earliest(postings: DataFrame, steps: Steps) -> DataFrame:
     return postings.join(earliest, "key").where("tag != source.tag")
 
 
-def _candidate_regions(pairs: DataFrame, similarity: PassageSimilarity) -> DataFrame:
+def _candidate_regions(pairs: DataFrame, agreeing: int) -> DataFrame:
     """The interval join: stretches of a document in which enough hashes point at one source.
 
     A sweep over the ends of the windows counts how many of them hold each passage.
@@ -115,13 +124,17 @@ def _candidate_regions(pairs: DataFrame, similarity: PassageSimilarity) -> DataF
             *(F.min(name).alias(name) for name in ("low", "source_low")),
             *(F.max(name).alias(name) for name in ("end", "source_end", "depth")),
         )
-        .where(F.col("depth") >= similarity.agreeing)
+        .where(F.col("depth") >= agreeing)
         .drop("region", "depth")
     )
 
 
 def _verified_spans(
-    regions: DataFrame, texts: DataFrame, similarity: PassageSimilarity, steps: Steps
+    regions: DataFrame,
+    texts: DataFrame,
+    similarity: PassageSimilarity,
+    steps: Steps,
+    exhaustive: bool = False,
 ) -> DataFrame:
     """Compare each region with its source. Only texts that take part in one are read again."""
 
@@ -130,7 +143,8 @@ def _verified_spans(
             for part in text_slices(pc.binary_join_element_wise(whole["own"], whole["other"], "")):
                 batch = whole[part]
                 words = Words(batch["own"], LOWER_CASED)
-                repeated = np.flatnonzero(similarity.repeated_words(words, batch["other"]))
+                is_repeated = similarity.repeated_words(words, batch["other"], exhaustive)
+                repeated = np.flatnonzero(is_repeated)
                 opens = run_starts(repeated - np.arange(len(repeated)), words.rows[repeated])
                 first, last = repeated[opens], repeated[np.roll(opens, -1)]
                 found = batch.select(["tag", "source_id", "low"]).take(words.rows[first])
@@ -145,7 +159,8 @@ def _verified_spans(
 
     tags = regions.select(F.explode(F.array("tag", "source_tag")).alias("tag"))
     tags = steps.save(tags.distinct())
-    involved = steps.save(texts.dropDuplicates(["tag"]).join(tags, "tag", "left_semi"))
+    distinct = texts.select("tag", "doc_id", "text").dropDuplicates(["tag"])
+    involved = steps.save(distinct.join(tags, "tag", "left_semi"))
     sources = involved.select(F.col("tag").alias("source_tag"), "doc_id", "text")
     with_sources = regions.join(sources, "source_tag").select(
         "tag",
@@ -160,48 +175,125 @@ def _verified_spans(
     return both.mapInArrow(verify, _SPAN)
 
 
-def _passages_left_in_common(
-    texts: DataFrame,
-    windows: DataFrame,
-    spans: DataFrame,
-    similarity: PassageSimilarity,
-    steps: Steps,
-) -> DataFrame:
-    """The passages that no span touches and that another document has verbatim.
+def _with_windows_and_cuts(texts: DataFrame, windows: DataFrame, spans: DataFrame) -> DataFrame:
+    """The distinct texts with a ``shared`` window that no one of their ``removed_spans`` covers."""
+    cuts = _cuts_by_text(spans)
+    stretch = F.struct(F.col("low").alias("start"), F.col("high").alias("end"), "function")
+    shared = windows.groupBy("tag").agg(F.collect_set(stretch).alias("shared"))
 
-    Verbatim copies share all their windows, so the shared windows of one function hold them all.
-    """
+    def is_open(window: Column) -> Column:
+        def covers(cut: Column) -> Column:
+            return (cut["start"] <= window["start"]) & (window["end"] <= cut["end"])
+
+        return ~F.exists("removed_spans", covers).eqNullSafe(True)
+
+    left = shared.join(cuts, "tag", "left").withColumn("shared", F.filter("shared", is_open))
+    distinct = texts.select("tag", "doc_id", "text").dropDuplicates(["tag"])
+    return distinct.join(left.where(F.size("shared") > 0).hint("merge"), "tag")
 
-    def fingerprints(batch: pa.RecordBatch) -> Postings:
-        words = Words(batch["text"], LOWER_CASED)
-        first, keys = similarity.fingerprints(words)
-        removed = np.insert(np.cumsum(_words_within(words, batch["removed_spans"])), 0, 0)
-        untouched = removed[first + similarity.words] == removed[first]
-        chosen = untouched & _words_within(words, batch["shared"])[first]
-        places = {"end": words.ends[first[chosen] + similarity.words - 1]}
-        return {"key": keys[chosen], **_located(batch, words, first[chosen], places)}
-
-    windows = windows.where("function = 0")
-    stretch = F.struct(F.col("low").alias("start"), F.col("high").alias("end"))
-    shared = windows.groupBy("tag").agg(F.collect_set(stretch).alias("shared"))
-    chosen = texts.select("tag", "doc_id", "text").dropDuplicates(["tag"]).join(shared, "tag")
-    size = windows.agg(F.zeroifnull(F.sum(F.col("high") - F.col("low")))).first()[0]
-    return shared_postings(
-        steps.save(chosen.join(_cuts_by_text(spans), "tag", "left")),
-        lambda: fingerprints,
-        size // _BYTES_PER_WORD,
-        {"doc_id": "long", "low": "int", "end": "int"},
-    )
 
+def _spans_among_the_rest(
+    rest: DataFrame, similarity: PassageSimilarity, steps: Steps
+) -> Iterator[DataFrame]:
+    """Join the candidate passages that are still whole, and yield the spans of each wave.
 
-def _words_within(words: Words, stretches: pa.ListArray) -> np.ndarray:
-    """Which words begin inside one of the stretches that their text lists."""
+    A passage meets the earlier holders of its rarest shingles in waves of growing size, until it
+    is cut or has met them all. In a family of copies nearly all are cut by the first few, so each
+    wave costs about as much as the first, however large the family is.
+    """
+    holders = steps.save(_shared_shingles(rest, similarity))
+    order = F.struct("doc_id", "tag")
+    groups = steps.save(
+        holders.groupBy("key", "size").agg(F.count("*").alias("n"), F.min(order).alias("first"))
+    )
+    probes = steps.save(_probes(rest, holders, groups, similarity, steps))
+    probes = probes.withColumnRenamed("size", "largest").join(groups, "key")
+    probes = steps.save(probes.where("size <= largest").where(order > F.col("first")))
+    draw = F.shiftrightunsigned("tag", 11) / 2.0**53
+    turn = F.when(order == F.col("first"), 0).otherwise(draw * F.col("n"))
+    source = F.struct("doc_id", "tag", "low", "end").alias("source")
+    met, reach = 0, _WAVE_GROWTH
+    while not probes.isEmpty():
+        sought = steps.save(probes.select(groups.columns).distinct())
+        wave = holders.join(sought, ["key", "size"]).where((turn >= met) & (turn < reach))
+        wave = steps.save(wave.select("key", "size", source))
+        pairs = probes.join(wave, ["key", "size"]).withColumn("high", F.col("end"))
+        pairs = pairs.where(F.struct("source.doc_id", "source.tag") < order)
+        regions = steps.save(_candidate_regions(pairs, agreeing=1))
+        spans = steps.save(_verified_spans(regions, rest, similarity, steps, exhaustive=True))
+        yield spans
+        met, reach = reach, reach * _WAVE_GROWTH
+        cuts = spans.select(F.struct("*").alias("cut"))
+        is_cut = F.expr("cut.tag = tag AND cut.start < first_end AND cut.end > last_start")
+        probes = steps.save(probes.where(F.col("n") > met).join(cuts, is_cut, "left_anti"))
+
+
+def _shared_shingles(rest: DataFrame, similarity: PassageSimilarity) -> DataFrame:
+    """The shingles that whole candidate passages of several texts hold."""
+
+    def held(batch: pa.RecordBatch) -> Postings:
+        words, passages = _whole_candidates(batch, similarity)
+        found = _in_bytes(batch, words, passages.held(), similarity)
+        return {name: found[name] for name in ("key", "tag", *_HOLDER)}
+
+    size = rest.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
+    return shared_postings(rest, lambda: held, size // _BYTES_PER_WORD, _HOLDER)
+
+
+def _probes(
+    rest: DataFrame,
+    holders: DataFrame,
+    groups: DataFrame,
+    similarity: PassageSimilarity,
+    steps: Steps,
+) -> DataFrame:
+    """The rarest shingles of the passages that earlier documents hold enough shingles of."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (whole[part] for whole in batches for part in text_slices(whole["text"])):
+            words, passages = _whole_candidates(batch, similarity)
+            keys, counts = (field.to_numpy() for field in batch["known"].flatten().flatten())
+            listed = pd.Index(combine(keys, pc.list_parent_indices(batch["known"]).to_numpy()))
+            places = listed.get_indexer(combine(passages.keys, passages.rows))
+            chosen = passages.probes(np.where(places >= 0, counts[places], 0))
+            yield pa.record_batch(_in_bytes(batch, words, chosen, similarity)).select(_PROBE)
+
+    totals = groups.groupBy("key").agg(F.sum("n").alias("n"), F.min("first").alias("first"))
+    later = holders.join(steps.save(totals), "key").where("tag != first.tag")
+    known = later.groupBy("tag").agg(F.collect_set(F.struct("key", "n")).alias("known"))
+    schema = ", ".join(f"`{name}` long" for name in _PROBE)
+    return rest.join(known.hint("merge"), "tag").mapInArrow(choose, schema)
+
+
+def _whole_candidates(
+    batch: pa.RecordBatch, similarity: PassageSimilarity
+) -> tuple[Words, ChosenPassages]:
+    words = Words(batch["text"], LOWER_CASED)
+    wanted = _stretches_per_word(words, batch["shared"]) >= similarity.agreeing
+    removed = _stretches_per_word(words, batch["removed_spans"]) > 0
+    return words, ChosenPassages(words, wanted, removed, similarity)
+
+
+def _in_bytes(
+    batch: pa.RecordBatch, words: Words, found: Occurrences, similarity: PassageSimilarity
+) -> Postings:
+    places = {
+        "end": words.ends[found.last_passage + similarity.words - 1],
+        "last_start": words.starts[found.last_seen],
+        "first_end": words.ends[found.first_seen + similarity.shingle_words - 1],
+    }
+    located = _located(batch, words, found.first_passage, places)
+    return {"key": found.keys, "size": found.sizes, **located}
+
+
+def _stretches_per_word(words: Words, stretches: pa.ListArray) -> np.ndarray:
+    """In how many of the stretches that its text lists each word begins."""
     origins = words.origins[pc.list_parent_indices(stretches).to_numpy()]
     changes = np.zeros(len(words.starts) + 1, dtype=np.int64)
     for name, change in (("start", 1), ("end", -1)):
         offsets = stretches.flatten().field(name).to_numpy()
         np.add.at(changes, np.searchsorted(words.starts, origins + offsets), change)
-    return np.cumsum(changes)[:-1] > 0
+    return np.cumsum(changes)[:-1]
 
 
 def _cuts_by_text(spans: DataFrame) -> DataFrame:

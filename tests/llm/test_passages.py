@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 
 from reqsift.llm import jobs
 from reqsift.llm.compact_windows import PassageSimilarity
+from reqsift.llm.passage_probes import ChosenPassages
 from reqsift.llm.passages import deduplicate_passages
 from reqsift.llm.words import LOWER_CASED, Words, combine
 from tests.comparison import rows_of
@@ -22,8 +24,11 @@ def words_of(text: str | None) -> list[str]:
     return corpus.blank_separated(corpus.folded(text))
 
 
-def brute_force(documents) -> dict[int, set[int]]:
-    """For each document, the starts of the passages that are alike to an earlier document's."""
+def brute_force(documents, removed=None) -> dict[int, set[int]]:
+    """For each document, the starts of the passages that are alike to an earlier document's.
+
+    Passages with one of the ``removed`` words of their document take no part.
+    """
     earlier, found = defaultdict(set), {}
 
     def has_earlier(passage: frozenset) -> bool:
@@ -34,9 +39,14 @@ def brute_force(documents) -> dict[int, set[int]]:
 
     for doc_id, text in sorted(documents):
         shingles = list(map(" ".join, corpus.runs(words_of(text), 5)))
-        passages = list(map(frozenset, corpus.runs(shingles, 46)))
-        found[doc_id] = {start for start, passage in enumerate(passages) if has_earlier(passage)}
-        for passage in passages:
+        gone = removed[doc_id] if removed else set()
+        passages = {
+            start: frozenset(passage)
+            for start, passage in enumerate(corpus.runs(shingles, 46))
+            if gone.isdisjoint(range(start, start + 50))
+        }
+        found[doc_id] = {start for start, passage in passages.items() if has_earlier(passage)}
+        for passage in passages.values():
             for shingle in passage:
                 earlier[shingle].add(passage)
     return found
@@ -60,6 +70,15 @@ def assert_sound_and_complete(documents, found) -> None:
             if removed.isdisjoint(range(start, start + 50)):
                 assert seen.setdefault(passage, doc_id) == doc_id
     assert np.mean(caught) > 0.99
+    removed = {doc_id: removed_words(text, found[doc_id]) for doc_id, text in documents}
+    assert not any(brute_force(documents, removed).values())
+
+
+def embedded(middles: list[list[str]]) -> list[tuple[int, str]]:
+    return [
+        (n, " ".join(prose(1000 + n, 55) + middle + prose(5000 + n, 55)))
+        for n, middle in enumerate(middles)
+    ]
 
 
 def test_planted_passages(spark):
@@ -81,6 +100,54 @@ def test_planted_passages(spark):
     assert (found[1]["source_doc_ids"], found[11]["source_doc_ids"]) == ([0], [10])
 
 
+def test_a_family_whose_earliest_windows_are_all_decoys(spark):
+    passage = prose(3, 60)
+    decoys = [passage[start : start + 20] for start in range(0, 45, 5)]
+    # No two members have fifty words in a row in common.
+    family = [[*passage[:30], f"own{n}", *passage[31:]] for n in range(60)]
+    documents = embedded(decoys + family)
+    found = by_id(deduplicate_passages(table_of(spark, documents)))
+    assert_sound_and_complete(documents, found)
+    whole = [doc_id for doc_id, row in sorted(found.items()) if row["n_removed_words"] < 50]
+    assert whole == list(range(len(decoys) + 1))
+
+
+def test_a_common_phrase_just_short_of_a_passage_seeks_only_smaller_sets():
+    words = Words(pa.array([embedded([prose(4, 44)])[0][1]]), LOWER_CASED)
+    every = np.ones(len(words.hashes), dtype=bool)
+    passages = ChosenPassages(words, every, ~every, PassageSimilarity())
+    frequencies = np.zeros(len(passages.keys), dtype=np.int64)
+    frequencies[55:95] = 1_000_000
+    assert passages.probes(frequencies).sizes.max() < passages.held().sizes.min()
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.text("abc", max_size=24), st.text("abc", max_size=24))
+def test_probes_and_exhaustive_comparison_lose_no_pair(own, other):
+    similarity = PassageSimilarity(words=8, shingle_words=2, threshold=0.6)
+
+    def side(letters: str):
+        words = Words(pa.array([" ".join(letters)]), LOWER_CASED)
+        every = np.ones(len(letters), dtype=bool)
+        sets = list(map(set, corpus.runs(list(corpus.runs(list(letters), 2)), 7)))
+        return words, ChosenPassages(words, every, ~every, similarity), sets
+
+    def sizes_at(found, start: int) -> dict[int, int]:
+        holds = (found.first_passage <= start) & (start <= found.last_passage)
+        return dict(zip(found.keys[holds].tolist(), found.sizes[holds].tolist()))
+
+    (words, ours, our_sets), (_, theirs, their_sets) = side(own), side(other)
+    held = theirs.held()
+    probes = ours.probes(np.isin(ours.keys, held.keys) * (1 + ours.keys % 3))
+    repeated = similarity.repeated_words(words, pa.array([" ".join(other)]), exhaustive=True)
+    for (start, a), (partner, b) in product(enumerate(our_sets), enumerate(their_sets)):
+        if 10 * len(a & b) >= 6 * len(a | b):
+            sought = sizes_at(probes, start)
+            assert any(size <= sought.get(key, 0) for key, size in sizes_at(held, partner).items())
+            common = [at for at in range(start, start + 7) if tuple(own[at : at + 2]) in b]
+            assert repeated[common].all()
+
+
 def test_odd_rows(spark):
     long_text = corpus.ODD_DOCUMENTS[4][1]
     respelled = long_text.replace(" ", "\n").replace("a", "A")
