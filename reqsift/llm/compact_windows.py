@@ -106,7 +106,8 @@ class PassageSimilarity:
         starts = self.passage_starts(rows)
         lacking = bounds_of((places < 0) & ~pd.Index(own).duplicated())
         found, missing = (sums[starts + self.width] - sums[starts] for sums in (before, lacking))
-        starts = starts[(found > 0) & self._reaches(found, found + missing)]
+        hopeful = (found > 0) & self._reaches(found, found + missing)
+        starts, found = starts[hopeful], found[hopeful]
         ends = common[np.stack([before[starts], before[starts + self.width] - 1])]
         their_passages = self._sums(other, self.passage_starts(their_rows))
         alike = pd.Index(self._sums(own, starts)).isin(their_passages)
@@ -119,7 +120,13 @@ class PassageSimilarity:
                 part = pending[done : done + PASSAGES_IN_HAND]
                 alike[part] = self._alike(own, starts[part], other, partners[part])
         if exhaustive:
-            for left in np.flatnonzero(~alike & (lowest <= highest)):
+            smallest = np.full(len(sources), self.width)
+            np.minimum.at(smallest, their_rows, self.set_sizes(other))
+            # All shingles that the source lacks count as one here, which is then taken off.
+            shared = self.set_sizes(np.where(places >= 0, own, 0))[starts] - (found < self.width)
+            beyond = np.maximum(smallest[rows[starts]] - shared, 0)
+            possible = self._reaches(shared, self.set_sizes(own)[starts] + beyond)
+            for left in np.flatnonzero(~alike & possible & (lowest <= highest)):
                 source = other[lowest[left] : highest[left] + self.width]
                 alike[left] = self._alike_anywhere(own[starts[left] :][: self.width], source)
 
@@ -141,6 +148,7 @@ class PassageSimilarity:
         before = bounds_of(members.take(np.searchsorted(members, source), mode="clip") == source)
         common = before[self.width :] - before[: -self.width]
         partners = np.flatnonzero(self._reaches(common, len(members)))
+        partners = partners[np.unique(self._sums(source, partners), return_index=True)[1]]
         return self._alike(passage, np.zeros_like(partners), source, partners).any()
 
     def _alike(

@@ -61,8 +61,9 @@ def deduplicate_passages(
         windows = steps.save(_shared_windows(texts, similarity, expected))
         pairs = _after_earliest(windows, steps)
         regions = steps.save(_candidate_regions(pairs, similarity.agreeing))
-        spans = steps.save(_verified_spans(regions, texts, similarity, steps))
-        rest = steps.save(_with_windows_and_cuts(texts, windows, spans))
+        tags = regions.select(F.explode(F.array("tag", "source_tag")).alias("tag"))
+        spans = steps.save(_verified_spans(regions, _texts_of(tags, texts, steps), similarity))
+        rest = steps.save(_with_windows_and_cuts(texts, windows, spans, similarity.agreeing))
         for more in _spans_among_the_rest(rest, similarity, steps):
             spans = spans.union(more)
         cuts = _cuts_by_text(spans)
@@ -129,14 +130,15 @@ def _candidate_regions(pairs: DataFrame, agreeing: int) -> DataFrame:
     )
 
 
+def _texts_of(tags: DataFrame, texts: DataFrame, steps: Steps) -> DataFrame:
+    distinct = texts.select("tag", "doc_id", "text").dropDuplicates(["tag"])
+    return steps.save(distinct.join(steps.save(tags.distinct()), "tag", "left_semi"))
+
+
 def _verified_spans(
-    regions: DataFrame,
-    texts: DataFrame,
-    similarity: PassageSimilarity,
-    steps: Steps,
-    exhaustive: bool = False,
+    regions: DataFrame, involved: DataFrame, similarity: PassageSimilarity, exhaustive: bool = False
 ) -> DataFrame:
-    """Compare each region with its source. Only texts that take part in one are read again."""
+    """Compare each region with its source, given the distinct texts that take part in one."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -157,10 +159,6 @@ def _verified_spans(
         cut = F.substring(F.col("text").cast("binary"), F.col(low) + 1, F.col(end) - F.col(low))
         return cut.cast("string")
 
-    tags = regions.select(F.explode(F.array("tag", "source_tag")).alias("tag"))
-    tags = steps.save(tags.distinct())
-    distinct = texts.select("tag", "doc_id", "text").dropDuplicates(["tag"])
-    involved = steps.save(distinct.join(tags, "tag", "left_semi"))
     sources = involved.select(F.col("tag").alias("source_tag"), "doc_id", "text")
     with_sources = regions.join(sources, "source_tag").select(
         "tag",
@@ -175,8 +173,10 @@ def _verified_spans(
     return both.mapInArrow(verify, _SPAN)
 
 
-def _with_windows_and_cuts(texts: DataFrame, windows: DataFrame, spans: DataFrame) -> DataFrame:
-    """The distinct texts with a ``shared`` window that no one of their ``removed_spans`` covers."""
+def _with_windows_and_cuts(
+    texts: DataFrame, windows: DataFrame, spans: DataFrame, agreeing: int
+) -> DataFrame:
+    """The distinct texts with enough ``shared`` windows outside their ``removed_spans``."""
     cuts = _cuts_by_text(spans)
     stretch = F.struct(F.col("low").alias("start"), F.col("high").alias("end"), "function")
     shared = windows.groupBy("tag").agg(F.collect_set(stretch).alias("shared"))
@@ -189,7 +189,7 @@ def _with_windows_and_cuts(texts: DataFrame, windows: DataFrame, spans: DataFram
 
     left = shared.join(cuts, "tag", "left").withColumn("shared", F.filter("shared", is_open))
     distinct = texts.select("tag", "doc_id", "text").dropDuplicates(["tag"])
-    return distinct.join(left.where(F.size("shared") > 0).hint("merge"), "tag")
+    return distinct.join(left.where(F.size("shared") >= agreeing).hint("merge"), "tag")
 
 
 def _spans_among_the_rest(
@@ -209,18 +209,27 @@ def _spans_among_the_rest(
     probes = steps.save(_probes(rest, holders, groups, similarity, steps))
     probes = probes.withColumnRenamed("size", "largest").join(groups, "key")
     probes = steps.save(probes.where("size <= largest").where(order > F.col("first")))
+    if probes.isEmpty():
+        return
+    # Holders take their turns in a random order, but the earliest comes first.
     draw = F.shiftrightunsigned("tag", 11) / 2.0**53
-    turn = F.when(order == F.col("first"), 0).otherwise(draw * F.col("n"))
-    source = F.struct("doc_id", "tag", "low", "end").alias("source")
+    sought = steps.save(probes.select(groups.columns).distinct())
+    partners = steps.save(
+        holders.join(sought, ["key", "size"]).select(
+            "key",
+            "size",
+            F.struct("doc_id", "tag", "low", "end").alias("source"),
+            F.when(order == F.col("first"), 0).otherwise(draw * F.col("n")).alias("turn"),
+        )
+    )
+    involved = _texts_of(probes.select("tag").union(partners.select("source.tag")), rest, steps)
     met, reach = 0, _WAVE_GROWTH
     while not probes.isEmpty():
-        sought = steps.save(probes.select(groups.columns).distinct())
-        wave = holders.join(sought, ["key", "size"]).where((turn >= met) & (turn < reach))
-        wave = steps.save(wave.select("key", "size", source))
+        wave = partners.where((F.col("turn") >= met) & (F.col("turn") < reach))
         pairs = probes.join(wave, ["key", "size"]).withColumn("high", F.col("end"))
         pairs = pairs.where(F.struct("source.doc_id", "source.tag") < order)
-        regions = steps.save(_candidate_regions(pairs, agreeing=1))
-        spans = steps.save(_verified_spans(regions, rest, similarity, steps, exhaustive=True))
+        regions = _candidate_regions(pairs, agreeing=1)
+        spans = steps.save(_verified_spans(regions, involved, similarity, exhaustive=True))
         yield spans
         met, reach = reach, reach * _WAVE_GROWTH
         cuts = spans.select(F.struct("*").alias("cut"))
@@ -260,9 +269,12 @@ def _probes(
 
     totals = groups.groupBy("key").agg(F.sum("n").alias("n"), F.min("first").alias("first"))
     later = holders.join(steps.save(totals), "key").where("tag != first.tag")
-    known = later.groupBy("tag").agg(F.collect_set(F.struct("key", "n")).alias("known"))
+    known = later.groupBy("tag").agg(
+        F.collect_set(F.struct("key", "n")).alias("known"), F.min("size").alias("smallest")
+    )
+    enough = F.size("known") >= F.floor(F.col("smallest") * similarity.threshold)
     schema = ", ".join(f"`{name}` long" for name in _PROBE)
-    return rest.join(known.hint("merge"), "tag").mapInArrow(choose, schema)
+    return rest.join(steps.save(known.where(enough)), "tag").mapInArrow(choose, schema)
 
 
 def _whole_candidates(
