@@ -5,21 +5,18 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reqsift.llm.frames import annotate, whole_text
-from reqsift.llm.words import ALPHANUMERIC, Words, run_starts
+from reqsift.llm.automaton import Automaton
+from reqsift.llm.frames import annotate, broadcast_object, whole_text
+from reqsift.llm.words import ALPHANUMERIC, Words, enumerate_groups, run_starts
 from reqsift.session import materialize
 from reqsift.validation import require_columns
 
-# The automaton reads each word as its number in the benchmark's vocabulary, in this many digits
-# of base 64. Each place has letters of its own, so a match cannot begin inside a word.
-_DIGITS = 4
 _SPAN = "struct<start_word: long, end_word: long, start: long, end: long>"
 
 
@@ -29,27 +26,21 @@ class BenchmarkAutomaton:
     def __init__(self, items: pa.Table, window: int) -> None:
         words = Words(items["text"].combine_chunks(), ALPHANUMERIC)
         self._vocabulary = pd.Index(np.unique(words.hashes))
-        spelled = _spell(self._vocabulary.get_indexer(words.hashes))
-        holders: dict[str, set[str | None]] = {}
-        for item_id, start, count in zip(items["item_id"].to_pylist(), words.bounds, words.counts):
-            size = min(window, count)
-            for first in range(start, start + count - size + 1) if size else ():
-                pattern = spelled[_DIGITS * first : _DIGITS * (first + size)]
-                holders.setdefault(pattern, set()).add(item_id)
-        self._holders = [ids - {None} for ids in holders.values()]
-        self._sizes = np.array([len(pattern) // _DIGITS for pattern in holders], dtype=np.int64)
-        self._shortest = self._sizes.min(initial=window)
-        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, pattern in enumerate(holders):
-            self._automaton.add_word(pattern, number)
-        self._automaton.make_automaton()
+        sizes = np.minimum(words.counts, window)
+        owners, places = enumerate_groups(words.counts - sizes + (sizes > 0))
+        starts, sizes = words.bounds[owners] + places, sizes[owners]
+        self._automaton = Automaton(self._symbols(words), starts, sizes)
+        self._shortest = sizes.min(initial=window)
+        order = np.argsort(self._automaton.accepting)
+        self._states, self._owners = self._automaton.accepting[order], owners[order]
+        self._item_ids = np.array(items["item_id"].to_pylist(), dtype=object)
 
     def scan(self, texts: pa.Array) -> tuple[np.ndarray, list[list[tuple]], list[list[str]]]:
         """For each text: its number of words, its runs of hit words, and the items that hit."""
         words = Words(texts, ALPHANUMERIC)
-        lasts, patterns = self._occurrences(words)
+        firsts, lasts, states = self._occurrences(words)
         changes = np.zeros(len(words.hashes) + 1, dtype=np.int64)
-        np.add.at(changes, lasts - self._sizes[patterns] + 1, 1)
+        np.add.at(changes, firsts, 1)
         np.add.at(changes, lasts + 1, -1)
         hit = np.flatnonzero(np.cumsum(changes))
         opens = run_starts(hit - np.arange(len(hit)), words.rows[hit])
@@ -60,28 +51,26 @@ class BenchmarkAutomaton:
         in_characters = words.character_spans(starts, ends)
         for row, *span in np.vstack([rows, in_words, in_characters]).T.tolist():
             spans[row].append(tuple(span))
-        for row, pattern in set(zip(words.rows[lasts].tolist(), patterns.tolist())):
-            items[row] |= self._holders[pattern]
-        return words.counts, spans, [list(ids) for ids in items]
-
-    def _occurrences(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The last word and the pattern of every occurrence of a window."""
-        numbers = self._vocabulary.get_indexer(words.hashes)
+        owners = np.searchsorted(self._states, np.stack([states, states + 1]).astype(np.int32))
+        for row, first, stop in set(zip(words.rows[lasts].tolist(), *owners.tolist())):
+            items[row].update(self._item_ids[self._owners[first:stop]])
+        return words.counts, spans, [list(ids - {None}) for ids in items]
+
+    def _symbols(self, words: Words) -> np.ndarray:
+        """Each word's number in the benchmark's vocabulary, from 1; otherwise 0."""
+        return self._vocabulary.get_indexer(words.hashes) + 1
+
+    def _occurrences(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The first word, the last word and the accepting state of every occurrence of a window."""
+        symbols = self._symbols(words)
         # An unknown word resets the automaton, so it need only read the runs of known words
         # that are long enough for a pattern, with a reset before each.
-        runs = np.cumsum(run_starts(numbers >= 0, words.rows))
-        read = np.flatnonzero((numbers >= 0) & (np.bincount(runs)[runs] >= self._shortest))
+        runs = np.cumsum(run_starts(symbols > 0, words.rows))
+        read = np.flatnonzero((symbols > 0) & (np.bincount(runs)[runs] >= self._shortest))
         resets = np.flatnonzero(run_starts(runs[read]))
-        spelled = _spell(np.insert(numbers[read], resets, -1))
-        found = self._automaton.iter(spelled) if spelled else ()
-        letters, patterns = np.fromiter(found, np.dtype((np.int64, 2))).T
-        return np.insert(read, resets, -1)[letters // _DIGITS], patterns
-
-
-def _spell(numbers: np.ndarray) -> str:
-    places = np.arange(_DIGITS)
-    letters = (numbers[:, None] >> 6 * places & 63) + 64 * places + 1
-    return letters.astype("<u2").tobytes().decode("utf-16-le")
+        starts, ends, states = self._automaton.search(np.insert(symbols[read], resets, 0))
+        places = np.insert(read, resets, -1)
+        return places[starts], places[ends - 1], states
 
 
 def find_contamination(
@@ -89,7 +78,7 @@ def find_contamination(
     benchmark: DataFrame,
     window: int = 10,
     item_columns: Sequence[str] = ("text",),
-    automaton_bytes: int = 1 << 19,
+    automaton_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Add ``n_words``, ``n_hit``, ``hit_spans`` and ``item_ids`` to each document.
 
@@ -100,8 +89,9 @@ def find_contamination(
     as code points of the original text, from 0 and with exclusive ends. ``item_ids`` is distinct
     and sorted as strings; an item without an id hits but is not listed.
 
-    No text is shuffled. An automaton takes some hundred times the memory of its items, so a
-    benchmark that measures more than ``automaton_bytes`` is searched for in several scans.
+    No text is shuffled. The automaton is built once and broadcast, at about twenty times the size
+    of its items. To bound that, a benchmark that measures more than ``automaton_bytes`` is
+    searched for in several scans.
     """
     require_columns(documents, ["text"], "the documents")
     require_columns(benchmark, ["item_id", *item_columns], "the benchmark")
@@ -122,11 +112,11 @@ def find_contamination(
 
 
 def _with_more_hits(documents: DataFrame, items: pa.Table, window: int) -> DataFrame:
-    shared = documents.sparkSession.sparkContext.broadcast(items)
+    load = broadcast_object(documents.sparkSession, BenchmarkAutomaton(items, window))
     spans, ids = (f"{name}_{uuid.uuid4().hex}" for name in ("spans", "ids"))
 
     def prepare():
-        automaton = BenchmarkAutomaton(shared.value, window)
+        automaton = load()
         return lambda texts: dict(zip(("n_words", spans, ids), automaton.scan(texts)))
 
     schema = f"n_words long, {spans} array<{_SPAN}>, {ids} array<string>"

@@ -11,6 +11,7 @@ from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -67,6 +68,17 @@ def with_findings(documents: DataFrame, findings: DataFrame) -> DataFrame:
     return keyed.join(findings, key, "left").drop(key)
 
 
+def broadcast_object(spark: SparkSession, value: Any) -> Callable[[], Any]:
+    """Broadcast an object together with its class, and return the function that loads it.
+
+    Executors then need no copy of this package. Arrays are read in place and cannot be changed.
+    """
+    arrays = []
+    pickled = cloudpickle.dumps(value, protocol=5, buffer_callback=arrays.append)
+    shared = spark.sparkContext.broadcast([pickled, *map(bytes, arrays)])
+    return lambda: cloudpickle.loads(shared.value[0], buffers=shared.value[1:])
+
+
 def annotate(
     rows: DataFrame,
     text: Column,

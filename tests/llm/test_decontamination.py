@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from reqsift.llm import jobs
+from reqsift.llm.automaton import Automaton
 from reqsift.llm.decontamination import find_contamination
 from tests.comparison import rows_of
 from tests.llm import corpus
@@ -57,6 +61,24 @@ def test_offsets_of_questions_and_answers_are_those_of_the_original(spark):
     assert spans == ["WHAT is -- the cafés'\n name", "Blue   Door"]
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("123", min_size=1, max_size=6), max_size=8), st.text("0123", max_size=40))
+def test_the_automaton_finds_every_occurrence_across_lanes(patterns, motif):
+    def digits(text: str) -> np.ndarray:
+        return np.fromiter(text, dtype=np.int64)
+
+    text = (motif + "".join(patterns)) * 7
+    sizes = np.fromiter(map(len, patterns), dtype=np.int64)
+    automaton = Automaton(digits("".join(patterns)), np.cumsum(sizes) - sizes, sizes)
+    expected = {
+        (start, start + len(pattern), state)
+        for pattern, state in zip(patterns, automaton.accepting)
+        for start in range(len(text))
+        if text.startswith(pattern, start)
+    }
+    assert sorted(zip(*automaton.search(digits(text)))) == sorted(expected)
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     found = find_contamination(table_of(spark, [(1, "two words")]), table_of(spark, [], ITEMS))
     assert found.select("n_words", "n_hit", "item_ids").collect() == [(2, 0, [])]
