@@ -176,20 +176,22 @@ def _verified_spans(
 def _with_windows_and_cuts(
     texts: DataFrame, windows: DataFrame, spans: DataFrame, agreeing: int
 ) -> DataFrame:
-    """The distinct texts with enough ``shared`` windows outside their ``removed_spans``."""
-    cuts = _cuts_by_text(spans)
-    stretch = F.struct(F.col("low").alias("start"), F.col("high").alias("end"), "function")
-    shared = windows.groupBy("tag").agg(F.collect_set(stretch).alias("shared"))
+    """The distinct texts with enough shared windows, unless a single span covers all of those.
 
-    def is_open(window: Column) -> Column:
-        def covers(cut: Column) -> Column:
-            return (cut["start"] <= window["start"]) & (window["end"] <= cut["end"])
-
-        return ~F.exists("removed_spans", covers).eqNullSafe(True)
-
-    left = shared.join(cuts, "tag", "left").withColumn("shared", F.filter("shared", is_open))
+    ``opens`` and ``closes`` list the windows' ends, with the hash function in the upper 32 bits.
+    """
+    function = F.shiftleft(F.col("function").cast("long"), 32)
+    shared = windows.groupBy("tag").agg(
+        F.collect_set(function + F.col("low")).alias("opens"),
+        F.collect_set(function + F.col("high")).alias("closes"),
+        F.min("low").alias("low"),
+        F.max("high").alias("high"),
+    )
+    covered = F.expr("exists(removed_spans, cut -> cut.start <= low AND high <= cut.end) IS TRUE")
+    left = shared.join(_cuts_by_text(spans), "tag", "left")
+    left = left.where((F.size("opens") >= agreeing) & ~covered).drop("low", "high")
     distinct = texts.select("tag", "doc_id", "text").dropDuplicates(["tag"])
-    return distinct.join(left.where(F.size("shared") >= agreeing).hint("merge"), "tag")
+    return distinct.join(left.hint("merge"), "tag")
 
 
 def _spans_among_the_rest(
@@ -281,8 +283,11 @@ def _whole_candidates(
     batch: pa.RecordBatch, similarity: PassageSimilarity
 ) -> tuple[Words, ChosenPassages]:
     words = Words(batch["text"], LOWER_CASED)
-    wanted = _stretches_per_word(words, batch["shared"]) >= similarity.agreeing
-    removed = _stretches_per_word(words, batch["removed_spans"]) > 0
+    opens, closes, cuts = batch["opens"], batch["closes"], batch["removed_spans"]
+    offsets = (ends.flatten().to_numpy() & 0xFFFFFFFF for ends in (opens, closes))
+    wanted = _stretches_per_word(words, opens, *offsets) >= similarity.agreeing
+    offsets = (cuts.flatten().field(name).to_numpy() for name in ("start", "end"))
+    removed = _stretches_per_word(words, cuts, *offsets) > 0
     return words, ChosenPassages(words, wanted, removed, similarity)
 
 
@@ -298,12 +303,13 @@ def _in_bytes(
     return {"key": found.keys, "size": found.sizes, **located}
 
 
-def _stretches_per_word(words: Words, stretches: pa.ListArray) -> np.ndarray:
-    """In how many of the stretches that its text lists each word begins."""
-    origins = words.origins[pc.list_parent_indices(stretches).to_numpy()]
+def _stretches_per_word(
+    words: Words, lists: pa.ListArray, starts: np.ndarray, ends: np.ndarray
+) -> np.ndarray:
+    """In how many stretches each word begins. A text has one for each entry of its list."""
+    origins = words.origins[pc.list_parent_indices(lists).to_numpy()]
     changes = np.zeros(len(words.starts) + 1, dtype=np.int64)
-    for name, change in (("start", 1), ("end", -1)):
-        offsets = stretches.flatten().field(name).to_numpy()
+    for offsets, change in ((starts, 1), (ends, -1)):
         np.add.at(changes, np.searchsorted(words.starts, origins + offsets), change)
     return np.cumsum(changes)[:-1]
 
