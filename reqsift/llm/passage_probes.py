@@ -33,8 +33,9 @@ class Occurrences(NamedTuple):
 
 
 class ChosenPassages:
-    """The passages that begin at a ``wanted`` word and have no ``removed`` one.
+    """The passages that begin at a ``wanted`` word.
 
+    All of them can be sources. Only the open ones, with a word not ``removed``, look for one.
     ``keys`` and ``rows`` give the hash and the text of every shingle of the texts.
     """
 
@@ -45,8 +46,10 @@ class ChosenPassages:
         self._firsts, shingles = words.ngrams(similarity.shingle_words)
         self.keys, self.rows = shingles.view(np.int64), words.rows[self._firsts]
         starts = similarity.passage_starts(self.rows)
-        first, gone = self._firsts[starts], bounds_of(removed)
-        self._starts = starts[wanted[first] & (gone[first + similarity.words] == gone[first])]
+        first, left = self._firsts[starts], bounds_of(~removed)
+        self._starts = starts[wanted[first]]
+        self._open = (left[first + similarity.words] > left[first])[wanted[first]]
+        self._has_word_left = left[self._firsts + similarity.shingle_words] > left[self._firsts]
         self._sizes = similarity.set_sizes(shingles)[self._starts]
 
     def held(self) -> Occurrences:
@@ -55,19 +58,29 @@ class ChosenPassages:
         by_last_shingle = np.full(len(self.keys) + width, width + 1, dtype=np.int32)
         by_last_shingle[self._starts + width - 1] = self._sizes
         smallest = sliding_window_view(by_last_shingle, width).min(axis=1)
-        return self._occurrences(np.flatnonzero(smallest <= width), smallest, np.minimum)
+        places = np.flatnonzero(smallest <= width)
+        return self._occurrences(self._starts, places, smallest, np.minimum)
+
+    def in_open(self, found: Occurrences) -> np.ndarray:
+        """Which of these occurrences lie in an open passage."""
+        starts = self._firsts[self._starts[self._open]]
+        before = np.searchsorted(starts, found.first_passage)
+        return np.searchsorted(starts, found.last_passage, "right") > before
 
     def probes(self, frequencies: np.ndarray) -> Occurrences:
-        """Their rarest shingles, each with the size of the largest set worth meeting through it.
+        """The open ones' rarest shingles, each with the size of the largest set worth meeting.
 
         ``frequencies`` is 0 where no earlier document has the shingle. The more shingles come
-        before the first common one, the smaller the other set has to be.
+        before the first common one, the smaller the other set has to be. A passage that has lost
+        all the shingles of earlier documents looks no further.
         """
         width = self._similarity.width
         share, whole = exact_fraction(self._similarity.threshold).as_integer_ratio()
         known = bounds_of(frequencies > 0)
         found = known[self._starts + width] - known[self._starts]
-        hopeful = np.flatnonzero(found * whole >= self._sizes * share)
+        uncut = bounds_of((frequencies > 0) & self._has_word_left)
+        may_lose = uncut[self._starts + width] > uncut[self._starts]
+        hopeful = np.flatnonzero(may_lose & (found * whole >= self._sizes * share))
         largest = np.zeros(len(self.keys), dtype=np.int64)
         for done in range(0, len(hopeful), PASSAGES_IN_HAND):
             part = hopeful[done : done + PASSAGES_IN_HAND, None]
@@ -78,10 +91,13 @@ class ChosenPassages:
             enough = overlaps * whole >= sizes * share
             partners = overlaps * (whole + share) // share - sizes
             np.maximum.at(largest, places[enough], partners[enough])
-        return self._occurrences(np.flatnonzero(largest * frequencies), largest, np.maximum)
+        places = np.flatnonzero(largest * frequencies)
+        return self._occurrences(self._starts[self._open], places, largest, np.maximum)
 
-    def _occurrences(self, places: np.ndarray, sizes: np.ndarray, pick: np.ufunc) -> Occurrences:
-        width, starts = self._similarity.width, self._starts
+    def _occurrences(
+        self, starts: np.ndarray, places: np.ndarray, sizes: np.ndarray, pick: np.ufunc
+    ) -> Occurrences:
+        width = self._similarity.width
         places = places[np.argsort(self.keys[places], kind="stable")]
         opens = run_starts(self.keys[places], self.rows[places])
         opens[1:] |= np.diff(places) >= width

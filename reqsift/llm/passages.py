@@ -18,14 +18,22 @@ from pyspark.sql import functions as F
 
 from reqsift.functions.batches import text_slices
 from reqsift.llm.compact_windows import PassageSimilarity
-from reqsift.llm.frames import NO_ID, Steps, document_key, whole_text, with_findings, without
+from reqsift.llm.frames import (
+    NO_ID,
+    Steps,
+    digest,
+    document_key,
+    whole_text,
+    with_findings,
+    without,
+)
 from reqsift.llm.passage_probes import ChosenPassages, Occurrences
 from reqsift.llm.postings import Postings, shared_postings
 from reqsift.llm.words import LOWER_CASED, Words, combine, run_starts
 from reqsift.validation import require_columns
 
 _WINDOW = {"doc_id": "long", "function": "int", "low": "int", "high": "int", "end": "int"}
-_HOLDER = {"doc_id": "long", "size": "int", "low": "int", "end": "int"}
+_HOLDER = {"doc_id": "long", "size": "int", "low": "int", "end": "int", "open": "int"}
 _PROBE = ("key", "tag", "doc_id", "size", "low", "end", "last_start", "first_end")
 _SPAN = "tag long, source_id long, start int, end int"
 _RESULT = (
@@ -48,9 +56,9 @@ def deduplicate_passages(
     than a passage, and repeats within one document stay as they are.
 
     A window first meets the earliest one of its min-hash, so that a passage of a million
-    documents makes a million comparisons. The candidates that this leaves whole are then joined
-    with each other exactly, with no limit on partners. Whatever is removed was verified, and of
-    two alike passages with enough equal min-hashes at most one stays whole.
+    documents makes a million comparisons. The candidates that still have words are then joined
+    exactly with all earlier ones, cut or not, with no limit on partners. Whatever is removed was
+    verified, and of two alike passages with enough equal min-hashes the later never stays whole.
     """
     require_columns(documents, ["doc_id", "text"], "the documents")
     texts = documents.select(document_key().alias("document"), whole_text().alias("text"))
@@ -63,8 +71,8 @@ def deduplicate_passages(
         regions = steps.save(_candidate_regions(pairs, similarity.agreeing))
         tags = regions.select(F.explode(F.array("tag", "source_tag")).alias("tag"))
         spans = steps.save(_verified_spans(regions, _texts_of(tags, texts, steps), similarity))
-        rest = steps.save(_with_windows_and_cuts(texts, windows, spans, similarity.agreeing))
-        for more in _spans_among_the_rest(rest, similarity, steps):
+        candidates = steps.save(_with_windows_and_cuts(texts, windows, spans, similarity.agreeing))
+        for more in _spans_of_the_rest(candidates, similarity, steps):
             spans = spans.union(more)
         cuts = _cuts_by_text(spans)
         keys = steps.save(texts.select("tag", "document").distinct())
@@ -155,30 +163,32 @@ def _verified_spans(
                 names = ["tag", "source_id", "start", "end"]
                 yield pa.record_batch([found["tag"], found["source_id"], *offsets], names)
 
-    def excerpt(low: str, end: str):
-        cut = F.substring(F.col("text").cast("binary"), F.col(low) + 1, F.col(end) - F.col(low))
-        return cut.cast("string")
-
     sources = involved.select(F.col("tag").alias("source_tag"), "doc_id", "text")
     with_sources = regions.join(sources, "source_tag").select(
         "tag",
         "low",
         "end",
         F.col("doc_id").alias("source_id"),
-        excerpt("source_low", "source_end").alias("other"),
+        _excerpt("source_low", "source_end").alias("other"),
     )
     both = with_sources.join(involved, "tag").select(
-        "tag", "source_id", "low", "other", excerpt("low", "end").alias("own")
+        "tag", "source_id", "low", "other", _excerpt("low", "end").alias("own")
     )
     return both.mapInArrow(verify, _SPAN)
 
 
+def _excerpt(low: str, end: str) -> Column:
+    cut = F.substring(F.col("text").cast("binary"), F.col(low) + 1, F.col(end) - F.col(low))
+    return cut.cast("string")
+
+
 def _with_windows_and_cuts(
     texts: DataFrame, windows: DataFrame, spans: DataFrame, agreeing: int
 ) -> DataFrame:
-    """The distinct texts with enough shared windows, unless a single span covers all of those.
+    """The distinct texts with enough shared windows, and the spans cut from them so far.
 
     ``opens`` and ``closes`` list the windows' ends, with the hash function in the upper 32 bits.
+    If a single span covers all windows, ``covered`` is a digest of the excerpt that they hold.
     """
     function = F.shiftleft(F.col("function").cast("long"), 32)
     shared = windows.groupBy("tag").agg(
@@ -186,25 +196,35 @@ def _with_windows_and_cuts(
         F.collect_set(function + F.col("high")).alias("closes"),
         F.min("low").alias("low"),
         F.max("high").alias("high"),
+        F.max("end").alias("end"),
     )
     covered = F.expr("exists(removed_spans, cut -> cut.start <= low AND high <= cut.end) IS TRUE")
-    left = shared.join(_cuts_by_text(spans), "tag", "left")
-    left = left.where((F.size("opens") >= agreeing) & ~covered).drop("low", "high")
+    left = shared.join(_cuts_by_text(spans), "tag", "left").where(F.size("opens") >= agreeing)
     distinct = texts.select("tag", "doc_id", "text").dropDuplicates(["tag"])
-    return distinct.join(left.hint("merge"), "tag")
+    return (
+        distinct.join(left.hint("merge"), "tag")
+        .withColumn("covered", F.when(covered, digest(_excerpt("low", "end"))))
+        .drop("low", "high", "end")
+    )
 
 
-def _spans_among_the_rest(
-    rest: DataFrame, similarity: PassageSimilarity, steps: Steps
+def _spans_of_the_rest(
+    candidates: DataFrame, similarity: PassageSimilarity, steps: Steps
 ) -> Iterator[DataFrame]:
-    """Join the candidate passages that are still whole, and yield the spans of each wave.
+    """Join the passages that have words left with all candidates, and yield each wave's spans.
 
     A passage meets the earlier holders of its rarest shingles in waves of growing size, until it
     is cut or has met them all. In a family of copies nearly all are cut by the first few, so each
     wave costs about as much as the first, however large the family is.
     """
-    holders = steps.save(_shared_shingles(rest, similarity))
     order = F.struct("doc_id", "tag")
+    rest = candidates.where("covered IS NULL")
+    # Covered texts are only sources, so the earliest of equal excerpts stands for them all.
+    earliest = F.min_by(F.struct(*candidates.columns), order).alias("earliest")
+    covered = candidates.where("covered IS NOT NULL").groupBy("covered").agg(earliest)
+    size = candidates.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
+    sources = rest.union(covered.select("earliest.*"))
+    holders = steps.save(_shared_shingles(sources, similarity, size // _BYTES_PER_WORD))
     groups = steps.save(
         holders.groupBy("key", "size").agg(F.count("*").alias("n"), F.min(order).alias("first"))
     )
@@ -224,7 +244,8 @@ def _spans_among_the_rest(
             F.when(order == F.col("first"), 0).otherwise(draw * F.col("n")).alias("turn"),
         )
     )
-    involved = _texts_of(probes.select("tag").union(partners.select("source.tag")), rest, steps)
+    tags = probes.select("tag").union(partners.select("source.tag"))
+    involved = _texts_of(tags, candidates, steps)
     met, reach = 0, _WAVE_GROWTH
     while not probes.isEmpty():
         wave = partners.where((F.col("turn") >= met) & (F.col("turn") < reach))
@@ -239,16 +260,29 @@ def _spans_among_the_rest(
         probes = steps.save(probes.where(F.col("n") > met).join(cuts, is_cut, "left_anti"))
 
 
-def _shared_shingles(rest: DataFrame, similarity: PassageSimilarity) -> DataFrame:
-    """The shingles that whole candidate passages of several texts hold."""
+def _shared_shingles(texts: DataFrame, similarity: PassageSimilarity, expected: int) -> DataFrame:
+    """All holders of the shingles that an open passage shares with an earlier candidate."""
 
     def held(batch: pa.RecordBatch) -> Postings:
-        words, passages = _whole_candidates(batch, similarity)
-        found = _in_bytes(batch, words, passages.held(), similarity)
+        words, passages = _candidate_passages(batch, similarity)
+        shingles = passages.held()
+        found = _in_bytes(batch, words, shingles, similarity)
+        found = {"open": passages.in_open(shingles), **found}
         return {name: found[name] for name in ("key", "tag", *_HOLDER)}
 
-    size = rest.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
-    return shared_postings(rest, lambda: held, size // _BYTES_PER_WORD, _HOLDER)
+    return shared_postings(texts, lambda: held, expected, _HOLDER, _of_sought_shingles)
+
+
+def _of_sought_shingles(records: np.ndarray) -> np.ndarray:
+    """Drop the shingles that no open passage can look up, as none follows their first holder."""
+    shingles, keys = pd.factorize(records["key"])
+    is_first = np.ones(len(records), dtype=bool)
+    for name in ("doc_id", "tag"):
+        least = np.full(len(keys), NO_ID)
+        np.minimum.at(least, shingles[is_first], records[name][is_first])
+        is_first &= records[name] == least[shingles]
+    may_seek = records["shared"] | ((records["open"] > 0) & ~is_first)
+    return records[np.bincount(shingles[may_seek], minlength=len(keys))[shingles] > 0]
 
 
 def _probes(
@@ -262,7 +296,7 @@ def _probes(
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole[part] for whole in batches for part in text_slices(whole["text"])):
-            words, passages = _whole_candidates(batch, similarity)
+            words, passages = _candidate_passages(batch, similarity)
             keys, counts = (field.to_numpy() for field in batch["known"].flatten().flatten())
             listed = pd.Index(combine(keys, pc.list_parent_indices(batch["known"]).to_numpy()))
             places = listed.get_indexer(combine(passages.keys, passages.rows))
@@ -270,7 +304,7 @@ def _probes(
             yield pa.record_batch(_in_bytes(batch, words, chosen, similarity)).select(_PROBE)
 
     totals = groups.groupBy("key").agg(F.sum("n").alias("n"), F.min("first").alias("first"))
-    later = holders.join(steps.save(totals), "key").where("tag != first.tag")
+    later = holders.where("open = 1").join(steps.save(totals), "key").where("tag != first.tag")
     known = later.groupBy("tag").agg(
         F.collect_set(F.struct("key", "n")).alias("known"), F.min("size").alias("smallest")
     )
@@ -279,7 +313,7 @@ def _probes(
     return rest.join(steps.save(known.where(enough)), "tag").mapInArrow(choose, schema)
 
 
-def _whole_candidates(
+def _candidate_passages(
     batch: pa.RecordBatch, similarity: PassageSimilarity
 ) -> tuple[Words, ChosenPassages]:
     words = Words(batch["text"], LOWER_CASED)

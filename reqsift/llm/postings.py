@@ -22,6 +22,7 @@ def shared_postings(
     prepare: Callable[[], Callable[[pa.RecordBatch], Postings]],
     expected: int,
     payload: Mapping[str, str] | None = None,
+    prune: Callable[[np.ndarray], np.ndarray] | None = None,
 ) -> DataFrame:
     """The postings (``key``, ``tag`` and payload) whose key occurs under two or more tags.
 
@@ -32,7 +33,9 @@ def shared_postings(
 
     Postings cross the shuffle packed by shard, and only shared ones ever become rows. Of a key
     already shared within a batch, one posting goes to the key's shard as a witness and the
-    others are scattered, so a hot key does not fill a task.
+    others are scattered, so a hot key does not fill a task. All of these are marked ``shared``.
+    ``prune`` gets the records of a shard and returns those worth keeping; it sees every posting
+    of a key unless one of them has that mark.
     """
     columns = {"key": "long", "tag": "long", **(payload or {})}
     widths = [(name, {"int": "<i4", "long": "<i8"}[kind]) for name, kind in columns.items()]
@@ -54,7 +57,8 @@ def shared_postings(
             yield _packed(np.concatenate(held), shards)
 
     def keep_shared(shard: pa.Table) -> pa.Table:
-        records = _sorted_and_marked(np.frombuffer(b"".join(shard["records"].to_pylist()), layout))
+        records = np.frombuffer(b"".join(shard["records"].to_pylist()), layout)
+        records = _sorted_and_marked(prune(records) if prune else records)
         return pa.table({name: records[name][records["shared"]] for name in columns})
 
     schema = ", ".join(f"`{name}` {kind}" for name, kind in columns.items())

@@ -27,7 +27,7 @@ def words_of(text: str | None) -> list[str]:
 def brute_force(documents, removed=None) -> dict[int, set[int]]:
     """For each document, the starts of the passages that are alike to an earlier document's.
 
-    Passages with one of the ``removed`` words of their document take no part.
+    Passages with one of the ``removed`` words of their document are only sources.
     """
     earlier, found = defaultdict(set), {}
 
@@ -40,12 +40,12 @@ def brute_force(documents, removed=None) -> dict[int, set[int]]:
     for doc_id, text in sorted(documents):
         shingles = list(map(" ".join, corpus.runs(words_of(text), 5)))
         gone = removed[doc_id] if removed else set()
-        passages = {
-            start: frozenset(passage)
-            for start, passage in enumerate(corpus.runs(shingles, 46))
-            if gone.isdisjoint(range(start, start + 50))
+        passages = dict(enumerate(map(frozenset, corpus.runs(shingles, 46))))
+        found[doc_id] = {
+            start
+            for start, passage in passages.items()
+            if gone.isdisjoint(range(start, start + 50)) and has_earlier(passage)
         }
-        found[doc_id] = {start for start, passage in passages.items() if has_earlier(passage)}
         for passage in passages.values():
             for shingle in passage:
                 earlier[shingle].add(passage)
@@ -112,6 +112,36 @@ def test_a_family_whose_earliest_windows_are_all_decoys(spark):
     assert whole == list(range(len(decoys) + 1))
 
 
+def test_a_passage_that_was_cut_is_still_a_source(spark):
+    middles = []
+    for seed in range(30):
+        # The third copies the end of the second, whose beginning repeats the first.
+        head, tail = prose(20_000 + seed, 60), prose(21_000 + seed, 12)
+        middles += [head, head + tail, head[20:] + tail]
+        # Each is one word away from the one before, so the third is not alike to the first.
+        first = prose(22_000 + seed, 60)
+        second = [*first[:20], "one", *first[21:]]
+        middles += [first, second, [*second[:40], "two", *second[41:]]]
+    documents = embedded(middles)
+    found = by_id(deduplicate_passages(table_of(spark, documents)))
+    thirds = range(2, len(middles), 3)
+    assert sum(found[n]["n_removed_words"] < 50 for n in thirds) == 0
+    assert all(n - 1 in found[n]["source_doc_ids"] for n in thirds)
+    assert_sound_and_complete(documents, found)
+
+
+def test_the_earliest_of_equal_texts_cut_entirely_is_still_a_source(spark):
+    texts = []
+    for seed in range(30):
+        first = prose(23_000 + seed, 60)
+        second = [*first[:20], "one", *first[21:]]
+        texts += [first, second, [*second[:40], "two", *second[41:]], second]
+    documents = list(enumerate(map(" ".join, texts)))
+    found = by_id(deduplicate_passages(table_of(spark, documents)))
+    assert sum(found[n]["source_doc_ids"] != [n - 1] for n in range(2, len(texts), 4)) == 0
+    assert_sound_and_complete(documents, found)
+
+
 def test_a_common_phrase_just_short_of_a_passage_seeks_only_smaller_sets():
     words = Words(pa.array([embedded([prose(4, 44)])[0][1]]), LOWER_CASED)
     every = np.ones(len(words.hashes), dtype=bool)
