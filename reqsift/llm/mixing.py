@@ -2,30 +2,40 @@
 
 from __future__ import annotations
 
+import uuid
 import warnings
 from collections.abc import Mapping, Sequence
+from itertools import cycle
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reqsift.llm.frames import annotate, document_key, whole_text
+from reqsift.llm.frames import Steps, annotate, document_key, whole_text
 from reqsift.llm.words import ALPHANUMERIC, Words
 from reqsift.validation import require_columns
 
-# For each column, the relative weights of its values. Null and all values that are not named
-# form one more category, with the weight of the key None, or else none.
-Targets = Mapping[str, Mapping[str | None, float]]
+# For each column, the relative weights of its values. In a mapping, null and all values that are
+# not named form one more category, with the weight of the key None, or else none. A table has one
+# row of ``value`` and ``weight`` for any number of values, and those that it lacks get no weight.
+Targets = Mapping[str, Mapping[str | None, float] | DataFrame]
 
-# The combinations of categories are raked on the Spark driver, and their rates are broadcast.
+# Up to so many combinations of categories, with so many bytes of names, are raked on the Spark
+# driver, and their rates are broadcast. More are raked and joined as tables.
 MAX_CELLS = 1 << 20
+MAX_NAME_BYTES = 4 << 20
+_TARGET_COLUMNS = ["value", "weight"]
+_SETTLED = 1e-12
+_LARGEST_FACTOR = 1e100
+_BAD_WEIGHTS = "Weights cannot be negative, and some tokens must have a positive one"
 _CONTENT_WORD_BYTES = 5
 
 
 class Raking(NamedTuple):
-    """The sampling rate of each cell, and the largest miss of a marginal as a share of all."""
+    """The sampling rate of each cell, and the worst dimension's total miss as a share of all."""
 
     rates: np.ndarray
     miss: float
@@ -55,18 +65,14 @@ def token_totals(documents: DataFrame, columns: Sequence[str]) -> DataFrame:
     return documents.groupBy(*columns).agg(F.sum(_tokens()).alias("n_tokens"))
 
 
-def tempered_weights(
-    totals: DataFrame, column: str, exponent: float, named: int = 256
-) -> dict[str | None, float]:
+def tempered_weights(totals: DataFrame, column: str, exponent: float) -> DataFrame:
     """Targets that raise a column's token counts to a power: 1 keeps its shares, 0 evens them.
 
-    The ``named`` largest values get a weight each, and all others one together.
+    Every ``value`` that has tokens gets a ``weight`` of its own, null included.
     """
     value = F.col(column).cast("string").alias("value")
     tokens = totals.groupBy(value).agg(F.sum(_tokens()).alias("tokens")).where("tokens > 0")
-    sizes = dict(tokens.dropna().orderBy(F.desc("tokens"), "value").limit(named).collect())
-    sizes[None] = tokens.agg(F.zeroifnull(F.sum("tokens"))).first()[0] - sum(sizes.values())
-    return {name: size**exponent for name, size in sizes.items() if size}
+    return tokens.select("value", F.pow("tokens", F.lit(exponent)).alias("weight"))
 
 
 def mix_to_targets(
@@ -84,40 +90,34 @@ def mix_to_targets(
     tokens is shared among the others. A document with null or no tokens has probability 0.
 
     The draw depends on the seed, the id and the text alone, so retries and repeated rows agree.
-    No text is shuffled. Stored ``token_totals`` of the documents, if given, save one scan.
+    No text is shuffled unless the rates are too many to broadcast. Stored ``token_totals`` of the
+    documents, if given, save one scan.
     """
     require_columns(documents, ["doc_id", "text", "n_tokens", *targets], "the documents")
     if not targets or not 0 < token_share <= 1:
         raise ValueError("Mixing needs a target, and a token share in (0, 1]")
-    names = {column: [name for name in targets[column] if name is not None] for column in targets}
-    cell = F.array(*(_category(column, listed) for column, listed in names.items()))
-    cells = (
-        (documents if totals is None else totals)
-        .groupBy(cell.alias("cell"))
-        .agg(F.sum(_tokens()).alias("tokens"))
-        .where("tokens > 0")
-        .limit(MAX_CELLS + 1)
-        .toArrow()
-    )
-    if cells.num_rows > MAX_CELLS:
-        raise ValueError(f"The targets make over {MAX_CELLS} cells; name fewer values")
-    categories = cells["cell"].combine_chunks().flatten().to_numpy().reshape(-1, len(names)).T
-    order = np.lexsort(categories)
-    weights = [
-        np.array([targets[column].get(name, 0) for name in (None, *listed)], dtype=float)
-        for column, listed in names.items()
-    ]
-    raking = rake(cells["tokens"].to_numpy()[order], categories[:, order], weights, token_share)
-    if raking.miss > 1e-4:
-        warnings.warn(f"A target is missed by {raking.miss:.2%} of the sample", stacklevel=2)
-    fitted = pa.table({"cell": cells["cell"].take(order), "rate": raking.rates})
-    rates = documents.sparkSession.createDataFrame(fitted, "cell array<long>, rate double")
+    cell = F.array(*(_category(column, target) for column, target in targets.items()))
+    with Steps(documents.sparkSession) as steps:
+        cells = steps.save(_weighted_cells(documents if totals is None else totals, cell, targets))
+        name_bytes = F.zeroifnull(F.sum(F.octet_length(F.array_join("cell", " ", ""))))
+        count, size = cells.agg(F.count("*"), name_bytes).first()
+        if count <= MAX_CELLS and size <= MAX_NAME_BYTES:
+            rates, miss = _rake_collected(cells, len(targets), token_share)
+            rates = F.broadcast(rates)
+        else:
+            rates, miss = rake_table(cells, len(targets), token_share, steps)
+            rates = rates.hint("merge")
+    if miss > 1e-4:
+        warnings.warn(f"A column's targets are missed by {miss:.2%} of the sample", stacklevel=2)
+    # Drawn before the join, which then carries the texts only if the caller keeps them.
+    drawn = f"draw_{uuid.uuid4().hex}"
     draw = F.shiftrightunsigned(F.xxhash64(document_key(), F.lit(seed)), 11) / 2.0**53
     probability = F.when(_tokens() > 0, rates["rate"]).otherwise(0.0)
     return (
-        documents.join(F.broadcast(rates), cell == rates["cell"], "left")
-        .withColumns({"probability": probability, "selected": draw < probability})
-        .drop(rates["cell"], rates["rate"])
+        documents.withColumn(drawn, draw)
+        .join(rates, cell == rates["cell"], "left")
+        .withColumns({"probability": probability, "selected": F.col(drawn) < probability})
+        .drop(rates["cell"], rates["rate"], drawn)
     )
 
 
@@ -139,7 +139,7 @@ def rake(
     for own, weight in zip(categories, weights):
         present = weight * (np.bincount(own, minlength=len(weight)) > 0)
         if weight.min() < 0 or not present.any():
-            raise ValueError("Weights cannot be negative, and some tokens must have a positive one")
+            raise ValueError(_BAD_WEIGHTS)
         goals.append(budget * present / present.sum())
 
     def reached(own: np.ndarray, goal: np.ndarray) -> np.ndarray:
@@ -154,18 +154,98 @@ def rake(
             # Once a whole category is taken, larger factors could not bring it any more.
             lowest = np.full(len(goal), np.inf)
             np.minimum.at(lowest, own[factors > 0], factors[factors > 0])
-            factors = np.minimum(factors / np.maximum(lowest, 1)[own], 1e100)
-        if np.abs(np.minimum(factors, 1) - before).max() < 1e-12:
+            factors = np.minimum(factors / np.maximum(lowest, 1)[own], _LARGEST_FACTOR)
+        if np.abs(np.minimum(factors, 1) - before).max() < _SETTLED:
             break
-    misses = (np.abs(reached(own, goal) - goal).max() for own, goal in zip(categories, goals))
+    gaps = (reached(own, goal) - goal for own, goal in zip(categories, goals))
+    misses = (max(gap[gap > 0].sum(), -gap[gap < 0].sum()) for gap in gaps)
     return Raking(np.minimum(factors, 1), max(misses) / budget)
 
 
+def rake_table(
+    cells: DataFrame, dimensions: int, token_share: float, steps: Steps, max_sweeps: int = 1000
+) -> tuple[DataFrame, float]:
+    """``rake`` for a table of any size: each ``cell`` with its ``rate``, and the miss.
+
+    A row has some ``tokens``, lists its categories in ``cell``, and their weights in ``weights``.
+    """
+    budget = token_share * cells.agg(F.sum("tokens")).first()[0]
+    # Inside an array, null is a key like any other.
+    categories = [F.slice("cell", place + 1, 1) for place in range(dimensions)]
+    factor, goals = F.col("factor"), []
+    rate = F.least(factor, F.lit(1.0))
+    for place, own in enumerate(categories):
+        weight = F.col("weights")[place]
+        present = cells.groupBy(own).agg(F.min(weight).alias("weight"))
+        least, total = present.agg(F.min("weight"), F.sum("weight")).first()
+        if least < 0 or not total:
+            raise ValueError(_BAD_WEIGHTS)
+        goals.append(budget * weight / total)
+
+    def marginal(own: Column, goal: Column) -> DataFrame:
+        return cells.groupBy(own.alias("category")).agg(
+            F.min(goal).alias("goal"),
+            F.sum(F.col("tokens") * rate).alias("reached"),
+            F.min(F.when(factor > 0, factor)).alias("lowest"),
+        )
+
+    scale = F.expr("IF(reached > 0, goal / reached, 0)")
+    scaled = factor * scale / F.greatest(F.col("lowest") * scale, F.lit(1.0))
+    cells = cells.withColumn("factor", F.lit(float(token_share)))
+    names = cycle(["cells-0", "cells-1"])
+    for _ in range(max_sweeps):
+        cells = cells.withColumn("before", rate)
+        for own, goal in zip(categories, goals):
+            joined = cells.join(marginal(own, goal), own == F.col("category"))
+            joined = joined.withColumn("factor", F.least(scaled, F.lit(_LARGEST_FACTOR)))
+            cells = steps.save(joined.select(cells.columns), next(names))
+        if cells.agg(F.max(F.abs(rate - F.col("before")))).first()[0] < _SETTLED:
+            break
+    gaps = [F.expr(f"sum(greatest({gap}, 0))") for gap in ("reached - goal", "goal - reached")]
+    misses = (max(marginal(own, goal).agg(*gaps).first()) for own, goal in zip(categories, goals))
+    return steps.result(cells.select("cell", rate.alias("rate"))), max(misses) / budget
+
+
+def _weighted_cells(rows: DataFrame, cell: Column, targets: Targets) -> DataFrame:
+    cells = rows.groupBy(cell.alias("cell")).agg(F.sum(_tokens()).alias("tokens"))
+    cells = cells.where("tokens > 0").withColumn("weights", F.array().cast("array<double>"))
+    for place, target in enumerate(targets.values()):
+        if isinstance(target, Mapping):
+            values = pa.array([name if name is None else str(name) for name in target], pa.string())
+            weights = np.array(list(target.values()), dtype=float)
+            target = rows.sparkSession.createDataFrame(pa.table([values, weights], _TARGET_COLUMNS))
+        require_columns(target, _TARGET_COLUMNS, "the targets")
+        target = target.select(F.array(F.col("value").cast("string")).alias("category"), "weight")
+        weights = F.array_append("weights", F.zeroifnull(F.col("weight").cast("double")))
+        cells = cells.join(target, F.slice("cell", place + 1, 1) == F.col("category"), "left")
+        cells = cells.select("cell", "tokens", weights.alias("weights"))
+    return cells
+
+
+def _rake_collected(
+    cells: DataFrame, dimensions: int, token_share: float
+) -> tuple[DataFrame, float]:
+    table = cells.toArrow()
+    categories, weights = np.zeros((dimensions, table.num_rows), dtype=np.int64), []
+    for place, own in enumerate(categories):
+        values = pc.list_element(table["cell"].combine_chunks(), place)
+        own[:] = pc.rank(values, tiebreaker="dense").to_numpy() - 1
+        firsts = np.unique(own, return_index=True)[1]
+        weights.append(pc.list_element(table["weights"], place).to_numpy()[firsts])
+    order = np.lexsort(categories)
+    raking = rake(table["tokens"].to_numpy()[order], categories[:, order], weights, token_share)
+    fitted = pa.table({"cell": table["cell"].take(order), "rate": raking.rates})
+    rates = cells.sparkSession.createDataFrame(fitted, "cell array<string>, rate double")
+    return rates, raking.miss
+
+
 def _tokens() -> Column:
     return F.greatest(F.col("n_tokens").cast("long"), F.lit(0))
 
 
-def _category(column: str, names: Sequence[str]) -> Column:
-    """The place of a row's value among the named ones, from 1; otherwise 0."""
-    listed = F.array(*(F.lit(str(name)) for name in names)).cast("array<string>")
-    return F.zeroifnull(F.array_position(listed, F.col(column).cast("string")))
+def _category(column: str, target: Mapping[str | None, float] | DataFrame) -> Column:
+    """A row's value as text; null if the target is a mapping that does not name it."""
+    value = F.col(column).cast("string")
+    if not isinstance(target, Mapping):
+        return value
+    return F.when(value.isin([str(name) for name in target if name is not None]), value)

@@ -7,6 +7,8 @@ import random
 import numpy as np
 import pytest
 
+from reqsift.llm import mixing
+from reqsift.llm.frames import Steps
 from reqsift.llm.mixing import mix_to_targets, rake, tempered_weights, with_tokens_and_topic
 from tests.llm import corpus
 from tests.llm.corpus import by_id, table_of
@@ -66,10 +68,57 @@ def test_a_scarce_source_is_taken_whole_with_a_warning(spark):
     assert found == pytest.approx({1: 1, 2: 250 / 990, 3: 0, None: 0})
 
 
-def test_tempered_weights_pool_what_is_not_named(spark):
+def test_tempered_weights_name_every_value_with_tokens(spark):
     rows = [("a", 100), ("c", 9), ("b", 9), (None, 7), ("d", 0)]
     totals = table_of(spark, rows, "source string, n_tokens long")
-    assert tempered_weights(totals, "source", 0.5, named=2) == {"a": 10, "b": 3, None: 4}
+    found = dict(tempered_weights(totals, "source", 0.5).collect())
+    assert found == pytest.approx({"a": 10, "b": 3, "c": 3, None: 7**0.5})
+
+
+def long_tail(spark):
+    rows = [(n, "", f"site{n}", "en", 0, 100 if n < 256 else 1) for n in range(10_256)]
+    documents = table_of(spark, rows, SCHEMA)
+    return documents, {"source": tempered_weights(documents, "source", 0.5)}
+
+
+def test_each_source_of_a_long_tail_meets_its_own_target(spark):
+    mixed = mix_to_targets(*long_tail(spark), token_share=0.25).toArrow().to_pandas()
+    shares = mixed["n_tokens"] * mixed["probability"] / (0.25 * 35_600)
+    assert shares[mixed["doc_id"] >= 256].sum() == pytest.approx(10_000 / 12_560)
+    assert shares.to_numpy() == pytest.approx(mixed["n_tokens"].to_numpy() ** 0.5 / 12_560)
+
+
+def test_many_small_misses_add_up_to_a_warning(spark):
+    with pytest.warns(UserWarning, match="missed by 23.44%"):
+        mix_to_targets(*long_tail(spark))
+
+
+def test_cells_too_many_to_collect_give_the_same_sample(spark, monkeypatch):
+    rows = [
+        (n, "", f"site{n // 2}" if n > 1 else None, ["en", None][n % 2], 0, size)
+        for n in range(600)
+        for size in [(100 + n // 2) * (1 + n % 2)]
+    ]
+    documents = table_of(spark, rows, SCHEMA, clashing=["rate", "cell"])
+    targets = {"source": tempered_weights(documents, "source", 0.5), "lang": {"en": 1, None: 1}}
+    collected = by_id(mix_to_targets(documents, targets, token_share=0.2))
+    monkeypatch.setattr(mixing, "MAX_CELLS", 100)
+    joined = by_id(mix_to_targets(documents, targets, token_share=0.2))
+    assert joined == {doc_id: pytest.approx(row) for doc_id, row in collected.items()}
+
+
+def test_a_table_is_raked_like_arrays_where_cells_are_used_up(spark):
+    tokens, weights = np.array([1000, 1000, 300, 10]), [np.array([1.0, 2.0]), np.ones(2)]
+    rows = [
+        ([str(a), str(b)], int(size), [weights[0][a], weights[1][b]])
+        for a, b, size in zip(*TWO_BY_TWO, tokens)
+    ]
+    cells = table_of(spark, rows, "cell array<string>, tokens long, weights array<double>")
+    with Steps(spark) as steps:
+        rates, miss = mixing.rake_table(cells, 2, 0.4, steps, max_sweeps=3)
+    expected = rake(tokens, TWO_BY_TWO, weights, 0.4, max_sweeps=3)
+    assert [row["rate"] for row in sorted(rates.collect())] == pytest.approx(expected.rates)
+    assert miss == pytest.approx(expected.miss)
 
 
 def test_tokens_and_topics_of_odd_rows(spark):
