@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,13 +11,15 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
 from reqsift.llm.signature_trees import exact_fraction
-from reqsift.llm.words import LOWER_CASED, Words, bounds_of, combine, run_starts
+from reqsift.llm.words import LOWER_CASED, Words, bounds_of, combine, enumerate_groups, run_starts
 
 # Equal hashes are ranked by a scrambled position, which keeps the tree of a repetitive text
 # shallow. The second number undoes the first, modulo 2 ** 32.
 _SCRAMBLE = np.uint32(0x9E3779B1)
 _UNSCRAMBLE = np.uint32(pow(int(_SCRAMBLE), -1, 1 << 32))
 PASSAGES_IN_HAND = 1 << 12
+# A text is searched for its own repeats in blocks of so many shingles, up to the first match.
+_SEARCH_BLOCK = 1 << 10
 
 
 @dataclass(frozen=True)
@@ -130,9 +133,92 @@ class PassageSimilarity:
                 source = other[lowest[left] : highest[left] + self.width]
                 alike[left] = self._alike_anywhere(own[starts[left] :][: self.width], source)
 
+        return self._words_between(words, *firsts[ends[:, alike]])
+
+    def repeated_within(self, words: Words) -> np.ndarray:
+        """Which words lie in a passage that is alike to one that ends before it in the same text.
+
+        Every such passage is found. Its words outside its first and its last repeated shingle do
+        not count.
+        """
+        firsts, shingles = words.ngrams(self.shingle_words)
+        rows = words.rows[firsts]
+        own = combine(shingles, rows)
+        numbers = pd.factorize(own)[0]
+        is_new = run_starts(np.maximum.accumulate(numbers))
+        common, before = np.flatnonzero(~is_new), bounds_of(~is_new)
+
+        starts = self.passage_starts(rows)
+        starts = starts[self._reaches(before[starts + self.width] - before[starts], self.width)]
+        lowest = np.searchsorted(rows, rows[starts])
+        has_room = starts - self.words >= lowest
+        starts, lowest = starts[has_room], lowest[has_room]
+        ends = common[np.stack([before[starts], before[starts + self.width] - 1])]
+        originals = np.flatnonzero(is_new)[numbers]
+        alike = np.zeros(len(starts), dtype=bool)
+        for partners in np.clip(originals[ends] - (ends - starts), lowest, starts - self.words):
+            pending = np.flatnonzero(~alike)
+            for done in range(0, len(pending), PASSAGES_IN_HAND):
+                part = pending[done : done + PASSAGES_IN_HAND]
+                alike[part] = self._alike(own, starts[part], own, partners[part])
+        if len(left := np.flatnonzero(~alike)):
+            alike[left] = self._alike_earlier(own, originals, starts[left], lowest[left])
+        return self._words_between(words, *firsts[ends[:, alike]])
+
+    def _alike_earlier(
+        self, own: np.ndarray, originals: np.ndarray, starts: np.ndarray, lowest: np.ndarray
+    ) -> np.ndarray:
+        """Search all that lies before each passage, given where every shingle first occurs.
+
+        Passages with the same set of shingles, as in a run of one word, share one search.
+        """
+        possible, sets = np.zeros(len(starts), dtype=bool), np.zeros(len(starts), dtype=np.uint64)
+        for done in range(0, len(starts), PASSAGES_IN_HAND):
+            part = slice(done, done + PASSAGES_IN_HAND)
+            members = np.sort(sliding_window_view(originals, self.width)[starts[part]])
+            distinct = np.diff(members, prepend=-1) != 0
+            earlier = distinct & (members <= starts[part, None] - self.shingle_words)
+            possible[part] = self._reaches(earlier.sum(axis=1), distinct.sum(axis=1))
+            sets[part] = (own[members] * distinct).sum(axis=1)
+        groups = pd.factorize(sets)[0]
+        partners = np.full(len(starts), len(own))
+        latest = np.flatnonzero(possible & ~pd.Index(groups).duplicated(keep="last"))
+        index = np.sort(originals * len(own) + np.arange(len(own)))
+        for at in latest:
+            partners[groups[at]] = self._first_partner(originals, index, starts[at], lowest[at])
+        return partners[groups] <= starts - self.words
+
+    def _first_partner(
+        self, originals: np.ndarray, index: np.ndarray, start: int, lowest: int
+    ) -> int:
+        """The start of the first alike passage that ends before this one, or else its own.
+
+        Only blocks in which enough of its shingles lie close together are compared.
+        """
+        size, end = len(originals), start - self.shingle_words + 1
+        members = np.unique(originals[start : start + self.width])
+        opens, closes = np.searchsorted(index, [members * size, members * size + end])
+        member, step = enumerate_groups(closes - opens)
+        places = np.sort(index[opens[member] + step] % size)
+        lasts = places[math.ceil(exact_fraction(self.threshold) * len(members)) - 1 :]
+        crowded = lasts[lasts - places[: len(lasts)] < self.width]
+        for block in np.unique(crowded // _SEARCH_BLOCK) * _SEARCH_BLOCK:
+            low = max(lowest, block - self.width)
+            source = originals[low : min(end, block + _SEARCH_BLOCK + self.width)]
+            is_member = members.take(np.searchsorted(members, source), mode="clip") == source
+            before = bounds_of(~is_member)
+            has_others = before[self.width :] > before[: -self.width]
+            # All shingles that the passage lacks count as one here, which is then taken off.
+            shared = self.set_sizes(np.where(is_member, source, -1))[: len(has_others)] - has_others
+            union = len(members) + self.set_sizes(source)[: len(shared)] - shared
+            if (alike := self._reaches(shared, union)).any():
+                return low + alike.argmax()
+        return start
+
+    def _words_between(self, words: Words, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
         size = len(words.hashes) + 1
-        opened = np.bincount(firsts[ends[0, alike]], minlength=size)
-        closed = np.bincount(firsts[ends[1, alike]] + self.shingle_words, minlength=size)
+        opened = np.bincount(firsts, minlength=size)
+        closed = np.bincount(lasts + self.shingle_words, minlength=size)
         return np.cumsum(opened - closed)[:-1] > 0
 
     def _sums(self, shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:

@@ -85,7 +85,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the passages of fifty words that repeat an earlier document."""
+    """Each document without the passages of fifty words that repeat an earlier one."""
     return deduplicate_passages(_texts(spark, data_dir))
 
 

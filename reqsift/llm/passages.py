@@ -1,4 +1,4 @@
-"""Removing passages that repeat, exactly or nearly, a passage of an earlier document.
+"""Removing passages that repeat, exactly or nearly, an earlier passage of the corpus.
 
 Between the steps, places in a text are byte offsets from 0, so that Spark can cut out an excerpt
 without splitting words. A window holds the passages that start in ``[low, high)``, and the last
@@ -49,11 +49,12 @@ _WAVE_GROWTH = 16
 def deduplicate_passages(
     documents: DataFrame, similarity: PassageSimilarity = PassageSimilarity()
 ) -> DataFrame:
-    """Cut from each ``text`` the passages that are alike to one of an earlier document.
+    """Cut from each ``text`` the passages that are alike to an earlier one.
 
     Adds ``n_removed_words``, the ``removed_spans`` of the original text in code points from 0,
-    and the sorted ``source_doc_ids`` of the documents that they repeat. A null text, one shorter
-    than a passage, and repeats within one document stay as they are.
+    and the sorted ``source_doc_ids`` of the documents that they repeat. A passage also repeats
+    one that ends before it in the same text, and the document is then among its own sources.
+    A null text and one shorter than a passage stay as they are.
 
     A window first meets the earliest one of its min-hash, so that a passage of a million
     documents makes a million comparisons. The candidates that still have words are then joined
@@ -74,7 +75,7 @@ def deduplicate_passages(
         candidates = steps.save(_with_windows_and_cuts(texts, windows, spans, similarity.agreeing))
         for more in _spans_of_the_rest(candidates, similarity, steps):
             spans = spans.union(more)
-        cuts = _cuts_by_text(spans)
+        cuts = _cuts_by_text(spans.union(_spans_within_texts(texts, similarity)))
         keys = steps.save(texts.select("tag", "document").distinct())
         cuts = steps.result(keys.join(cuts, "tag").select("document", "removed_spans"))
     return _cut_out(with_findings(documents, cuts))
@@ -154,14 +155,7 @@ def _verified_spans(
                 batch = whole[part]
                 words = Words(batch["own"], LOWER_CASED)
                 is_repeated = similarity.repeated_words(words, batch["other"], exhaustive)
-                repeated = np.flatnonzero(is_repeated)
-                opens = run_starts(repeated - np.arange(len(repeated)), words.rows[repeated])
-                first, last = repeated[opens], repeated[np.roll(opens, -1)]
-                found = batch.select(["tag", "source_id", "low"]).take(words.rows[first])
-                shift = found["low"].to_numpy() - words.origins[words.rows[first]]
-                offsets = (np.stack([words.starts[first], words.ends[last]]) + shift).astype("i4")
-                names = ["tag", "source_id", "start", "end"]
-                yield pa.record_batch([found["tag"], found["source_id"], *offsets], names)
+                yield _as_spans(batch, words, is_repeated)
 
     sources = involved.select(F.col("tag").alias("source_tag"), "doc_id", "text")
     with_sources = regions.join(sources, "source_tag").select(
@@ -177,6 +171,30 @@ def _verified_spans(
     return both.mapInArrow(verify, _SPAN)
 
 
+def _spans_within_texts(texts: DataFrame, similarity: PassageSimilarity) -> DataFrame:
+    """What each text repeats of itself. Both sides lie in one row, so no min-hash is needed."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (whole[part] for whole in batches for part in text_slices(whole["text"])):
+            words = Words(batch["text"], LOWER_CASED)
+            yield _as_spans(batch, words, similarity.repeated_within(words))
+
+    own = texts.select("tag", F.col("doc_id").alias("source_id"), F.lit(0).alias("low"), "text")
+    return own.mapInArrow(search, _SPAN)
+
+
+def _as_spans(batch: pa.RecordBatch, words: Words, is_repeated: np.ndarray) -> pa.RecordBatch:
+    """The runs of repeated words in excerpts that begin at byte ``low`` of their texts."""
+    repeated = np.flatnonzero(is_repeated)
+    opens = run_starts(repeated - np.arange(len(repeated)), words.rows[repeated])
+    first, last = repeated[opens], repeated[np.roll(opens, -1)]
+    found = batch.select(["tag", "source_id", "low"]).take(words.rows[first])
+    shift = found["low"].to_numpy() - words.origins[words.rows[first]]
+    offsets = (np.stack([words.starts[first], words.ends[last]]) + shift).astype("i4")
+    names = ["tag", "source_id", "start", "end"]
+    return pa.record_batch([found["tag"], found["source_id"], *offsets], names)
+
+
 def _excerpt(low: str, end: str) -> Column:
     cut = F.substring(F.col("text").cast("binary"), F.col(low) + 1, F.col(end) - F.col(low))
     return cut.cast("string")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from itertools import product
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ def words_of(text: str | None) -> list[str]:
 
 
 def brute_force(documents, removed=None) -> dict[int, set[int]]:
-    """For each document, the starts of the passages that are alike to an earlier document's.
+    """For each document, the starts of the passages that are alike to one wholly before them.
 
     Passages with one of the ``removed`` words of their document are only sources.
     """
@@ -37,18 +38,22 @@ def brute_force(documents, removed=None) -> dict[int, set[int]]:
         others = set().union(*rarest)
         return passage in others or any(corpus.alike(passage, other) for other in others)
 
+    def remember(passages: list[frozenset]) -> None:
+        for passage in passages:
+            for shingle in passage:
+                earlier[shingle].add(passage)
+
     for doc_id, text in sorted(documents):
         shingles = list(map(" ".join, corpus.runs(words_of(text), 5)))
         gone = removed[doc_id] if removed else set()
-        passages = dict(enumerate(map(frozenset, corpus.runs(shingles, 46))))
-        found[doc_id] = {
-            start
-            for start, passage in passages.items()
-            if gone.isdisjoint(range(start, start + 50)) and has_earlier(passage)
-        }
-        for passage in passages.values():
-            for shingle in passage:
-                earlier[shingle].add(passage)
+        passages = list(map(frozenset, corpus.runs(shingles, 46)))
+        found[doc_id] = set()
+        for start, passage in enumerate(passages):
+            if start >= 50:
+                remember([passages[start - 50]])
+            if gone.isdisjoint(range(start, start + 50)) and has_earlier(passage):
+                found[doc_id].add(start)
+        remember(passages[-50:])
     return found
 
 
@@ -142,6 +147,35 @@ def test_the_earliest_of_equal_texts_cut_entirely_is_still_a_source(spark):
     assert_sound_and_complete(documents, found)
 
 
+def test_only_the_first_copy_within_a_document_stays(spark):
+    a, b, c, short = prose(5, 60), prose(6, 60), prose(7, 50), prose(8, 40)
+    middles = [a + prose(9, 20) + a + prose(10, 300) + a, [*b, *b[:30], "other", *b[31:]]]
+    documents = embedded([*middles, c + c, short + prose(11, 20) + short])
+    found = by_id(deduplicate_passages(table_of(spark, documents)))
+    assert [found[n]["n_removed_words"] for n in range(4)] == [120, 60, 50, 0]
+    assert [found[n]["source_doc_ids"] for n in range(4)] == [[0], [1], [2], []]
+    assert_sound_and_complete(documents, found)
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.text("abcd", max_size=120), min_size=1, max_size=8))
+def test_the_search_within_texts_is_exact(texts):
+    similarity = PassageSimilarity(words=8, shingle_words=2, threshold=0.6)
+    expected = []
+    for text in texts:
+        shingles, repeated = corpus.runs(text, 2), set()
+        sets = list(map(set, corpus.runs(shingles, 7)))
+        for start in range(8, len(sets)):
+            if any(corpus.alike(sets[start], other, 60) for other in sets[: start - 7]):
+                again = [at for at in range(start, start + 7) if shingles[at] in shingles[:at]]
+                repeated.update(range(again[0], again[-1] + 2))
+        expected += [place in repeated for place in range(len(text))]
+    words = Words(pa.array(map(" ".join, texts), pa.string()), LOWER_CASED)
+    assert similarity.repeated_within(words).tolist() == expected
+    with patch("reqsift.llm.compact_windows._SEARCH_BLOCK", 4):
+        assert similarity.repeated_within(words).tolist() == expected
+
+
 def test_a_common_phrase_just_short_of_a_passage_seeks_only_smaller_sets():
     words = Words(pa.array([embedded([prose(4, 44)])[0][1]]), LOWER_CASED)
     every = np.ones(len(words.hashes), dtype=bool)
@@ -186,9 +220,11 @@ def test_odd_rows(spark):
     documents = table_of(spark, rows, clashing=["removed_spans", "N_Removed_Words", "tag"])
     found = rows_of(deduplicate_passages(documents))
     changed = {r["doc_id"]: (r["text"], r["source_doc_ids"]) for r in found if r["removed_spans"]}
+    assert changed.pop(9006) == ("again " * 50 + " ", [9006])
     assert changed == {9500: ("Né  end", [9005]), None: ("", [9008]), 9501: (" ", [9006])}
     unchanged = [(row["doc_id"], row["text"]) for row in found if not row["n_removed_words"]]
-    assert sorted(unchanged, key=repr) == sorted(corpus.ODD_DOCUMENTS, key=repr)
+    expected = [row for row in corpus.ODD_DOCUMENTS if row[0] != 9006]
+    assert sorted(unchanged, key=repr) == sorted(expected, key=repr)
 
 
 def test_supplied_documents(spark, supplied_data):
