@@ -18,18 +18,11 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reqsift.functions.batches import text_slices
 from reqsift.llm.components import find_roots, local_roots
-from reqsift.llm.frames import (
-    NO_ID,
-    Steps,
-    annotate,
-    digest,
-    document_key,
-    map_groups,
-    whole_text,
-)
+from reqsift.llm.frames import NO_ID, Steps, digest, document_key, map_groups, whole_text
 from reqsift.llm.groups import TILE, all_tiles, group_members, spanning_links
 from reqsift.llm.postings import Postings, shared_postings
 from reqsift.llm.signature_trees import SignatureJoin, bitmaps, exact_fraction
@@ -169,8 +162,11 @@ def drop_near_duplicates(
         classes = _classes(rows, spanning_links(members, connect, steps), steps)
         found = rows.join(steps.save(classes.select("digest", "root")), "digest")
         later = steps.result(found.where("id != root").select("id"))
+        has_repeated_rows = not rows.groupBy("id").count().where("count > 1").isEmpty()
     keyed = documents.select(document_key().alias("id"), F.struct("*").alias("row"))
-    return keyed.dropDuplicates(["id"]).join(later, "id", "left_anti").select("row.*")
+    if has_repeated_rows:
+        keyed = keyed.dropDuplicates(["id"])
+    return keyed.join(later, "id", "left_anti").select("row.*")
 
 
 def _rows_and_members(
@@ -179,15 +175,9 @@ def _rows_and_members(
     """A narrow table of all rows, and the groups of texts that share enough leading shingles."""
     require_columns(documents, ["doc_id", "text"], "the documents")
     texts = documents.select("doc_id", document_key().alias("id"), whole_text().alias("text"))
-    sized = annotate(
-        texts.withColumn("digest", digest(F.col("text"))),
-        F.col("text"),
-        "n_shingles long",
-        lambda: lambda batch: {"n_shingles": similarity.sets(batch)[1]},
-    )
-    rows = steps.save(sized.drop("text"))
-    spark = documents.sparkSession
-    frequent = spark.sparkContext.broadcast(_frequent_shingles(texts, similarity, steps))
+    measured = steps.save(_measured(texts, similarity))
+    rows = measured.drop("repeated")
+    frequent = documents.sparkSession.sparkContext.broadcast(_frequent_shingles(measured, steps))
 
     def prepare():
         ranks = pd.Index(frequent.value)
@@ -208,27 +198,44 @@ def _rows_and_members(
     return rows, group_members(tagged, steps.save(postings.join(hopeful, "tag", "semi")), steps)
 
 
-def _frequent_shingles(texts: DataFrame, similarity: ShingleSimilarity, steps: Steps) -> np.ndarray:
-    """The shingles that repeat most between documents read together, the commonest last."""
+def _measured(texts: DataFrame, similarity: ShingleSimilarity) -> DataFrame:
+    """The rows with ``digest`` and ``n_shingles`` in place of their text.
 
-    def repeats(held: list[np.ndarray]) -> pa.RecordBatch:
-        tokens = np.concatenate(held).view(np.int64)
+    The same pass counts the shingles that repeat between documents read together. They are
+    dealt over the lists ``repeated`` of those rows.
+    """
+
+    def with_repeats(rows: list[pa.RecordBatch], held: list[np.ndarray]) -> pa.RecordBatch:
+        batch, tokens = pa.concat_batches(rows), np.concatenate(held).view(np.int64)
         tokens.sort()
-        shingles, counts = np.unique(tokens[~run_starts(tokens)], return_counts=True)
-        return pa.record_batch({"shingle": shingles, "repeats": counts})
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for batch in batches:
-            for part in text_slices(batch["text"]):
-                held.append(similarity.sets(batch["text"][part])[0])
-                if sum(map(len, held)) >= _SHINGLES_IN_HAND:
-                    yield repeats(held)
-                    held = []
-        if held:
-            yield repeats(held)
-
-    partial = texts.select("text").mapInArrow(count, "shingle long, repeats long")
+        counted = np.unique(tokens[~run_starts(tokens)], return_counts=True)
+        repeats = pa.StructArray.from_arrays(counted, ["shingle", "repeats"])
+        offsets = np.linspace(0, len(repeats), batch.num_rows + 1, dtype=np.int32)
+        return batch.append_column("repeated", pa.ListArray.from_arrays(offsets, repeats))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, held = [], []
+        for batch in (whole[part] for whole in batches for part in text_slices(whole["text"])):
+            tokens, sizes = similarity.sets(batch["text"])
+            # A copy, as a slice would keep the texts of its whole batch in memory.
+            narrow = batch.drop_columns("text").take(np.arange(len(sizes)))
+            rows.append(narrow.append_column("n_shingles", pa.array(sizes)))
+            held.append(tokens)
+            if sum(map(len, [*rows, *held])) >= _SHINGLES_IN_HAND:
+                yield with_repeats(rows, held)
+                rows, held = [], []
+        if rows:
+            yield with_repeats(rows, held)
+
+    texts = texts.withColumn("digest", digest(F.col("text")))
+    added = "n_shingles long, repeated array<struct<shingle: long, repeats: long>>"
+    schema = StructType([*texts.drop("text").schema, *StructType.fromDDL(added)])
+    return texts.mapInArrow(measure, schema)
+
+
+def _frequent_shingles(measured: DataFrame, steps: Steps) -> np.ndarray:
+    """The shingles that repeat most between documents read together, the commonest last."""
+    partial = measured.select(F.inline("repeated"))
     counts = steps.save(partial.groupBy("shingle").agg(F.sum("repeats").alias("repeats")))
     total = counts.agg(F.zeroifnull(F.sum("repeats"))).first()[0]
     frequent = counts.where(F.col("repeats") > total // MAX_FREQUENT_SHINGLES).toArrow()

@@ -16,7 +16,7 @@ from reqsift.llm.components import find_roots, local_roots
 from reqsift.llm.frames import Steps, digest, document_key, whole_text, with_findings
 from reqsift.llm.groups import group_members, spanning_links
 from reqsift.llm.postings import Postings, shared_postings
-from reqsift.llm.signature_trees import SignatureJoin
+from reqsift.llm.signature_trees import SignatureJoin, exact_fraction
 from reqsift.llm.words import bounds_of, combine, mix, run_starts
 from reqsift.validation import require_columns
 
@@ -60,6 +60,23 @@ class LineSimilarity:
             keys[start:end] = combine(*np.hsplit(signatures, self.rows), range(self.bands))
         return {"key": keys.ravel(), "tag": np.repeat(batch["tag"].to_numpy(), self.bands)}
 
+    def may_link(self, lines: pa.Array, groups: np.ndarray) -> np.ndarray:
+        """Which lines share enough shingles with the rest of their group to be alike to any of it.
+
+        In a large corpus most lines of a group have met by chance, and one sort rules them out.
+        Shingles whose shortened hashes collide look fewer or shared, so no link is lost.
+        """
+        hashes, rows = self._shingles(self._normalized(lines))
+        is_shingle = hashes != _EMPTY
+        hashes += mix(groups.astype(np.uint64)).take(rows)
+        entries = np.sort((hashes >> 32 << 32 | rows.view(np.uint64))[is_shingle])
+        entries = entries[run_starts(entries)].view(np.int64)
+        is_first = run_starts(entries >> 32)
+        own = np.bincount(entries & 0xFFFFFFFF, is_first & np.roll(is_first, -1), len(lines))
+        most = np.bincount(rows, is_shingle, len(lines))
+        share, whole = exact_fraction(self.threshold).as_integer_ratio()
+        return (most - own) * whole >= most * share
+
     def connect(self, lines: pa.Array) -> np.ndarray:
         """For each line, the position of the first one connected to it by exact similarity."""
         hashes, rows = self._shingles(self._normalized(lines))
@@ -122,7 +139,7 @@ def deduplicate_lines(
     keyed = documents.select(document_key().alias("document"), pieces.alias("pieces"))
     lines = (
         keyed.select("document", F.posexplode_outer("pieces").alias("line", "text"))
-        .where(F.col("text").rlike(f"[^{_WHITE_SPACE}]"))
+        .where(F.ltrim("text", F.lit(_WHITE_SPACE)) != "")
         .select(F.struct("document", "line").alias("id"), F.xxhash64("text").alias("tag"), "text")
     )
     with Steps(documents.sparkSession) as steps:
@@ -130,7 +147,7 @@ def deduplicate_lines(
         expected = places.count() * similarity.bands
         postings = shared_postings(lines.drop("id"), lambda: similarity.band_keys, expected)
         members = group_members(lines, steps.save(postings), steps)
-        links = spanning_links(members, similarity.connect, steps)
+        links = spanning_links(members, similarity.connect, steps, similarity.may_link)
         # The first of some equal lines goes unless it is a root, and the others go in any case.
         united = find_roots(links, steps).select(F.col("node").alias("id"))
         firsts = places.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n"))

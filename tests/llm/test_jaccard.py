@@ -60,6 +60,14 @@ def test_one_document_of_each_class_stays(spark, documents, small_blocks):
     assert Counter(row.doc_id for row in kept.collect()) == Counter([*firsts, 9009, None])
 
 
+def test_texts_without_repeated_rows_are_not_grouped_again(spark, capsys):
+    rows = [(n, corpus.text_of(n % 3, 40)) for n in range(6)]
+    kept = drop_near_duplicates(table_of(spark, rows))
+    kept.explain()
+    assert "Aggregate" not in capsys.readouterr().out
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1, 2]
+
+
 def test_supplied_documents(spark, supplied_data):
     folder = str(supplied_data / "sf0.001")
     expected = brute_force(corpus.supplied_rows(folder, "documents", "doc_id", "text"))

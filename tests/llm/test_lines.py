@@ -8,6 +8,8 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from reqsift.llm.lines import LineSimilarity, deduplicate_lines
 from tests.comparison import rows_of
@@ -74,3 +76,21 @@ def test_bands_find_pairs_at_the_threshold(union):
     whole, cut = keys.reshape(2, 600, -1)
     assert (whole == cut).any(axis=1).mean() > 0.99
     assert not (whole[1:] == cut[:-1]).any()
+
+
+def test_lines_that_met_by_chance_are_not_compared():
+    first, second, third = (text_of(seed, 100) for seed in range(3))
+    lines = pa.array([first, second, first, third, f"{third} more"])
+    hopeful = LineSimilarity().may_link(lines, np.array([0, 0, 1, 1, 1]))
+    assert hopeful.tolist() == [False, False, False, True, True]
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.text("abAé", min_size=1, max_size=20), min_size=2, max_size=9))
+def test_no_line_with_a_link_in_its_group_is_ruled_out(lines):
+    groups = np.arange(len(lines)) // 3
+    hopeful = LineSimilarity(characters=2, threshold=0.6).may_link(pa.array(lines), groups)
+    sets = [set(corpus.runs(corpus.folded(line), min(2, len(line)))) for line in lines]
+    for a, b in combinations(range(len(lines)), 2):
+        if groups[a] == groups[b] and corpus.alike(sets[a], sets[b], 60):
+            assert hopeful[a] and hopeful[b]
