@@ -6,12 +6,14 @@ from collections import defaultdict
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from reqsift.modeling.detectors import Detectors
+from reqsift.modeling.encoding.matrix import AmountMatrix
 from reqsift.modeling.search import tune
 from reqsift.modeling.solvers import lbfgs, newton, passes
 from reqsift.modeling.stages import LexicalFeatures, RequestVectorizer, feature_names
@@ -349,3 +351,23 @@ def test_stages_work_in_a_saved_pipeline(requests, labelled, tmp_path):
         assert row.special_char_count == row.raw_request.count("/")
     margin = transformed[0].features.dot(classifier.coefficients) + classifier.intercept
     assert transformed[0].probability[1] == pytest.approx(sigmoid(margin))
+
+
+def test_packed_amounts_take_a_byte_and_stay_exact():
+    names, layout = pa.array(list("abcd")), np.dtype([("column", "u1"), ("amount", "u1")])
+    amounts = np.array([1, 2, 254, 0, 255, 70_000, 0.25, -3, 1, 1, 1, 1 / 3])
+    rows, columns = np.divmod(np.arange(12), 4)
+    packed = AmountMatrix(names, rows, columns, amounts, np.array([0, 4, 8])).pack(layout)
+    assert len(packed[0].as_py()) == 8
+    for first in range(3):
+        found = AmountMatrix.unpack(packed[first:], layout, names)
+        assert found.amounts.tolist() == amounts[4 * first :].tolist()
+        assert (4 * found.rows + found.columns).tolist() == list(range(12 - 4 * first))
+
+
+def test_an_estimated_preconditioner_leads_to_the_exact_optimum(requests, labelled, monkeypatch):
+    monkeypatch.setattr(newton, "MAX_WIDTH", 0)
+    monkeypatch.setattr(lbfgs, "_CORE_EXAMPLES", len(labelled) // 3)
+    result = train(requests, FEW_TERMS)
+    assert result.fits[0].converged
+    assert_is_optimum(result.coefficients(), Model(labelled, FEW_TERMS))
