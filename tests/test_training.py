@@ -371,3 +371,20 @@ def test_an_estimated_preconditioner_leads_to_the_exact_optimum(requests, labell
     result = train(requests, FEW_TERMS)
     assert result.fits[0].converged
     assert_is_optimum(result.coefficients(), Model(labelled, FEW_TERMS))
+
+
+def test_large_fits_with_corrected_hessians_end_at_their_exact_optima(
+    spark, data_dir, labelled, monkeypatch
+):
+    monkeypatch.setattr(newton, "_LARGE_ROWS", 0)
+    classifiers = [ClassifierSettings(1.0), ClassifierSettings(10.0), ClassifierSettings(0.5, "l1")]
+    result = train(folded_requests(spark, data_dir), classifiers=classifiers, held_out=[0, 1])
+    for fit in result.fits:
+        model = Model(sides(labelled, fit.problem.held_out)[0], classifier=fit.problem.settings)
+        fitted = result.coefficients().where(F.col("model_id") == fit.problem.model_id)
+        assert fit.converged and fit.iterations < 20
+        if fit.problem.settings.penalty == "l2":
+            assert_is_optimum(fitted, model)
+        else:
+            point = checked_point(fitted, model)
+            assert model.objective(point) == pytest.approx(model.l1_lower_bound(point), rel=1e-3)
