@@ -10,7 +10,7 @@ import pytest
 
 from reqsift.jobs import table_jobs
 from reqsift.operators.cleaning import normalize
-from reqsift.operators.lexical import extract_lexical
+from reqsift.operators.lexical import extract_lexical, with_stored_lexical
 from reqsift.plans.inputs import stored_detectors
 from reqsift.session import (
     CHECKPOINT_SETTING,
@@ -19,6 +19,7 @@ from reqsift.session import (
     shared_folder,
     store,
 )
+from reqsift.settings import LexicalSettings
 from reqsift.sources.tables import read_table
 
 
@@ -90,3 +91,12 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=CHECKPOINT_SETTING):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_stored_lexical_features_are_not_computed_again(spark, data_dir, plan_of):
+    requests = normalize(read_table(spark, data_dir, "http_requests"))
+    stored = with_stored_lexical(requests, LexicalSettings())
+    assert "regexp" not in plan_of(extract_lexical(stored, ["row_id"]))
+    for settings in (LexicalSettings(), LexicalSettings(("/",))):
+        read, computed = (extract_lexical(r, ["row_id"], settings) for r in (stored, requests))
+        assert sorted(read.collect()) == sorted(computed.collect())
