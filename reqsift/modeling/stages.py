@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import json
+import logging
 from dataclasses import asdict
 from typing import Any
 
+import numpy as np
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import MaxAbsScaler, MaxAbsScalerModel, VectorAssembler
-from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import DenseMatrix, Vectors, VectorUDT
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasFeaturesCol
 from pyspark.ml.util import (
@@ -18,18 +21,20 @@ from pyspark.ml.util import (
     DefaultParamsWritable,
     DefaultParamsWriter,
 )
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from reqsift.functions.labels import ATTACK, BENIGN
 from reqsift.functions.lexical import LEXICAL_FEATURES
 from reqsift.modeling.entries import LEXICAL_PREFIX
 from reqsift.modeling.features import FeatureSpace, fit_features
+from reqsift.modeling.vectors import fit_vectors
 from reqsift.operators.cleaning import REQUEST_FIELDS
-from reqsift.operators.lexical import extract_lexical
+from reqsift.operators.lexical import extract_lexical, stored_lexical_column, with_stored_lexical
 from reqsift.session import store
-from reqsift.settings import FeatureSettings, LexicalSettings, override
+from reqsift.settings import ClassifierSettings, FeatureSettings, LexicalSettings, override
+
+logger = logging.getLogger(__name__)
 
 
 class _Configured(Params, DefaultParamsReadable, DefaultParamsWritable):
@@ -52,7 +57,13 @@ class LexicalFeatures(Transformer, _Configured):
         self._keep_settings(settings)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return extract_lexical(dataset, dataset.columns, self._kept_settings(LexicalSettings()))
+        settings = self._kept_settings(LexicalSettings())
+        keep = dataset.drop(stored_lexical_column(settings)).columns
+        return extract_lexical(dataset, keep, settings)
+
+    def prepare(self, dataset: DataFrame) -> DataFrame:
+        """The requests stored with these features, so that transforming them only reads."""
+        return with_stored_lexical(dataset, self._kept_settings(LexicalSettings()))
 
 
 class _Vectorizing(_Configured, HasFeaturesCol):
@@ -134,10 +145,11 @@ class _ModelReader(DefaultParamsReader):
 
 
 class BalancedLogisticRegression(Estimator, DefaultParamsReadable, DefaultParamsWritable):
-    """Spark's logistic regression on ``features`` and ``true_label``, with equal class weight.
+    """A logistic regression on ``features`` and ``true_label``, with equal class weight.
 
     It minimises half the squared coefficients plus ``cValue`` times the weighted log loss, and
-    leaves the intercept unpenalised.
+    leaves the intercept unpenalised. The solvers of ``train`` find that minimum in a few passes,
+    and the result is Spark's own kind of model.
     """
 
     cValue = Param(Params._dummy(), "cValue", "inverse regularisation", TypeConverters.toFloat)
@@ -147,22 +159,48 @@ class BalancedLogisticRegression(Estimator, DefaultParamsReadable, DefaultParams
         self._set(cValue=cValue)
 
     def _fit(self, dataset: DataFrame) -> LogisticRegressionModel:
-        examples = store(dataset.groupBy("features", "true_label").count())
-        sizes = dict(examples.groupBy("true_label").agg(F.sum("count")).collect())
-        if sizes.keys() != {BENIGN, ATTACK}:
-            raise ValueError("Training needs both benign requests and attacks, and no other label")
-        total = sum(sizes.values())
-        by_class = F.lit([total / (2 * sizes[label]) for label in (BENIGN, ATTACK)])
-        classifier = LogisticRegression(
-            labelCol="true_label",
-            weightCol="weight",
-            regParam=1 / (self.getOrDefault(self.cValue) * total),
-            standardization=False,
-            maxIter=1000,
-            tol=1e-8,
-        )
-        weight = F.col("count") * by_class[F.col("true_label")]
-        return classifier.fit(examples.withColumn("weight", weight))
+        c_value = self.getOrDefault(self.cValue)
+        settings = ClassifierSettings(c_value, penalize_intercept=False, max_iterations=1000)
+        fit, point = fit_vectors(dataset, settings)
+        if not fit.converged:
+            logger.warning("No convergence after %d iterations: %s", fit.iterations, fit.problem)
+        return _as_model(dataset.sparkSession, point)
+
+
+def _as_model(spark: SparkSession, point: np.ndarray) -> LogisticRegressionModel:
+    """Spark's model has no public constructor, but equal bounds pin a fit to any coefficients."""
+    width = len(point) - 1
+    coefficients, intercept = DenseMatrix(1, width, point[:-1]), Vectors.dense(point[-1:])
+    pinned = LogisticRegression(
+        labelCol="true_label",
+        lowerBoundsOnCoefficients=coefficients,
+        upperBoundsOnCoefficients=coefficients,
+        lowerBoundsOnIntercepts=intercept,
+        upperBoundsOnIntercepts=intercept,
+    )
+    label = F.col("id").cast("double")
+    features = array_to_vector(F.array_repeat(label, width)).alias("features")
+    return pinned.fit(spark.range(2, numPartitions=1).select(label.alias("true_label"), features))
+
+
+class RequestPipeline(Pipeline):
+    """A pipeline that does not compute its leading feature stages anew for each one it fits.
+
+    They only append columns, so each vectorizer among them can learn from the input itself.
+    """
+
+    def _fit(self, dataset: DataFrame) -> PipelineModel:
+        stages = list(self.getStages())
+        for place, stage in enumerate(stages):
+            if isinstance(stage, LexicalFeatures):
+                dataset = stage.prepare(dataset)
+            elif isinstance(stage, RequestVectorizer):
+                stages[place] = stage.fit(dataset)
+            elif not isinstance(stage, VectorAssembler | MaxAbsScaler):
+                break
+            elif isinstance(stage, VectorAssembler) and stage.getHandleInvalid() == "skip":
+                break
+        return Pipeline(stages=stages).fit(dataset)
 
 
 def detector_pipeline(
@@ -170,7 +208,7 @@ def detector_pipeline(
 ) -> Pipeline:
     """Scaled lexical, text and method features as ``features``, then any classifier of them."""
     text = FeatureSettings(settings.text)
-    return Pipeline(
+    return RequestPipeline(
         stages=[
             LexicalFeatures(settings.lexical),
             VectorAssembler(inputCols=list(LEXICAL_FEATURES), outputCol="lexical"),
