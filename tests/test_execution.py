@@ -10,8 +10,9 @@ import pytest
 
 from reqsift.jobs import table_jobs
 from reqsift.operators.cleaning import normalize
+from reqsift.operators.evaluation import evaluate
 from reqsift.operators.lexical import extract_lexical, with_stored_lexical
-from reqsift.plans.inputs import stored_detectors
+from reqsift.plans.inputs import run_predictions, stored_detectors
 from reqsift.session import (
     CHECKPOINT_SETTING,
     materialize,
@@ -100,3 +101,11 @@ def test_stored_lexical_features_are_not_computed_again(spark, data_dir, plan_of
     for settings in (LexicalSettings(), LexicalSettings(("/",))):
         read, computed = (extract_lexical(r, ["row_id"], settings) for r in (stored, requests))
         assert sorted(read.collect()) == sorted(computed.collect())
+
+
+def test_metrics_of_counts_do_not_order_the_scores(spark, data_dir, plan_of):
+    predictions, names = run_predictions(spark, data_dir), ["f1_macro", "matthews_corrcoef"]
+    counted = evaluate(predictions, metrics=names)
+    assert "Window" not in plan_of(counted)
+    ordered = evaluate(predictions, metrics=[*names, "roc_auc"]).drop("roc_auc")
+    assert sorted(counted.collect()) == sorted(ordered.collect())
