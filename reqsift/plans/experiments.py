@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reqsift.modeling.search import SearchResult, tune
-from reqsift.operators.cleaning import CLEAN_COLUMNS, binary_only
+from reqsift.operators.cleaning import binary_only
 from reqsift.operators.coefficients import chart_bars, top_coefficients
 from reqsift.operators.errors import misclassified
 from reqsift.operators.evaluation import (
@@ -25,7 +25,7 @@ from reqsift.operators.evaluation import (
     ranked_metrics,
 )
 from reqsift.operators.histograms import class_histograms, score_histograms
-from reqsift.operators.lexical import extract_lexical
+from reqsift.operators.lexical import extract_lexical, stored_lexical_column, with_stored_lexical
 from reqsift.operators.profiling import (
     class_counts,
     feature_summary,
@@ -121,6 +121,8 @@ def run_experiment(
     requests = binary_only(reports.write_clean_requests(raw, output_dir, settings.cleaning, origin))
     if sampling.sample_size:
         requests = store(sample(requests, sampling.sample_size, sampling.seed, sampling.stratify))
+    if settings.features.use_lexical:
+        requests = with_stored_lexical(requests, settings.features.lexical)
     requests = split(requests, sampling)
     sample_size = settings.reports.raw_sample_size
     scored, *_ = run_concurrently(
@@ -159,11 +161,12 @@ def _describe_features(requests: DataFrame, output_dir: str, settings: Experimen
 def _train_and_test(
     requests: DataFrame, output_dir: str, settings: ExperimentSettings, origin: tuple[str, ...]
 ) -> DataFrame:
-    train_side = requests.where(F.col("subset") == TRAIN).select(*CLEAN_COLUMNS)
+    train_side = requests.where(F.col("subset") == TRAIN)
     logger.info("Cross-validating the c_values %s", settings.search.c_values)
     search = tune(train_side, settings.features, settings.classifier, settings.search)
     logger.info("Testing c_value %s and writing the reports to %s", search.best_c, output_dir)
-    scored = search.detector.score(requests, requests.columns).drop("model_id")
+    keep = requests.drop(stored_lexical_column(settings.features.lexical)).columns
+    scored = search.detector.score(requests, keep).drop("model_id")
     scored = write_table(scored.withColumn("c_value", F.lit(search.best_c)), f"{output_dir}/scores")
     tested = as_predictions(scored.where(F.col("subset") == TEST)).withColumn("run_id", F.lit(1))
     run_concurrently(

@@ -5,9 +5,11 @@ from __future__ import annotations
 import re
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 
+from reqsift.functions.lexical import entropy
 from reqsift.jobs import table_jobs
 from reqsift.operators.cleaning import normalize
 from reqsift.operators.evaluation import evaluate
@@ -109,3 +111,10 @@ def test_metrics_of_counts_do_not_order_the_scores(spark, data_dir, plan_of):
     assert "Window" not in plan_of(counted)
     ordered = evaluate(predictions, metrics=[*names, "roc_auc"]).drop("roc_auc")
     assert sorted(counted.collect()) == sorted(ordered.collect())
+
+
+def test_an_experiment_computes_its_lexical_features_once(spark, data_dir, tmp_path):
+    with patch("reqsift.operators.lexical.entropy", wraps=entropy) as computed:
+        table_jobs()["run_configured_experiment"](spark, data_dir, str(tmp_path))
+    assert computed.call_count == 1
+    assert not any("lexical" in name for name in spark.read.parquet(f"{tmp_path}/scores").columns)
