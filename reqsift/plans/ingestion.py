@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reqsift.operators.cleaning import accepted, keep_first, rejected
+from reqsift.operators.lookups import measure_stored
 from reqsift.session import materialize, spread
 from reqsift.settings import CleaningSettings
 from reqsift.sources.batch_tables import (
@@ -61,7 +62,7 @@ def ingest_folder(
 class CleanRequestStore:
     """A clean Parquet table, ``requests``, and its quarantine, that raw rows are merged into.
 
-    New requests are appended, already cleaned, as partitions of about ``rows_per_part``. A known
+    New requests are appended, already cleaned, as partitions of up to ``rows_per_part``. A known
     one gains copies, and takes over the batch's record if that has the smaller ``position``.
     Only the partitions that hold such a request are rewritten; of the others, only the digests
     in ``request_key`` are read.
@@ -89,7 +90,8 @@ class CleanRequestStore:
         raw = raw.select(*self._raw_columns)
         append_batch(rejected(raw).hint("rebalance"), f"{self._path}/quarantine/labels", batch)
         changed = partial(self._changed_parts, raw, batch)
-        update_partitions(self._spark, f"{self._path}/requests", self._schema, batch, changed)
+        table = f"{self._path}/requests"
+        update_partitions(self._spark, table, self._schema, batch, changed, gather=False)
 
     def merge_delivery(self, delivery: DataFrame) -> None:
         """Merge the rows of a delivery that have not been merged before, each once.
@@ -99,9 +101,12 @@ class CleanRequestStore:
         require_columns(delivery, self._raw_columns, "the delivery")
         batch = self._merge_incoming() + 1
         rows = delivery.withColumns({name: F.col(name).cast("long") for name in self._position})
-        fresh = rows.select(*self._raw_columns).dropDuplicates(self._position)
+        fresh = rows.select(*self._raw_columns)
         seen = read_partitions(self._spark, f"{self._path}/merged_rows", self._position_schema)
-        fresh = fresh.join(seen, self._position, "left_anti")
+        # The positions alone tell whether whole rows have to be shuffled to drop repeats.
+        positions = fresh.select(*self._position).union(seen.select(*self._position))
+        if not positions.groupBy(*self._position).count().where("count > 1").isEmpty():
+            fresh = fresh.dropDuplicates(self._position).join(seen, self._position, "left_anti")
         write_table(fresh.withColumn("batch", F.lit(batch)), f"{self._path}/incoming", ["batch"])
         self._merge_incoming()
 
@@ -124,14 +129,32 @@ class CleanRequestStore:
 
     def _changed_parts(self, raw: DataFrame, batch: int, stored: DataFrame) -> DataFrame:
         digest = F.unhex(F.sha2(F.to_json(F.array(*self._key)), 256))
-        distinct = keep_first(raw, self._key, self._position).withColumn("request_key", digest)
+        keyed = raw.withColumn("request_key", digest)
+        distinct = keep_first(keyed, ["request_key"], self._position, is_digest=True)
         arrived = materialize(
             accepted(distinct)
             .join(stored.select("request_key", "part"), "request_key", "left")
             .select(*stored.columns)
         )
-        touched, new_rows = arrived.agg(F.collect_set("part"), F.count_if(F.isnull("part"))).first()
-        shard = F.pmod(F.xxhash64("request_key"), F.lit(new_rows // self._rows_per_part + 1))
-        part = F.coalesce("part", F.concat(F.lit(f"batch{batch}-"), shard))
-        rows = arrived.withColumn("part", part).union(stored.where(F.col("part").isin(touched)))
-        return keep_first(rows, ["request_key", "part"], self._position, F.col("copies"))
+        shard = F.expr(f"monotonically_increasing_id() div {self._rows_per_part}")
+        part = F.concat(F.lit(f"batch{batch}-"), shard)
+        new = arrived.where(F.isnull("part")).withColumn("part", part)
+        known = arrived.where(F.isnotnull("part"))
+        if touched := known.agg(F.collect_set("part")).first()[0]:
+            return new.union(self._updated(stored.where(F.col("part").isin(touched)), known))
+        return new
+
+    def _updated(self, stored: DataFrame, known: DataFrame) -> DataFrame:
+        """Merge the arrived records of known requests in. If they are few, no stored row moves."""
+        names = [name for name in stored.columns if name not in ("request_key", "part")]
+        arrived = known.select("request_key", F.struct(*names).alias("arrived"))
+        if measure_stored(known).fits_everywhere:
+            rows = stored.join(F.broadcast(arrived), "request_key", "left")
+        else:
+            rows = stored.join(arrived.hint("merge"), "request_key", "left")
+            rows = rows.hint("rebalance", "part")
+        position = F.struct(*(f"arrived.{name}" for name in self._position))
+        is_earlier = F.isnotnull("arrived") & (position < F.struct(*self._position))
+        merged = {n: F.when(is_earlier, F.col(f"arrived.{n}")).otherwise(F.col(n)) for n in names}
+        merged["copies"] = F.col("copies") + F.zeroifnull("arrived.copies")
+        return rows.withColumns(merged).select(*stored.columns)

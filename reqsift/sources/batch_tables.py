@@ -30,17 +30,20 @@ def update_partitions(
     schema: str,
     batch: int,
     update: Callable[[DataFrame], DataFrame],
+    gather: bool = True,
 ) -> None:
     """Rewrite the partitions that a batch changes, of a table partitioned by its last column.
 
     ``update`` gets the stored table and returns all rows of those partitions. They are first
     written aside in full, so a batch that comes again is finished from there and never counts
-    twice.
+    twice. There is no need to ``gather`` the rows if those of a partition already lie together.
     """
     stored = read_partitions(spark, path, schema)
     pending = f"{path}_pending"
     if not (is_finished(spark, pending) and count_paths(spark, f"{pending}/batch={batch}")):
-        changed = update(stored).select(*stored.columns).hint("rebalance", stored.columns[-1])
+        changed = update(stored).select(*stored.columns)
+        if gather:
+            changed = changed.hint("rebalance", stored.columns[-1])
         write_table(changed.withColumn("batch", F.lit(batch)), pending, ["batch"])
     changed = spark.read.schema(schema).parquet(pending).select(*stored.columns)
     replace_partitions(changed, path, stored.columns[-1])

@@ -12,6 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from reqsift.operators.lookups import BROADCAST_LIMIT_SETTING
 from reqsift.plans.ingestion import CleanRequestStore
 from reqsift.sources import batch_tables, outputs
 from reqsift.sources.tables import read_table
@@ -173,3 +174,24 @@ def test_a_stop_in_mid_write_leaves_the_published_table(spark, tmp_path):
     with pytest.raises(Exception, match="by the test"):
         outputs.publish_table(spark.range(1000).select(failing.alias("id")), str(tmp_path))
     assert sorted(row.id for row in spark.read.parquet(str(tmp_path)).collect()) == [0, 1]
+
+
+@pytest.mark.parametrize("limit", [0, 1 << 20])
+def test_stored_rows_are_shuffled_only_for_many_changes(
+    spark, tmp_path, configured, monkeypatch, capsys, limit
+):
+    def explained(rows, path: str, *more):
+        if path.endswith("_pending"):
+            rows.explain()
+        return outputs.write_table(rows, path, *more)
+
+    configured({BROADCAST_LIMIT_SETTING: str(limit)})
+    fields = ["id row_id", "'m' || id method", "'/' || id % 4 url", "'' content"]
+    raw = spark.range(7).selectExpr(*fields, "'0' classification")
+    store = CleanRequestStore(spark, str(tmp_path))
+    store.merge_delivery(raw.where("row_id IN (1, 3, 4)"))
+    monkeypatch.setattr(batch_tables, "write_table", explained)
+    store.merge_delivery(raw.where("row_id IN (0, 2, 5, 6)"))
+    assert ("hashpartitioning" in capsys.readouterr().out) == (limit == 0)
+    found = sorted(store.read().select("row_id", "method", "copies").collect())
+    assert found == [(0, "M0", 2), (1, "M1", 2), (2, "M2", 2), (3, "M3", 1)]
