@@ -67,12 +67,13 @@ def deduplicate_passages(
     size = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
     expected = 2 * similarity.hashes * size // (_BYTES_PER_WORD * similarity.width)
     with Steps(documents.sparkSession) as steps:
-        windows = steps.save(_shared_windows(texts, similarity, expected))
+        windows = steps.save(_shared_windows(texts, similarity, expected), "windows")
         pairs = _after_earliest(windows, steps)
         regions = steps.save(_candidate_regions(pairs, similarity.agreeing))
         tags = regions.select(F.explode(F.array("tag", "source_tag")).alias("tag"))
         spans = steps.save(_verified_spans(regions, _texts_of(tags, texts, steps), similarity))
         candidates = steps.save(_with_windows_and_cuts(texts, windows, spans, similarity.agreeing))
+        steps.discard("windows", "involved")
         for more in _spans_of_the_rest(candidates, similarity, steps):
             spans = spans.union(more)
         cuts = _cuts_by_text(spans.union(_spans_within_texts(texts, similarity)))
@@ -141,7 +142,7 @@ def _candidate_regions(pairs: DataFrame, agreeing: int) -> DataFrame:
 
 def _texts_of(tags: DataFrame, texts: DataFrame, steps: Steps) -> DataFrame:
     distinct = texts.select("tag", "doc_id", "text").dropDuplicates(["tag"])
-    return steps.save(distinct.join(steps.save(tags.distinct()), "tag", "left_semi"))
+    return steps.save(distinct.join(steps.save(tags.distinct()), "tag", "left_semi"), "involved")
 
 
 def _verified_spans(
@@ -242,7 +243,7 @@ def _spans_of_the_rest(
     covered = candidates.where("covered IS NOT NULL").groupBy("covered").agg(earliest)
     size = candidates.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
     sources = rest.union(covered.select("earliest.*"))
-    holders = steps.save(_shared_shingles(sources, similarity, size // _BYTES_PER_WORD))
+    holders = steps.save(_shared_shingles(sources, similarity, size // _BYTES_PER_WORD), "holders")
     groups = steps.save(
         holders.groupBy("key", "size").agg(F.count("*").alias("n"), F.min(order).alias("first"))
     )
@@ -251,9 +252,12 @@ def _spans_of_the_rest(
     probes = steps.save(probes.where("size <= largest").where(order > F.col("first")))
     if probes.isEmpty():
         return
-    # Holders take their turns in a random order, but the earliest comes first.
+    # A shingle's holders of all sizes take their turns in one random order, so that a wave does
+    # not grow with the number of sizes. The earliest of each size comes first.
     draw = F.shiftrightunsigned("tag", 11) / 2.0**53
-    sought = steps.save(probes.select(groups.columns).distinct())
+    sought = probes.select(groups.columns).distinct()
+    sought = steps.save(sought.withColumn("n", F.sum("n").over(Window.partitionBy("key"))))
+    probes = steps.save(probes.drop("n", "first").join(sought, ["key", "size"]))
     partners = steps.save(
         holders.join(sought, ["key", "size"]).select(
             "key",
@@ -262,6 +266,7 @@ def _spans_of_the_rest(
             F.when(order == F.col("first"), 0).otherwise(draw * F.col("n")).alias("turn"),
         )
     )
+    steps.discard("holders")
     tags = probes.select("tag").union(partners.select("source.tag"))
     involved = _texts_of(tags, candidates, steps)
     met, reach = 0, _WAVE_GROWTH

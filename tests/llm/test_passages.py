@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from itertools import product
+from pathlib import Path
 from unittest.mock import patch
 
 import numpy as np
@@ -12,6 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reqsift.llm import jobs
+from reqsift.llm import passages as operator
 from reqsift.llm.compact_windows import PassageSimilarity
 from reqsift.llm.passage_probes import ChosenPassages
 from reqsift.llm.passages import deduplicate_passages
@@ -147,6 +149,25 @@ def test_the_earliest_of_equal_texts_cut_entirely_is_still_a_source(spark):
     assert_sound_and_complete(documents, found)
 
 
+def test_the_windows_are_freed_before_the_exact_join(spark, monkeypatch):
+    files, left = [], []
+    after_earliest, of_the_rest = operator._after_earliest, operator._spans_of_the_rest
+
+    def noting_files(windows, steps):
+        files.extend(Path(uri.removeprefix("file:")) for uri in windows.inputFiles())
+        return after_earliest(windows, steps)
+
+    def noting_leftovers(*arguments):
+        left.extend(filter(Path.exists, files))
+        return of_the_rest(*arguments)
+
+    monkeypatch.setattr(operator, "_after_earliest", noting_files)
+    monkeypatch.setattr(operator, "_spans_of_the_rest", noting_leftovers)
+    found = by_id(deduplicate_passages(table_of(spark, embedded([prose(1, 60)] * 2))))
+    assert [found[n]["n_removed_words"] for n in range(2)] == [0, 60]
+    assert files and not left
+
+
 def test_only_the_first_copy_within_a_document_stays(spark):
     a, b, c, short = prose(5, 60), prose(6, 60), prose(7, 50), prose(8, 40)
     middles = [a + prose(9, 20) + a + prose(10, 300) + a, [*b, *b[:30], "other", *b[31:]]]
