@@ -11,15 +11,49 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
 from reqsift.llm.signature_trees import exact_fraction
-from reqsift.llm.words import LOWER_CASED, Words, bounds_of, combine, enumerate_groups, run_starts
+from reqsift.llm.words import (
+    LOWER_CASED,
+    Words,
+    bounds_of,
+    combine,
+    enumerate_groups,
+    run_starts,
+    stable_order,
+)
 
 # Equal hashes are ranked by a scrambled position, which keeps the tree of a repetitive text
 # shallow. The second number undoes the first, modulo 2 ** 32.
 _SCRAMBLE = np.uint32(0x9E3779B1)
 _UNSCRAMBLE = np.uint32(pow(int(_SCRAMBLE), -1, 1 << 32))
 PASSAGES_IN_HAND = 1 << 12
-# A text is searched for its own repeats in blocks of so many shingles, up to the first match.
+# A text is searched in blocks of so many shingles, up to the first match.
 _SEARCH_BLOCK = 1 << 10
+# Passages that begin within so many shingles search their source together.
+_NEIGHBOURS = 1 << 7
+
+
+class _Repeats:
+    """Each shingle that has occurred before, at ``later``, and where it did last and first."""
+
+    def __init__(self, shingles: np.ndarray) -> None:
+        order = stable_order(shingles)
+        again = np.flatnonzero(~run_starts(shingles[order]))
+        opens = run_starts(again - np.arange(len(again)))
+        self.size, self.later, self.previous = len(shingles), order[again], order[again - 1]
+        self.first = self.previous[opens][np.cumsum(opens) - 1]
+
+    def originals(self) -> np.ndarray:
+        """Where every shingle first occurs."""
+        originals = np.arange(self.size)
+        originals[self.later] = self.first
+        return originals
+
+    def per_passage(self, width: int, chosen: np.ndarray | bool = True) -> np.ndarray:
+        """How many chosen ones repeat a shingle of the same passage, for each start."""
+        close = (self.later - self.previous < width) & chosen
+        opened = np.bincount(np.maximum(self.later[close] - width + 1, 0), minlength=self.size)
+        closed = np.bincount(self.previous[close] + 1, minlength=self.size)
+        return np.cumsum(opened - closed)
 
 
 @dataclass(frozen=True)
@@ -81,12 +115,7 @@ class PassageSimilarity:
 
     def set_sizes(self, shingles: np.ndarray) -> np.ndarray:
         """The number of distinct shingles in a passage that begins at each of them."""
-        order = np.argsort(shingles, kind="stable")
-        again = ~run_starts(shingles[order])[1:] & (np.diff(order) < self.width)
-        size = len(shingles)
-        opened = np.bincount(np.maximum(order[1:][again] - self.width + 1, 0), minlength=size)
-        closed = np.bincount(order[:-1][again] + 1, minlength=size)
-        return self.width - np.cumsum(opened - closed)
+        return self.width - _Repeats(shingles).per_passage(self.width)
 
     def repeated_words(
         self, words: Words, sources: pa.Array, exhaustive: bool = False
@@ -102,36 +131,36 @@ class PassageSimilarity:
         their_firsts, other = theirs.ngrams(self.shingle_words)
         rows, their_rows = words.rows[firsts], theirs.rows[their_firsts]
         own, other = combine(own, rows), combine(other, their_rows)
-        originals = np.flatnonzero(~pd.Index(other).duplicated())
-        places = pd.Index(other[originals]).get_indexer(own)
-        common, before = np.flatnonzero(places >= 0), bounds_of(places >= 0)
+        repeats = _Repeats(np.concatenate([other, own]))
+        originals, sizes = repeats.originals(), self.width - repeats.per_passage(self.width)
+        places = originals[len(other) :]
+        common, before = np.flatnonzero(places < len(other)), bounds_of(places < len(other))
 
         starts = self.passage_starts(rows)
-        lacking = bounds_of((places < 0) & ~pd.Index(own).duplicated())
+        lacking = bounds_of(places == np.arange(len(other), len(originals)))
         found, missing = (sums[starts + self.width] - sums[starts] for sums in (before, lacking))
         hopeful = (found > 0) & self._reaches(found, found + missing)
         starts, found = starts[hopeful], found[hopeful]
         ends = common[np.stack([before[starts], before[starts + self.width] - 1])]
         their_passages = self._sums(other, self.passage_starts(their_rows))
         alike = pd.Index(self._sums(own, starts)).isin(their_passages)
+
         their_bounds = np.searchsorted(their_firsts, theirs.bounds)
-        lowest, highest = their_bounds[rows[starts]], their_bounds[rows[starts] + 1] - self.width
-        aligned = np.clip(originals[places[ends]] - (ends - starts), lowest, highest)
-        for partners, is_new in zip(aligned, (True, aligned[0] != aligned[1])):
-            pending = np.flatnonzero(~alike & is_new & (lowest <= highest))
-            for done in range(0, len(pending), PASSAGES_IN_HAND):
-                part = pending[done : done + PASSAGES_IN_HAND]
-                alike[part] = self._alike(own, starts[part], other, partners[part])
+        left = np.flatnonzero(~alike & (np.diff(their_bounds) >= self.width)[rows[starts]])
+        ours, texts = starts[left] + len(other), rows[starts[left]]
+        lowest, highest = their_bounds[texts], their_bounds[texts + 1] - self.width
+        shared = found[left] - repeats.per_passage(self.width, repeats.first < len(other))[ours]
+        aligned = np.clip(places[ends[:, left]] - (ends[:, left] - starts[left]), lowest, highest)
+        alike[left] = self._alike_aligned(originals, sizes, ours, aligned, shared)
         if exhaustive:
             smallest = np.full(len(sources), self.width)
-            np.minimum.at(smallest, their_rows, self.set_sizes(other))
-            # All shingles that the source lacks count as one here, which is then taken off.
-            shared = self.set_sizes(np.where(places >= 0, own, 0))[starts] - (found < self.width)
-            beyond = np.maximum(smallest[rows[starts]] - shared, 0)
-            possible = self._reaches(shared, self.set_sizes(own)[starts] + beyond)
-            for left in np.flatnonzero(~alike & possible & (lowest <= highest)):
-                source = other[lowest[left] : highest[left] + self.width]
-                alike[left] = self._alike_anywhere(own[starts[left] :][: self.width], source)
+            np.minimum.at(smallest, their_rows, sizes[: len(other)])
+            beyond = np.maximum(smallest[texts] - shared, 0)
+            pending = np.flatnonzero(~alike[left] & self._reaches(shared, sizes[ours] + beyond))
+            groups = np.flatnonzero(run_starts(texts[pending], ours[pending] // _NEIGHBOURS))
+            for part in np.split(pending, groups)[1:]:
+                partners = range(lowest[part[0]], highest[part[0]] + 1)
+                alike[left[part]] = self._alike_anywhere(originals, sizes, ours[part], partners)
 
         return self._words_between(words, *firsts[ends[:, alike]])
 
@@ -144,23 +173,23 @@ class PassageSimilarity:
         firsts, shingles = words.ngrams(self.shingle_words)
         rows = words.rows[firsts]
         own = combine(shingles, rows)
-        numbers = pd.factorize(own)[0]
-        is_new = run_starts(np.maximum.accumulate(numbers))
-        common, before = np.flatnonzero(~is_new), bounds_of(~is_new)
-
-        starts = self.passage_starts(rows)
-        starts = starts[self._reaches(before[starts + self.width] - before[starts], self.width)]
-        lowest = np.searchsorted(rows, rows[starts])
-        has_room = starts - self.words >= lowest
+        repeats = _Repeats(own)
+        originals = repeats.originals()
+        is_repeat = originals < np.arange(len(own))
+        common, before = np.flatnonzero(is_repeat), bounds_of(is_repeat)
+
+        found = before[self.width :] - before[: -self.width]
+        starts = np.flatnonzero(self._reaches(found, self.width))
+        lowest = np.searchsorted(firsts, words.bounds)[rows[starts]]
+        has_room = (starts - self.words >= lowest) & (rows[starts] == rows[starts + self.width - 1])
         starts, lowest = starts[has_room], lowest[has_room]
         ends = common[np.stack([before[starts], before[starts + self.width] - 1])]
-        originals = np.flatnonzero(is_new)[numbers]
-        alike = np.zeros(len(starts), dtype=bool)
-        for partners in np.clip(originals[ends] - (ends - starts), lowest, starts - self.words):
-            pending = np.flatnonzero(~alike)
-            for done in range(0, len(pending), PASSAGES_IN_HAND):
-                part = pending[done : done + PASSAGES_IN_HAND]
-                alike[part] = self._alike(own, starts[part], own, partners[part])
+        sizes = self.width - repeats.per_passage(self.width)
+        aligned = np.clip(originals[ends] - (ends - starts), lowest, starts - self.words)
+        sums = self._sums(own, np.vstack([starts, aligned]))
+        alike = (sums[1:] == sums[0]).any(axis=0)
+        ours = starts[~alike]
+        alike[~alike] = self._alike_aligned(originals, sizes, ours, aligned[:, ~alike], found[ours])
         if len(left := np.flatnonzero(~alike)):
             alike[left] = self._alike_earlier(own, originals, starts[left], lowest[left])
         return self._words_between(words, *firsts[ends[:, alike]])
@@ -229,21 +258,52 @@ class PassageSimilarity:
         least = exact_fraction(self.threshold)
         return overlap * least.denominator >= union * least.numerator
 
-    def _alike_anywhere(self, passage: np.ndarray, source: np.ndarray) -> bool:
-        members = np.unique(passage)
-        before = bounds_of(members.take(np.searchsorted(members, source), mode="clip") == source)
-        common = before[self.width :] - before[: -self.width]
-        partners = np.flatnonzero(self._reaches(common, len(members)))
-        partners = partners[np.unique(self._sums(source, partners), return_index=True)[1]]
-        return self._alike(passage, np.zeros_like(partners), source, partners).any()
-
-    def _alike(
-        self, own: np.ndarray, starts: np.ndarray, other: np.ndarray, partners: np.ndarray
+    def _alike_anywhere(
+        self, originals: np.ndarray, sizes: np.ndarray, starts: np.ndarray, partners: range
     ) -> np.ndarray:
-        def distinct(passages: np.ndarray) -> np.ndarray:
-            return 1 + np.count_nonzero(np.diff(np.sort(passages)), axis=1)
+        """Compare neighbouring passages with all partners, which lie wholly before them.
+
+        With a column for each shingle that they may share, all overlaps are one matrix product.
+        """
+
+        def holding(first: int, last: int) -> np.ndarray:
+            counts = np.zeros((last - first + self.width + 1, len(members)), dtype=np.int32)
+            counts[1:] = originals[first : last + self.width, None] == members
+            np.cumsum(counts, axis=0, out=counts)
+            return (counts[self.width :] > counts[: -self.width]).astype(np.float32)
 
-        ours = sliding_window_view(own, self.width)[starts]
-        theirs = sliding_window_view(other, self.width)[partners]
-        union = distinct(np.hstack([ours, theirs]))
-        return self._reaches(distinct(ours) + distinct(theirs) - union, union)
+        members = np.sort(originals[starts[0] : starts[-1] + self.width])
+        members = members[run_starts(members) & (members < partners[-1] + self.width)]
+        ours = holding(starts[0], starts[-1])[starts - starts[0]]
+        alike = np.zeros(len(starts), dtype=bool)
+        for first in partners[::_SEARCH_BLOCK]:
+            end = min(first + _SEARCH_BLOCK, partners.stop)
+            overlaps = (ours @ holding(first, end - 1).T).astype(np.int64)
+            unions = sizes[starts, None] + sizes[first:end] - overlaps
+            alike |= self._reaches(overlaps, unions).any(axis=1)
+            if alike.all():
+                break
+        return alike
+
+    def _alike_aligned(
+        self,
+        originals: np.ndarray,
+        sizes: np.ndarray,
+        starts: np.ndarray,
+        aligned: np.ndarray,
+        shared: np.ndarray,
+    ) -> np.ndarray:
+        """Compare each passage with two partners, given the most shingles that it can share."""
+        alike, numbers = np.zeros(len(starts), dtype=bool), originals.astype(np.uint32)
+        for partners, is_new in zip(aligned, (True, aligned[0] != aligned[1])):
+            ours, theirs = sizes[starts], sizes[partners]
+            most, both = np.minimum(shared, np.minimum(ours, theirs)), ours + theirs
+            pending = np.flatnonzero(~alike & is_new & self._reaches(most, both - most))
+            for done in range(0, len(pending), PASSAGES_IN_HAND):
+                part = pending[done : done + PASSAGES_IN_HAND]
+                pairs = np.column_stack([starts[part], partners[part]])
+                members = sliding_window_view(numbers, self.width)[pairs].reshape(len(part), -1)
+                members.sort()
+                unions = 1 + np.count_nonzero(members[:, 1:] != members[:, :-1], axis=1)
+                alike[part] = self._reaches(both[part] - unions, unions)
+        return alike

@@ -10,11 +10,10 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 from reqsift.llm.compact_windows import PASSAGES_IN_HAND, PassageSimilarity
 from reqsift.llm.signature_trees import exact_fraction
-from reqsift.llm.words import Words, bounds_of, run_starts
+from reqsift.llm.words import Words, bounds_of, run_starts, stable_order
 
 
 class Occurrences(NamedTuple):
@@ -51,21 +50,21 @@ class ChosenPassages:
         self._open = (left[first + similarity.words] > left[first])[wanted[first]]
         self._has_word_left = left[self._firsts + similarity.shingle_words] > left[self._firsts]
         self._sizes = similarity.set_sizes(shingles)[self._starts]
+        self._open_before = bounds_of(np.bincount(self._firsts[self._starts[self._open]]))
 
     def held(self) -> Occurrences:
         """All their shingles, each with the size of the smallest set that it is in."""
         width = self._similarity.width
         by_last_shingle = np.full(len(self.keys) + width, width + 1, dtype=np.int32)
         by_last_shingle[self._starts + width - 1] = self._sizes
-        smallest = sliding_window_view(by_last_shingle, width).min(axis=1)
+        smallest = _running_minimum(by_last_shingle, width)
         places = np.flatnonzero(smallest <= width)
         return self._occurrences(self._starts, places, smallest, np.minimum)
 
     def in_open(self, found: Occurrences) -> np.ndarray:
         """Which of these occurrences lie in an open passage."""
-        starts = self._firsts[self._starts[self._open]]
-        before = np.searchsorted(starts, found.first_passage)
-        return np.searchsorted(starts, found.last_passage, "right") > before
+        before = self._open_before.take(found.first_passage, mode="clip")
+        return self._open_before.take(found.last_passage + 1, mode="clip") > before
 
     def probes(self, frequencies: np.ndarray) -> Occurrences:
         """The open ones' rarest shingles, each with the size of the largest set worth meeting.
@@ -98,12 +97,23 @@ class ChosenPassages:
         self, starts: np.ndarray, places: np.ndarray, sizes: np.ndarray, pick: np.ufunc
     ) -> Occurrences:
         width = self._similarity.width
-        places = places[np.argsort(self.keys[places], kind="stable")]
+        places = places[stable_order(self.keys[places])]
         opens = run_starts(self.keys[places], self.rows[places])
         opens[1:] |= np.diff(places) >= width
         first, last = places[opens], places[np.roll(opens, -1)]
-        lowest = starts[np.searchsorted(starts, first - width + 1)]
-        highest = starts[np.searchsorted(starts, last, "right") - 1]
-        sizes = pick.reduceat(sizes[places], np.flatnonzero(opens))
-        words = self._firsts[np.stack([first, last, lowest, highest])]
-        return Occurrences(self.keys[first], sizes, *words)
+        before = bounds_of(np.bincount(starts, minlength=len(self.keys)))
+        lowest = starts[before.take(first - width + 1, mode="clip")]
+        highest = starts[before[last + 1] - 1]
+        picked, again = sizes[first], np.flatnonzero(~opens)
+        pick.at(picked, again - np.arange(len(again)) - 1, sizes[places[again]])
+        words = (self._firsts[shingles] for shingles in (first, last, lowest, highest))
+        return Occurrences(self.keys[first], picked, *words)
+
+
+def _running_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` consecutive values, from runs that double in length."""
+    length = 1
+    while length < width:
+        step = min(length, width - length)
+        values, length = np.minimum(values[:-step], values[step:]), length + step
+    return values

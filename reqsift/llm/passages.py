@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reqsift.functions.batches import text_slices
@@ -23,6 +23,7 @@ from reqsift.llm.frames import (
     Steps,
     digest,
     document_key,
+    map_groups,
     whole_text,
     with_findings,
     without,
@@ -35,6 +36,7 @@ from reqsift.validation import require_columns
 _WINDOW = {"doc_id": "long", "function": "int", "low": "int", "high": "int", "end": "int"}
 _HOLDER = {"doc_id": "long", "size": "int", "low": "int", "end": "int", "open": "int"}
 _PROBE = ("key", "tag", "doc_id", "size", "low", "end", "last_start", "first_end")
+_REGION = "tag long, source_tag long, low int, source_low int, end int, source_end int"
 _SPAN = "tag long, source_id long, start int, end int"
 _RESULT = (
     "text string, n_removed_words long, removed_spans array<struct<start: long, end: long>>, "
@@ -113,31 +115,22 @@ def _candidate_regions(pairs: DataFrame, agreeing: int) -> DataFrame:
 
     A sweep over the ends of the windows counts how many of them hold each passage.
     """
-    edges = F.array(
-        F.struct(F.col("low").alias("at"), F.lit(1).alias("change")),
-        F.struct(F.col("high").alias("at"), F.lit(-1).alias("change")),
-    )
-    sweep = (
-        Window.partitionBy("tag", "source_tag")
-        .orderBy("at", "change", "end", "source_low")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+
+    def sweep(windows: pa.RecordBatch, bounds: np.ndarray) -> pa.RecordBatch:
+        pair = np.repeat(np.arange(len(bounds) - 1) << 32, np.diff(bounds))
+        lows, highs = (pair + windows[name].to_numpy() for name in ("low", "high"))
+        depths = np.arange(1, len(lows) + 1) - np.searchsorted(np.sort(highs), lows, "right")
+        opens = np.flatnonzero(depths == 1)
+        regions = {name: windows[name].take(opens) for name in ("tag", "source_tag")}
+        for edge, pick in (("low", np.minimum), ("end", np.maximum)):
+            for name in (edge, f"source_{edge}"):
+                regions[name] = pick.reduceat(windows[name].to_numpy(), opens)
+        return pa.record_batch(regions).filter(np.maximum.reduceat(depths, opens) >= agreeing)
+
+    own = [F.col(name).cast("int") for name in ("low", "high", "end")]
     source = [F.col(f"source.{name}").alias(f"source_{name}") for name in ("tag", "low", "end")]
-    return (
-        pairs.select("tag", "low", "high", "end", *source)
-        .repartition("tag", "source_tag")
-        .select("*", F.inline(edges))
-        .withColumn("depth", F.sum("change").over(sweep))
-        .withColumn("region", F.count_if(F.expr("depth = 1 AND change = 1")).over(sweep))
-        .where("change = 1")
-        .groupBy("tag", "source_tag", "region")
-        .agg(
-            *(F.min(name).alias(name) for name in ("low", "source_low")),
-            *(F.max(name).alias(name) for name in ("end", "source_end", "depth")),
-        )
-        .where(F.col("depth") >= agreeing)
-        .drop("region", "depth")
-    )
+    windows = pairs.select("tag", *own, *source)
+    return map_groups(windows, ["tag", "source_tag"], ["low"], _REGION, sweep)
 
 
 def _texts_of(tags: DataFrame, texts: DataFrame, steps: Steps) -> DataFrame:
@@ -248,22 +241,26 @@ def _spans_of_the_rest(
         holders.groupBy("key", "size").agg(F.count("*").alias("n"), F.min(order).alias("first"))
     )
     probes = steps.save(_probes(rest, holders, groups, similarity, steps))
-    probes = probes.withColumnRenamed("size", "largest").join(groups, "key")
-    probes = steps.save(probes.where("size <= largest").where(order > F.col("first")))
+    probes = probes.withColumnRenamed("size", "largest")
+    sought = steps.save(_sought_shingles(probes, groups))
+    has_partner = F.exists(
+        F.map_entries("firsts"), lambda first: (first.key <= probes.largest) & (first.value < order)
+    )
+    probes = steps.save(probes.join(sought, "key").where(has_partner).drop("firsts"))
     if probes.isEmpty():
         return
     # A shingle's holders of all sizes take their turns in one random order, so that a wave does
     # not grow with the number of sizes. The earliest of each size comes first.
     draw = F.shiftrightunsigned("tag", 11) / 2.0**53
-    sought = probes.select(groups.columns).distinct()
-    sought = steps.save(sought.withColumn("n", F.sum("n").over(Window.partitionBy("key"))))
-    probes = steps.save(probes.drop("n", "first").join(sought, ["key", "size"]))
+    first = F.try_element_at("firsts", "size")
     partners = steps.save(
-        holders.join(sought, ["key", "size"]).select(
+        holders.join(sought, "key")
+        .where(first.isNotNull())
+        .select(
             "key",
             "size",
             F.struct("doc_id", "tag", "low", "end").alias("source"),
-            F.when(order == F.col("first"), 0).otherwise(draw * F.col("n")).alias("turn"),
+            F.when(order == first, 0).otherwise(draw * F.col("n")).alias("turn"),
         )
     )
     steps.discard("holders")
@@ -272,7 +269,7 @@ def _spans_of_the_rest(
     met, reach = 0, _WAVE_GROWTH
     while not probes.isEmpty():
         wave = partners.where((F.col("turn") >= met) & (F.col("turn") < reach))
-        pairs = probes.join(wave, ["key", "size"]).withColumn("high", F.col("end"))
+        pairs = probes.join(wave, "key").where("size <= largest").withColumn("high", F.col("end"))
         pairs = pairs.where(F.struct("source.doc_id", "source.tag") < order)
         regions = _candidate_regions(pairs, agreeing=1)
         spans = steps.save(_verified_spans(regions, involved, similarity, exhaustive=True))
@@ -283,6 +280,19 @@ def _spans_of_the_rest(
         probes = steps.save(probes.where(F.col("n") > met).join(cuts, is_cut, "left_anti"))
 
 
+def _sought_shingles(probes: DataFrame, groups: DataFrame) -> DataFrame:
+    """One row per shingle, with the ``n`` holders of the set sizes that a later probe can meet.
+
+    ``firsts`` maps each such size to its earliest holder. There are no more sizes than shingles
+    in a passage, so they fit into a row, and no probe has to be repeated for each of them.
+    """
+    latest = probes.groupBy("key", "largest").agg(F.max(F.struct("doc_id", "tag")).alias("last"))
+    asked = latest.groupBy("key").agg(F.collect_list(F.struct("largest", "last")).alias("probes"))
+    is_met = F.expr("exists(probes, probe -> size <= probe.largest AND first < probe.last)")
+    firsts = F.map_from_entries(F.collect_list(F.struct("size", "first"))).alias("firsts")
+    return groups.join(asked, "key").where(is_met).groupBy("key").agg(F.sum("n").alias("n"), firsts)
+
+
 def _shared_shingles(texts: DataFrame, similarity: PassageSimilarity, expected: int) -> DataFrame:
     """All holders of the shingles that an open passage shares with an earlier candidate."""
 

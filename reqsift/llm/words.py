@@ -61,6 +61,20 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return starts
 
 
+def stable_order(hashes: np.ndarray) -> np.ndarray:
+    """The order that sorts 64-bit hashes and leaves equal ones as they stand.
+
+    Sorting numbers is several times faster than sorting positions by them, so each position takes
+    the place of its hash's lowest bits. A second sort settles the hashes that differ only there.
+    """
+    bits = len(hashes).bit_length()
+    packed = np.sort(hashes >> bits << bits | np.arange(len(hashes), dtype=hashes.dtype))
+    order = (packed & ((1 << bits) - 1)).view(np.int64)
+    ordered = hashes[order]
+    is_sorted = (ordered[:-1] <= ordered[1:]).all()
+    return order if is_sorted else order[np.argsort(ordered, kind="stable")]
+
+
 def hash_ranges(data: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     """A 64-bit hash of each range of bytes, and its first eight bytes as a number."""
     eights = np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=(1,))

@@ -15,9 +15,10 @@ from hypothesis import strategies as st
 from reqsift.llm import jobs
 from reqsift.llm import passages as operator
 from reqsift.llm.compact_windows import PassageSimilarity
+from reqsift.llm.frames import Steps
 from reqsift.llm.passage_probes import ChosenPassages
 from reqsift.llm.passages import deduplicate_passages
-from reqsift.llm.words import LOWER_CASED, Words, combine
+from reqsift.llm.words import LOWER_CASED, Words, combine, stable_order
 from tests.comparison import rows_of
 from tests.llm import corpus
 from tests.llm.corpus import by_id, edited, prose, table_of
@@ -168,6 +169,45 @@ def test_the_windows_are_freed_before_the_exact_join(spark, monkeypatch):
     assert files and not left
 
 
+def test_a_probe_stays_one_row_however_many_set_sizes_hold_its_shingle(spark, monkeypatch):
+    save, probes = Steps.save, []
+
+    def counting_probes(steps, rows, name=None):
+        stored = save(steps, rows, name)
+        if "last_start" in stored.columns:
+            probes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(Steps, "save", counting_probes)
+    passage = prose(3, 60)
+    decoys = [passage[start : start + 20] for start in range(0, 45, 5)]
+    # The longer the run of one word, the smaller the sets of the passages that reach into it.
+    family = [[*passage[:30], f"own{n}", *passage[31:], *["again"] * n] for n in range(5, 25)]
+    documents = embedded(decoys + family)
+    found = by_id(deduplicate_passages(table_of(spark, documents)))
+    assert_sound_and_complete(documents, found)
+    assert 0 < max(probes[1:]) <= probes[0]
+
+
+def test_neighbouring_passages_search_their_source_together():
+    passage = prose(12, 100)
+    own = ["other" if place == 50 else word for place, word in enumerate(passage)]
+    # Every shingle first occurs in a short piece, so no passage aligns with the whole copy.
+    pieces = [word for start in range(90, -1, -5) for word in passage[start : start + 10]]
+    words, source = Words(pa.array([" ".join(own)]), LOWER_CASED), " ".join(pieces + passage)
+    search = PassageSimilarity._alike_anywhere
+    with patch.object(PassageSimilarity, search.__name__, autospec=True, side_effect=search) as spy:
+        assert PassageSimilarity().repeated_words(words, pa.array([source]), exhaustive=True).all()
+    assert spy.call_count == 1
+
+
+@given(st.lists(st.integers(-9, 9) | st.integers(-(2**63), 2**63 - 1)))
+def test_hashes_are_ordered_as_by_a_stable_sort(values):
+    signed = np.array(values, dtype=np.int64)
+    for hashes in (signed, signed.view(np.uint64)):
+        assert stable_order(hashes).tolist() == np.argsort(hashes, kind="stable").tolist()
+
+
 def test_only_the_first_copy_within_a_document_stays(spark):
     a, b, c, short = prose(5, 60), prose(6, 60), prose(7, 50), prose(8, 40)
     middles = [a + prose(9, 20) + a + prose(10, 300) + a, [*b, *b[:30], "other", *b[31:]]]
