@@ -373,6 +373,21 @@ def test_an_estimated_preconditioner_leads_to_the_exact_optimum(requests, labell
     assert_is_optimum(result.coefficients(), Model(labelled, FEW_TERMS))
 
 
+def test_every_core_gets_equally_many_tasks_of_a_pass(spark, data_dir, configured, monkeypatch):
+    one_pass, tasks = passes._one_pass, set()
+
+    def noting_tasks(examples, partitions, *arguments):
+        tasks.add(partitions)
+        return one_pass(examples, partitions, *arguments)
+
+    monkeypatch.setattr(passes, "_one_pass", noting_tasks)
+    cores = spark.sparkContext.defaultParallelism
+    configured({"spark.sql.shuffle.partitions": str(cores + 1)})
+    configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    assert train(labelled_requests(spark, data_dir), FEW_TERMS).fits[0].converged
+    assert tasks == {cores}
+
+
 def test_large_fits_with_corrected_hessians_end_at_their_exact_optima(
     spark, data_dir, labelled, monkeypatch
 ):

@@ -126,6 +126,17 @@ def test_a_single_file_is_a_valid_input(spark, tmp_path):
     assert records.select("file_id", "content").collect() == [(1, None), (1, "\ufffd")]
 
 
+def test_many_small_files_share_a_few_tasks(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    numbers = range(100 * cores)
+    for number in numbers:
+        (tmp_path / f"{number}.csv").write_text(f",Method,URL,classification\n,GET,/{number},0\n")
+    records = read_upload_folder(spark, str(tmp_path), id_pattern=NUMBER).records
+    assert sorted(records.select("file_id", "url").collect()) == [(n, f"/{n}") for n in numbers]
+    assert len(records.inputFiles()) <= cores + 1
+    assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
 def test_upload_numbers_must_be_distinct(spark, folder):
     with pytest.raises(ValueError, match="different number"):
         read_upload_folder(spark, folder, id_pattern=r"(\d+)%")
